@@ -345,3 +345,53 @@ def unknown_report_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "locations"),
         _observations(spark, data_dir),
     )
+
+
+# ---------------------------------------------------------------- composed runs
+
+
+def daily_materialization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run with default parameters; returns its check verdicts."""
+    from daypanel.plans.daily import daily_materialization as run
+
+    return run(_observations(spark, data_dir), job_output_dir(spark, data_dir, "daily_materialization"))
+
+
+def report_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports for every stored configuration, each below its own output folder."""
+    from daypanel.plans.per_setting import report_per_setting as run
+
+    root = job_output_dir(spark, data_dir, "report_per_setting")
+    return run(
+        _observations(spark, data_dir),
+        read_table(spark, data_dir, "report_settings"),
+        out_root=f"{root}/reports",
+        staging_dir=f"{root}/staging",
+    )
+
+
+def checks_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three checks for every stored configuration."""
+    from daypanel.plans.per_setting import checks_per_setting as run
+
+    return run(_observations(spark, data_dir), read_table(spark, data_dir, "report_settings"))
+
+
+def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed drop in landing order to a stored panel, resuming where it stopped."""
+    from daypanel.plans.incremental import incremental_batch_load as run
+
+    as_of = resolve_as_of()
+    store = f"{job_output_dir(spark, data_dir, 'incremental_batch_load')}/as_of={as_of.isoformat()}"
+    return run(_observations(spark, data_dir), read_table(spark, data_dir, "batches"), store, None, as_of)
+
+
+def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the drop with the highest id into the stored panel of all earlier drops."""
+    from daypanel.plans.incremental import upsert_clean_panel as run
+
+    as_of = resolve_as_of()
+    raw = _observations(spark, data_dir)
+    latest = raw.agg(F.max("batch_id").alias("b")).first()["b"]
+    store = f"{job_output_dir(spark, data_dir, 'upsert_clean_panel')}/as_of={as_of.isoformat()}/batch={latest}"
+    return run(raw, int(latest), store, None, as_of)

@@ -362,3 +362,28 @@ SELECT country, max(n) AS n_rows,
   max(incidence_7d) FILTER (WHERE pos = greatest(CAST(ceil(0.5 * n) AS BIGINT), 1)) AS p50_incidence,
   max(incidence_7d) FILTER (WHERE pos = greatest(CAST(ceil(0.9 * n) AS BIGINT), 1)) AS p90_incidence
 FROM ordered GROUP BY country"""
+
+INCREMENTAL_BATCH_LOAD_SQL = CLEAN_OBSERVATIONS_SQL
+
+UPSERT_CLEAN_PANEL_SQL = f"""WITH {CLEAN_PANEL.replace("FROM observations)", "FROM observations WHERE batch_id <= (SELECT max(batch_id) FROM observations))", 1)}
+SELECT * FROM clean"""
+
+REPORT_PER_SETTING_SQL = f"""WITH {INCIDENCE},
+{GROWTH.split(f"{CLEAN_PANEL},", 1)[1]},
+picks AS (
+  SELECT DISTINCT report_id, name AS country, as_of FROM (
+    SELECT report_id, unnest(countries) AS name, coalesce(as_of, {_AS_OF}) AS as_of FROM report_settings)
+  WHERE name IS NOT NULL),
+counts AS (
+  SELECT p.report_id, 'observations' AS dataset, count(*) AS n FROM picks p JOIN clean c
+    ON c.country = p.country AND c.date <= p.as_of GROUP BY p.report_id
+  UNION ALL
+  SELECT p.report_id, 'incidence_7d', count(*) FROM picks p JOIN incidence i
+    ON i.country = p.country AND i.date <= p.as_of GROUP BY p.report_id
+  UNION ALL
+  SELECT p.report_id, 'growth_factor_7d', count(*) FROM picks p JOIN growth g
+    ON g.country = p.country AND g.week_end <= p.as_of GROUP BY p.report_id),
+grid AS (
+  SELECT report_id, unnest(['observations', 'incidence_7d', 'growth_factor_7d']) AS dataset FROM report_settings)
+SELECT grid.report_id, grid.dataset, CAST(coalesce(counts.n, 0) AS BIGINT) AS rows
+FROM grid LEFT JOIN counts ON grid.report_id = counts.report_id AND grid.dataset = counts.dataset"""

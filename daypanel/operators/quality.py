@@ -156,13 +156,13 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return format_date(c) if isinstance(dtype, T.DateType) else c.cast("string")
 
 
-def verdict_row(result: DataFrame, check: str, dataset: str) -> DataFrame:
-    """A check result as (check, dataset, passed, error, details).
+def verdict_row(result: DataFrame, check: str, dataset: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """A check result as (check, dataset, passed, error, details), after any ``keys``.
 
     ``details`` maps each other non-null field to its value as text, dates as
     YYYY-MM-DD, in the check's field order.
     """
-    fields = [f for f in result.schema.fields if f.name not in ("passed", "error")]
+    fields = [f for f in result.schema.fields if f.name not in ("passed", "error", *keys)]
     entries = F.array(
         *[
             F.struct(F.lit(f.name).alias("key"), _as_text(F.col(f.name), f.dataType).alias("value"))
@@ -171,6 +171,7 @@ def verdict_row(result: DataFrame, check: str, dataset: str) -> DataFrame:
     )
     details = F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
     return result.select(
+        *keys,
         F.lit(check).alias("check"),
         F.lit(dataset).alias("dataset"),
         F.col("passed"),

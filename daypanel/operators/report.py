@@ -17,20 +17,23 @@ def select_present(df: DataFrame, cols) -> DataFrame:
     return df.select(*[c for c in cols if c in df.columns])
 
 
-def report_observations(clean: DataFrame) -> DataFrame:
-    """The clean panel's five columns, unrounded, ordered by country then date."""
-    return select_present(clean, OBSERVATION_SHEET).orderBy("country", "date")
+def report_observations(clean: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The clean panel's five columns, unrounded, ordered by country then date.
 
+    ``keys`` name leading columns to keep (and order by first), such as a report id.
+    """
+    return select_present(clean, (*keys, *OBSERVATION_SHEET)).orderBy(*keys, "country", "date")
 
-def report_incidence(incidence: DataFrame, digits: int = 3) -> DataFrame:
+
+def report_incidence(incidence: DataFrame, digits: int = 3, keys: tuple[str, ...] = ()) -> DataFrame:
     """Incidence rounded to ``digits`` decimals, ties to even; infinities kept."""
     df = incidence
     if "incidence_7d" in df.columns:
         df = df.withColumn("incidence_7d", round_half_even(F.col("incidence_7d").cast("double"), digits))
-    return select_present(df, INCIDENCE_SHEET).orderBy("country", "date")
+    return select_present(df, (*keys, *INCIDENCE_SHEET)).orderBy(*keys, "country", "date")
 
 
-def report_growth(growth: DataFrame, digits: int = 3) -> DataFrame:
+def report_growth(growth: DataFrame, digits: int = 3, keys: tuple[str, ...] = ()) -> DataFrame:
     """Whole weekly cases and a rounded factor; infinities become null, every row is kept."""
     df = growth
     if "weekly_cases" in df.columns:
@@ -39,4 +42,4 @@ def report_growth(growth: DataFrame, digits: int = 3) -> DataFrame:
         df = df.withColumn(
             "growth_factor_7d", round_half_even(finite_or_null(F.col("growth_factor_7d").cast("double")), digits)
         )
-    return select_present(df, GROWTH_SHEET).orderBy("country", "week_end")
+    return select_present(df, (*keys, *GROWTH_SHEET)).orderBy(*keys, "country", "week_end")

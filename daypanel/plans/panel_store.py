@@ -1,0 +1,122 @@
+"""A stored panel of key winners, updated by merging new rows by (country, day).
+
+The store keeps, for every (country, day) key seen so far, the row with the
+highest ``seq`` among the applied rows, complete or not. Keeping incomplete
+winners is what lets a later row with a lower ``seq`` lose against them, and lets
+a new incomplete winner remove its key from the clean panel. The clean panel is
+the view of complete winners of the selected entities.
+
+Every merge writes a new version of the store (copy on write) and then a commit
+record naming that version and the drops it contains. Readers and restarts only
+trust committed versions, so a stop in the middle of a merge leaves the last
+committed panel intact, and re-applying a committed drop is a no-op.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import posixpath
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from daypanel.operators.cleaning import CLEAN_COLUMNS, Entities, drop_incomplete_rows, filter_entities
+from daypanel.sources.observations import typed_observations
+
+WINNER_COLUMNS = ("country", "date", "seq", "new_cases", "people_vaccinated", "population")
+WINNER_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType(), True),
+        T.StructField("date", T.DateType(), True),
+        T.StructField("seq", T.LongType(), True),
+        T.StructField("new_cases", T.DoubleType(), True),
+        T.StructField("people_vaccinated", T.DoubleType(), True),
+        T.StructField("population", T.DoubleType(), True),
+    ]
+)
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("state_path", T.StringType(), False),
+        T.StructField("applied", T.ArrayType(T.LongType()), False),
+    ]
+)
+
+
+def key_winners(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per (country, day) the highest-seq typed row among rows dated up to ``as_of``."""
+    typed = typed_observations(raw).where(F.col("date") <= F.lit(as_of))
+    return winners_of(typed)
+
+
+def winners_of(typed: DataFrame) -> DataFrame:
+    """Reduce typed rows to one winner per key (map-side partial aggregation included)."""
+    values = [c for c in WINNER_COLUMNS if c not in ("country", "date", "seq")]
+    return typed.groupBy("country", "date").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in values]
+    ).select(*WINNER_COLUMNS)
+
+
+def merge_winners(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge new key winners into the stored ones: per key the higher ``seq`` wins.
+
+    Keys untouched by ``updates`` keep their stored row unchanged. Equal ``seq``
+    means the same row landed again, so merging is idempotent.
+    """
+    return winners_of(state.select(*WINNER_COLUMNS).unionByName(updates.select(*WINNER_COLUMNS)))
+
+
+def panel_view(state: DataFrame, entities: Entities = None) -> DataFrame:
+    """The clean panel of a winner store: complete winners of the selected entities."""
+    return filter_entities(drop_incomplete_rows(state), entities).select(*CLEAN_COLUMNS)
+
+
+class PanelStore:
+    """Versioned winner store below ``root``: ``state/v=N`` tables plus ``commits/v=N`` records."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits_path(self) -> str:
+        return posixpath.join(self.root, "commits")
+
+    def _jvm_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return hadoop_path.getFileSystem(conf), hadoop_path
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._jvm_path(path)
+        return fs.exists(p)
+
+    def last_commit(self) -> tuple[int, str | None, list[int]]:
+        """Version, state path and applied drops of the last commit; (-1, None, []) when empty."""
+        if not self._exists(self._commits_path()):
+            return -1, None, []
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
+        last = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        if not last:
+            return -1, None, []
+        row = last[0]
+        return int(row["version"]), row["state_path"], list(row["applied"])
+
+    def state(self) -> DataFrame:
+        """The last committed winner table (empty before the first commit)."""
+        _, path, _ = self.last_commit()
+        if path is None:
+            return self.spark.createDataFrame([], WINNER_SCHEMA)
+        return self.spark.read.schema(WINNER_SCHEMA).parquet(path)
+
+    def commit(self, new_state: DataFrame, applied: Iterable[int]) -> int:
+        """Write ``new_state`` as the next version, then record it with its applied drops."""
+        version, _, _ = self.last_commit()
+        version += 1
+        path = posixpath.join(self.root, "state", f"v={version:08d}")
+        new_state.select(*WINNER_COLUMNS).write.mode("overwrite").parquet(path)
+        record = self.spark.createDataFrame([(version, path, sorted({int(a) for a in applied}))], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self._commits_path(), f"v={version:08d}"))
+        return version

@@ -54,6 +54,9 @@ CASES = {
     "daily_incidence_rate": (jobs.daily_incidence_rate, S.DAILY_INCIDENCE_RATE_SQL),
     "latest_metrics_per_entity": (jobs.latest_metrics_per_entity, S.LATEST_METRICS_PER_ENTITY_SQL),
     "approx_incidence_quantiles": (jobs.approx_incidence_quantiles, S.APPROX_INCIDENCE_QUANTILES_SQL),
+    "incremental_batch_load": (jobs.incremental_batch_load, S.INCREMENTAL_BATCH_LOAD_SQL),
+    "upsert_clean_panel": (jobs.upsert_clean_panel, S.UPSERT_CLEAN_PANEL_SQL),
+    "report_per_setting": (jobs.report_per_setting, S.REPORT_PER_SETTING_SQL),
 }
 
 
