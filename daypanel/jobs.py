@@ -395,3 +395,85 @@ def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = raw.agg(F.max("batch_id").alias("b")).first()["b"]
     store = f"{job_output_dir(spark, data_dir, 'upsert_clean_panel')}/as_of={as_of.isoformat()}/batch={latest}"
     return run(raw, int(latest), store, None, as_of)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str, as_of: dt.date | None = None) -> str:
+    root = job_output_dir(spark, data_dir, job)
+    return f"{root}/as_of={as_of.isoformat()}" if as_of else root
+
+
+def _observation_files(data_dir: str) -> str:
+    # A glob over the stored table's file, so the file stream source can watch it.
+    return f"{data_dir.rstrip('/')}/observations.parque[t]"
+
+
+def streaming_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel maintained by a streaming job over the observations, read back."""
+    from daypanel.streaming import panel as sp
+
+    as_of = resolve_as_of()
+    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_clean_panel", as_of))
+    query = sp.start_clean_panel(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, as_of)
+    query.awaitTermination()
+    return sp.stored_clean_panel(spark, store)
+
+
+def _streaming_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
+    from daypanel.streaming import panel as sp
+
+    as_of = resolve_as_of()
+    root = _stream_root(spark, data_dir, f"streaming_{metric}", as_of)
+    store, checkpoint = sp.paths(root)
+    refresh, metric_store = sp.metric_refresher(spark, metric, f"{root}/{metric}")
+    query = sp.start_clean_panel(
+        sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, as_of, on_panel=refresh
+    )
+    query.awaitTermination()
+    return metric_store.state()
+
+
+def streaming_incidence_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence kept current by the streaming panel job, recomputed for touched countries."""
+    return _streaming_metric(spark, data_dir, "incidence_7d")
+
+
+def streaming_growth_factor_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth kept current by the streaming panel job, recomputed for touched countries."""
+    return _streaming_metric(spark, data_dir, "growth_factor_7d")
+
+
+def streaming_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning audit from per-key counters maintained by a streaming job."""
+    from daypanel.streaming import panel as sp
+
+    as_of = resolve_as_of()
+    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_cleaning_audit"))
+    updates = sp.audit_updates(sp.observation_stream(spark, _observation_files(data_dir)))
+    sp.start_key_summary(updates, sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
+    from daypanel.plans.panel_store import PanelStore
+
+    return sp.audit_from_summary(PanelStore(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), as_of)
+
+
+def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key check from per-key counters maintained by a streaming job."""
+    from daypanel.plans.panel_store import PanelStore
+    from daypanel.streaming import panel as sp
+
+    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_key_check"))
+    updates = sp.key_check_updates(sp.observation_stream(spark, _observation_files(data_dir)))
+    sp.start_key_summary(updates, sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
+    return sp.key_check_from_summary(PanelStore(spark, store, sp.KEY_CHECK_SCHEMA).state())
+
+
+def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-field profile from running counters maintained by a streaming job."""
+    from daypanel.plans.panel_store import PanelStore
+    from daypanel.streaming import panel as sp
+
+    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_profile"))
+    sp.start_profile(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
+    return sp.profile_from_state(PanelStore(spark, store, sp.PROFILE_STATE_SCHEMA).state())

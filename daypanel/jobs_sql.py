@@ -387,3 +387,15 @@ grid AS (
   SELECT report_id, unnest(['observations', 'incidence_7d', 'growth_factor_7d']) AS dataset FROM report_settings)
 SELECT grid.report_id, grid.dataset, CAST(coalesce(counts.n, 0) AS BIGINT) AS rows
 FROM grid LEFT JOIN counts ON grid.report_id = counts.report_id AND grid.dataset = counts.dataset"""
+
+STREAMING_CLEAN_PANEL_SQL = CLEAN_OBSERVATIONS_SQL
+
+STREAMING_CLEANING_AUDIT_SQL = CLEANING_AUDIT_SQL
+
+STREAMING_INCIDENCE_7D_SQL = INCIDENCE_7D_SQL
+
+STREAMING_GROWTH_FACTOR_7D_SQL = GROWTH_FACTOR_7D_SQL
+
+STREAMING_KEY_CHECK_SQL = CHECK_KEYS_SQL
+
+STREAMING_PROFILE_SQL = PROFILE_OBSERVATIONS_SQL

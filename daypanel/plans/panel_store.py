@@ -74,11 +74,16 @@ def panel_view(state: DataFrame, entities: Entities = None) -> DataFrame:
 
 
 class PanelStore:
-    """Versioned winner store below ``root``: ``state/v=N`` tables plus ``commits/v=N`` records."""
+    """Versioned table below ``root``: ``state/v=N`` tables plus ``commits/v=N`` records.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default it holds key winners; ``schema`` lets other keyed summaries use the
+    same copy-on-write versioning.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = WINNER_SCHEMA):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def _commits_path(self) -> str:
         return posixpath.join(self.root, "commits")
@@ -108,15 +113,15 @@ class PanelStore:
         """The last committed winner table (empty before the first commit)."""
         _, path, _ = self.last_commit()
         if path is None:
-            return self.spark.createDataFrame([], WINNER_SCHEMA)
-        return self.spark.read.schema(WINNER_SCHEMA).parquet(path)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def commit(self, new_state: DataFrame, applied: Iterable[int]) -> int:
         """Write ``new_state`` as the next version, then record it with its applied drops."""
         version, _, _ = self.last_commit()
         version += 1
         path = posixpath.join(self.root, "state", f"v={version:08d}")
-        new_state.select(*WINNER_COLUMNS).write.mode("overwrite").parquet(path)
+        new_state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         record = self.spark.createDataFrame([(version, path, sorted({int(a) for a in applied}))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self._commits_path(), f"v={version:08d}"))
         return version

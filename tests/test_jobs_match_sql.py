@@ -57,6 +57,12 @@ CASES = {
     "incremental_batch_load": (jobs.incremental_batch_load, S.INCREMENTAL_BATCH_LOAD_SQL),
     "upsert_clean_panel": (jobs.upsert_clean_panel, S.UPSERT_CLEAN_PANEL_SQL),
     "report_per_setting": (jobs.report_per_setting, S.REPORT_PER_SETTING_SQL),
+    "streaming_clean_panel": (jobs.streaming_clean_panel, S.STREAMING_CLEAN_PANEL_SQL),
+    "streaming_cleaning_audit": (jobs.streaming_cleaning_audit, S.STREAMING_CLEANING_AUDIT_SQL),
+    "streaming_incidence_7d": (jobs.streaming_incidence_7d, S.STREAMING_INCIDENCE_7D_SQL),
+    "streaming_growth_factor_7d": (jobs.streaming_growth_factor_7d, S.STREAMING_GROWTH_FACTOR_7D_SQL),
+    "streaming_key_check": (jobs.streaming_key_check, S.STREAMING_KEY_CHECK_SQL),
+    "streaming_profile": (jobs.streaming_profile, S.STREAMING_PROFILE_SQL),
 }
 
 
