@@ -477,3 +477,10 @@ def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_profile"))
     sp.start_profile(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
     return sp.profile_from_state(PanelStore(spark, store, sp.PROFILE_STATE_SCHEMA).state())
+
+
+def vintage_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence per landed drop for the countries it touched, beside the latest value."""
+    from daypanel.plans.vintage import vintage_incidence as run
+
+    return run(_observations(spark, data_dir), read_table(spark, data_dir, "batches"), resolve_as_of())

@@ -8,7 +8,7 @@ one sort on the day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import clip_lower, finite_or_null, rate_per
@@ -43,6 +43,18 @@ def incidence_7d(clean: DataFrame, n: int = WINDOW_ROWS, per: float = PER_CAPITA
     )
 
 
+def incidence_7d_by(panel: DataFrame, partition: tuple[str, ...], n: int = WINDOW_ROWS, per: float = PER_CAPITA) -> DataFrame:
+    """``incidence_7d`` over windows partitioned by ``partition`` (for example a vintage
+    and a country) instead of the entity alone; the partition columns are kept."""
+    w = Window.partitionBy(*partition).orderBy("date")
+    rate = rate_per(clip_lower("new_cases"), "population", per)
+    return (
+        panel.select(*partition, "date", rate.alias("_rate"))
+        .select(*partition, "date", rolling_mean("_rate", w, n).alias("incidence_7d"))
+        .where(F.col("incidence_7d").isNotNull())
+    )
+
+
 def _clipped_cases():
     return finite_or_null(clip_lower("new_cases"))
 

@@ -27,7 +27,12 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write ``df`` to ``path`` in ``fmt`` (parquet or csv), replacing what was there."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     writer.save(path)
     return path
 
@@ -81,6 +86,8 @@ def write_csv(df: DataFrame, path: str) -> str:
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
