@@ -1,11 +1,13 @@
 """Looking back across a global order without funnelling it through one task.
 
 A lag over one global sequence (no partitioning) makes Spark move every row to a
-single partition. Instead the rows are range-partitioned on the order column,
-lagged within each range, and the first row of each range takes the last row of
-the nearest non-empty range before it. That carry table has one row per range,
-so its size is bounded by the partition count, not by the data, and it is
-broadcast on that proven bound.
+single partition. Instead the rows are range-partitioned on the order column and
+the range id is stored with each row (a reliable checkpoint in the cluster's
+checkpoint folder, so a recomputed task can never see different range bounds).
+Rows are lagged within their range, and the first row of each range takes the last
+row of the nearest non-empty range before it. That carry table has one row per
+range, so it is bounded by the range count, not by the data: it is built from the
+per-range tails and broadcast on that proven bound.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from daypanel.sources.tables import shared_dir
 
 
 def previous_in_order(
@@ -27,18 +32,32 @@ def previous_in_order(
 
     The preceding row is the one immediately before in ascending ``order_col`` over
     the whole DataFrame; ``order_col`` must be unique. The first row gets nulls.
+    Runs two small jobs when called: the range checkpoint and the tail collection.
     """
+    spark = df.sparkSession
+    shared_dir(spark)  # makes sure a checkpoint folder is set
     carried = [order_col, *value_cols]
-    parts = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, order_col).withColumn("_range", F.spark_partition_id())
+    parts = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, order_col).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    )
     record = F.struct(*[F.col(c) for c in carried])
 
     within = Window.partitionBy("_range").orderBy(order_col)
     local = ranged.withColumn("_prev", F.lag(record).over(within))
 
-    tails = ranged.groupBy("_range").agg(F.max_by(record, F.col(order_col)).alias("_tail"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select("_range", F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    # One row per non-empty range: bounded by ``parts``.
+    tails = sorted(
+        ranged.groupBy("_range").agg(F.max_by(record, F.col(order_col)).alias("_tail")).collect(),
+        key=lambda r: r["_range"],
+    )
+    record_type = ranged.select(record.alias("r")).schema["r"].dataType
+    carry_rows, last = [], None
+    for row in tails:
+        carry_rows.append((row["_range"], last))
+        last = row["_tail"]
+    carry_schema = T.StructType([T.StructField("_range", T.IntegerType()), T.StructField("_carry", record_type)])
+    carry = spark.createDataFrame(carry_rows, carry_schema)
 
     joined = local.join(F.broadcast(carry), "_range", "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
