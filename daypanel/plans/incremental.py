@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.operators.cleaning import Entities
-from daypanel.plans.panel_store import PanelStore, key_winners, merge_winners, panel_view
+from daypanel.plans.panel_store import PanelStore, key_winners, merge_winners, panel_view, winners_by_drop
 
 
 def landing_order(batches: DataFrame) -> list[int]:
@@ -49,17 +49,25 @@ def incremental_batch_load(
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before loading")
-    store = PanelStore(raw.sparkSession, store_root)
-    _, _, applied = store.last_commit()
+    spark = raw.sparkSession
+    store = PanelStore(spark, store_root)
+    version, _, applied = store.last_commit()
     done = set(applied)
     pending = [b for b in landing_order(batches) if b not in done]
     if max_drops is not None:
         pending = pending[:max_drops]
-    for batch_id in pending:
-        drop = raw.where(F.col("batch_id") == F.lit(batch_id))
-        merged = merge_winners(store.state(), key_winners(drop, as_of))
-        store.commit(merged, [*done, batch_id])
-        done.add(batch_id)
+    if pending:
+        # One pass over the pending drops' rows: their key winners, one row per key
+        # and drop, staged by drop so that each merge below reads only its own drop.
+        staging = f"{store.root}/pending/from_v={version + 1:08d}"
+        per_drop = raw.where(F.col("batch_id").isin(pending))
+        winners = winners_by_drop(per_drop, as_of)
+        winners.write.mode("overwrite").partitionBy("batch_id").parquet(staging)
+        staged = spark.read.parquet(staging)
+        for batch_id in pending:
+            drop = staged.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+            store.commit(merge_winners(store.state(), drop), [*done, batch_id])
+            done.add(batch_id)
     return panel_view(store.state(), entities)
 
 

@@ -51,6 +51,15 @@ def key_winners(raw: DataFrame, as_of: dt.date) -> DataFrame:
     return winners_of(typed)
 
 
+def winners_by_drop(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """Key winners of each drop separately: one row per (batch_id, country, day)."""
+    typed = typed_observations(raw, extra=["batch_id"]).where(F.col("date") <= F.lit(as_of))
+    values = [c for c in WINNER_COLUMNS if c not in ("country", "date", "seq")]
+    return typed.groupBy("batch_id", "country", "date").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in values]
+    ).select("batch_id", *WINNER_COLUMNS)
+
+
 def winners_of(typed: DataFrame) -> DataFrame:
     """Reduce typed rows to one winner per key (map-side partial aggregation included)."""
     values = [c for c in WINNER_COLUMNS if c not in ("country", "date", "seq")]
@@ -84,6 +93,7 @@ class PanelStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: tuple[int, str | None, list[int]] | None = None
 
     def _commits_path(self) -> str:
         return posixpath.join(self.root, "commits")
@@ -99,15 +109,21 @@ class PanelStore:
         return fs.exists(p)
 
     def last_commit(self) -> tuple[int, str | None, list[int]]:
-        """Version, state path and applied drops of the last commit; (-1, None, []) when empty."""
-        if not self._exists(self._commits_path()):
-            return -1, None, []
-        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
-        last = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        if not last:
-            return -1, None, []
-        row = last[0]
-        return int(row["version"]), row["state_path"], list(row["applied"])
+        """Version, state path and applied drops of the last commit; (-1, None, []) when empty.
+
+        The commit log is read once per store object; later commits made through
+        the same object are tracked in memory.
+        """
+        if self._known is not None:
+            return self._known
+        self._known = (-1, None, [])
+        if self._exists(self._commits_path()):
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
+            last = commits.orderBy(F.col("version").desc()).limit(1).collect()
+            if last:
+                row = last[0]
+                self._known = (int(row["version"]), row["state_path"], list(row["applied"]))
+        return self._known
 
     def state(self) -> DataFrame:
         """The last committed winner table (empty before the first commit)."""
@@ -124,4 +140,5 @@ class PanelStore:
         new_state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         record = self.spark.createDataFrame([(version, path, sorted({int(a) for a in applied}))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self._commits_path(), f"v={version:08d}"))
+        self._known = (version, path, sorted({int(a) for a in applied}))
         return version

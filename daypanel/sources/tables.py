@@ -23,10 +23,13 @@ def shared_dir(spark: SparkSession) -> str:
     destination go below it. When the setting is absent (a bare local session) the
     SQL warehouse folder is used instead, and it becomes the checkpoint folder too.
     """
-    conf = spark.sparkContext.getConf()
-    folder = spark.sparkContext.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
+    # The setting itself names the shared folder; Spark checkpoints of one
+    # application go to a unique subfolder below it, which must not hold job
+    # outputs that later runs resume from.
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_shared")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
