@@ -2,6 +2,7 @@
 
 from daypanel.functions.parsing import (
     MISSING_TOKENS,
+    coerce_date,
     is_missing_token,
     null_missing_tokens,
     parse_day,
@@ -20,6 +21,7 @@ from daypanel.functions.dates import days_ahead, format_date, resolve_as_of
 __all__ = [
     "MISSING_TOKENS",
     "clip_lower",
+    "coerce_date",
     "days_ahead",
     "finite_or_null",
     "format_date",

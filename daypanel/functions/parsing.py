@@ -89,3 +89,11 @@ def parse_day(c: Column | str) -> Column:
     """
     t = _stripped(_col(c))
     return F.when(t.rlike(DAY_PATTERN), F.substring(t, 1, 10).try_cast("date"))
+
+
+def coerce_date(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a calendar day: ISO days by default (see ``parse_day``), or the given
+    Spark datetime pattern for other layouts such as 'dd/MM/yyyy'; bad values give null."""
+    if fmt is None:
+        return parse_day(c)
+    return F.try_to_date(_stripped(_col(c)), F.lit(fmt))

@@ -205,8 +205,11 @@ def report_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three report sheets under the job's output folder."""
-    clean = _clean(spark, data_dir, resolve_as_of())
+    """Export the three report sheets under the job's output folder.
+
+    The clean panel is written once and read back, so the three sheets share it.
+    """
+    clean = _stored(_clean(spark, data_dir, resolve_as_of()), spark, data_dir, "write_report", "_clean_panel")
     return write_report(
         report.report_observations(clean),
         report.report_incidence(metrics.incidence_7d(clean)),

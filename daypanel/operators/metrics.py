@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daypanel.functions.numeric import clip_lower, finite_or_null, rate_per
 from daypanel.operators.ordered import previous_in_order
 from daypanel.operators.windows import entity_window, lag_rows, rolling_mean, rolling_sum
+from daypanel.sources.tables import shared_dir
 
 PER_CAPITA = 100_000
 WINDOW_ROWS = 7
@@ -119,13 +120,20 @@ def growth_factor_7d_cross_entity(clean: DataFrame, n: int = WINDOW_ROWS) -> Dat
     ``growth_factor_7d``. The preceding entity is found with a distributed lag over
     the one-row-per-entity summary, never with an unpartitioned window.
     """
+    shared_dir(clean.sparkSession)  # makes sure a checkpoint folder is set
     w = entity_window()
-    weekly = clean.select(
-        "country",
-        "date",
-        rolling_sum(_clipped_cases(), w, n).alias("weekly_cases"),
-        F.row_number().over(w).alias("_pos"),
-    ).withColumn("_lagged", lag_rows("weekly_cases", w, n))
+    # Checkpointed (reliably, in the checkpoint folder): both the per-entity tails
+    # and the final rows read it, so the panel is computed once.
+    weekly = (
+        clean.select(
+            "country",
+            "date",
+            rolling_sum(_clipped_cases(), w, n).alias("weekly_cases"),
+            F.row_number().over(w).alias("_pos"),
+        )
+        .withColumn("_lagged", lag_rows("weekly_cases", w, n))
+        .checkpoint(eager=True)
+    )
 
     tails = weekly.groupBy("country").agg(F.max_by("weekly_cases", "date").alias("last_weekly"))
     carried = previous_in_order(tails, "country", ["last_weekly"]).select(

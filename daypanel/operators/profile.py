@@ -151,13 +151,20 @@ def count_incomplete_rows(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count_if(incomplete).alias("incomplete_rows"))
 
 
-def count_duplicate_keys(raw: DataFrame) -> DataFrame:
-    """Surplus rows per (country, day) key over the whole table; nulls equal each other.
+def count_where(df: DataFrame, **predicates) -> DataFrame:
+    """One row counting, for each named predicate, the rows where it holds (0 on no rows)."""
+    return df.agg(*[F.count_if(p).alias(name) for name, p in predicates.items()])
 
-    The key count comes from a grouping (partial aggregation collapses repeats on
-    the map side) rather than from collecting keys anywhere.
+
+def count_duplicate_keys(raw: DataFrame, keys=None) -> DataFrame:
+    """Surplus rows per key over the whole table; nulls equal each other.
+
+    ``keys`` are column expressions, by default the exact country text and the
+    parsed day. The key count comes from a grouping (partial aggregation collapses
+    repeats on the map side) rather than from collecting keys anywhere.
     """
-    keys = raw.groupBy(F.col("country"), parse_day("date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    keys = keys or [F.col("country"), parse_day("date").alias("day")]
+    keys = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return keys.agg(
         (F.coalesce(F.sum("rows"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),

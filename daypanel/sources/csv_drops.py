@@ -65,13 +65,8 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 def read_csv_by_header(spark: SparkSession, files: list[str], multi_line: bool = True) -> list[tuple[tuple[str, ...], DataFrame]]:
     """Read files grouped by header; every column as text, named by that group's header."""
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in files:
-        groups[read_header(spark, f)].append(f)
     frames = []
-    for header, members in groups.items():
-        if not header:
-            continue
+    for header, members in _groups(spark, files).items():
         schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
         df = (
             spark.read.schema(schema)
@@ -116,3 +111,60 @@ def scan_csv_drops(spark: SparkSession, root: str, multi_line: bool = True) -> D
         )
         aligned = spark.createDataFrame([], schema)
     return load_observations(aligned)
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    infer: bool = False,
+    multi_line: bool = False,
+    order_col: str | None = "seq",
+) -> DataFrame:
+    """Any CSV files under ``path`` with headers, read by column name.
+
+    Columns are the union of all headers in first-seen order; a file lacking a
+    column gives nulls there. Text fields equal to a missing-value token become
+    null. With ``infer`` the numeric and date types are inferred per header
+    group. When ``order_col`` is absent from the files it is added as a file-order
+    key (file path, block offset, then a row id assigned at the scan, before any
+    shuffle), so keep-last deduplication can follow file order.
+    """
+    from daypanel.functions.parsing import null_missing_tokens
+
+    frames = []
+    for header, members in _groups(spark, list_csv_files(spark, path)).items():
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+        if infer:
+            df = reader.option("inferSchema", True).csv(members)
+        else:
+            df = reader.schema(T.StructType([T.StructField(n, T.StringType(), True) for n in header])).csv(members)
+        if order_col and order_col not in header:
+            df = df.withColumn(
+                order_col,
+                F.struct(
+                    F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("row"),
+                ),
+            )
+        frames.append(df)
+    if not frames:
+        raise FileNotFoundError(f"no CSV files under {path}")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out.select(
+        *[
+            null_missing_tokens(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+            for f in out.schema.fields
+        ]
+    )
+
+
+def _groups(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for f in files:
+        header = read_header(spark, f)
+        if header:
+            groups[header].append(f)
+    return groups

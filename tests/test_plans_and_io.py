@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daypanel.operators import audits, cleaning, metrics, profile, quality, report
 from daypanel.plans import daily, per_setting
 from daypanel.sinks.writers import read_dataset, write_csv, write_report
-from daypanel.sources.csv_drops import scan_csv_drops
+from daypanel.sources.csv_drops import scan_csv, scan_csv_drops
 from daypanel.sources.observations import MissingColumnsError, load_observations
 from daypanel.sources.tables import read_table
 from tests.conftest import dataset
@@ -223,3 +223,21 @@ def test_drop_audits_on_made_up_drops(spark):
     assert late == {1: (3, 1, 0, 0), 2: (1, 0, 1, 0), 9: (1, 0, 0, 0)}
     dups = [tuple(r) for r in audits.exact_duplicate_rows(raw).collect()]
     assert dups == [(1, 1, 2)]
+
+
+def test_generic_csv_scan_keeps_file_order(spark):
+    root = tempfile.mkdtemp(prefix="plain-csv-")
+    # Made-up file without an order column: the last of two repeated keys must win.
+    _write_csv_file(
+        os.path.join(root, "x.csv"),
+        [
+            "code,country,date,new_cases,people_vaccinated,population",
+            "PER,Peru,2021-03-01,3,1,2000",
+            "PER,Peru,2021-03-01,4,1,2000",
+            "ECU,Ecuador,2021-03-01,NA,1,1000",
+        ],
+    )
+    df = scan_csv(spark, root)
+    assert df.where(F.col("new_cases").isNull()).count() == 1
+    clean = cleaning.clean_observations(df, None, AS_OF).collect()
+    assert [(r.country, r.new_cases) for r in clean] == [("Peru", 4.0)]
