@@ -176,8 +176,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_metrics_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's latest clean day, incidence and growth."""
-    clean = _clean(spark, data_dir, resolve_as_of())
+    """Each country's latest clean day, incidence and growth.
+
+    The clean panel feeds all three inputs, so it is written once and read back.
+    """
+    clean = _stored(_clean(spark, data_dir, resolve_as_of()), spark, data_dir, "latest_metrics_per_entity", "_clean_panel")
     return metrics.latest_metrics(clean, metrics.incidence_7d(clean), metrics.growth_factor_7d(clean))
 
 

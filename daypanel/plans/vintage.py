@@ -8,9 +8,9 @@ The plan never materialises a whole panel per vintage and never pairs every stat
 with every vintage:
 
 1. raw rows reduce to one winner per (key, drop) with a map-side partial step;
-2. a window per key, ordered by landing rank, carries the winner forward (a key
-   has at most one row per drop, whatever its raw volume) and gives each state the
-   rank range during which it stands;
+2. a window per key, ordered by the landing key (landed_at, batch_id), carries
+   the winner forward (a key has at most one row per drop, whatever its raw
+   volume) and gives each state the range of drops during which it stands;
 3. each state is expanded only to the vintages inside its range that touch its
    country, taken from a per-country array of touching ranks (bounded by the
    number of drops);
@@ -29,14 +29,10 @@ from daypanel.sources.observations import typed_observations
 
 
 def landing_ranks(batches: DataFrame) -> DataFrame:
-    """(batch_id, published_on, rank): non-failed drops numbered in landing order from 1."""
-    w = Window.orderBy("landed_at", "batch_id")
-    # The manifest has one row per drop; numbering it is a small, bounded sort.
-    return (
-        batches.where(F.col("status") != F.lit("failed"))
-        .select("batch_id", "published_on", "landed_at")
-        .withColumn("rank", F.row_number().over(w))
-        .drop("landed_at")
+    """(batch_id, published_on, rank) of non-failed drops; ``rank`` is the sortable
+    landing key (landed_at, batch_id), so no global numbering pass is needed."""
+    return batches.where(F.col("status") != F.lit("failed")).select(
+        "batch_id", "published_on", F.struct("landed_at", "batch_id").alias("rank")
     )
 
 
@@ -62,7 +58,7 @@ def vintage_incidence(raw: DataFrame, batches: DataFrame, as_of: dt.date) -> Dat
         "country",
         "date",
         F.col("rank").alias("valid_from"),
-        F.coalesce(F.lead("rank").over(key), F.lit(2**31 - 1)).alias("valid_to"),
+        F.lead("rank").over(key).alias("valid_to"),
         best.alias("w"),
     ).select("country", "date", "valid_from", "valid_to", "w.*")
 
@@ -74,7 +70,10 @@ def vintage_incidence(raw: DataFrame, batches: DataFrame, as_of: dt.date) -> Dat
         "people_vaccinated",
         "population",
         F.explode(
-            F.filter("ranks", lambda r: (r >= F.col("valid_from")) & (r < F.col("valid_to")))
+            F.filter(
+                "ranks",
+                lambda r: (r >= F.col("valid_from")) & (F.col("valid_to").isNull() | (r < F.col("valid_to"))),
+            )
         ).alias("rank"),
     )
     panel = expanded.where(

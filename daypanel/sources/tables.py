@@ -35,9 +35,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Default destination of a job's written tables: ``<shared>/daypanel/<dataset>/<job>``.
+    """Default destination of a job's written tables: ``<shared>/daypanel/<version>/<dataset>/<job>``.
 
-    The dataset folder's own name keeps outputs of different datasets apart.
+    The dataset folder's own name keeps outputs of different datasets apart, and
+    the library version keeps a resumed job from picking up stores or streaming
+    checkpoints written by a version with another state layout.
     """
+    from daypanel import __version__
+
     dataset = posixpath.basename(data_dir.rstrip("/")) or "data"
-    return posixpath.join(shared_dir(spark), "daypanel", dataset, job)
+    return posixpath.join(shared_dir(spark), "daypanel", f"v{__version__}", dataset, job)
