@@ -64,17 +64,27 @@ def _run(updates: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int
     return writer.start()
 
 
-def _key_store_sink(store: PanelStore, keys=KEY, after: Callable[[DataFrame, DataFrame], None] | None = None):
+def _done(store: PanelStore, epoch_id: int) -> bool:
+    _, _, applied = store.last_commit()
+    return bool(applied) and epoch_id <= max(applied)
+
+
+def _key_store_sink(
+    store: PanelStore, keys=KEY, after: Callable[[DataFrame, DataFrame, int], None] | None = None
+):
+    """foreachBatch handler: replace updated keys in ``store``, then run ``after``.
+
+    Each store records the last micro-batch it applied, so a micro-batch replayed
+    after a failure skips the steps that already committed and redoes the rest.
+    """
+
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        version, _, applied = store.last_commit()
-        if applied and epoch_id <= max(applied):
-            return
         updates = batch.persist()
         try:
-            merged = replace_keys(store.state(), updates, keys)
-            store.commit(merged, [epoch_id])
+            if not _done(store, epoch_id):
+                store.commit(replace_keys(store.state(), updates, keys), [epoch_id])
             if after is not None:
-                after(store.state(), updates)
+                after(store.state(), updates, epoch_id)
         finally:
             updates.unpersist()
 
@@ -108,9 +118,10 @@ def start_clean_panel(
     checkpoint: str,
     as_of: dt.date,
     once: bool = True,
-    on_panel: Callable[[DataFrame, DataFrame], None] | None = None,
+    on_panel: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ):
-    """Start maintaining the key-winner store; ``on_panel(state, updated_keys)`` runs after each commit."""
+    """Start maintaining the key-winner store; ``on_panel(state, updated_keys, epoch_id)``
+    runs after each commit."""
     store = PanelStore(stream.sparkSession, store_root, WINNER_SCHEMA)
     return _run(winner_updates(stream, as_of), checkpoint, _key_store_sink(store, after=on_panel), once)
 
@@ -152,14 +163,15 @@ def metric_refresher(spark: SparkSession, metric: str, store_root: str, entities
     compute = {"incidence_7d": metrics.incidence_7d, "growth_factor_7d": metrics.growth_factor_7d}[metric]
     store = PanelStore(spark, store_root, METRIC_SCHEMAS[metric])
 
-    def refresh(state: DataFrame, updated: DataFrame) -> None:
+    def refresh(state: DataFrame, updated: DataFrame, epoch_id: int) -> None:
+        if _done(store, epoch_id):
+            return
         touched = updated.select("country").distinct()
         panel = panel_view(state, entities).join(touched, "country", "left_semi")
         fresh = compute(panel)
         previous = store.state()
         kept = previous.join(touched, previous["country"].eqNullSafe(touched["country"]), "left_anti")
-        version, _, applied = store.last_commit()
-        store.commit(kept.unionByName(fresh.select(*previous.columns)), [version + 1])
+        store.commit(kept.unionByName(fresh.select(*previous.columns)), [epoch_id])
 
     return refresh, store
 
@@ -294,7 +306,8 @@ def start_profile(stream: DataFrame, store_root: str, checkpoint: str, once: boo
     store = PanelStore(stream.sparkSession, store_root, PROFILE_STATE_SCHEMA)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.commit(batch, [epoch_id])
+        if not _done(store, epoch_id):
+            store.commit(batch, [epoch_id])
 
     return _run(profile_updates(stream), checkpoint, on_batch, once)
 

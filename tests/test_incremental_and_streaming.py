@@ -141,3 +141,21 @@ def test_streaming_growth_counters_and_profile(spark):
     sp.start_profile(_stream(spark, landing), store, checkpoint).awaitTermination()
     prof = sp.profile_from_state(PanelStore(spark, store, sp.PROFILE_STATE_SCHEMA).state())
     _same(prof, profile.profile_table(raw))
+
+
+def test_replayed_micro_batch_catches_up_the_metrics(spark):
+    raw, _ = _drops(spark)
+    root = tempfile.mkdtemp(prefix="replay-")
+    from daypanel.plans.panel_store import PanelStore, WINNER_SCHEMA
+
+    panel_store = PanelStore(spark, os.path.join(root, "panel"), WINNER_SCHEMA)
+    refresh, metric_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
+    winners = sp.winner_updates(raw, AS_OF)
+    # The panel commit of micro-batch 0 succeeded but its metric refresh never ran.
+    sp._key_store_sink(panel_store)(winners, 0)
+    assert metric_store.state().count() == 0
+    # The replayed micro-batch leaves the panel as is and completes the refresh.
+    sp._key_store_sink(panel_store, after=refresh)(winners, 0)
+    assert panel_store.last_commit()[0] == 0
+    expected = metrics.incidence_7d(cleaning.clean_observations(raw, None, AS_OF))
+    _same(metric_store.state().select("date", "country", "incidence_7d"), expected)
