@@ -19,7 +19,7 @@ TS = "2021-04-{:02d} 10:00:00"
 
 
 def _drops(spark):
-    """Made-up drops: revisions with higher and lower seq, late rows, copies and a failed drop."""
+    """Made-up drops (invented counts): revisions with higher and lower seq, late rows, copies and a failed drop."""
     rows = []
     for d in range(1, 16):
         rows.append(dict(seq=d, batch_id=1, country="Ecuador", date=f"2021-03-{d:02d}", new_cases=str(d),

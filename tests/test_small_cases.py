@@ -17,6 +17,7 @@ LATE = dt.date(2021, 12, 31)
 
 @pytest.fixture(scope="module")
 def two_weeks(spark):
+    # Made-up case counts for two countries over two weeks.
     rows = series("Ecuador", [10] * 7 + [20] * 7) + series(
         "Peru", [5] * 7 + [15] * 7, population="200000", seq_from=100
     )
