@@ -399,3 +399,91 @@ STREAMING_GROWTH_FACTOR_7D_SQL = GROWTH_FACTOR_7D_SQL
 STREAMING_KEY_CHECK_SQL = CHECK_KEYS_SQL
 
 STREAMING_PROFILE_SQL = PROFILE_OBSERVATIONS_SQL
+
+
+def _details(fields: list[tuple[str, str]]) -> str:
+    entries = ", ".join(f"{{'key': '{k}', 'value': CAST({v} AS VARCHAR)}}" for k, v in fields)
+    return f"map_from_entries(list_filter([{entries}], lambda e: e.value IS NOT NULL))"
+
+
+_FUTURE_DETAILS = _details(
+    [
+        ("max_date", "strftime(max_date, '%Y-%m-%d')"),
+        ("as_of", "strftime(as_of, '%Y-%m-%d')"),
+        ("delta_days", "delta_days"),
+        ("future_rows", "future_rows"),
+        ("tolerance_days", "tolerance_days"),
+    ]
+)
+_KEYS_DETAILS = _details(
+    [
+        ("null_key_rows", "null_key_rows"),
+        ("duplicate_rows", "duplicate_rows"),
+        ("nonpositive_population", "nonpositive_population"),
+        ("evaluated_rows", "evaluated_rows"),
+    ]
+)
+_RANGE_DETAILS = _details([("out_of_range_rows", "out_of_range_rows"), ("evaluated_rows", "evaluated_rows")])
+
+QUALITY_REPORT_SQL = f"""WITH f AS ({CHECK_FUTURE_DATES_SQL}),
+k AS ({CHECK_KEYS_SQL}),
+r AS ({CHECK_INCIDENCE_RANGE_SQL})
+SELECT 'future_dates' AS "check", 'raw' AS dataset, passed, error, {_FUTURE_DETAILS} AS details FROM f
+UNION ALL
+SELECT 'keys', 'raw', passed, error, {_KEYS_DETAILS} FROM k
+UNION ALL
+SELECT 'incidence_range', 'incidence_7d', passed, error, {_RANGE_DETAILS} FROM r"""
+
+DAILY_MATERIALIZATION_SQL = QUALITY_REPORT_SQL
+
+_ALL_DAYS_INCIDENCE = INCIDENCE.replace(f"WHERE date <= {_AS_OF}),", "WHERE date <= DATE '9999-12-31'),", 1)
+
+CHECKS_PER_SETTING_SQL = f"""WITH {_ALL_DAYS_INCIDENCE},
+conf AS (
+  SELECT report_id, coalesce(as_of, {_AS_OF}) AS as_of, CAST(coalesce(tolerance_days, 0) AS INTEGER) AS tol
+  FROM report_settings),
+picks AS (
+  SELECT DISTINCT report_id, name AS country FROM (
+    SELECT report_id, unnest(countries) AS name FROM report_settings) WHERE name IS NOT NULL),
+sel AS (
+  SELECT p.report_id, o.country, {_day('o.date')} AS d, {_num('o.population')} AS p
+  FROM picks p JOIN observations o ON o.country = p.country),
+fut AS (
+  SELECT c.report_id, max(s.d) AS max_date, c.as_of, c.tol,
+         count(s.d) FILTER (WHERE s.d > c.as_of) AS future_rows
+  FROM conf c LEFT JOIN sel s ON s.report_id = c.report_id GROUP BY c.report_id, c.as_of, c.tol),
+keyagg AS (
+  SELECT c.report_id,
+         count(s.report_id) FILTER (WHERE s.d IS NULL OR s.p IS NULL) AS null_key_rows,
+         count(s.report_id) AS evaluated_rows,
+         count(s.report_id) FILTER (WHERE s.p <= 0) AS nonpositive_population
+  FROM conf c LEFT JOIN sel s ON s.report_id = c.report_id GROUP BY c.report_id),
+keycount AS (
+  SELECT report_id, count(*) AS n_keys FROM (SELECT DISTINCT report_id, country, d FROM sel) GROUP BY report_id),
+keys AS (
+  SELECT a.report_id, a.null_key_rows, CAST(a.evaluated_rows - coalesce(kc.n_keys, 0) AS BIGINT) AS duplicate_rows,
+         a.nonpositive_population, a.evaluated_rows
+  FROM keyagg a LEFT JOIN keycount kc ON kc.report_id = a.report_id),
+rng AS (
+  SELECT c.report_id,
+         count(i.country) FILTER (WHERE i.incidence_7d < 0 OR (i.incidence_7d > 2000 AND NOT isnan(i.incidence_7d))) AS out_of_range_rows,
+         count(i.country) AS evaluated_rows
+  FROM conf c LEFT JOIN (
+    SELECT p.report_id, inc.country, inc.incidence_7d FROM picks p
+    JOIN incidence inc ON inc.country = p.country
+    JOIN conf c2 ON c2.report_id = p.report_id AND inc.date <= c2.as_of) i
+  ON i.report_id = c.report_id GROUP BY c.report_id)
+SELECT report_id, 'future_dates' AS "check", 'raw' AS dataset,
+  coalesce(CAST(max_date - as_of AS INTEGER) <= tol, false) AS passed,
+  CASE WHEN max_date IS NULL THEN 'no valid date among the selected rows' END AS error,
+  {_details([("max_date", "strftime(max_date, '%Y-%m-%d')"), ("as_of", "strftime(as_of, '%Y-%m-%d')"),
+             ("delta_days", "CAST(max_date - as_of AS INTEGER)"), ("future_rows", "future_rows"),
+             ("tolerance_days", "tol")])} AS details
+FROM fut
+UNION ALL
+SELECT report_id, 'keys', 'raw',
+  null_key_rows = 0 AND duplicate_rows = 0 AND nonpositive_population = 0, CAST(NULL AS VARCHAR), {_KEYS_DETAILS}
+FROM keys
+UNION ALL
+SELECT report_id, 'incidence_range', 'incidence_7d', out_of_range_rows = 0, CAST(NULL AS VARCHAR), {_RANGE_DETAILS}
+FROM rng"""

@@ -60,6 +60,7 @@ _DUCK_TYPES = {
     "VARCHAR": "string",
     "DATE": "date",
     "BOOLEAN": "boolean",
+    "MAP(VARCHAR, VARCHAR)": "map<string,string>",
 }
 
 
@@ -77,7 +78,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), str(x) if isinstance(x, dict) else (x if x is not None else 0)) for x in row)
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -57,6 +57,9 @@ CASES = {
     "incremental_batch_load": (jobs.incremental_batch_load, S.INCREMENTAL_BATCH_LOAD_SQL),
     "upsert_clean_panel": (jobs.upsert_clean_panel, S.UPSERT_CLEAN_PANEL_SQL),
     "report_per_setting": (jobs.report_per_setting, S.REPORT_PER_SETTING_SQL),
+    "quality_report": (jobs.quality_report, S.QUALITY_REPORT_SQL),
+    "daily_materialization": (jobs.daily_materialization, S.DAILY_MATERIALIZATION_SQL),
+    "checks_per_setting": (jobs.checks_per_setting, S.CHECKS_PER_SETTING_SQL),
     "streaming_clean_panel": (jobs.streaming_clean_panel, S.STREAMING_CLEAN_PANEL_SQL),
     "streaming_cleaning_audit": (jobs.streaming_cleaning_audit, S.STREAMING_CLEANING_AUDIT_SQL),
     "streaming_incidence_7d": (jobs.streaming_incidence_7d, S.STREAMING_INCIDENCE_7D_SQL),
