@@ -487,3 +487,32 @@ FROM keys
 UNION ALL
 SELECT report_id, 'incidence_range', 'incidence_7d', out_of_range_rows = 0, CAST(NULL AS VARCHAR), {_RANGE_DETAILS}
 FROM rng"""
+
+VINTAGE_INCIDENCE_SQL = f"""WITH {TYPED_ROWS},
+drops AS (
+  SELECT batch_id, published_on, row_number() OVER (ORDER BY landed_at, batch_id) AS v
+  FROM batches WHERE status <> 'failed'),
+rows AS (
+  SELECT t.*, d.v FROM typed t JOIN drops d ON t.batch_id = d.batch_id WHERE t.date <= {_AS_OF}),
+touched AS (SELECT DISTINCT v, country FROM rows WHERE country IS NOT NULL),
+seen AS (
+  SELECT tc.v, r.country, r.date, r.seq, r.new_cases, r.people_vaccinated, r.population
+  FROM touched tc JOIN rows r ON r.country = tc.country AND r.v <= tc.v),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY v, country, date ORDER BY seq DESC) AS rn FROM seen),
+panel AS (
+  SELECT v, country, date, population,
+         {_finite(f"({_CLIPPED} / population) * 100000")} AS r
+  FROM ranked WHERE rn = 1 AND new_cases IS NOT NULL AND people_vaccinated IS NOT NULL),
+inc AS (
+  SELECT v, country, date, {_sum7('r')} / 7 AS incidence_7d FROM panel
+  WINDOW w AS (PARTITION BY v, country ORDER BY date)),
+vint AS (SELECT * FROM inc WHERE incidence_7d IS NOT NULL),
+last_touch AS (SELECT country, max(v) AS v FROM touched GROUP BY country),
+final AS (
+  SELECT vint.country, vint.date, vint.incidence_7d AS final_incidence_7d
+  FROM vint JOIN last_touch lt ON vint.country = lt.country AND vint.v = lt.v)
+SELECT d.batch_id, d.published_on, vint.country, vint.date, vint.incidence_7d, f.final_incidence_7d,
+       vint.incidence_7d - f.final_incidence_7d AS revision
+FROM vint JOIN drops d ON vint.v = d.v
+LEFT JOIN final f ON f.country = vint.country AND f.date = vint.date"""

@@ -58,6 +58,7 @@ CASES = {
     "upsert_clean_panel": (jobs.upsert_clean_panel, S.UPSERT_CLEAN_PANEL_SQL),
     "report_per_setting": (jobs.report_per_setting, S.REPORT_PER_SETTING_SQL),
     "quality_report": (jobs.quality_report, S.QUALITY_REPORT_SQL),
+    "vintage_incidence": (jobs.vintage_incidence, S.VINTAGE_INCIDENCE_SQL),
     "daily_materialization": (jobs.daily_materialization, S.DAILY_MATERIALIZATION_SQL),
     "checks_per_setting": (jobs.checks_per_setting, S.CHECKS_PER_SETTING_SQL),
     "streaming_clean_panel": (jobs.streaming_clean_panel, S.STREAMING_CLEAN_PANEL_SQL),
