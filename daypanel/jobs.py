@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from daypanel.functions.dates import days_ahead, resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import audits, cleaning, metrics, profile, quality, report
+from daypanel.plans import daily, incremental, per_setting, vintage
+from daypanel.plans.panel_store import PanelStore
+from daypanel.streaming import panel as sp
 from daypanel.sinks.writers import read_dataset, write_csv, write_dataset, write_report
 from daypanel.sources.observations import NUMERIC_COLUMNS, load_observations as load_raw
 from daypanel.sources.observations import typed_observations
@@ -358,17 +361,14 @@ def unknown_report_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_materialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run with default parameters; returns its check verdicts."""
-    from daypanel.plans.daily import daily_materialization as run
-
-    return run(_observations(spark, data_dir), job_output_dir(spark, data_dir, "daily_materialization"))
+    out_dir = job_output_dir(spark, data_dir, "daily_materialization")
+    return daily.daily_materialization(_observations(spark, data_dir), out_dir)
 
 
 def report_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports for every stored configuration, each below its own output folder."""
-    from daypanel.plans.per_setting import report_per_setting as run
-
     root = job_output_dir(spark, data_dir, "report_per_setting")
-    return run(
+    return per_setting.report_per_setting(
         _observations(spark, data_dir),
         read_table(spark, data_dir, "report_settings"),
         out_root=f"{root}/reports",
@@ -378,29 +378,25 @@ def report_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checks_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks for every stored configuration."""
-    from daypanel.plans.per_setting import checks_per_setting as run
-
-    return run(_observations(spark, data_dir), read_table(spark, data_dir, "report_settings"))
+    settings = read_table(spark, data_dir, "report_settings")
+    return per_setting.checks_per_setting(_observations(spark, data_dir), settings)
 
 
 def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every landed drop in landing order to a stored panel, resuming where it stopped."""
-    from daypanel.plans.incremental import incremental_batch_load as run
-
     as_of = resolve_as_of()
     store = f"{job_output_dir(spark, data_dir, 'incremental_batch_load')}/as_of={as_of.isoformat()}"
-    return run(_observations(spark, data_dir), read_table(spark, data_dir, "batches"), store, None, as_of)
+    batches = read_table(spark, data_dir, "batches")
+    return incremental.incremental_batch_load(_observations(spark, data_dir), batches, store, None, as_of)
 
 
 def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the drop with the highest id into the stored panel of all earlier drops."""
-    from daypanel.plans.incremental import upsert_clean_panel as run
-
     as_of = resolve_as_of()
     raw = _observations(spark, data_dir)
     latest = raw.agg(F.max("batch_id").alias("b")).first()["b"]
     store = f"{job_output_dir(spark, data_dir, 'upsert_clean_panel')}/as_of={as_of.isoformat()}/batch={latest}"
-    return run(raw, int(latest), store, None, as_of)
+    return incremental.upsert_clean_panel(raw, int(latest), store, None, as_of)
 
 
 # ---------------------------------------------------------------- streaming
@@ -418,8 +414,6 @@ def _observation_files(data_dir: str) -> str:
 
 def streaming_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel maintained by a streaming job over the observations, read back."""
-    from daypanel.streaming import panel as sp
-
     as_of = resolve_as_of()
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_clean_panel", as_of))
     query = sp.start_clean_panel(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, as_of)
@@ -428,8 +422,6 @@ def streaming_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streaming_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    from daypanel.streaming import panel as sp
-
     as_of = resolve_as_of()
     root = _stream_root(spark, data_dir, f"streaming_{metric}", as_of)
     store, checkpoint = sp.paths(root)
@@ -453,22 +445,15 @@ def streaming_growth_factor_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning audit from per-key counters maintained by a streaming job."""
-    from daypanel.streaming import panel as sp
-
     as_of = resolve_as_of()
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_cleaning_audit"))
     updates = sp.audit_updates(sp.observation_stream(spark, _observation_files(data_dir)))
     sp.start_key_summary(updates, sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
-    from daypanel.plans.panel_store import PanelStore
-
     return sp.audit_from_summary(PanelStore(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), as_of)
 
 
 def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key check from per-key counters maintained by a streaming job."""
-    from daypanel.plans.panel_store import PanelStore
-    from daypanel.streaming import panel as sp
-
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_key_check"))
     updates = sp.key_check_updates(sp.observation_stream(spark, _observation_files(data_dir)))
     sp.start_key_summary(updates, sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
@@ -477,9 +462,6 @@ def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field profile from running counters maintained by a streaming job."""
-    from daypanel.plans.panel_store import PanelStore
-    from daypanel.streaming import panel as sp
-
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_profile"))
     sp.start_profile(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
     return sp.profile_from_state(PanelStore(spark, store, sp.PROFILE_STATE_SCHEMA).state())
@@ -487,6 +469,4 @@ def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vintage_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence per landed drop for the countries it touched, beside the latest value."""
-    from daypanel.plans.vintage import vintage_incidence as run
-
-    return run(_observations(spark, data_dir), read_table(spark, data_dir, "batches"), resolve_as_of())
+    return vintage.vintage_incidence(_observations(spark, data_dir), read_table(spark, data_dir, "batches"), resolve_as_of())

@@ -159,3 +159,25 @@ def test_replayed_micro_batch_catches_up_the_metrics(spark):
     assert panel_store.last_commit()[0] == 0
     expected = metrics.incidence_7d(cleaning.clean_observations(raw, None, AS_OF))
     _same(metric_store.state().select("date", "country", "incidence_7d"), expected)
+
+
+@pytest.mark.parametrize("order", [[4, 3, 2, 1], [2, 4, 1, 3]])
+def test_streaming_panel_ignores_arrival_order(spark, order):
+    raw, _ = _drops(spark)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="order-")
+    store, checkpoint = sp.paths(root)
+    for b in order:
+        _land(raw, landing, [b])
+        sp.start_clean_panel(_stream(spark, landing), store, checkpoint, AS_OF).awaitTermination()
+    _same(sp.stored_clean_panel(spark, store), cleaning.clean_observations(raw, None, AS_OF))
+
+
+def test_scale_settings_size_partitions():
+    from daypanel.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = scale_settings(100 * 1024**4, cores=8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
