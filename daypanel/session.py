@@ -11,24 +11,30 @@ import math
 
 from pyspark.sql import SparkSession
 
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+SPLIT_BYTES = 512 * 1024 * 1024
+INPUT_BYTES_PER_REDUCER = 2 * 1024 * 1024 * 1024
 
 
 def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     """Settings sized for ``input_bytes`` of raw Parquet read by ``cores`` executor cores.
 
-    Shuffle partitions start at about one per 256 MB of input (at least two waves of
-    the cluster's cores) and adaptive execution coalesces the small ones; scan splits
-    stay at 256 MB so each task's working set fits executor memory.
+    Scans split the input into 512 MB tasks. The jobs shuffle partial aggregates
+    (per key, per drop), which are much smaller than the raw rows, so reducers are
+    planned at one per 2 GB of input, at least two waves and at most four waves of
+    the cluster's cores; that keeps the count of shuffle blocks (map tasks times
+    reducers) manageable. Adaptive execution then coalesces reducers to about
+    128 MB each and splits skewed join partitions.
     """
-    partitions = max(2 * cores, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    wanted = math.ceil(input_bytes / INPUT_BYTES_PER_REDUCER)
+    partitions = max(2 * cores, min(wanted, 4 * cores))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
     }

@@ -179,5 +179,5 @@ def test_scale_settings_size_partitions():
     small = scale_settings(10 * 1024**2, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = scale_settings(100 * 1024**4, cores=8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert int(huge["spark.sql.shuffle.partitions"]) == 32000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
