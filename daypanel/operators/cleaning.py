@@ -60,6 +60,22 @@ def filter_entities(df: DataFrame, entities: Entities, col: str = "country") ->
     return df.join(names, df[col] == names["_entity"], "left_semi")
 
 
+def with_selected(df: DataFrame, entities: Entities, col: str = "country", flag: str = "_selected") -> DataFrame:
+    """``df`` plus a boolean ``flag`` telling whether the row's entity is selected.
+
+    Used where unselected rows still count (audits), so rows are flagged rather
+    than filtered; a table of names is joined on its distinct non-null names.
+    """
+    cond = entity_condition(entities, col)
+    if cond is not None:
+        return df.withColumn(flag, F.coalesce(cond, F.lit(False)))
+    names = (
+        entities.select(F.col(entities.columns[0]).alias("_entity")).where(F.col("_entity").isNotNull()).distinct()
+    )
+    joined = df.join(names, df[col] == names["_entity"], "left")
+    return joined.withColumn(flag, F.col("_entity").isNotNull()).drop("_entity")
+
+
 def filter_not_future(df: DataFrame, as_of: dt.date, col: str = "date") -> DataFrame:
     """Rows dated on or before ``as_of``; rows without a day are dropped too."""
     return df.where(F.col(col) <= F.lit(as_of))
@@ -141,14 +157,7 @@ def cleaning_audit(raw: DataFrame, entities: Entities = None, as_of: dt.date | N
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
-    keys = _key_summary(raw, as_of)
-    if isinstance(entities, DataFrame):
-        names = entities.select(F.col(entities.columns[0]).alias("_entity")).where(F.col("_entity").isNotNull()).distinct()
-        keys = keys.join(names, keys["country"] == names["_entity"], "left").withColumn(
-            "selected", F.col("_entity").isNotNull()
-        )
-    else:
-        keys = keys.withColumn("selected", F.coalesce(entity_condition(entities), F.lit(False)))
+    keys = with_selected(_key_summary(raw, as_of), entities, flag="selected")
     won = F.col("valid") & (F.col("winner_complete") == 1)
     return keys.agg(
         F.coalesce(F.sum(F.when(~F.col("valid"), F.col("rows"))), F.lit(0)).cast("bigint").alias("future_removed"),
@@ -206,14 +215,7 @@ def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.dat
         F.lit("duplicate").alias("reason"),
         F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
     ).drop("_copy")
-    selected = entity_condition(entities)
-    if selected is None:
-        names = entities.select(F.col(entities.columns[0]).alias("_entity")).where(F.col("_entity").isNotNull()).distinct()
-        copies = copies.join(names, copies["country"] == names["_entity"], "left").withColumn(
-            "_selected", F.col("_entity").isNotNull()
-        )
-    else:
-        copies = copies.withColumn("_selected", F.coalesce(selected, F.lit(False)))
+    copies = with_selected(copies, entities)
     last = copies.where(~F.col("win_complete") | ~F.col("_selected")).select(
         *out_cols,
         F.when(~F.col("win_complete"), F.lit("missing_value")).otherwise(F.lit("not_selected")).alias("reason"),

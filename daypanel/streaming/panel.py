@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from daypanel.functions.parsing import is_missing_token, parse_day, parse_number
 from daypanel.operators import metrics
-from daypanel.operators.cleaning import Entities, entity_condition, filter_entities
+from daypanel.operators.cleaning import Entities, filter_entities, with_selected
 from daypanel.operators.profile import PROFILE_COLUMNS
 from daypanel.plans.panel_store import WINNER_SCHEMA, PanelStore, panel_view
 from daypanel.sources.observations import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
@@ -201,14 +201,7 @@ def audit_updates(stream: DataFrame) -> DataFrame:
 def audit_from_summary(summary: DataFrame, as_of: dt.date, entities: Entities = None) -> DataFrame:
     """The cleaning audit row from per-key counts (see ``cleaning.cleaning_audit``)."""
     valid = F.col("date").isNotNull() & (F.col("date") <= F.lit(as_of))
-    selected = entity_condition(entities)
-    if selected is None:
-        names = entities.select(F.col(entities.columns[0]).alias("_entity")).where(F.col("_entity").isNotNull()).distinct()
-        summary = summary.join(names, summary["country"] == names["_entity"], "left").withColumn(
-            "_selected", F.col("_entity").isNotNull()
-        )
-    else:
-        summary = summary.withColumn("_selected", F.coalesce(selected, F.lit(False)))
+    summary = with_selected(summary, entities)
     return summary.agg(
         F.coalesce(F.sum(F.when(~valid, F.col("rows"))), F.lit(0)).cast("bigint").alias("future_removed"),
         F.coalesce(F.sum(F.when(valid, F.col("rows") - 1)), F.lit(0)).cast("bigint").alias("duplicates_removed"),
