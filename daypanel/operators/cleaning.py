@@ -116,16 +116,15 @@ def clean_observations(
 ) -> DataFrame:
     """The clean panel: one row per surviving (country, date), columns ``CLEAN_COLUMNS``.
 
-    Rows are not sorted; use ``sort_panel`` at output. ``as_of`` must be resolved
-    by the caller (see ``resolve_as_of``) so every step of a run shares it.
+    ``order_col`` is the raw column giving file order (higher is later). Rows are
+    not sorted; use ``sort_panel`` at output. ``as_of`` must be resolved by the
+    caller (see ``resolve_as_of``) so every step of a run shares it.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
-    typed = typed_observations(raw)
-    if order_col != "seq":
-        typed = typed.withColumnRenamed("seq", order_col)
+    typed = typed_observations(raw, order_col=order_col)
     dated = filter_not_future(typed, as_of)
-    latest = dedupe_keep_last(dated, PANEL_KEY, order_col)
+    latest = dedupe_keep_last(dated, PANEL_KEY, "seq")
     complete = drop_incomplete_rows(latest, COMPLETE_COLUMNS)
     return filter_entities(complete, entities).select(*CLEAN_COLUMNS)
 

@@ -96,15 +96,16 @@ def load_observations(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def typed_observations(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+def typed_observations(raw: DataFrame, extra: Iterable[str] = (), order_col: str = "seq") -> DataFrame:
     """One typed row per raw row: seq, country, parsed day and parsed measures.
 
     ``country`` stays the exact landed text (case and spaces matter). ``extra``
     names further raw columns to carry along unchanged, such as ``batch_id``.
+    ``order_col`` names the raw column holding file order; it is exposed as ``seq``.
     """
-    require_columns(raw, REQUIRED_COLUMNS)
+    require_columns(raw, (*REQUIRED_COLUMNS, order_col))
     return raw.select(
-        F.col("seq"),
+        F.col(order_col).alias("seq"),
         F.col("country"),
         parse_day("date").alias("date"),
         parse_number("new_cases").alias("new_cases"),

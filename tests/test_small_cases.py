@@ -294,3 +294,9 @@ def test_null_fraction_counts_tokens(spark):
     assert frac["new_cases"] == pytest.approx(0.5)
     assert frac["seq"] == 0.0
     assert list(frac)[:2] == ["seq", "batch_id"]
+
+
+def test_order_column_can_have_another_name(spark, cleaning_case):
+    renamed = cleaning_case.withColumnRenamed("seq", "file_order")
+    got = cleaning.clean_observations(renamed, PAIR, MARCH_10, order_col="file_order")
+    assert sorted(got.collect()) == sorted(cleaning.clean_observations(cleaning_case, PAIR, MARCH_10).collect())
