@@ -41,8 +41,18 @@ def selections(settings: DataFrame, today: dt.date) -> DataFrame:
     )
 
 
-def _shared(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    clean = panel_view(key_winners(raw, FAR_FUTURE))
+def shared_panel(raw: DataFrame, picks: DataFrame) -> DataFrame:
+    """The clean panel over all days of every entity that some setting selects.
+
+    Raw rows of unselected entities are dropped by a semi-join before the
+    deduplication shuffle.
+    """
+    selected = raw.join(picks.select("country").distinct(), "country", "left_semi")
+    return panel_view(key_winners(selected, FAR_FUTURE))
+
+
+def _shared(raw: DataFrame, picks: DataFrame, clean: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    clean = clean if clean is not None else shared_panel(raw, picks)
     return clean, metrics.incidence_7d(clean), metrics.growth_factor_7d(clean)
 
 
@@ -50,11 +60,16 @@ def _per_report(df: DataFrame, picks: DataFrame, day_col: str) -> DataFrame:
     return df.join(picks, "country").where(F.col(day_col) <= F.col("as_of")).drop("as_of")
 
 
-def report_tables(raw: DataFrame, settings: DataFrame, today: dt.date | None = None) -> dict[str, DataFrame]:
-    """The three report sheets of every setting, each with a leading ``report_id``."""
+def report_tables(
+    raw: DataFrame, settings: DataFrame, today: dt.date | None = None, clean: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The three report sheets of every setting, each with a leading ``report_id``.
+
+    ``clean`` may pass an already materialised ``shared_panel`` to build from.
+    """
     today = resolve_as_of(today)
     picks = selections(settings, today)
-    clean, incidence, growth = _shared(raw)
+    clean, incidence, growth = _shared(raw, picks, clean)
     keys = ("report_id",)
     return {
         "observations": report.report_observations(_per_report(clean, picks, "date"), keys=keys),
@@ -79,7 +94,11 @@ def report_per_setting(
     Returns (report_id, dataset, rows).
     """
     spark = raw.sparkSession
-    tables = report_tables(raw, settings, today)
+    today = resolve_as_of(today)
+    # The shared panel feeds all three sheets: write it once and build from the copy.
+    panel_path = posixpath.join(staging_dir.rstrip("/"), "_shared_panel")
+    write_dataset(shared_panel(raw, selections(settings, today)), panel_path)
+    tables = report_tables(raw, settings, today, clean=read_dataset(spark, panel_path))
     staged = {}
     for name, df in tables.items():
         path = posixpath.join(staging_dir.rstrip("/"), name)
@@ -175,7 +194,7 @@ def checks_per_setting(raw: DataFrame, settings: DataFrame, today: dt.date | Non
         nonpos.alias("nonpositive_population"),
         F.coalesce("evaluated_rows", zero).alias("evaluated_rows"),
     )
-    _, incidence, _ = _shared(raw)
+    _, incidence, _ = _shared(raw, picks)
     inc = _per_report(incidence, picks, "date").groupBy("report_id").agg(
         F.count_if(quality.out_of_range("incidence_7d")).alias("out_of_range_rows"),
         F.count(F.lit(1)).alias("evaluated_rows"),
