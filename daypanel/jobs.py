@@ -23,7 +23,6 @@ from daypanel.functions.dates import days_ahead, resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import audits, cleaning, metrics, profile, quality, report
 from daypanel.plans import daily, incremental, per_setting, vintage
-from daypanel.plans.panel_store import PanelStore
 from daypanel.streaming import panel as sp
 from daypanel.sinks.writers import read_dataset, write_csv, write_dataset, write_report
 from daypanel.sources.observations import NUMERIC_COLUMNS, load_observations as load_raw
@@ -449,7 +448,7 @@ def streaming_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_cleaning_audit"))
     updates = sp.audit_updates(sp.observation_stream(spark, _observation_files(data_dir)))
     sp.start_key_summary(updates, sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
-    return sp.audit_from_summary(PanelStore(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), as_of)
+    return sp.audit_from_summary(sp.summary_store(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), as_of)
 
 
 def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,14 +456,14 @@ def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_key_check"))
     updates = sp.key_check_updates(sp.observation_stream(spark, _observation_files(data_dir)))
     sp.start_key_summary(updates, sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
-    return sp.key_check_from_summary(PanelStore(spark, store, sp.KEY_CHECK_SCHEMA).state())
+    return sp.key_check_from_summary(sp.summary_store(spark, store, sp.KEY_CHECK_SCHEMA).state())
 
 
 def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field profile from running counters maintained by a streaming job."""
     store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_profile"))
     sp.start_profile(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
-    return sp.profile_from_state(PanelStore(spark, store, sp.PROFILE_STATE_SCHEMA).state())
+    return sp.profile_from_state(sp.profile_store(spark, store).state())
 
 
 def vintage_incidence(spark: SparkSession, data_dir: str) -> DataFrame:

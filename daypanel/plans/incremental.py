@@ -1,11 +1,12 @@
 """Keeping the clean panel current drop by drop, and merging a single drop.
 
-Drops are applied in landing order. Each application merges the drop's key
-winners into the stored winners and commits the new version together with the
-applied drop ids (see ``PanelStore``). A restarted run resumes after the last
-committed drop, and a drop that landed twice, or is re-applied after a stop,
-changes nothing because its ids are already committed and its rows cannot beat
-themselves.
+Each drop contributes one part to a winner store (see ``PanelStore``): its own
+key winners. Drops are committed in landing order, one commit per drop, each
+listing every drop applied so far, so the panel after a commit is the panel of
+exactly those drops. A restarted run resumes after the last committed drop; a
+drop that landed twice, or is re-applied after a stop, changes nothing because its
+id is already committed and its rows cannot beat themselves. A drop's cost is
+proportional to the drop, not to the panel.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.operators.cleaning import Entities
-from daypanel.plans.panel_store import PanelStore, key_winners, merge_winners, panel_view, winners_by_drop
+from daypanel.plans.panel_store import PanelStore, key_winners, panel_view, winners_by_drop
+
+# Part id of the stored panel that a single drop is merged into.
+BASE_PART = -(2**62)
 
 
 def landing_order(batches: DataFrame) -> list[int]:
@@ -49,25 +53,18 @@ def incremental_batch_load(
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before loading")
-    spark = raw.sparkSession
-    store = PanelStore(spark, store_root)
-    version, _, applied = store.last_commit()
-    done = set(applied)
+    store = PanelStore(raw.sparkSession, store_root)
+    done = set(store.applied())
     pending = [b for b in landing_order(batches) if b not in done]
     if max_drops is not None:
         pending = pending[:max_drops]
     if pending:
-        # One pass over the pending drops' rows: their key winners, one row per key
-        # and drop, staged by drop so that each merge below reads only its own drop.
-        staging = f"{store.root}/pending/from_v={version + 1:08d}"
-        per_drop = raw.where(F.col("batch_id").isin(pending))
-        winners = winners_by_drop(per_drop, as_of)
-        winners.write.mode("overwrite").partitionBy("batch_id").parquet(staging)
-        staged = spark.read.parquet(staging)
+        # One pass over the pending drops' rows writes each drop's key winners as its
+        # own part; the parts become visible one at a time, in landing order.
+        per_drop = winners_by_drop(raw.where(F.col("batch_id").isin(pending)), as_of)
+        store.write_parts(per_drop, part_col="batch_id")
         for batch_id in pending:
-            drop = staged.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-            store.commit(merge_winners(store.state(), drop), [*done, batch_id])
-            done.add(batch_id)
+            store.commit([*store.applied(), batch_id])
     return panel_view(store.state(), entities)
 
 
@@ -83,16 +80,13 @@ def upsert_clean_panel(
     The stored panel is built from the rows with lower drop ids when the store is
     empty. Keys the drop touches take its rows if they carry a higher ``seq``; a
     key whose new winner is incomplete leaves the panel; other keys are unchanged.
+    Only the drop's own key winners are written.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before merging")
     store = PanelStore(raw.sparkSession, store_root)
-    version, _, applied = store.last_commit()
-    if version < 0:
-        before = raw.where(F.col("batch_id") < F.lit(batch_id))
-        store.commit(key_winners(before, as_of), [-1])
-        version, _, applied = store.last_commit()
-    if batch_id not in applied:
-        drop = raw.where(F.col("batch_id") == F.lit(batch_id))
-        store.commit(merge_winners(store.state(), key_winners(drop, as_of)), [*applied, batch_id])
+    if not store.applied():
+        store.append(key_winners(raw.where(F.col("batch_id") < F.lit(batch_id)), as_of), BASE_PART)
+    if batch_id not in store.applied():
+        store.append(key_winners(raw.where(F.col("batch_id") == F.lit(batch_id)), as_of), batch_id)
     return panel_view(store.state(), entities)

@@ -1,24 +1,34 @@
-"""A stored panel of key winners, updated by merging new rows by (country, day).
-
-The store keeps, for every (country, day) key seen so far, the row with the
-highest ``seq`` among the applied rows, complete or not. Keeping incomplete
-winners is what lets a later row with a lower ``seq`` lose against them, and lets
-a new incomplete winner remove its key from the clean panel. The clean panel is
-the view of complete winners of the selected entities.
-
-Every merge writes a new version of the store (copy on write) and then a commit
-record naming that version and the drops it contains. Readers and restarts only
-trust committed versions, so a stop in the middle of a merge leaves the last
-committed panel intact, and re-applying a committed drop is a no-op.
+"""Stored tables built from committed parts: key winners, keyed summaries, metrics.
+
+A store is an append-only log below its root: every drop (or streaming micro-batch)
+writes one part, ``parts/part=<id>``, holding only what that drop changed, and a
+commit record ``commits/<n>.json`` then lists every part applied so far. Readers only
+see committed parts, so a stop in the middle of writing a part leaves the last
+committed table intact; writing a part again under the same id replaces it whole,
+so re-applying a drop or replaying a micro-batch is idempotent. The cost of an
+update is proportional to the change, never to the whole table.
+
+How parts combine into the current table is the store's view:
+
+- ``winners``: per (country, day) the row with the highest ``seq`` over all parts.
+  Incomplete winners are kept, so a later row with a lower ``seq`` loses against
+  them and a new incomplete winner removes its key from the clean panel, which is
+  the view of complete winners of the selected entities;
+- ``latest_by_key``: per key the row of the most recent part holding that key;
+- ``latest_by_group``: per group (such as a country) all rows of the most recent
+  part touching it; a part marks each group it touches, so a group whose rows all
+  disappeared is emptied;
+- ``latest``: the rows of the most recent part.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import posixpath
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +46,7 @@ WINNER_SCHEMA = T.StructType(
         T.StructField("population", T.DoubleType(), True),
     ]
 )
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("state_path", T.StringType(), False),
-        T.StructField("applied", T.ArrayType(T.LongType()), False),
-    ]
-)
+MARKER = "_marker"
 
 
 def key_winners(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -83,62 +87,156 @@ def panel_view(state: DataFrame, entities: Entities = None) -> DataFrame:
 
 
 class PanelStore:
-    """Versioned table below ``root``: ``state/v=N`` tables plus ``commits/v=N`` records.
-
-    By default it holds key winners; ``schema`` lets other keyed summaries use the
-    same copy-on-write versioning.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = WINNER_SCHEMA):
+    """An append-only table of committed parts below ``root`` (see the module notes)."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType = WINNER_SCHEMA,
+        view: str = "winners",
+        keys: tuple[str, ...] = ("country", "date"),
+    ):
+        if view not in ("winners", "latest_by_key", "latest_by_group", "latest"):
+            raise ValueError(f"unknown view {view!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._known: tuple[int, str | None, list[int]] | None = None
+        self.view = view
+        self.keys = keys
+        self._known: tuple[int, list[int]] | None = None
 
     def _commits_path(self) -> str:
         return posixpath.join(self.root, "commits")
 
-    def _jvm_path(self, path: str):
+    def _parts_path(self) -> str:
+        return posixpath.join(self.root, "parts")
+
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hadoop_path.getFileSystem(conf), hadoop_path
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._jvm_path(path)
-        return fs.exists(p)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    def last_commit(self) -> tuple[int, str | None, list[int]]:
-        """Version, state path and applied drops of the last commit; (-1, None, []) when empty.
+    def last_commit(self) -> tuple[int, list[int]]:
+        """Version and applied part ids of the last commit; (-1, []) when nothing is committed.
 
-        The commit log is read once per store object; later commits made through
-        the same object are tracked in memory.
+        Commit records are small JSON files named by version; the log is listed
+        once per store object and later commits through it are tracked in memory.
         """
         if self._known is not None:
             return self._known
-        self._known = (-1, None, [])
-        if self._exists(self._commits_path()):
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
-            last = commits.orderBy(F.col("version").desc()).limit(1).collect()
-            if last:
-                row = last[0]
-                self._known = (int(row["version"]), row["state_path"], list(row["applied"]))
+        self._known = (-1, [])
+        fs, folder = self._fs(self._commits_path())
+        if fs.exists(folder):
+            versions = [
+                int(status.getPath().getName()[: -len(".json")])
+                for status in fs.listStatus(folder)
+                if status.getPath().getName().endswith(".json")
+            ]
+            if versions:
+                self._known = self._read_record(max(versions))
         return self._known
 
-    def state(self) -> DataFrame:
-        """The last committed winner table (empty before the first commit)."""
-        _, path, _ = self.last_commit()
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def commit(self, new_state: DataFrame, applied: Iterable[int]) -> int:
-        """Write ``new_state`` as the next version, then record it with its applied drops."""
-        version, _, _ = self.last_commit()
-        version += 1
-        path = posixpath.join(self.root, "state", f"v={version:08d}")
-        new_state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
-        record = self.spark.createDataFrame([(version, path, sorted({int(a) for a in applied}))], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self._commits_path(), f"v={version:08d}"))
-        self._known = (version, path, sorted({int(a) for a in applied}))
+    def _record_path(self, version: int) -> str:
+        return posixpath.join(self._commits_path(), f"{version:010d}.json")
+
+    def _read_record(self, version: int) -> tuple[int, list[int]]:
+        fs, path = self._fs(self._record_path(version))
+        stream = fs.open(path)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            record = json.loads(reader.readLine())
+        finally:
+            stream.close()
+        return int(record["version"]), [int(a) for a in record["applied"]]
+
+    def applied(self) -> list[int]:
+        return self.last_commit()[1]
+
+    def write_part(self, df: DataFrame, part: int, touched: DataFrame | None = None) -> None:
+        """Write part ``part`` (replacing an uncommitted or identical earlier copy).
+
+        For the ``latest_by_group`` view, ``touched`` lists the groups the part
+        replaces; each gets a marker row so that emptied groups are represented.
+        """
+        rows = df.select(*self.schema.fieldNames())
+        if self.view == "latest_by_group":
+            rows = rows.withColumn(MARKER, F.lit(False))
+            if touched is not None:
+                marks = touched.select(*self.keys).distinct()
+                for f in self.schema.fields:
+                    if f.name not in self.keys:
+                        marks = marks.withColumn(f.name, F.lit(None).cast(f.dataType))
+                rows = rows.unionByName(marks.withColumn(MARKER, F.lit(True)))
+        rows.write.mode("overwrite").parquet(posixpath.join(self._parts_path(), f"part={int(part)}"))
+
+    def write_parts(self, df: DataFrame, part_col: str = "part") -> None:
+        """Write many parts in one pass from a DataFrame holding the part id in ``part_col``.
+
+        Only the parts present in ``df`` are replaced (dynamic partition overwrite);
+        none becomes visible before ``commit`` lists it.
+        """
+        rows = df.select(*self.schema.fieldNames(), F.col(part_col).alias("part"))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("part")
+            .parquet(self._parts_path())
+        )
+
+    def commit(self, applied: Iterable[int]) -> int:
+        """Record a new version whose table is made of the ``applied`` parts.
+
+        The record file is created only if absent, so two writers can never both
+        claim the same version.
+        """
+        version = self.last_commit()[0] + 1
+        ids = sorted({int(a) for a in applied})
+        fs, path = self._fs(self._record_path(version))
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray(json.dumps({"version": version, "applied": ids}) + "\n", "utf-8"))
+        finally:
+            out.close()
+        self._known = (version, ids)
         return version
+
+    def append(self, df: DataFrame, part: int, touched: DataFrame | None = None) -> int:
+        """Write ``df`` as part ``part`` and commit it with every part applied before."""
+        self.write_part(df, part, touched)
+        return self.commit([*self.applied(), part])
+
+    def rows(self) -> DataFrame:
+        """All rows of the committed parts, with their part id in ``part``."""
+        applied = self.applied()
+        fields = list(self.schema.fields)
+        if self.view == "latest_by_group":
+            fields.append(T.StructField(MARKER, T.BooleanType(), True))
+        schema = T.StructType([*fields, T.StructField("part", T.LongType(), True)])
+        if not applied:
+            return self.spark.createDataFrame([], schema)
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", self._parts_path())
+            .parquet(self._parts_path())
+            .where(F.col("part").isin(applied))
+        )
+
+    def state(self) -> DataFrame:
+        """The current table, as the store's view combines its committed parts."""
+        rows = self.rows()
+        names = self.schema.fieldNames()
+        if self.view == "winners":
+            return winners_of(rows.select(*names))
+        if self.view == "latest":
+            return rows.where(F.col("part") == F.lit(max(self.applied() or [0]))).select(*names)
+        if self.view == "latest_by_key":
+            newest = Window.partitionBy(*self.keys).orderBy(F.col("part").desc())
+            return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).select(*names)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("part").desc())
+        return (
+            rows.withColumn("_n", F.rank().over(newest))
+            .where((F.col("_n") == 1) & ~F.col(MARKER))
+            .select(*names)
+        )

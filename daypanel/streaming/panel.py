@@ -6,10 +6,12 @@ it with the source offsets, so a restarted query neither loses nor repeats input
 No watermark is set, because no row may be dropped for being late: a row dated
 years back still reaches its key.
 
-Updated keys reach a ``foreachBatch`` sink that replaces those keys in a
-versioned table (copy on write, see ``PanelStore``). Replacing a key with its
-complete aggregate is idempotent, so a micro-batch replayed after a failure
-leaves the same table.
+Updated keys reach a ``foreachBatch`` sink that appends them as one part of a
+store (see ``PanelStore``) and commits it, so a micro-batch costs what it changed,
+not the size of the table. The current table combines the committed parts: for
+the panel, the highest ``seq`` per key; for counters, each key's newest aggregate.
+A part is rewritten whole under its micro-batch id, so a micro-batch replayed
+after a failure leaves the same table.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import datetime as dt
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,19 +42,6 @@ def observation_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def replace_keys(table: DataFrame, updates: DataFrame, keys=KEY) -> DataFrame:
-    """``table`` with the rows of every key present in ``updates`` replaced by those rows."""
-    kept = table.join(updates.select(*keys), _key_match(table, updates, keys), "left_anti")
-    return kept.unionByName(updates.select(*table.columns))
-
-
 def _run(updates: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], once: bool):
     writer = (
         updates.writeStream.outputMode("update")
@@ -65,16 +54,14 @@ def _run(updates: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int
 
 
 def _done(store: PanelStore, epoch_id: int) -> bool:
-    _, _, applied = store.last_commit()
+    applied = store.applied()
     return bool(applied) and epoch_id <= max(applied)
 
 
-def _key_store_sink(
-    store: PanelStore, keys=KEY, after: Callable[[DataFrame, DataFrame, int], None] | None = None
-):
-    """foreachBatch handler: replace updated keys in ``store``, then run ``after``.
+def _store_sink(store: PanelStore, after: Callable[[DataFrame, DataFrame, int], None] | None = None):
+    """foreachBatch handler: append the micro-batch's updated keys as a part, then run ``after``.
 
-    Each store records the last micro-batch it applied, so a micro-batch replayed
+    Each store records the micro-batches it applied, so a micro-batch replayed
     after a failure skips the steps that already committed and redoes the rest.
     """
 
@@ -82,7 +69,7 @@ def _key_store_sink(
         updates = batch.persist()
         try:
             if not _done(store, epoch_id):
-                store.commit(replace_keys(store.state(), updates, keys), [epoch_id])
+                store.append(updates, epoch_id)
             if after is not None:
                 after(store.state(), updates, epoch_id)
         finally:
@@ -91,6 +78,16 @@ def _key_store_sink(
     return on_batch
 
 
+def panel_store(spark: SparkSession, root: str) -> PanelStore:
+    """The key-winner store maintained by ``start_clean_panel``."""
+    return PanelStore(spark, root, WINNER_SCHEMA, view="winners")
+
+
+def summary_store(spark: SparkSession, root: str, schema: T.StructType) -> PanelStore:
+    """A store of per-key counters; each key's newest aggregate is current."""
+    return PanelStore(spark, root, schema, view="latest_by_key", keys=KEY)
+
+
 # ---------------------------------------------------------------- clean panel
 
 
@@ -122,13 +119,13 @@ def start_clean_panel(
 ):
     """Start maintaining the key-winner store; ``on_panel(state, updated_keys, epoch_id)``
     runs after each commit."""
-    store = PanelStore(stream.sparkSession, store_root, WINNER_SCHEMA)
-    return _run(winner_updates(stream, as_of), checkpoint, _key_store_sink(store, after=on_panel), once)
+    store = panel_store(stream.sparkSession, store_root)
+    return _run(winner_updates(stream, as_of), checkpoint, _store_sink(store, after=on_panel), once)
 
 
 def stored_clean_panel(spark: SparkSession, store_root: str, entities: Entities = None) -> DataFrame:
     """The clean panel view of the maintained winner store."""
-    return panel_view(PanelStore(spark, store_root, WINNER_SCHEMA).state(), entities)
+    return panel_view(panel_store(spark, store_root).state(), entities)
 
 
 # ---------------------------------------------------------------- metrics kept current
@@ -161,17 +158,14 @@ def metric_refresher(spark: SparkSession, metric: str, store_root: str, entities
     entities keep their rows.
     """
     compute = {"incidence_7d": metrics.incidence_7d, "growth_factor_7d": metrics.growth_factor_7d}[metric]
-    store = PanelStore(spark, store_root, METRIC_SCHEMAS[metric])
+    store = PanelStore(spark, store_root, METRIC_SCHEMAS[metric], view="latest_by_group", keys=("country",))
 
     def refresh(state: DataFrame, updated: DataFrame, epoch_id: int) -> None:
         if _done(store, epoch_id):
             return
-        touched = updated.select("country").distinct()
+        touched = updated.select("country").where(F.col("country").isNotNull()).distinct()
         panel = panel_view(state, entities).join(touched, "country", "left_semi")
-        fresh = compute(panel)
-        previous = store.state()
-        kept = previous.join(touched, previous["country"].eqNullSafe(touched["country"]), "left_anti")
-        store.commit(kept.unionByName(fresh.select(*previous.columns)), [epoch_id])
+        store.append(compute(panel), epoch_id, touched=touched)
 
     return refresh, store
 
@@ -260,8 +254,8 @@ def key_check_from_summary(summary: DataFrame) -> DataFrame:
 
 def start_key_summary(updates: DataFrame, schema: T.StructType, store_root: str, checkpoint: str, once: bool = True):
     """Start a keyed streaming aggregation whose updated keys replace their rows in a store."""
-    store = PanelStore(updates.sparkSession, store_root, schema)
-    return _run(updates, checkpoint, _key_store_sink(store), once)
+    store = summary_store(updates.sparkSession, store_root, schema)
+    return _run(updates, checkpoint, _store_sink(store), once)
 
 
 # ---------------------------------------------------------------- running profile
@@ -296,15 +290,20 @@ def profile_updates(stream: DataFrame) -> DataFrame:
 
 def start_profile(stream: DataFrame, store_root: str, checkpoint: str, once: bool = True):
     """Start the running profile; each update replaces the stored counter row."""
-    store = PanelStore(stream.sparkSession, store_root, PROFILE_STATE_SCHEMA)
+    store = profile_store(stream.sparkSession, store_root)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         if not _done(store, epoch_id):
-            store.commit(batch, [epoch_id])
+            store.append(batch, epoch_id)
 
     return _run(profile_updates(stream), checkpoint, on_batch, once)
 
 
+def profile_store(spark: SparkSession, root: str) -> PanelStore:
+    """The running profile counters; the newest row is current."""
+    return PanelStore(spark, root, PROFILE_STATE_SCHEMA, view="latest")
+
+
 def profile_from_state(state: DataFrame) -> DataFrame:
     """The ten-field profile from the running counters."""
     names = ", ".join(OBSERVATION_COLUMNS)

@@ -127,35 +127,31 @@ def test_streaming_growth_counters_and_profile(spark):
 
     store, checkpoint = sp.paths(os.path.join(root, "audit"))
     sp.start_key_summary(sp.audit_updates(_stream(spark, landing)), sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
-    from daypanel.plans.panel_store import PanelStore
-
-    audit = sp.audit_from_summary(PanelStore(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), AS_OF)
+    audit = sp.audit_from_summary(sp.summary_store(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), AS_OF)
     _same(audit, cleaning.cleaning_audit(raw, None, AS_OF))
 
     store, checkpoint = sp.paths(os.path.join(root, "keys"))
     sp.start_key_summary(sp.key_check_updates(_stream(spark, landing)), sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
-    keys = sp.key_check_from_summary(PanelStore(spark, store, sp.KEY_CHECK_SCHEMA).state())
+    keys = sp.key_check_from_summary(sp.summary_store(spark, store, sp.KEY_CHECK_SCHEMA).state())
     _same(keys, quality.check_keys(raw, None))
 
     store, checkpoint = sp.paths(os.path.join(root, "profile"))
     sp.start_profile(_stream(spark, landing), store, checkpoint).awaitTermination()
-    prof = sp.profile_from_state(PanelStore(spark, store, sp.PROFILE_STATE_SCHEMA).state())
+    prof = sp.profile_from_state(sp.profile_store(spark, store).state())
     _same(prof, profile.profile_table(raw))
 
 
 def test_replayed_micro_batch_catches_up_the_metrics(spark):
     raw, _ = _drops(spark)
     root = tempfile.mkdtemp(prefix="replay-")
-    from daypanel.plans.panel_store import PanelStore, WINNER_SCHEMA
-
-    panel_store = PanelStore(spark, os.path.join(root, "panel"), WINNER_SCHEMA)
+    panel_store = sp.panel_store(spark, os.path.join(root, "panel"))
     refresh, metric_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
     winners = sp.winner_updates(raw, AS_OF)
     # The panel commit of micro-batch 0 succeeded but its metric refresh never ran.
-    sp._key_store_sink(panel_store)(winners, 0)
+    sp._store_sink(panel_store)(winners, 0)
     assert metric_store.state().count() == 0
     # The replayed micro-batch leaves the panel as is and completes the refresh.
-    sp._key_store_sink(panel_store, after=refresh)(winners, 0)
+    sp._store_sink(panel_store, after=refresh)(winners, 0)
     assert panel_store.last_commit()[0] == 0
     expected = metrics.incidence_7d(cleaning.clean_observations(raw, None, AS_OF))
     _same(metric_store.state().select("date", "country", "incidence_7d"), expected)
