@@ -45,11 +45,13 @@ def incremental_batch_load(
     entities: Entities = None,
     as_of: dt.date | None = None,
     max_drops: int | None = None,
+    compact_every: int = 64,
 ) -> DataFrame:
     """Apply every landed drop not yet committed to the store, one at a time.
 
     ``max_drops`` bounds how many drops this call applies (a run may stop and be
-    resumed later). Returns the clean panel view of the last committed state.
+    resumed later). Every ``compact_every`` unread parts are folded into a new base.
+    Returns the clean panel view of the last committed state.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before loading")
@@ -65,6 +67,7 @@ def incremental_batch_load(
         store.write_parts(per_drop, part_col="batch_id")
         for batch_id in pending:
             store.commit([*store.applied(), batch_id])
+            store.compact(min_parts=compact_every)
     return panel_view(store.state(), entities)
 
 

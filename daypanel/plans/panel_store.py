@@ -19,6 +19,11 @@ How parts combine into the current table is the store's view:
   part touching it; a part marks each group it touches, so a group whose rows all
   disappeared is emptied;
 - ``latest``: the rows of the most recent part.
+
+``compact`` writes the current view once as a base table and commits it in place of
+the parts it covers, so reads stay proportional to the table plus recent changes.
+The record keeps every applied id, so compaction never makes a drop or
+micro-batch look new again.
 """
 
 from __future__ import annotations
@@ -47,6 +52,8 @@ WINNER_SCHEMA = T.StructType(
     ]
 )
 MARKER = "_marker"
+# Order given to base rows: older than any part.
+BASE_ORDER = -(2**63)
 
 
 def key_winners(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -104,7 +111,7 @@ class PanelStore:
         self.schema = schema
         self.view = view
         self.keys = keys
-        self._known: tuple[int, list[int]] | None = None
+        self._known: dict | None = None
 
     def _commits_path(self) -> str:
         return posixpath.join(self.root, "commits")
@@ -117,15 +124,11 @@ class PanelStore:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    def last_commit(self) -> tuple[int, list[int]]:
-        """Version and applied part ids of the last commit; (-1, []) when nothing is committed.
-
-        Commit records are small JSON files named by version; the log is listed
-        once per store object and later commits through it are tracked in memory.
-        """
+    def _record(self) -> dict:
+        """The last commit record: version, applied ids, parts to read and base table."""
         if self._known is not None:
             return self._known
-        self._known = (-1, [])
+        self._known = {"version": -1, "applied": [], "parts": [], "base": None}
         fs, folder = self._fs(self._commits_path())
         if fs.exists(folder):
             versions = [
@@ -137,10 +140,19 @@ class PanelStore:
                 self._known = self._read_record(max(versions))
         return self._known
 
+    def last_commit(self) -> tuple[int, list[int]]:
+        """Version and applied ids of the last commit; (-1, []) when nothing is committed.
+
+        Commit records are small JSON files named by version; the log is listed
+        once per store object and later commits through it are tracked in memory.
+        """
+        record = self._record()
+        return record["version"], record["applied"]
+
     def _record_path(self, version: int) -> str:
         return posixpath.join(self._commits_path(), f"{version:010d}.json")
 
-    def _read_record(self, version: int) -> tuple[int, list[int]]:
+    def _read_record(self, version: int) -> dict:
         fs, path = self._fs(self._record_path(version))
         stream = fs.open(path)
         try:
@@ -149,7 +161,13 @@ class PanelStore:
             record = json.loads(reader.readLine())
         finally:
             stream.close()
-        return int(record["version"]), [int(a) for a in record["applied"]]
+        applied = [int(a) for a in record["applied"]]
+        return {
+            "version": int(record["version"]),
+            "applied": applied,
+            "parts": [int(a) for a in record.get("parts", applied)],
+            "base": record.get("base"),
+        }
 
     def applied(self) -> list[int]:
         return self.last_commit()[1]
@@ -185,43 +203,74 @@ class PanelStore:
             .parquet(self._parts_path())
         )
 
-    def commit(self, applied: Iterable[int]) -> int:
-        """Record a new version whose table is made of the ``applied`` parts.
+    def commit(self, applied: Iterable[int], parts: Iterable[int] | None = None, base: str | None = None) -> int:
+        """Record a new version: every id ever ``applied``, the ``parts`` to read on top
+        of the ``base`` table (by default the previous base and parts plus the new ids).
 
         The record file is created only if absent, so two writers can never both
         claim the same version.
         """
-        version = self.last_commit()[0] + 1
+        previous = self._record()
+        version = previous["version"] + 1
         ids = sorted({int(a) for a in applied})
+        if parts is None:
+            new_ids = set(ids) - set(previous["applied"])
+            parts = sorted(set(previous["parts"]) | new_ids)
+            base = previous["base"]
+        record = {"version": version, "applied": ids, "parts": sorted({int(p) for p in parts}), "base": base}
         fs, path = self._fs(self._record_path(version))
         out = fs.create(path, False)
         try:
-            out.write(bytearray(json.dumps({"version": version, "applied": ids}) + "\n", "utf-8"))
+            out.write(bytearray(json.dumps(record) + "\n", "utf-8"))
         finally:
             out.close()
-        self._known = (version, ids)
+        self._known = record
         return version
 
+    def compact(self, min_parts: int = 1) -> bool:
+        """Write the current view as a new base and commit it in place of its parts.
+
+        Does nothing (and returns False) while fewer than ``min_parts`` parts are
+        unread into a base.
+        """
+        record = self._record()
+        if len(record["parts"]) < max(1, min_parts):
+            return False
+        path = posixpath.join(self.root, "base", f"v={record['version'] + 1:010d}")
+        current = self.state()
+        if self.view == "latest_by_group":
+            current = current.withColumn(MARKER, F.lit(False))
+        current.write.mode("overwrite").parquet(path)
+        self.commit(record["applied"], parts=[], base=path)
+        return True
+
     def append(self, df: DataFrame, part: int, touched: DataFrame | None = None) -> int:
         """Write ``df`` as part ``part`` and commit it with every part applied before."""
         self.write_part(df, part, touched)
         return self.commit([*self.applied(), part])
 
     def rows(self) -> DataFrame:
-        """All rows of the committed parts, with their part id in ``part``."""
-        applied = self.applied()
+        """All rows of the base table and the committed parts, with their part id in ``part``
+        (base rows count as older than every part)."""
+        record = self._record()
         fields = list(self.schema.fields)
         if self.view == "latest_by_group":
             fields.append(T.StructField(MARKER, T.BooleanType(), True))
+        stored = T.StructType(fields)
         schema = T.StructType([*fields, T.StructField("part", T.LongType(), True)])
-        if not applied:
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", self._parts_path())
-            .parquet(self._parts_path())
-            .where(F.col("part").isin(applied))
-        )
+        out = self.spark.createDataFrame([], schema)
+        if record["base"]:
+            base = self.spark.read.schema(stored).parquet(record["base"]).withColumn("part", F.lit(BASE_ORDER))
+            out = out.unionByName(base)
+        if record["parts"]:
+            parts = (
+                self.spark.read.schema(schema)
+                .option("basePath", self._parts_path())
+                .parquet(self._parts_path())
+                .where(F.col("part").isin(record["parts"]))
+            )
+            out = out.unionByName(parts)
+        return out
 
     def state(self) -> DataFrame:
         """The current table, as the store's view combines its committed parts."""
@@ -230,7 +279,8 @@ class PanelStore:
         if self.view == "winners":
             return winners_of(rows.select(*names))
         if self.view == "latest":
-            return rows.where(F.col("part") == F.lit(max(self.applied() or [0]))).select(*names)
+            newest = max(self._record()["parts"] or [BASE_ORDER])
+            return rows.where(F.col("part") == F.lit(newest)).select(*names)
         if self.view == "latest_by_key":
             newest = Window.partitionBy(*self.keys).orderBy(F.col("part").desc())
             return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).select(*names)

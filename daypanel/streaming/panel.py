@@ -58,11 +58,15 @@ def _done(store: PanelStore, epoch_id: int) -> bool:
     return bool(applied) and epoch_id <= max(applied)
 
 
+COMPACT_EVERY = 64
+
+
 def _store_sink(store: PanelStore, after: Callable[[DataFrame, DataFrame, int], None] | None = None):
     """foreachBatch handler: append the micro-batch's updated keys as a part, then run ``after``.
 
     Each store records the micro-batches it applied, so a micro-batch replayed
     after a failure skips the steps that already committed and redoes the rest.
+    Every ``COMPACT_EVERY`` parts are folded into a new base.
     """
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -70,6 +74,7 @@ def _store_sink(store: PanelStore, after: Callable[[DataFrame, DataFrame, int],
         try:
             if not _done(store, epoch_id):
                 store.append(updates, epoch_id)
+                store.compact(min_parts=COMPACT_EVERY)
             if after is not None:
                 after(store.state(), updates, epoch_id)
         finally:
@@ -166,6 +171,7 @@ def metric_refresher(spark: SparkSession, metric: str, store_root: str, entities
         touched = updated.select("country").where(F.col("country").isNotNull()).distinct()
         panel = panel_view(state, entities).join(touched, "country", "left_semi")
         store.append(compute(panel), epoch_id, touched=touched)
+        store.compact(min_parts=COMPACT_EVERY)
 
     return refresh, store
 
@@ -295,6 +301,7 @@ def start_profile(stream: DataFrame, store_root: str, checkpoint: str, once: boo
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         if not _done(store, epoch_id):
             store.append(batch, epoch_id)
+            store.compact(min_parts=COMPACT_EVERY)
 
     return _run(profile_updates(stream), checkpoint, on_batch, once)
 

@@ -177,3 +177,36 @@ def test_scale_settings_size_partitions():
     huge = scale_settings(100 * 1024**4, cores=8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == 32000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_compaction_keeps_every_view(spark):
+    raw, batches = _drops(spark)
+    store_root = tempfile.mkdtemp(prefix="compact-")
+    expected = cleaning.clean_observations(raw, None, AS_OF)
+    # Fold parts into a base after every second drop; stop after three drops, then resume.
+    incremental.incremental_batch_load(raw, batches, store_root, None, AS_OF, max_drops=3, compact_every=2)
+    result = incremental.incremental_batch_load(raw, batches, store_root, None, AS_OF, compact_every=2)
+    _same(result, expected)
+
+    from daypanel.plans.panel_store import PanelStore
+
+    counters = PanelStore(spark, tempfile.mkdtemp(prefix="latest-"), sp.KEY_CHECK_SCHEMA, view="latest_by_key")
+    rows = [("A", dt.date(2021, 3, 1), 1, 0, 0), ("B", None, 2, 1, 0)]
+    schema = sp.KEY_CHECK_SCHEMA
+    counters.append(spark.createDataFrame(rows, schema), 1)
+    counters.compact()
+    counters.append(spark.createDataFrame([("A", dt.date(2021, 3, 1), 5, 0, 1)], schema), 2)
+    assert sorted(map(tuple, counters.state().collect()), key=str) == sorted(
+        [("A", dt.date(2021, 3, 1), 5, 0, 1), ("B", None, 2, 1, 0)], key=str
+    )
+
+    groups = PanelStore(spark, tempfile.mkdtemp(prefix="groups-"), sp.METRIC_SCHEMAS["incidence_7d"],
+                        view="latest_by_group", keys=("country",))
+    inc = sp.METRIC_SCHEMAS["incidence_7d"]
+    first = spark.createDataFrame([(dt.date(2021, 3, 7), "A", 1.0), (dt.date(2021, 3, 7), "B", 2.0)], inc)
+    groups.append(first, 1, touched=first.select("country"))
+    groups.compact()
+    # B is touched again and loses all its rows; A keeps its rows from the base.
+    emptied = spark.createDataFrame([], inc)
+    groups.append(emptied, 2, touched=spark.createDataFrame([("B",)], "country string"))
+    assert [tuple(r) for r in groups.state().collect()] == [(dt.date(2021, 3, 7), "A", 1.0)]
