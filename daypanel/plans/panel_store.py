@@ -79,15 +79,6 @@ def winners_of(typed: DataFrame) -> DataFrame:
     ).select(*WINNER_COLUMNS)
 
 
-def merge_winners(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new key winners into the stored ones: per key the higher ``seq`` wins.
-
-    Keys untouched by ``updates`` keep their stored row unchanged. Equal ``seq``
-    means the same row landed again, so merging is idempotent.
-    """
-    return winners_of(state.select(*WINNER_COLUMNS).unionByName(updates.select(*WINNER_COLUMNS)))
-
-
 def panel_view(state: DataFrame, entities: Entities = None) -> DataFrame:
     """The clean panel of a winner store: complete winners of the selected entities."""
     return filter_entities(drop_incomplete_rows(state), entities).select(*CLEAN_COLUMNS)

@@ -300,3 +300,28 @@ def test_order_column_can_have_another_name(spark, cleaning_case):
     renamed = cleaning_case.withColumnRenamed("seq", "file_order")
     got = cleaning.clean_observations(renamed, PAIR, MARCH_10, order_col="file_order")
     assert sorted(got.collect()) == sorted(cleaning.clean_observations(cleaning_case, PAIR, MARCH_10).collect())
+
+
+def test_column_helpers_and_counts(spark, cleaning_case):
+    from daypanel.operators.columns import rename_columns, select_required, select_present
+
+    picked = select_required(cleaning_case, ["country", "seq"])
+    assert picked.columns == ["country", "seq"]
+    with pytest.raises(MissingColumnsError, match="nope, gone"):
+        select_required(cleaning_case, ["country", "nope", "gone"])
+    assert select_present(cleaning_case, ["gone", "date", "seq"]).columns == ["date", "seq"]
+    renamed = rename_columns(cleaning_case, {"date": "week_end", "absent": "x"})
+    assert "week_end" in renamed.columns and "date" not in renamed.columns
+    counts = profile.count_where(
+        cleaning_case, peru=F.col("country") == "Peru", undated=F.col("date").isNull()
+    ).first()
+    assert (counts.peru, counts.undated) == (3, 1)
+
+
+def test_apply_settings(spark):
+    from daypanel.session import apply_settings, scale_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_settings(spark, {"spark.sql.shuffle.partitions": scale_settings(1, cores=4)["spark.sql.shuffle.partitions"]})
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
