@@ -11,8 +11,8 @@ Cleaning runs four steps in a fixed order, because the order changes the result:
 Deduplication is a hash aggregation keyed on (country, day) with ``max_by`` per
 column: the partial aggregation before the shuffle collapses the copies of a key on
 the map side, so a key that repeats in every drop never lands whole in one task.
-The entity selection of step 4 only touches a grouping key, so Catalyst pushes it
-below the aggregation into the Parquet scan.
+The entity selection of step 4 only touches a grouping key, so it commutes with the
+deduplication and runs first, at the Parquet scan.
 """
 
 from __future__ import annotations
@@ -122,11 +122,12 @@ def clean_observations(
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
-    typed = typed_observations(raw, order_col=order_col)
+    # Selecting entities commutes with keep-last (the entity is part of the key), so it
+    # runs first: unselected rows never reach the parsing or the shuffle.
+    typed = filter_entities(typed_observations(raw, order_col=order_col), entities)
     dated = filter_not_future(typed, as_of)
     latest = dedupe_keep_last(dated, PANEL_KEY, "seq")
-    complete = drop_incomplete_rows(latest, COMPLETE_COLUMNS)
-    return filter_entities(complete, entities).select(*CLEAN_COLUMNS)
+    return drop_incomplete_rows(latest, COMPLETE_COLUMNS).select(*CLEAN_COLUMNS)
 
 
 def sort_panel(df: DataFrame, entity: str = "country", order: str = "date") -> DataFrame:
