@@ -23,7 +23,9 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     planned at one per 2 GB of input, at least two waves and at most four waves of
     the cluster's cores; that keeps the count of shuffle blocks (map tasks times
     reducers) manageable. Adaptive execution then coalesces reducers to about
-    128 MB each and splits skewed join partitions.
+    128 MB each and splits skewed join partitions. Streaming aggregations keep one
+    state entry per (country, day) without a watermark, so their state lives in
+    RocksDB on local disk (with changelog checkpoints) rather than on the heap.
     """
     wanted = math.ceil(input_bytes / INPUT_BYTES_PER_REDUCER)
     partitions = max(2 * cores, min(wanted, 4 * cores))
@@ -37,6 +39,10 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
