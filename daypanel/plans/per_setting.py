@@ -105,17 +105,22 @@ def report_per_setting(
         df.write.mode("overwrite").partitionBy("report_id").parquet(path)
         staged[name] = (path, T.StructType([*df.drop("report_id").schema.fields, T.StructField("report_id", T.LongType())]))
 
-    targets = settings.select("report_id", "output_dir").collect()
-
-    def export(target):
-        rid, out = int(target["report_id"]), target["output_dir"]
-        for name, (path, schema) in staged.items():
-            part = spark.read.schema(schema).parquet(path)
-            rows = part.where(F.col("report_id") == F.lit(rid)).drop("report_id")
-            write_dataset(rows, posixpath.join(out_root.rstrip("/"), out, name))
+    # One row per setting (a configuration table, not data). Settings sharing an
+    # output folder are written one after another by the same thread, in report_id
+    # order, so concurrent writes never target the same path.
+    by_folder: dict[str, list[int]] = {}
+    for target in settings.select("report_id", "output_dir").orderBy("report_id").collect():
+        by_folder.setdefault(target["output_dir"], []).append(int(target["report_id"]))
+
+    def export(folder: str) -> None:
+        for rid in by_folder[folder]:
+            for name, (path, schema) in staged.items():
+                part = spark.read.schema(schema).parquet(path)
+                rows = part.where(F.col("report_id") == F.lit(rid)).drop("report_id")
+                write_dataset(rows, posixpath.join(out_root.rstrip("/"), folder, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(export, targets))
+        list(pool.map(export, sorted(by_folder)))
 
     counts = None
     for name, (path, schema) in staged.items():
