@@ -43,18 +43,22 @@ def daily_materialization(
     """
     as_of = resolve_as_of(as_of)
     tables = posixpath.join(out_dir.rstrip("/"), "tables")
-    loaded = load_observations(raw)  # validates the required columns before any work starts
+    # Validates the required columns before any work starts; every later step reads
+    # the loaded rows (missing tokens nulled, day parsed), a projection of the scan.
+    loaded = load_observations(raw)
     spark = loaded.sparkSession
 
-    future = quality.check_future_dates(raw, entities, as_of, tolerance_days)
-    keys = quality.check_keys(raw, entities)
+    future = quality.check_future_dates(loaded, entities, as_of, tolerance_days)
+    keys = quality.check_keys(loaded, entities)
 
-    audit = cleaning.cleaning_audit(raw, entities, as_of).select(
+    audit = cleaning.cleaning_audit(loaded, entities, as_of).select(
         "*", F.lit(as_of).alias("as_of"), F.lit(_entities_text(entities)).alias("entities")
     )
     write_dataset(audit, posixpath.join(tables, "cleaning_audit"))
 
-    clean_path = write_dataset(cleaning.clean_observations(raw, entities, as_of), posixpath.join(tables, "clean_panel"))
+    clean_path = write_dataset(
+        cleaning.clean_observations(loaded, entities, as_of), posixpath.join(tables, "clean_panel")
+    )
     clean = read_dataset(spark, clean_path)
     incidence = read_dataset(
         spark, write_dataset(metrics.incidence_7d(clean), posixpath.join(tables, "incidence_7d"))
