@@ -12,7 +12,7 @@ START = dt.date(2021, 3, 1)
 
 
 def raw_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    """A raw observation table; unspecified fields are null, batch_id defaults to 1."""
+    """A raw observation table built from made-up rows; unspecified fields are null, batch_id defaults to 1."""
     out = []
     for i, r in enumerate(rows):
         full = {c: None for c in OBSERVATION_COLUMNS}
@@ -24,7 +24,7 @@ def raw_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def series(country: str, cases: list, population="100000", start: dt.date = START, step: int = 1,
            vaccinated="1", seq_from: int = 1) -> list[dict]:
-    """Consecutive (or every ``step`` days) rows of one country with the given case texts."""
+    """Consecutive (or every ``step`` days) made-up rows of one country with the given case texts."""
     rows = []
     for i, c in enumerate(cases):
         pop = population[i] if isinstance(population, list) else population

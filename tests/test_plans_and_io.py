@@ -117,7 +117,7 @@ def test_write_report_replaces_and_round_trips(spark):
 
 
 def test_profile_export_round_trip(spark):
-    # Made-up text with a comma and a quote in a column name's neighbourhood of values.
+    # Made-up rows; the profile's listings contain commas, so the CSV must quote them.
     raw = raw_rows(spark, [dict(country="A", date="2021-03-01", new_cases="1"), dict(new_cases="x")])
     prof = profile.profile_table(raw)
     path = os.path.join(tempfile.mkdtemp(prefix="profile-"), "nested", "profile.csv")
@@ -204,6 +204,7 @@ def test_sketches_stay_within_their_bounds(spark, odd):
 
 
 def test_drop_audits_on_made_up_drops(spark):
+    # Made-up drops: a repeated row, an undated row, a late row and a drop missing from the manifest.
     rows = [
         dict(seq=1, batch_id=1, date="2021-03-01"),
         dict(seq=1, batch_id=1, date="2021-03-01"),
