@@ -171,10 +171,15 @@ def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.dat
     """Every raw row that cleaning removes, with the first step that removes it.
 
     Reasons: 'bad_or_future_date', 'duplicate', 'missing_value', 'not_selected'.
-    Each exact copy of a row is its own reject. Rows join back to a per-key
-    summary (highest seq, winner completeness); copies of a winning row collapse
-    to one row with a count before they are expanded again, so a row landed many
-    times never has to sit whole in one task.
+    Each exact copy of a row is its own reject. Every raw row gets a row id at the
+    scan (before any shuffle, so it is stable if a task reruns); the winner of a
+    key is its row with the highest (seq, row id), found by an aggregation with a
+    map-side partial step. Rows then join back to their key's winner and are
+    labelled one by one, so a row landed any number of times is never gathered
+    or expanded in one place; a hot key's join partition is split by adaptive
+    execution. Row ids are unique, so the winner is the same row however often
+    the aggregation is recomputed (a tie-breaking pick among identical copies
+    could differ between attempts).
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
@@ -185,6 +190,7 @@ def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.dat
         F.col("date").alias("date_text"),
         parse_day("date").alias("day"),
         (parse_number("new_cases").isNotNull() & parse_number("people_vaccinated").isNotNull()).alias("complete"),
+        F.monotonically_increasing_id().alias("_row"),
     )
     out_cols = [F.col("seq"), F.col("batch_id"), F.col("country"), F.col("date_text").alias("date")]
     valid = F.col("day").isNotNull() & (F.col("day") <= F.lit(as_of))
@@ -192,32 +198,22 @@ def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.dat
     bad = rows.where(~valid).select(*out_cols, F.lit("bad_or_future_date").alias("reason"))
 
     dated = rows.where(valid)
-    winners = dated.groupBy("country", "day").agg(
-        F.max("seq").alias("win_seq"), F.max_by("complete", "seq").alias("win_complete")
+    winners = with_selected(
+        dated.groupBy("country", "day").agg(
+            F.max(F.struct("seq", "_row")).alias("_win"), F.max_by("complete", "seq").alias("win_complete")
+        ),
+        entities,
     )
     joined = dated.join(
         winners,
         (dated["country"].eqNullSafe(winners["country"])) & (dated["day"] == winners["day"]),
         "inner",
-    ).select(dated["*"], winners["win_seq"], winners["win_complete"])
-
-    beaten = joined.where(F.col("seq") < F.col("win_seq")).select(*out_cols, F.lit("duplicate").alias("reason"))
-
-    # Copies of the winning row are identical: count them, then emit all but one as
-    # duplicates and the remaining one with the reason its key is dropped, if any.
-    copies = (
-        joined.where(F.col("seq") == F.col("win_seq"))
-        .groupBy("seq", "batch_id", "country", "date_text", "day", "win_complete")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    surplus = copies.where(F.col("copies") > 1).select(
-        *out_cols,
-        F.lit("duplicate").alias("reason"),
-        F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
-    ).drop("_copy")
-    copies = with_selected(copies, entities)
-    last = copies.where(~F.col("win_complete") | ~F.col("_selected")).select(
-        *out_cols,
-        F.when(~F.col("win_complete"), F.lit("missing_value")).otherwise(F.lit("not_selected")).alias("reason"),
+    ).select(dated["*"], winners["_win"], winners["win_complete"], winners["_selected"])
+    is_winner = (F.col("seq") == F.col("_win.seq")) & (F.col("_row") == F.col("_win._row"))
+    reason = (
+        F.when(~is_winner, F.lit("duplicate"))
+        .when(~F.col("win_complete"), F.lit("missing_value"))
+        .when(~F.col("_selected"), F.lit("not_selected"))
     )
-    return bad.unionByName(beaten).unionByName(surplus).unionByName(last)
+    labelled = joined.select(*out_cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return bad.unionByName(labelled)
