@@ -242,3 +242,18 @@ def test_generic_csv_scan_keeps_file_order(spark):
     assert df.where(F.col("new_cases").isNull()).count() == 1
     clean = cleaning.clean_observations(df, None, AS_OF).collect()
     assert [(r.country, r.new_cases) for r in clean] == [("Peru", 4.0)]
+
+
+def test_command_line(spark, capsys):
+    from daypanel.cli import main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["daily", "--data-dir", dataset("odd"), "--out-dir", os.path.join(out, "daily"),
+                 "--as-of", "2026-01-01"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "future_dates:" in printed and "keys: failed" in printed
+    profile_path = os.path.join(out, "profile.csv")
+    assert main(["profile", "--input", os.path.join(dataset("odd"), "observations.parquet"),
+                 "--format", "parquet", "--output", profile_path], spark) == 0
+    back = read_dataset(spark, profile_path, "csv", profile.profile_table(read_table(spark, dataset("odd"), "observations")).schema)
+    assert back.first().n_rows == read_table(spark, dataset("odd"), "observations").count()
