@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daypanel.functions.dates import resolve_as_of
 from daypanel.operators import cleaning, metrics, quality, report
 from daypanel.operators.cleaning import Entities
-from daypanel.sinks.writers import read_dataset, write_dataset, write_report
+from daypanel.sinks.writers import read_dataset, write_bucketed, write_dataset, write_report
 from daypanel.sources.observations import load_observations
 
 CONFIGURED_TOLERANCE_DAYS = 180
@@ -37,9 +37,10 @@ def daily_materialization(
     ``as_of`` is resolved once, so cleaning and checks share the same day. Tables
     written below ``out_dir``: ``tables/cleaning_audit``, ``tables/clean_panel``,
     ``tables/incidence_7d``, ``tables/growth_factor_7d``, ``tables/quality_report``
-    and the report datasets under ``report/``. The clean panel is written once and
-    read back, so its three consumers share it instead of recomputing it. A failed
-    check is recorded; it never stops the report, which is written first.
+    and the report datasets under ``report/``. The clean panel is written once,
+    bucketed by country, and read back, so its three consumers share it and the
+    window metrics need no shuffle. A failed check is recorded; it never stops the
+    report, which is written first.
     """
     as_of = resolve_as_of(as_of)
     tables = posixpath.join(out_dir.rstrip("/"), "tables")
@@ -56,10 +57,13 @@ def daily_materialization(
     )
     write_dataset(audit, posixpath.join(tables, "cleaning_audit"))
 
-    clean_path = write_dataset(
-        cleaning.clean_observations(loaded, entities, as_of), posixpath.join(tables, "clean_panel")
+    # Bucketed by country: both window metrics read it without another shuffle.
+    clean = write_bucketed(
+        cleaning.clean_observations(loaded, entities, as_of),
+        posixpath.join(tables, "clean_panel"),
+        "country",
+        sort_by=("country", "date"),
     )
-    clean = read_dataset(spark, clean_path)
     incidence = read_dataset(
         spark, write_dataset(metrics.incidence_7d(clean), posixpath.join(tables, "incidence_7d"))
     )

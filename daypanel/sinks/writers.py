@@ -9,6 +9,7 @@ becomes visible.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,25 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def write_bucketed(df: DataFrame, path: str, column: str, sort_by: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
+    """Write ``df`` at ``path`` bucketed by ``column`` and return it as a bucketed table.
+
+    Later window or join steps keyed on ``column`` read it already partitioned, so
+    they need no shuffle. The rows are first hash-partitioned with the same hash
+    Spark uses for bucket ids, so each bucket is one file. The table is registered
+    in the session catalog under a name derived from ``path``; its files live at
+    ``path``.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "daypanel_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    writer = df.repartition(buckets, column).write.mode("overwrite").bucketBy(buckets, column)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Read back a dataset written by ``write_dataset``."""
     reader = spark.read.format(fmt)

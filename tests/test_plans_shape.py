@@ -60,3 +60,18 @@ def test_windows_share_one_exchange(spark, raw):
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning(country") == 2
     assert plan.count("Window [") == 2 and plan.count("Sort [country") == 1
+
+
+def test_bucketed_panel_needs_no_shuffle_for_windows(spark, raw):
+    import os
+    import tempfile
+
+    from daypanel.sinks.writers import write_bucketed
+
+    path = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "clean_panel")
+    clean = cleaning.clean_observations(raw, None, AS_OF)
+    stored = write_bucketed(clean, path, "country", sort_by=("country", "date"))
+    inc = metrics.incidence_7d(stored)
+    assert sorted(map(tuple, inc.collect())) == sorted(map(tuple, metrics.incidence_7d(clean).collect()))
+    assert "Exchange" not in _plan(metrics.growth_factor_7d(stored))
+    assert "Exchange" not in _plan(inc)
