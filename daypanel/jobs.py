@@ -24,7 +24,7 @@ from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import audits, cleaning, metrics, profile, quality, report
 from daypanel.plans import daily, incremental, per_setting, vintage
 from daypanel.streaming import panel as sp
-from daypanel.sinks.writers import read_dataset, write_csv, write_dataset, write_report
+from daypanel.sinks.writers import read_dataset, write_bucketed, write_csv, write_dataset, write_report
 from daypanel.sources.observations import NUMERIC_COLUMNS, load_observations as load_raw
 from daypanel.sources.observations import typed_observations
 from daypanel.sources.tables import job_output_dir, read_table
@@ -48,6 +48,13 @@ def _clean(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return cleaning.clean_observations(_observations(spark, data_dir), None, as_of)
 
 
+def _staged_panel(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The clean panel written once for a job with several consumers, bucketed by
+    country so that its windows and per-country aggregations need no shuffle."""
+    path = f"{job_output_dir(spark, data_dir, job)}/_clean_panel"
+    return write_bucketed(_clean(spark, data_dir, resolve_as_of()), path, "country", sort_by=("country", "date"))
+
+
 # ---------------------------------------------------------------- loading and cleaning
 
 
@@ -182,7 +189,7 @@ def latest_metrics_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The clean panel feeds all three inputs, so it is written once and read back.
     """
-    clean = _stored(_clean(spark, data_dir, resolve_as_of()), spark, data_dir, "latest_metrics_per_entity", "_clean_panel")
+    clean = _staged_panel(spark, data_dir, "latest_metrics_per_entity")
     return metrics.latest_metrics(clean, metrics.incidence_7d(clean), metrics.growth_factor_7d(clean))
 
 
@@ -214,7 +221,7 @@ def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The clean panel is written once and read back, so the three sheets share it.
     """
-    clean = _stored(_clean(spark, data_dir, resolve_as_of()), spark, data_dir, "write_report", "_clean_panel")
+    clean = _staged_panel(spark, data_dir, "write_report")
     return write_report(
         report.report_observations(clean),
         report.report_incidence(metrics.incidence_7d(clean)),

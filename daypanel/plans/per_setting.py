@@ -22,7 +22,7 @@ from daypanel.functions.dates import resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import metrics, quality, report
 from daypanel.plans.panel_store import key_winners, panel_view
-from daypanel.sinks.writers import read_dataset, write_dataset
+from daypanel.sinks.writers import read_dataset, write_bucketed, write_dataset
 
 DATASETS = ("observations", "incidence_7d", "growth_factor_7d")
 FAR_FUTURE = dt.date(9999, 12, 31)
@@ -95,10 +95,11 @@ def report_per_setting(
     """
     spark = raw.sparkSession
     today = resolve_as_of(today)
-    # The shared panel feeds all three sheets: write it once and build from the copy.
+    # The shared panel feeds all three sheets: write it once, bucketed by country so
+    # the metric windows need no shuffle, and build from the copy.
     panel_path = posixpath.join(staging_dir.rstrip("/"), "_shared_panel")
-    write_dataset(shared_panel(raw, selections(settings, today)), panel_path)
-    tables = report_tables(raw, settings, today, clean=read_dataset(spark, panel_path))
+    panel = write_bucketed(shared_panel(raw, selections(settings, today)), panel_path, "country", ("country", "date"))
+    tables = report_tables(raw, settings, today, clean=panel)
     staged = {}
     for name, df in tables.items():
         path = posixpath.join(staging_dir.rstrip("/"), name)
