@@ -257,3 +257,21 @@ def test_command_line(spark, capsys):
                  "--format", "parquet", "--output", profile_path], spark) == 0
     back = read_dataset(spark, profile_path, "csv", profile.profile_table(read_table(spark, dataset("odd"), "observations")).schema)
     assert back.first().n_rows == read_table(spark, dataset("odd"), "observations").count()
+
+
+def test_settings_that_select_nothing(spark, odd):
+    # Made-up settings: an unknown name and an empty list.
+    settings = spark.createDataFrame(
+        [(1, "a", ["Nowhere"], None, None, "x/a"), (2, "b", [], dt.date(2024, 1, 1), 3, "x/b")],
+        "report_id bigint, report_name string, countries array<string>, as_of date, tolerance_days int, "
+        "output_dir string",
+    )
+    root = tempfile.mkdtemp(prefix="nothing-")
+    counts = per_setting.report_per_setting(odd, settings, os.path.join(root, "out"), os.path.join(root, "stage"))
+    assert {r.rows for r in counts.collect()} == {0} and counts.count() == 6
+    assert read_dataset(spark, os.path.join(root, "out", "x", "b", "incidence_7d")).count() == 0
+    verdicts = {(r.report_id, r.check): r.passed for r in per_setting.checks_per_setting(odd, settings).collect()}
+    assert verdicts == {
+        (1, "future_dates"): False, (1, "keys"): True, (1, "incidence_range"): True,
+        (2, "future_dates"): False, (2, "keys"): True, (2, "incidence_range"): True,
+    }
