@@ -1,5 +1,5 @@
-"""Writing results: named report datasets and single-file CSV exports."""
+"""Writing results: named report datasets, bucketed staging tables and single-file CSV exports."""
 
-from daypanel.sinks.writers import write_csv, write_dataset, write_report
+from daypanel.sinks.writers import read_dataset, write_bucketed, write_csv, write_dataset, write_report
 
-__all__ = ["write_csv", "write_dataset", "write_report"]
+__all__ = ["read_dataset", "write_bucketed", "write_csv", "write_dataset", "write_report"]
