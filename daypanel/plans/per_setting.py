@@ -22,7 +22,7 @@ from daypanel.functions.dates import resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import metrics, quality, report
 from daypanel.plans.panel_store import key_winners, panel_view
-from daypanel.sinks.writers import read_dataset, write_bucketed, write_dataset
+from daypanel.sinks.writers import write_bucketed, write_dataset
 
 DATASETS = ("observations", "incidence_7d", "growth_factor_7d")
 FAR_FUTURE = dt.date(9999, 12, 31)
