@@ -96,4 +96,4 @@ def coerce_date(c: Column | str, fmt: str | None = None) -> Column:
     Spark datetime pattern for other layouts such as 'dd/MM/yyyy'; bad values give null."""
     if fmt is None:
         return parse_day(c)
-    return F.try_to_date(_stripped(_col(c)), F.lit(fmt))
+    return F.try_to_date(_stripped(_col(c)), fmt)

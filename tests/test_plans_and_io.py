@@ -275,3 +275,13 @@ def test_settings_that_select_nothing(spark, odd):
         (1, "future_dates"): False, (1, "keys"): True, (1, "incidence_range"): True,
         (2, "future_dates"): False, (2, "keys"): True, (2, "incidence_range"): True,
     }
+
+
+def test_generic_csv_scan_can_infer_types(spark):
+    root = tempfile.mkdtemp(prefix="infer-csv-")
+    # Made-up measurements; NA must become null before and after inference.
+    _write_csv_file(os.path.join(root, "a.csv"), ["seq,country,value", "1,A,2.5", "2,B,NA", "3,A,4"])
+    df = scan_csv(spark, root, infer=True)
+    # A column holding a missing token is inferred as text; the token then becomes null.
+    assert dict(df.dtypes)["seq"] in ("int", "bigint") and dict(df.dtypes)["value"] == "string"
+    assert sorted((r.country, r.value) for r in df.collect()) == [("A", "2.5"), ("A", "4"), ("B", None)]

@@ -325,3 +325,13 @@ def test_apply_settings(spark):
     apply_settings(spark, {"spark.sql.shuffle.partitions": scale_settings(1, cores=4)["spark.sql.shuffle.partitions"]})
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_coerce_date_with_a_format(spark):
+    from daypanel.functions.parsing import coerce_date
+
+    df = spark.createDataFrame([(" 31/12/2021 ",), ("30/02/2021",), ("2021-12-31",), (None,)], "t string")
+    got = [r.d for r in df.select(coerce_date("t", "dd/MM/yyyy").alias("d")).collect()]
+    assert got == [day("2021-12-31"), None, None, None]
+    iso = [r.d for r in df.select(coerce_date("t").alias("d")).collect()]
+    assert iso == [None, None, day("2021-12-31"), None]
