@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.llm import decontamination, licenses, line_dedup, secrets, sharding
+from daypanel.llm import decontamination, importance, licenses, line_dedup, mixing, near_duplicates, quality_rules, secrets, sharding
 from daypanel.sources.tables import read_table
 
 
@@ -62,3 +62,35 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_live",
         "n_example",
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def target_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 85 % of the documents that are drawn by their likeness to those labelled good and not toxic."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return importance.sample_like_target(read_table(spark, data_dir, "documents"), good, share=0.85)
+
+
+#: Shares of the training tokens by what the labels say of a document.
+TARGET_SHARES = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Toxic documents form a domain of their own, and the others one for good and one for poor quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, so that good, poor and toxic text reach their target shares."""
+    labels = labelled_domains(read_table(spark, data_dir, "labels"))
+    return mixing.mix_domains(read_table(spark, data_dir, "documents"), labels, TARGET_SHARES).drop("key")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of similar documents that each belongs to, and the number of texts that it is linked to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")).drop("node")
