@@ -80,7 +80,7 @@ def near_places(docs: DataFrame, windows: DataFrame, anchors: int, slack: int) -
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13, anchors: int = 3, slack: int = 4) -> DataFrame:
-    """Benchmark passages in every document: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``near_items``.
+    """Benchmark passages in every document: ``doc_id``, ``key``, ``n_words``, ``n_hit``, ``items`` and ``near_items``.
 
     A passage is ``length`` consecutive words of an item, or all words of a shorter item. ``items`` has
     the ids of items with a passage in the document, sorted as strings, and ``n_hit`` counts the words
@@ -88,7 +88,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13,
     within ``slack`` words of their places.
 
     A null or empty text has no words, and items without words are left out; an item without an id
-    counts for ``n_hit`` only. Repeated rows give a row each, and repeated items count once. With an
+    counts for ``n_hit`` only. ``key`` is a hash of id and text. Repeated rows give a row each, and repeated items count once. With an
     empty benchmark every row has zeros and empty lists.
     """
     windows = benchmark_windows(benchmark, length)
@@ -100,13 +100,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13,
         .agg(F.collect_set(F.struct("starts", "words", "items")).alias("found"))
     )
     rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), "text").join(found, "key", "left")
-    split = rows.select("doc_id", "found", words(F.col("text")).alias("words"))
+    split = rows.select("doc_id", "key", "found", words(F.col("text")).alias("words"))
 
     def exact(place: Column) -> Column:
         at = F.filter(place["starts"], lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, F.size(place["words"])) == place["words"]))
         return F.struct(at.alias("starts"), F.size(place["words"]).alias("length"), place["items"].alias("items"))
 
-    checked = split.select("doc_id", F.size("words").cast("long").alias("n_words"), F.transform("found", exact).alias("found"))
+    checked = split.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), F.transform("found", exact).alias("found"))
     hits = F.filter("found", lambda p: F.size(p["starts"]) > 0)
     covered = F.flatten(F.transform(hits, lambda p: F.flatten(F.transform(p["starts"], lambda s: F.sequence(s, s + p["length"] - 1)))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda p: p["items"]))))
@@ -114,6 +114,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13,
     none = F.array().cast("array<string>")
     return checked.select(
         "doc_id",
+        "key",
         "n_words",
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(items, none).alias("items"),

@@ -113,7 +113,8 @@ def rate(steps: list[list[float]], max_rate: float) -> Column:
 def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, tolerance: float = 1e-3, most_steps: int = 40) -> list[list[float]]:
     """The steps that bring each domain's expected tokens to its share in ``targets``.
 
-    The total is the largest that all targets allow within ``max_rate``. The squared misses are divided by
+    The domain with the largest target sets the total: it is used in full, at ``max_rate``. A domain that has too
+    little for its share is used in full as well. The squared misses are divided by
     the domain's tokens, and documents weigh as much as their tokens; a full step then never overshoots.
     ``domains`` has the tokens of all documents by their posteriors. A step is one sum over it, of which a number
     for each domain reaches the driver.
@@ -127,8 +128,8 @@ def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, toleran
     steps: list[list[float]] = []
     now = totals(steps)
     present = [x / min(1.0, max_rate) for x in now]
-    reachable = [p * max_rate / t for p, t in zip(present, targets) if t > 0]
-    total = min(reachable, default=0.0)
+    largest = max(range(len(targets)), key=lambda k: targets[k])
+    total = present[largest] * max_rate / targets[largest]
     wanted = [t * total for t in targets]
     while len(steps) < most_steps and any(abs(n - w) > tolerance * max(total, 1.0) for n, w in zip(now, wanted)):
         steps.append([(n - w) / p if p else 0.0 for n, w, p in zip(now, wanted, present)])

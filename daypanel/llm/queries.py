@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.llm import decontamination, importance, licenses, line_dedup, mixing, near_duplicates, quality_rules, secrets, sharding
+from daypanel.llm import decontamination, importance, licenses, line_dedup, mixing, near_duplicates, quality_rules, repeated_text, secrets, sharding
 from daypanel.sources.tables import read_table
 
 
@@ -94,3 +94,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of similar documents that each belongs to, and the number of texts that it is linked to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")).drop("node")
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once strings of 50 bytes that an earlier document has are cut."""
+    cut = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate(F.zip_with("begins", "ends", lambda b, e: e - b), F.lit(0).cast("long"), lambda a, n: a + n)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("begins").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -123,3 +123,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held = [batch.slice(cut)]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on, as far as there are as many."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_FACTOR, len(data)), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * _powers(_INVERSE, len(data) + 1)[:-length])
