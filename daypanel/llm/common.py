@@ -33,6 +33,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(text_or_empty(text)), BETWEEN_WORDS), "")
 
 
+# Where the operators unnest an array that is costly to compute, they use the outer form of explode and drop the
+# nulls. For the inner form Spark adds a filter on the array's size below it, and so computes the array twice.
+
+
 def row_key(*columns: Column) -> Column:
     """A key that depends on the row's content only, so that a recomputed task gives it again.
 

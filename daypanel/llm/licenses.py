@@ -93,7 +93,7 @@ def _split(text: str) -> list[str]:
 def document_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """In how many documents each word occurs. The result has a row for each word asked for at most."""
     found = F.array_intersect(words(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    counts = docs.select(F.explode(found).alias("word")).groupBy("word").count().collect()
+    counts = docs.select(F.explode_outer(found).alias("word")).where("word is not null").groupBy("word").count().collect()
     return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in counts}
 
 

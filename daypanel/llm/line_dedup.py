@@ -38,7 +38,7 @@ def repeated_lines(docs: DataFrame, min_length: int, min_docs: int) -> DataFrame
     lines = docs.select(
         row_key(F.col("doc_id"), F.col("text")).alias("key"),
         "doc_id",
-        F.posexplode(F.transform(text_lines(F.col("text")), _long_hash(min_length))).alias("line", "hash"),
+        F.posexplode_outer(F.transform(text_lines(F.col("text")), _long_hash(min_length))).alias("line", "hash"),
     ).where("hash is not null")
     owner = F.coalesce("doc_id", F.lit(-(2**63)))
     parts = (

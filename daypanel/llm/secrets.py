@@ -114,8 +114,8 @@ def scan_secrets(
         "key",
         "repository",
         "owner",
-        F.explode(F.flatten(F.array_compact(F.array(*[find_spans(F.col("text"), p) for p in patterns])))).alias("span"),
-    ).select("key", "repository", "owner", "span.*")
+        F.explode_outer(F.flatten(F.array_compact(F.array(*[find_spans(F.col("text"), p) for p in patterns])))).alias("span"),
+    ).where("span is not null").select("key", "repository", "owner", "span.*")
     # Equal rows find the same spans, so the spans are kept once for each key.
     judged = (
         candidates.join(ownership(candidates), "hash")
