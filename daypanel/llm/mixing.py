@@ -65,7 +65,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_labels: int, max_feature
         return {}, {}
     domains, total = sorted(sizes), sum(sizes.values())
     counts = [F.count(F.when(F.col("domain") == d, 1)).alias(d) for d in domains]
-    table = seen.select("domain", F.explode("features").alias("feature")).groupBy("feature").agg(*counts)
+    table = seen.select("domain", F.explode_outer("features").alias("feature")).groupBy("feature").agg(*counts)
     rate = {d: (F.col(f"`{d}`") + 0.5) / (sizes[d] + 1.0) for d in domains}
     everywhere = (reduce(lambda a, b: a + b, [F.col(f"`{d}`") for d in domains]) + 0.5) / (total + 1.0)
     # A feature tells much if many documents of a domain have it and few others. One that is only a little more common
