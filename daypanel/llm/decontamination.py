@@ -30,8 +30,8 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """
     tokens = docs.select(
         row_key(F.col("doc_id"), F.col("text")).alias("key"),
-        F.posexplode(words(F.col("text"))).alias("position", "term"),
-    )
+        F.posexplode_outer(words(F.col("text"))).alias("position", "term"),
+    ).where("term is not null")
     return tokens.join(terms, "term")
 
 
@@ -63,9 +63,9 @@ def near_places(docs: DataFrame, windows: DataFrame, anchors: int, slack: int) -
     The lists are intersected by start, give or take ``slack`` words. Two starts that close share a
     stretch of ``2 * slack`` words, or else one of the stretches that begin halfway between.
     """
-    vocabulary = windows.select(F.explode("words").alias("term")).distinct()
+    # Both tables of terms are written down: the optimizer then knows how small they are.
+    vocabulary = stored(windows.select(F.explode("words").alias("term")).distinct(), "benchmark-terms")
     frequency = postings(docs, vocabulary).groupBy("term").agg(F.count("*").alias("n"))
-    # The rarest terms are written down: the optimizer then knows how small they are.
     chosen = stored(rarest_terms(windows, frequency, anchors), "rarest-terms")
     start = F.col("position") - F.col("offset")
     stretches = [F.struct(F.lit(i).alias("set"), F.floor((start + i * slack) / (2 * slack)).alias("number")) for i in (0, 1)]
@@ -79,7 +79,7 @@ def near_places(docs: DataFrame, windows: DataFrame, anchors: int, slack: int) -
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13, anchors: int = 3, slack: int = 4) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13, anchors: int = 2, slack: int = 4) -> DataFrame:
     """Benchmark passages in every document: ``doc_id``, ``key``, ``n_words``, ``n_hit``, ``items`` and ``near_items``.
 
     A passage is ``length`` consecutive words of an item, or all words of a shorter item. ``items`` has
