@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from daypanel.llm.near_duplicates import node_id
 from daypanel.llm.suffixes import order_suffixes
-from daypanel.llm.tokens import Block, blocks, gram_hashes, mix, range_hashes, whole_groups
+from daypanel.llm.tokens import Block, blocks, each_group, gram_hashes, mix, range_hashes
 
 #: A string of this many bytes is removed if an earlier document has it.
 LENGTH = 50
-GRAM = 16
-#: Bytes of text for which there is a bucket.
-BUCKET_BYTES = 16 << 20
+GRAM = 20
+#: Bytes of text for which there is a bucket of suffixes, and one of hashes alone.
+SUFFIX_BYTES, HASH_BYTES = 4 << 20, 32 << 20
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,6 +63,11 @@ def _packed(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[1:]]], names=names)
 
 
+def _runs(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted owners as each once and how often."""
+    return np.unique(owner, return_counts=True)
+
+
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -85,33 +90,44 @@ def shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
             hashes, owner = hashes[once], owner[once]
             first = np.r_[True, np.diff(hashes) != 0][: len(hashes)]
             known = ~(first & np.r_[first[1:], True][: len(first)])
-            rows = [(b, owner[first][at], hashes[first][at], np.zeros(0, np.int64), np.zeros(0, np.uint64)) for b, at in _by_bucket((mix(hashes[first]) % np.uint64(buckets)).astype(np.int64))]
-            even = (mix(owner[known].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            rows += [(b, np.zeros(0, np.int64), np.zeros(0, np.uint64), owner[known][at], hashes[known][at]) for b, at in _by_bucket(even)]
-            yield _packed(["bucket", "owner", "hash", "known_owner", "known_hash"], rows)
+            none, rows = np.zeros(0, np.int64), []
+            by_owner = np.argsort(owner, kind="stable")
+            at = by_owner[first[by_owner]]
+            for b, part in _by_bucket((mix(hashes[at]) % np.uint64(buckets)).astype(np.int64)):
+                rows.append((b, *_runs(owner[at[part]]), hashes[at[part]], none, none, none))
+            at = by_owner[known[by_owner]]
+            for b, part in _by_bucket((mix(owner[at].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)):
+                rows.append((b, none, none, none, *_runs(owner[at[part]]), hashes[at[part]]))
+            yield _packed(names, rows)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "bucket"):
-            owner, hashes = _unpacked(table["owner"], np.int64), _unpacked(table["hash"], np.uint64)
+        for table in each_group(batches, "bucket"):
+            owner, count, known, known_count = (_unpacked(table[c], np.int64) for c in ("owner", "count", "known", "known_count"))
+            owner, hashes = np.repeat(owner, count), _unpacked(table["hash"], np.uint64)
             order = np.argsort(hashes)
             first = np.r_[True, np.diff(hashes[order]) != 0][: len(order)]
             shared = order[~(first & np.r_[first[1:], True][: len(first)])]
-            owner = np.concatenate([owner[shared], _unpacked(table["known_owner"], np.int64)])
+            owner = np.concatenate([owner[shared], np.repeat(known, known_count)])
             hashes = np.concatenate([hashes[shared], _unpacked(table["known_hash"], np.uint64)])
             yield _packed(["node", "hashes"], [(owner[at[0]], hashes[at]) for _, at in _by_bucket(owner)])
 
-    sent = docs.select("node", "text").mapInArrow(send, "bucket bigint, owner binary, hash binary, known_owner binary, known_hash binary")
+    names = ["bucket", "owner", "count", "hash", "known", "known_count", "known_hash"]
+    sent = docs.select("node", "text").mapInArrow(send, ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]]))
     return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "node bigint, hashes binary")
 
 
-def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """``node``, ``begins`` and ``ends``: byte ranges whose strings an earlier document has. Ranges may overlap.
 
+    ``size`` is the number of bytes of all texts.
+
     In a block, stretches with the same bytes are reduced to those of the earliest document; the later
     ones are repeats already. What is left meets in the buckets, where the suffixes are sorted.
     """
-    shared = shared_hashes(docs, buckets).groupBy("node").agg(F.collect_list("hashes").alias("hashes"))
-    rows = docs.select("node", "text").join(shared.withColumnRenamed("node", "shared_node"), F.col("node") == F.col("shared_node"))
+    buckets = size // SUFFIX_BYTES + 1
+    shared = shared_hashes(docs, size // HASH_BYTES + 1).groupBy("node").agg(F.collect_list("hashes").alias("hashes"))
+    # The last step joins the same columns in the same order, so that Spark shuffles the texts once for both.
+    rows = docs.join(shared.withColumnRenamed("node", "shared_node"), F.col("node") == F.col("shared_node"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in blocks(batches):
@@ -122,8 +138,8 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
             wanted = mix(np.concatenate(sets) + member * _SALT)
             chosen = np.isin(mix(hashes + document.astype(np.uint64) * _SALT), wanted)
             hashes, document, begin, count = hashes[chosen], document[chosen], begin[chosen], count[chosen]
-            owner, size = nodes[document], count + LENGTH - 1
-            content = range_hashes(block.data, begin, begin + size)
+            owner, length = nodes[document], count + LENGTH - 1
+            content = range_hashes(block.data, begin, begin + length)
             order = np.lexsort((owner, content))
             group = np.flatnonzero(np.r_[True, np.diff(content[order]) != 0][: len(order)])
             earliest = np.empty(len(order), np.int64)
@@ -134,7 +150,7 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
             out = []
             for b, at in _by_bucket((mix(hashes[~later]) % np.uint64(buckets)).astype(np.int64)):
                 at = np.flatnonzero(~later)[at]
-                taken = np.repeat(begin[at] - np.r_[0, np.cumsum(size[at])[:-1]], size[at]) + np.arange(size[at].sum())
+                taken = np.repeat(begin[at] - np.r_[0, np.cumsum(length[at])[:-1]], length[at]) + np.arange(length[at].sum())
                 out.append((b, owner[at], place[at], count[at], block.data[taken], none, none, none))
             even = (mix(owner[later].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             for b, at in _by_bucket(even):
@@ -143,12 +159,12 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
             yield _packed(names, out)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "bucket"):
+        for table in each_group(batches, "bucket"):
             owner, place, count, later, later_place, later_count = (_unpacked(table[c], np.int64) for c in names[1:4] + names[5:])
             data = _unpacked(table["data"], np.uint8)
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            size = count + LENGTH - 1
-            starts = np.repeat(np.cumsum(size) - size, count) + within
+            length = count + LENGTH - 1
+            starts = np.repeat(np.cumsum(length) - length, count) + within
             owner, place = np.repeat(owner, count), np.repeat(place, count) + within
             order, new = order_suffixes(data, starts, LENGTH)
             if len(order):
@@ -165,7 +181,7 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
             yield _packed(["node", "begins", "ends"], [(owner[at[0]], begins[at], ends[at]) for _, at in _by_bucket(owner)])
 
     names = ["bucket", "owner", "place", "count", "data", "later_owner", "later_place", "later_count"]
-    sent = rows.select("node", "text", "hashes").mapInArrow(send, ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]]))
+    sent = rows.select("doc_id", "node", "text", "hashes").mapInArrow(send, ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]]))
     return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "node bigint, begins binary, ends binary")
 
 
@@ -181,7 +197,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", node_id(F.col("doc_id"), F.col("text")))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = repeated_spans(rows, buckets=total // BUCKET_BYTES + 1)
+    spans = repeated_spans(rows, total)
     found = spans.groupBy(F.col("node").alias("span_node")).agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,5 +225,5 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = rows.join(found, F.col("node") == F.col("span_node"), "left").select("doc_id", "text", "begins", "ends")
+    joined = rows.join(found, F.col("node") == F.col("span_node"), "left").select("doc_id", "node", "text", "begins", "ends")
     return joined.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, begins array<bigint>, ends array<bigint>, kept binary")

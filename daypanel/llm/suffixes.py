@@ -17,6 +17,16 @@ def _bytes_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(data, length)[starts]
 
 
+def _common_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """In how many of their first ``length`` bytes the suffixes in ``a`` and ``b`` agree."""
+    out = np.empty(len(a), np.int64)
+    for low in range(0, len(a), 1 << 17):
+        part = slice(low, low + (1 << 17))
+        differ = _bytes_at(data, a[part], length) != _bytes_at(data, b[part], length)
+        out[part] = np.where(differ.any(1), differ.argmax(1), length)
+    return out
+
+
 def _tied(new: np.ndarray) -> np.ndarray:
     """Places in the order that belong to groups of two or more; ``new`` marks where groups begin."""
     return np.flatnonzero(~(new & np.r_[new[1:], True]))
@@ -46,15 +56,13 @@ def order_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
         # The first member of each group is the leaf that all others are compared with.
         first = np.flatnonzero(new[tied])
         leaf = np.repeat(first, np.diff(np.r_[first, len(tied)]))
-        rest = _bytes_at(data, starts[order[tied]] + SHALLOW, length - SHALLOW)
-        other = rest != rest[leaf]
-        branch = other.argmax(1)
-        equal = ~other[np.arange(len(tied)), branch]
-        byte = rest[np.arange(len(tied)), branch].astype(np.int64)
-        side = np.where(equal, 0, np.where(byte < rest[leaf, branch], -1, 1))
+        own, other = starts[order[tied]], starts[order[tied]][leaf]
+        branch = SHALLOW + _common_bytes(data, own + SHALLOW, other + SHALLOW, length - SHALLOW)
+        equal = branch == length
+        byte = np.where(equal, 0, data[np.minimum(own + branch, len(data) - 1)])
+        side = np.where(equal, 0, np.where(byte < data[np.minimum(other + branch, len(data) - 1)], -1, 1))
         # Below the leaf, an earlier branch comes first; above it, a later one does.
-        depth = np.where(equal, 0, -side * branch)
-        byte[equal] = 0
+        depth = -side * branch
         by = np.lexsort((byte, depth, side, leaf))
         order[tied] = order[tied][by]
         keys = np.stack([side, depth, byte])[:, by]

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once. A longer document forms a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -125,6 +125,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """A table for each key of batches that are sorted by it, for groups that take much memory each."""
+    for table in whole_groups(batches, key):
+        values = table[key].to_numpy()
+        bounds = np.r_[0, np.flatnonzero(np.diff(values)) + 1, len(values)]
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            yield table.slice(low, high - low)
+
+
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on, as far as there are as many."""
     sums = np.zeros(len(data) + 1, np.uint64)
