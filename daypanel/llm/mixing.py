@@ -67,10 +67,11 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_labels: int, max_feature
     counts = [F.count(F.when(F.col("domain") == d, 1)).alias(d) for d in domains]
     table = seen.select("domain", F.explode_outer("features").alias("feature")).groupBy("feature").agg(*counts)
     rate = {d: (F.col(f"`{d}`") + 0.5) / (sizes[d] + 1.0) for d in domains}
-    everywhere = (reduce(lambda a, b: a + b, [F.col(f"`{d}`") for d in domains]) + 0.5) / (total + 1.0)
+    every = reduce(lambda a, b: a + b, [F.col(f"`{d}`") for d in domains])
+    elsewhere = {d: (every - F.col(f"`{d}`") + 0.5) / (total - sizes[d] + 1.0) for d in domains}
     # A feature tells much if many documents of a domain have it and few others. One that is only a little more common
     # there, as the usual words of a language are, comes with many like it, which would count as so many proofs.
-    telling = F.greatest(*[rate[d] * (F.log(rate[d] / everywhere) - 1) for d in domains], F.lit(0.0))
+    telling = F.greatest(*[rate[d] * (F.log(rate[d] / elsewhere[d]) - 1) for d in domains], F.lit(0.0))
     rates = F.array(*[rate[d] for d in domains])
     rows = table.select("feature", rates.alias("rates")).where(telling > 0).orderBy(telling.desc(), "feature").limit(max_features).collect()
     absent = {d: math.log(sizes[d] / total) + sum(math.log(1 - r["rates"][i]) for r in rows) for i, d in enumerate(domains)}
