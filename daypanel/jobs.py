@@ -15,6 +15,7 @@ resolved once per job; a future-date tolerance of 180 days.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(df: DataFrame, spark: SparkSession, data_dir: str, job: str, name: str | None = None) -> DataFrame:
-    path = job_output_dir(spark, data_dir, job)
+    # Each run has a folder of its own, so that results of earlier runs can still be read.
+    path = f"{job_output_dir(spark, data_dir, job)}/run-{uuid.uuid4().hex}"
     if name:
         path = f"{path}/{name}"
     write_dataset(df, path)
@@ -391,7 +393,7 @@ def checks_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every landed drop in landing order to a stored panel, resuming where it stopped."""
     as_of = resolve_as_of()
-    store = f"{job_output_dir(spark, data_dir, 'incremental_batch_load')}/as_of={as_of.isoformat()}"
+    store = job_output_dir(spark, data_dir, "incremental_batch_load")
     batches = read_table(spark, data_dir, "batches")
     return incremental.incremental_batch_load(_observations(spark, data_dir), batches, store, None, as_of)
 
@@ -401,18 +403,15 @@ def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = resolve_as_of()
     raw = _observations(spark, data_dir)
     latest = raw.agg(F.max("batch_id").alias("b")).first()["b"]
-    store = f"{job_output_dir(spark, data_dir, 'upsert_clean_panel')}/as_of={as_of.isoformat()}/batch={latest}"
+    if latest is None:
+        return cleaning.clean_observations(raw, None, as_of)
+    store = job_output_dir(spark, data_dir, "upsert_clean_panel")
     return incremental.upsert_clean_panel(raw, int(latest), store, None, as_of)
 
 
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_root(spark: SparkSession, data_dir: str, job: str, as_of: dt.date | None = None) -> str:
-    root = job_output_dir(spark, data_dir, job)
-    return f"{root}/as_of={as_of.isoformat()}" if as_of else root
-
-
 def _observation_files(data_dir: str) -> str:
     # A glob over the stored table's file, so the file stream source can watch it.
     return f"{data_dir.rstrip('/')}/observations.parque[t]"
@@ -420,23 +419,23 @@ def _observation_files(data_dir: str) -> str:
 
 def streaming_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel maintained by a streaming job over the observations, read back."""
-    as_of = resolve_as_of()
-    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_clean_panel", as_of))
-    query = sp.start_clean_panel(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, as_of)
+    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_clean_panel"))
+    query = sp.start_clean_panel(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint)
     query.awaitTermination()
-    return sp.stored_clean_panel(spark, store)
+    return sp.stored_clean_panel(spark, store, resolve_as_of())
 
 
 def _streaming_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    as_of = resolve_as_of()
-    root = _stream_root(spark, data_dir, f"streaming_{metric}", as_of)
+    root = job_output_dir(spark, data_dir, f"streaming_{metric}")
     store, checkpoint = sp.paths(root)
     refresh, metric_store = sp.metric_refresher(spark, metric, f"{root}/{metric}")
     query = sp.start_clean_panel(
-        sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, as_of, on_panel=refresh
+        sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, on_panel=refresh
     )
     query.awaitTermination()
-    return metric_store.state()
+    # Windows only look back, so later days don't change the rows up to today.
+    day = "date" if metric == "incidence_7d" else "week_end"
+    return metric_store.state().where(F.col(day) <= F.lit(resolve_as_of()))
 
 
 def streaming_incidence_7d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,7 +451,7 @@ def streaming_growth_factor_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning audit from per-key counters maintained by a streaming job."""
     as_of = resolve_as_of()
-    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_cleaning_audit"))
+    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_cleaning_audit"))
     updates = sp.audit_updates(sp.observation_stream(spark, _observation_files(data_dir)))
     sp.start_key_summary(updates, sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
     return sp.audit_from_summary(sp.summary_store(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), as_of)
@@ -460,7 +459,7 @@ def streaming_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key check from per-key counters maintained by a streaming job."""
-    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_key_check"))
+    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_key_check"))
     updates = sp.key_check_updates(sp.observation_stream(spark, _observation_files(data_dir)))
     sp.start_key_summary(updates, sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
     return sp.key_check_from_summary(sp.summary_store(spark, store, sp.KEY_CHECK_SCHEMA).state())
@@ -468,7 +467,7 @@ def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field profile from running counters maintained by a streaming job."""
-    store, checkpoint = sp.paths(_stream_root(spark, data_dir, "streaming_profile"))
+    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_profile"))
     sp.start_profile(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
     return sp.profile_from_state(sp.profile_store(spark, store).state())
 

@@ -99,8 +99,10 @@ def dedupe_keep_last(df: DataFrame, keys: Sequence[str] = PANEL_KEY, order_col:
     Null key values group together. Each column is taken with ``max_by`` on the
     order column, which keeps fixed-width columns in a hash aggregation with a
     partial (map-side) step. ``order_col`` must be unique within a key except for
-    identical copies.
+    identical copies. A null there fails the job: no row of its key could be called the last.
     """
+    missing = F.raise_error(F.lit(f"rows without {order_col} can't be put in file order"))
+    df = df.withColumn(order_col, F.coalesce(F.col(order_col), missing))
     values = [c for c in df.columns if c not in keys]
     aggs = [
         (F.max(order_col) if c == order_col else F.max_by(c, order_col)).alias(c) for c in values

@@ -63,12 +63,12 @@ def incremental_batch_load(
     if pending:
         # One pass over the pending drops' rows writes each drop's key winners as its
         # own part; the parts become visible one at a time, in landing order.
-        per_drop = winners_by_drop(raw.where(F.col("batch_id").isin(pending)), as_of)
+        per_drop = winners_by_drop(raw.where(F.col("batch_id").isin(pending)))
         store.write_parts(per_drop, part_col="batch_id")
         for batch_id in pending:
             store.commit([*store.applied(), batch_id])
             store.compact(min_parts=compact_every)
-    return panel_view(store.state(), entities)
+    return panel_view(store.state(), entities, as_of)
 
 
 def upsert_clean_panel(
@@ -81,15 +81,17 @@ def upsert_clean_panel(
     """Merge drop ``batch_id`` into the stored panel of all earlier drops (lower ids).
 
     The stored panel is built from the rows with lower drop ids when the store is
-    empty. Keys the drop touches take its rows if they carry a higher ``seq``; a
+    empty. Drops between the last merged one and this one are merged with it. Keys the drop touches take its rows if they carry a higher ``seq``; a
     key whose new winner is incomplete leaves the panel; other keys are unchanged.
-    Only the drop's own key winners are written.
+    Only the new drops' own key winners are written. ``as_of`` cuts what is returned, not what is stored.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before merging")
     store = PanelStore(raw.sparkSession, store_root)
     if not store.applied():
-        store.append(key_winners(raw.where(F.col("batch_id") < F.lit(batch_id)), as_of), BASE_PART)
-    if batch_id not in store.applied():
-        store.append(key_winners(raw.where(F.col("batch_id") == F.lit(batch_id)), as_of), batch_id)
-    return panel_view(store.state(), entities)
+        store.append(key_winners(raw.where(F.col("batch_id") < F.lit(batch_id))), BASE_PART)
+    merged = [b for b in store.applied() if b != BASE_PART]
+    if batch_id not in merged:
+        after = max(merged) if merged else batch_id - 1
+        store.append(key_winners(raw.where(F.col("batch_id").between(after + 1, batch_id))), batch_id)
+    return panel_view(store.state(), entities, as_of)

@@ -31,6 +31,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import posixpath
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,15 +57,18 @@ MARKER = "_marker"
 BASE_ORDER = -(2**63)
 
 
-def key_winners(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per (country, day) the highest-seq typed row among rows dated up to ``as_of``."""
-    typed = typed_observations(raw).where(F.col("date") <= F.lit(as_of))
-    return winners_of(typed)
+def key_winners(raw: DataFrame) -> DataFrame:
+    """Per (country, day) the highest-seq typed row. Rows without a day have no key.
 
+    Days after the reference day are stored, too: a day belongs to the key, so cutting on
+    reading (see ``panel_view``) gives the same panel, and the next day's run finds them.
+    """
+    return winners_of(typed_observations(raw).where(F.col("date").isNotNull()))
 
-def winners_by_drop(raw: DataFrame, as_of: dt.date) -> DataFrame:
+
+def winners_by_drop(raw: DataFrame) -> DataFrame:
     """Key winners of each drop separately: one row per (batch_id, country, day)."""
-    typed = typed_observations(raw, extra=["batch_id"]).where(F.col("date") <= F.lit(as_of))
+    typed = typed_observations(raw, extra=["batch_id"]).where(F.col("date").isNotNull())
     values = [c for c in WINNER_COLUMNS if c not in ("country", "date", "seq")]
     return typed.groupBy("batch_id", "country", "date").agg(
         F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in values]
@@ -79,8 +83,10 @@ def winners_of(typed: DataFrame) -> DataFrame:
     ).select(*WINNER_COLUMNS)
 
 
-def panel_view(state: DataFrame, entities: Entities = None) -> DataFrame:
-    """The clean panel of a winner store: complete winners of the selected entities."""
+def panel_view(state: DataFrame, entities: Entities = None, as_of: dt.date | None = None) -> DataFrame:
+    """The clean panel of a winner store: complete winners of the selected entities, up to ``as_of`` if given."""
+    if as_of is not None:
+        state = state.where(F.col("date") <= F.lit(as_of))
     return filter_entities(drop_incomplete_rows(state), entities).select(*CLEAN_COLUMNS)
 
 
@@ -198,8 +204,9 @@ class PanelStore:
         """Record a new version: every id ever ``applied``, the ``parts`` to read on top
         of the ``base`` table (by default the previous base and parts plus the new ids).
 
-        The record file is created only if absent, so two writers can never both
-        claim the same version.
+        The record is written under a temporary name and then renamed, which fails if the
+        version exists. So a stop never leaves half a record, and two writers can't both
+        claim a version.
         """
         previous = self._record()
         version = previous["version"] + 1
@@ -210,11 +217,16 @@ class PanelStore:
             base = previous["base"]
         record = {"version": version, "applied": ids, "parts": sorted({int(p) for p in parts}), "base": base}
         fs, path = self._fs(self._record_path(version))
-        out = fs.create(path, False)
+        _, draft = self._fs(f"{self._record_path(version)}.{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(record) + "\n", "utf-8"))
         finally:
             out.close()
+        sc = self.spark.sparkContext
+        options = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+        files.rename(fs.makeQualified(draft), fs.makeQualified(path), options)
         self._known = record
         return version
 

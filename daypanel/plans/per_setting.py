@@ -25,7 +25,6 @@ from daypanel.plans.panel_store import key_winners, panel_view
 from daypanel.sinks.writers import write_bucketed, write_dataset
 
 DATASETS = ("observations", "incidence_7d", "growth_factor_7d")
-FAR_FUTURE = dt.date(9999, 12, 31)
 
 
 def selections(settings: DataFrame, today: dt.date) -> DataFrame:
@@ -48,7 +47,7 @@ def shared_panel(raw: DataFrame, picks: DataFrame) -> DataFrame:
     deduplication shuffle.
     """
     selected = raw.join(picks.select("country").distinct(), "country", "left_semi")
-    return panel_view(key_winners(selected, FAR_FUTURE))
+    return panel_view(key_winners(selected))
 
 
 def _shared(raw: DataFrame, picks: DataFrame, clean: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ groups are aligned by column name before the load rules apply.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,30 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line])))
 
 
+#: Lines of one file that the order key can tell apart.
+LINES_PER_FILE = 2**33
+
+
+def with_file_order(df: DataFrame, files: list[str], name: str) -> DataFrame:
+    """``df`` with the column ``name``, which rises by file in the order of ``files``, then by line.
+
+    ``df`` has to come straight from a scan that reads each file in one piece. Row ids then rise within a
+    file. The keys exceed ``LINES_PER_FILE``, and so all usual numbers that a publisher gives.
+    """
+    plain = [(i + 1, re.sub(r"^(\w+):/+", r"\1:/", f)) for i, f in enumerate(files)]
+    ranks = df.sparkSession.createDataFrame(plain, "__rank long, __path string")
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    line = F.monotonically_increasing_id().bitwiseAND(F.lit(LINES_PER_FILE - 1))
+    numbered = df.select("*", line.alias("__line"), F.regexp_replace(decoded, r"^(\w+):/+", "$1:/").alias("__file"))
+    joined = numbered.join(ranks, F.col("__file") == F.col("__path"), "left")
+    return joined.withColumn(name, F.col("__rank") * LINES_PER_FILE + F.col("__line")).drop("__rank", "__path", "__line", "__file")
+
+
 def read_csv_by_header(spark: SparkSession, files: list[str], multi_line: bool = True) -> list[tuple[tuple[str, ...], DataFrame]]:
-    """Read files grouped by header; every column as text, named by that group's header."""
+    """Read files grouped by header; every column as text, named by that group's header.
+
+    Files without ``seq`` get it from their order (see ``with_file_order``).
+    """
     frames = []
     for header, members in _groups(spark, files).items():
         schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
@@ -72,10 +95,12 @@ def read_csv_by_header(spark: SparkSession, files: list[str], multi_line: bool =
             spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
-            .option("multiLine", multi_line)
+            .option("multiLine", multi_line or "seq" not in header)
             .option("enforceSchema", True)
             .csv(members)
         )
+        if "seq" not in header:
+            df = with_file_order(df, files, "seq")
         frames.append((header, df))
     return frames
 
@@ -87,6 +112,7 @@ def scan_csv_drops(spark: SparkSession, root: str, multi_line: bool = True) -> D
     become null, the date is parsed and ``seq``/``batch_id`` become bigint. Extra
     columns are ignored and absent optional columns are null; a file missing a
     required column fails the scan with the names of every absent one.
+    Rows of files without ``seq`` are numbered in the order of files and lines, after all rows that have one.
     ``multi_line`` honours quoted line breaks inside fields; turning it off lets
     Spark split large files across tasks when fields never contain line breaks.
     """
@@ -99,7 +125,7 @@ def scan_csv_drops(spark: SparkSession, root: str, multi_line: bool = True) -> D
     for header, df in frames:
         cols = []
         for name in OBSERVATION_COLUMNS:
-            value = F.col(f"`{name}`") if name in header else F.lit(None).cast("string")
+            value = F.col(f"`{name}`") if name in df.columns else F.lit(None).cast("string")
             if name in _LONG_COLUMNS:
                 value = value.try_cast("bigint")
             cols.append(value.alias(name))
@@ -125,28 +151,24 @@ def scan_csv(
     Columns are the union of all headers in first-seen order; a file lacking a
     column gives nulls there. Text fields equal to a missing-value token become
     null. With ``infer`` the numeric and date types are inferred per header
-    group. When ``order_col`` is absent from the files it is added as a file-order
-    key (file path, block offset, then a row id assigned at the scan, before any
-    shuffle), so keep-last deduplication can follow file order.
+    group. ``order_col`` is a whole number. A file without it gets one that follows the order
+    of files and lines (see ``with_file_order``), so keep-last deduplication can follow file order.
     """
     from daypanel.functions.parsing import null_missing_tokens
 
     frames = []
-    for header, members in _groups(spark, list_csv_files(spark, path)).items():
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    files = list_csv_files(spark, path)
+    for header, members in _groups(spark, files).items():
+        ordered = order_col is None or order_col in header
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line or not ordered)
         if infer:
             df = reader.option("inferSchema", True).csv(members)
         else:
             df = reader.schema(T.StructType([T.StructField(n, T.StringType(), True) for n in header])).csv(members)
-        if order_col and order_col not in header:
-            df = df.withColumn(
-                order_col,
-                F.struct(
-                    F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("row"),
-                ),
-            )
+        if not ordered:
+            df = with_file_order(df, files, order_col)
+        elif order_col:
+            df = df.withColumn(order_col, F.col(f"`{order_col}`").try_cast("bigint"))
         frames.append(df)
     if not frames:
         raise FileNotFoundError(f"no CSV files under {path}")

@@ -96,8 +96,8 @@ def summary_store(spark: SparkSession, root: str, schema: T.StructType) -> Panel
 # ---------------------------------------------------------------- clean panel
 
 
-def winner_updates(stream: DataFrame, as_of: dt.date) -> DataFrame:
-    """Streaming per-key winners (highest seq) among rows dated up to ``as_of``."""
+def winner_updates(stream: DataFrame) -> DataFrame:
+    """Streaming per-key winners (highest seq) among rows with a day, future days included."""
     typed = stream.select(
         "seq",
         "country",
@@ -105,7 +105,7 @@ def winner_updates(stream: DataFrame, as_of: dt.date) -> DataFrame:
         parse_number("new_cases").alias("new_cases"),
         parse_number("people_vaccinated").alias("people_vaccinated"),
         parse_number("population").alias("population"),
-    ).where(F.col("date") <= F.lit(as_of))
+    ).where(F.col("date").isNotNull())
     return typed.groupBy(*KEY).agg(
         F.max("seq").alias("seq"),
         F.max_by("new_cases", "seq").alias("new_cases"),
@@ -118,19 +118,18 @@ def start_clean_panel(
     stream: DataFrame,
     store_root: str,
     checkpoint: str,
-    as_of: dt.date,
     once: bool = True,
     on_panel: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ):
     """Start maintaining the key-winner store; ``on_panel(state, updated_keys, epoch_id)``
     runs after each commit."""
     store = panel_store(stream.sparkSession, store_root)
-    return _run(winner_updates(stream, as_of), checkpoint, _store_sink(store, after=on_panel), once)
+    return _run(winner_updates(stream), checkpoint, _store_sink(store, after=on_panel), once)
 
 
-def stored_clean_panel(spark: SparkSession, store_root: str, entities: Entities = None) -> DataFrame:
-    """The clean panel view of the maintained winner store."""
-    return panel_view(panel_store(spark, store_root).state(), entities)
+def stored_clean_panel(spark: SparkSession, store_root: str, as_of: dt.date, entities: Entities = None) -> DataFrame:
+    """The clean panel view of the maintained winner store, up to ``as_of``."""
+    return panel_view(panel_store(spark, store_root).state(), entities, as_of)
 
 
 # ---------------------------------------------------------------- metrics kept current

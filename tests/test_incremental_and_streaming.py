@@ -102,14 +102,14 @@ def test_streaming_panel_and_metrics_through_a_restart(spark):
     refresh_inc, inc_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
 
     _land(raw, landing, [1, 2])
-    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, AS_OF, on_panel=refresh_inc).awaitTermination()
+    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, on_panel=refresh_inc).awaitTermination()
     # the query stopped; more drops land, including late and older-seq rows, and it restarts
     _land(raw, landing, [3, 4])
     refresh_inc, inc_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
-    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, AS_OF, on_panel=refresh_inc).awaitTermination()
+    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, on_panel=refresh_inc).awaitTermination()
 
     expected = cleaning.clean_observations(raw, None, AS_OF)
-    _same(sp.stored_clean_panel(spark, store), expected)
+    _same(sp.stored_clean_panel(spark, store, AS_OF), expected)
     _same(inc_store.state().select("date", "country", "incidence_7d"), metrics.incidence_7d(expected))
 
 
@@ -121,7 +121,7 @@ def test_streaming_growth_counters_and_profile(spark):
 
     store, checkpoint = sp.paths(os.path.join(root, "panel"))
     refresh, growth_store = sp.metric_refresher(spark, "growth_factor_7d", os.path.join(root, "growth"))
-    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, AS_OF, on_panel=refresh).awaitTermination()
+    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, on_panel=refresh).awaitTermination()
     expected_panel = cleaning.clean_observations(raw, None, AS_OF)
     _same(growth_store.state(), metrics.growth_factor_7d(expected_panel))
 
@@ -146,7 +146,7 @@ def test_replayed_micro_batch_catches_up_the_metrics(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     panel_store = sp.panel_store(spark, os.path.join(root, "panel"))
     refresh, metric_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
-    winners = sp.winner_updates(raw, AS_OF)
+    winners = sp.winner_updates(raw)
     # The panel commit of micro-batch 0 succeeded but its metric refresh never ran.
     sp._store_sink(panel_store)(winners, 0)
     assert metric_store.state().count() == 0
@@ -165,8 +165,8 @@ def test_streaming_panel_ignores_arrival_order(spark, order):
     store, checkpoint = sp.paths(root)
     for b in order:
         _land(raw, landing, [b])
-        sp.start_clean_panel(_stream(spark, landing), store, checkpoint, AS_OF).awaitTermination()
-    _same(sp.stored_clean_panel(spark, store), cleaning.clean_observations(raw, None, AS_OF))
+        sp.start_clean_panel(_stream(spark, landing), store, checkpoint).awaitTermination()
+    _same(sp.stored_clean_panel(spark, store, AS_OF), cleaning.clean_observations(raw, None, AS_OF))
 
 
 def test_scale_settings_size_partitions():
