@@ -72,8 +72,10 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
-    """``node`` and ``hashes``: the least hashes of each document that another one has, too.
+def shared_hashes(docs: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """The least hashes of each document that another one has, too: ``part``, ``owner``, ``count`` and ``hash``.
+
+    A row has those of many documents of a part: the ids, how many hashes each has, and the hashes in this order.
 
     Documents of one block find out at once which of their hashes they share. Of these only one document is sent to
     the hash's bucket, so that a passage in very many documents has a row there for each block. The others
@@ -108,55 +110,59 @@ def shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
             first = np.r_[True, np.diff(hashes[order]) != 0][: len(order)]
             shared = order[~(first & np.r_[first[1:], True][: len(first)])]
             owner = np.concatenate([owner[shared], np.repeat(known, known_count)])
+            order = np.argsort(owner, kind="stable")
             hashes = np.concatenate([hashes[shared], _unpacked(table["known_hash"], np.uint64)])
-            yield _packed(["node", "hashes"], [(owner[at[0]], hashes[at]) for _, at in _by_bucket(owner)])
+            owner, hashes = owner[order], hashes[order]
+            yield _packed(["part", "owner", "count", "hash"], [(part, *_runs(owner[at]), hashes[at]) for part, at in _by_bucket(owner % parts)])
 
     names = ["bucket", "owner", "count", "hash", "known", "known_count", "known_hash"]
     sent = docs.select("node", "text").mapInArrow(send, ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]]))
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "node bigint, hashes binary")
+    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "part bigint, owner binary, count binary, hash binary")
 
 
-def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
-    """``node``, ``begins`` and ``ends``: byte ranges whose strings an earlier document has. Ranges may overlap.
+def repeated_spans(docs: DataFrame, size: int, parts: int) -> DataFrame:
+    """Byte ranges whose strings an earlier document has: ``part``, ``owner``, ``begins`` and ``ends``. They may overlap.
 
-    ``size`` is the number of bytes of all texts.
+    A row has ranges of many documents of a part, sorted by id. ``docs`` is dealt into ``parts`` by the column ``part``,
+    and ``size`` is the number of bytes of all texts.
 
     In a block, stretches with the same bytes are reduced to those of the earliest document; the later
     ones are repeats already. What is left meets in the buckets, where the suffixes are sorted.
     """
     buckets = size // SUFFIX_BYTES + 1
-    shared = shared_hashes(docs, size // HASH_BYTES + 1).groupBy("node").agg(F.collect_list("hashes").alias("hashes"))
-    # The last step joins the same columns in the same order, so that Spark shuffles the texts once for both.
-    rows = docs.join(shared.withColumnRenamed("node", "shared_node"), F.col("node") == F.col("shared_node"))
+    shared = shared_hashes(docs, size // HASH_BYTES + 1, parts)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in blocks(batches):
+    def send(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        known = np.repeat(_unpacked(shared["owner"], np.uint64), _unpacked(shared["count"], np.int64))
+        wanted = np.unique(mix(_unpacked(shared["hash"], np.uint64) + known * _SALT))
+        out = [_packed(names, [])]
+        for batch, block in blocks(iter(texts.to_batches())):
             nodes = batch.column("node").to_numpy()
             hashes, document, begin, count = stretches(block)
-            sets = [np.frombuffer(b"".join(h), np.uint64) for h in batch.column("hashes").to_pylist()]
-            member = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(s) for s in sets])
-            wanted = mix(np.concatenate(sets) + member * _SALT)
-            chosen = np.isin(mix(hashes + document.astype(np.uint64) * _SALT), wanted)
-            hashes, document, begin, count = hashes[chosen], document[chosen], begin[chosen], count[chosen]
-            owner, length = nodes[document], count + LENGTH - 1
-            content = range_hashes(block.data, begin, begin + length)
-            order = np.lexsort((owner, content))
-            group = np.flatnonzero(np.r_[True, np.diff(content[order]) != 0][: len(order)])
-            earliest = np.empty(len(order), np.int64)
-            earliest[order] = np.repeat(owner[order[group]], np.diff(np.r_[group, len(order)]))
-            later = owner > earliest
-            place = begin - block.starts[document]
-            none = np.zeros(0, np.int64)
-            out = []
-            for b, at in _by_bucket((mix(hashes[~later]) % np.uint64(buckets)).astype(np.int64)):
-                at = np.flatnonzero(~later)[at]
-                taken = np.repeat(begin[at] - np.r_[0, np.cumsum(length[at])[:-1]], length[at]) + np.arange(length[at].sum())
-                out.append((b, owner[at], place[at], count[at], block.data[taken], none, none, none))
-            even = (mix(owner[later].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            for b, at in _by_bucket(even):
-                at = np.flatnonzero(later)[at]
-                out.append((b, none, none, none, none, owner[at], place[at], count[at]))
-            yield _packed(names, out)
+            chosen = np.isin(mix(hashes + nodes[document].astype(np.uint64) * _SALT), wanted)
+            out.append(_packed(names, sendable(block, nodes, hashes[chosen], document[chosen], begin[chosen], count[chosen])))
+        return pa.Table.from_batches(out)
+
+    def sendable(block, nodes, hashes, document, begin, count) -> list[tuple]:
+        owner, length = nodes[document], count + LENGTH - 1
+        content = range_hashes(block.data, begin, begin + length)
+        order = np.lexsort((owner, content))
+        group = np.flatnonzero(np.r_[True, np.diff(content[order]) != 0][: len(order)])
+        earliest = np.empty(len(order), np.int64)
+        earliest[order] = np.repeat(owner[order[group]], np.diff(np.r_[group, len(order)]))
+        later = owner > earliest
+        place = begin - block.starts[document]
+        none = np.zeros(0, np.int64)
+        out = []
+        for b, at in _by_bucket((mix(hashes[~later]) % np.uint64(buckets)).astype(np.int64)):
+            at = np.flatnonzero(~later)[at]
+            taken = np.repeat(begin[at] - np.r_[0, np.cumsum(length[at])[:-1]], length[at]) + np.arange(length[at].sum())
+            out.append((b, owner[at], place[at], count[at], block.data[taken], none, none, none))
+        even = (mix(owner[later].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        for b, at in _by_bucket(even):
+            at = np.flatnonzero(later)[at]
+            out.append((b, none, none, none, none, owner[at], place[at], count[at]))
+        return out
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in each_group(batches, "bucket"):
@@ -178,11 +184,12 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
             owner = np.concatenate([owner[first], later])
             begins = np.concatenate([place[first], later_place])
             ends = np.concatenate([place[last], later_place + later_count - 1]) + LENGTH
-            yield _packed(["node", "begins", "ends"], [(owner[at[0]], begins[at], ends[at]) for _, at in _by_bucket(owner)])
+            yield _packed(["part", "owner", "begins", "ends"], [(part, owner[at], begins[at], ends[at]) for part, at in _by_bucket(owner % parts)])
 
     names = ["bucket", "owner", "place", "count", "data", "later_owner", "later_place", "later_count"]
-    sent = rows.select("doc_id", "node", "text", "hashes").mapInArrow(send, ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]]))
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "node bigint, begins binary, ends binary")
+    schema = ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]])
+    sent = docs.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(send, schema)
+    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "part bigint, owner binary, begins binary, ends binary")
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -197,33 +204,44 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", node_id(F.col("doc_id"), F.col("text")))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = repeated_spans(rows, total)
-    found = spans.groupBy(F.col("node").alias("span_node")).agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in blocks(batches):
-            cover = np.zeros(len(block.data) + 1, np.int64)
-            for name, sign in (("begins", 1), ("ends", -1)):
-                at = [np.frombuffer(b"".join(x or []), np.int64) for x in batch.column(name).to_pylist()]
-                at = np.concatenate([np.minimum(a, e - s) + s for a, s, e in zip(at, block.starts, block.ends)])
-                np.add.at(cover, at, sign)
-            removed = np.cumsum(cover)[:-1] > 0
-            edge = np.diff(np.r_[0, removed.astype(np.int8), 0])
-            begins, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-            first = np.r_[np.searchsorted(begins, block.starts), len(begins)]
-            offsets = pa.array(first.astype(np.int32))
-            document = block.document(begins)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(block.ends - block.starts),
-                    pa.ListArray.from_arrays(offsets, pa.array(begins - block.starts[document])),
-                    pa.ListArray.from_arrays(offsets, pa.array(ends - block.starts[document])),
-                    pa.array([block.data[s:e][~removed[s:e]].tobytes() for s, e in zip(block.starts, block.ends)], pa.binary()),
-                ],
-                names=["doc_id", "n_bytes", "begins", "ends", "kept"],
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = rows.join(found, F.col("node") == F.col("span_node"), "left").select("doc_id", "node", "text", "begins", "ends")
-    return joined.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, begins array<bigint>, ends array<bigint>, kept binary")
+    # Texts are dealt into parts once; both steps that need them and something found elsewhere use these.
+    parts = total // SUFFIX_BYTES + 1
+    rows = rows.withColumn("part", F.pmod("node", F.lit(parts)))
+
+    def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        owner, begin, end = (_unpacked(spans[c], np.int64) for c in ("owner", "begins", "ends"))
+        order = np.argsort(owner, kind="stable")
+        owner, begin, end = owner[order], begin[order], end[order]
+        return pa.Table.from_batches([cut_block(*x, owner, begin, end) for x in blocks(iter(texts.to_batches()))], texts_cut)
+
+    def cut_block(batch: pa.RecordBatch, block: Block, owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        nodes = batch.column("node").to_numpy()
+        low, high = np.searchsorted(owner, nodes), np.searchsorted(owner, nodes, "right")
+        size = high - low
+        at = np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        start, length = np.repeat(block.starts, size), np.repeat(block.ends - block.starts, size)
+        cover = np.zeros(len(block.data) + 1, np.int64)
+        np.add.at(cover, start + np.minimum(begin[at], length), 1)
+        np.add.at(cover, start + np.minimum(end[at], length), -1)
+        removed = np.cumsum(cover)[:-1] > 0
+        edge = np.diff(np.r_[0, removed.astype(np.int8), 0])
+        begins, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        first = np.r_[np.searchsorted(begins, block.starts), len(begins)]
+        offsets = pa.array(first.astype(np.int32))
+        document = block.document(begins)
+        return pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"),
+                pa.array(block.ends - block.starts),
+                pa.ListArray.from_arrays(offsets, pa.array(begins - block.starts[document])),
+                pa.ListArray.from_arrays(offsets, pa.array(ends - block.starts[document])),
+                pa.array([block.data[s:e][~removed[s:e]].tobytes() for s, e in zip(block.starts, block.ends)], pa.binary()),
+            ],
+            schema=texts_cut,
+        )
+
+    numbers = pa.list_(pa.int64())
+    texts_cut = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("begins", numbers), ("ends", numbers), ("kept", pa.binary())])
+    spans = repeated_spans(rows, total, parts)
+    schema = "doc_id bigint, n_bytes bigint, begins array<bigint>, ends array<bigint>, kept binary"
+    return rows.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cut, schema)
