@@ -26,6 +26,10 @@ GRAM = 20
 #: Bytes of text for which there is a bucket of suffixes, and one of hashes alone.
 SUFFIX_BYTES, HASH_BYTES = 4 << 20, 32 << 20
 
+#: Bytes of a hash that are sent. A bucket's hashes are few enough for these to tell them apart; should two be
+#: equal by chance, only some needless suffixes are sorted.
+HASH_WIDTH = 6
+
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,6 +76,15 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_WIDTH]
+
+
+def _long(column: pa.ChunkedArray) -> np.ndarray:
+    short = _unpacked(column, np.uint8).reshape(-1, HASH_WIDTH)
+    return np.pad(short, ((0, 0), (0, 8 - HASH_WIDTH))).view("<u8").ravel()
+
+
 def shared_hashes(docs: DataFrame, buckets: int, parts: int) -> DataFrame:
     """The least hashes of each document that another one has, too: ``part``, ``owner``, ``count`` and ``hash``.
 
@@ -96,24 +109,24 @@ def shared_hashes(docs: DataFrame, buckets: int, parts: int) -> DataFrame:
             by_owner = np.argsort(owner, kind="stable")
             at = by_owner[first[by_owner]]
             for b, part in _by_bucket((mix(hashes[at]) % np.uint64(buckets)).astype(np.int64)):
-                rows.append((b, *_runs(owner[at[part]]), hashes[at[part]], none, none, none))
+                rows.append((b, *_runs(owner[at[part]]), _short(hashes[at[part]]), none, none, none))
             at = by_owner[known[by_owner]]
             for b, part in _by_bucket((mix(owner[at].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)):
-                rows.append((b, none, none, none, *_runs(owner[at[part]]), hashes[at[part]]))
+                rows.append((b, none, none, none, *_runs(owner[at[part]]), _short(hashes[at[part]])))
             yield _packed(names, rows)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in each_group(batches, "bucket"):
             owner, count, known, known_count = (_unpacked(table[c], np.int64) for c in ("owner", "count", "known", "known_count"))
-            owner, hashes = np.repeat(owner, count), _unpacked(table["hash"], np.uint64)
+            owner, hashes = np.repeat(owner, count), _long(table["hash"])
             order = np.argsort(hashes)
             first = np.r_[True, np.diff(hashes[order]) != 0][: len(order)]
             shared = order[~(first & np.r_[first[1:], True][: len(first)])]
             owner = np.concatenate([owner[shared], np.repeat(known, known_count)])
             order = np.argsort(owner, kind="stable")
-            hashes = np.concatenate([hashes[shared], _unpacked(table["known_hash"], np.uint64)])
+            hashes = np.concatenate([hashes[shared], _long(table["known_hash"])])
             owner, hashes = owner[order], hashes[order]
-            yield _packed(["part", "owner", "count", "hash"], [(part, *_runs(owner[at]), hashes[at]) for part, at in _by_bucket(owner % parts)])
+            yield _packed(["part", "owner", "count", "hash"], [(part, *_runs(owner[at]), _short(hashes[at])) for part, at in _by_bucket(owner % parts)])
 
     names = ["bucket", "owner", "count", "hash", "known", "known_count", "known_hash"]
     sent = docs.select("node", "text").mapInArrow(send, ", ".join([f"{names[0]} bigint", *[f"{n} binary" for n in names[1:]]]))
@@ -134,12 +147,13 @@ def repeated_spans(docs: DataFrame, size: int, parts: int) -> DataFrame:
 
     def send(texts: pa.Table, shared: pa.Table) -> pa.Table:
         known = np.repeat(_unpacked(shared["owner"], np.uint64), _unpacked(shared["count"], np.int64))
-        wanted = np.unique(mix(_unpacked(shared["hash"], np.uint64) + known * _SALT))
+        wanted = np.unique(mix(_long(shared["hash"]) + known * _SALT))
         out = [_packed(names, [])]
         for batch, block in blocks(iter(texts.to_batches())):
             nodes = batch.column("node").to_numpy()
             hashes, document, begin, count = stretches(block)
-            chosen = np.isin(mix(hashes + nodes[document].astype(np.uint64) * _SALT), wanted)
+            sent = hashes & np.uint64(256**HASH_WIDTH - 1)
+            chosen = np.isin(mix(sent + nodes[document].astype(np.uint64) * _SALT), wanted)
             out.append(_packed(names, sendable(block, nodes, hashes[chosen], document[chosen], begin[chosen], count[chosen])))
         return pa.Table.from_batches(out)
 
