@@ -64,7 +64,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_labels: int, max_feature
     if not sizes:
         return {}, {}
     domains, total = sorted(sizes), sum(sizes.values())
-    counts = [F.count(F.when(F.col("domain") == d, 1)).alias(d) for d in domains]
+    # A document that stands in several rows must not push a count above the number of labels.
+    counts = [F.least(F.count(F.when(F.col("domain") == d, 1)), F.lit(sizes[d])).alias(d) for d in domains]
     table = seen.select("domain", F.explode_outer("features").alias("feature")).groupBy("feature").agg(*counts)
     rate = {d: (F.col(f"`{d}`") + 0.5) / (sizes[d] + 1.0) for d in domains}
     every = reduce(lambda a, b: a + b, [F.col(f"`{d}`") for d in domains])
