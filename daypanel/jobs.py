@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.dates import days_ahead, resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
-from daypanel.operators import audits, cleaning, metrics, profile, quality, report
+from daypanel.operators import audits, cleaning, comparisons, metrics, profile, quality, report
 from daypanel.plans import daily, incremental, per_setting, vintage
 from daypanel.streaming import panel as sp
 from daypanel.sinks.writers import read_dataset, write_bucketed, write_csv, write_dataset, write_report
+from daypanel.sources.csv_contents import load_csv_contents, rejected_files
 from daypanel.sources.observations import NUMERIC_COLUMNS, load_observations as load_raw
 from daypanel.sources.observations import typed_observations
 from daypanel.sources.tables import job_output_dir, read_table
 
 DEFAULT_TOLERANCE_DAYS = 180
+HOME_COUNTRY = "Quelmar Isles"
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def _clean(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
 def _staged_panel(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The clean panel written once for a job with several consumers, bucketed by
     country so that its windows and per-country aggregations need no shuffle."""
-    path = f"{job_output_dir(spark, data_dir, job)}/_clean_panel"
+    path = f"{job_output_dir(spark, data_dir, job)}/clean-panel-{uuid.uuid4().hex}"
     return write_bucketed(_clean(spark, data_dir, resolve_as_of()), path, "country", sort_by=("country", "date"))
 
 
@@ -200,6 +202,30 @@ def out_of_range_incidence_rows(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.filter_out_of_range(metrics.incidence_7d(_clean(spark, data_dir, resolve_as_of())))
 
 
+# ---------------------------------------------------------------- comparisons
+
+
+def continent_incidence_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence per continent and day, weighted by population."""
+    return comparisons.continent_incidence_7d(_clean(spark, data_dir, resolve_as_of()), read_table(spark, data_dir, "locations"))
+
+
+def home_country_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's incidence and growth beside the home country's on the same day."""
+    clean = _staged_panel(spark, data_dir, "home_country_comparison")
+    return comparisons.home_country_comparison(metrics.incidence_7d(clean), metrics.growth_factor_7d(clean), HOME_COUNTRY)
+
+
+def incidence_by_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean incidence for each band of vaccination coverage."""
+    return comparisons.incidence_by_vaccination_coverage(_clean(spark, data_dir, resolve_as_of()))
+
+
+def weekly_incidence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-week incidence beside the seven-row incidence at the end of the week."""
+    return comparisons.weekly_incidence_rollup(_clean(spark, data_dir, resolve_as_of()))
+
+
 # ---------------------------------------------------------------- report
 
 
@@ -364,9 +390,44 @@ def unknown_report_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_panel_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by their share of unusable days."""
+    return audits.latest_panel_quality_by_country(_observations(spark, data_dir), None, resolve_as_of())
+
+
+def observed_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed names that misspell a registered one by case or padding."""
+    return audits.observed_name_repairs(_observations(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
+def running_total_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose running total doesn't follow from the new cases."""
+    return audits.running_total_breaks(_observations(spark, data_dir), None, resolve_as_of())
+
+
 # ---------------------------------------------------------------- composed runs
 
 
+def _csv_records(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """All records of the table ``csv_files``, parsed once and stored; rejected files are recorded beside them."""
+    files = read_table(spark, data_dir, "csv_files")
+    _stored(rejected_files(files), spark, data_dir, job, "rejected_files")
+    return _stored(load_csv_contents(files), spark, data_dir, job, "records")
+
+
+def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel of CSV files in which only the order of files and lines says which row is last; stored."""
+    records = _csv_records(spark, data_dir, "clean_csv_files")
+    clean = cleaning.clean_observations(records, None, resolve_as_of())
+    return cleaning.sort_panel(_stored(clean, spark, data_dir, "clean_csv_files", "clean_panel"))
+
+
+def daily_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run over the publisher's CSV files; returns its check verdicts."""
+    out_dir = job_output_dir(spark, data_dir, "daily_run_from_csv")
+    return daily.daily_materialization(_csv_records(spark, data_dir, "daily_run_from_csv"), out_dir)
+
+
 def daily_materialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run with default parameters; returns its check verdicts."""
     out_dir = job_output_dir(spark, data_dir, "daily_materialization")

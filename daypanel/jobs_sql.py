@@ -516,3 +516,72 @@ SELECT d.batch_id, d.published_on, vint.country, vint.date, vint.incidence_7d, f
        vint.incidence_7d - f.final_incidence_7d AS revision
 FROM vint JOIN drops d ON vint.v = d.v
 LEFT JOIN final f ON f.country = vint.country AND f.date = vint.date"""
+
+# The next two add up whole groups in no fixed order, so results agree within rounding only.
+CONTINENT_INCIDENCE_7D_SQL = f"""WITH {INCIDENCE},
+places AS (SELECT country, arg_min_null(continent, location_id) AS continent FROM locations GROUP BY country)
+SELECT continent, date, count(*) AS countries, sum(population) AS population,
+  sum(incidence_7d * population) / sum(population) AS incidence_7d
+FROM incidence JOIN clean USING (country, date) JOIN places USING (country)
+WHERE continent IS NOT NULL AND population >= 0 AND population < CAST('inf' AS DOUBLE)
+GROUP BY continent, date"""
+
+INCIDENCE_BY_VACCINATION_COVERAGE_SQL = f"""WITH {INCIDENCE}
+SELECT CAST(least(floor(people_vaccinated * 100 / population / 10) * 10, 100) AS INTEGER) AS coverage_from,
+  count(DISTINCT country) AS countries, count(*) AS country_days, avg(incidence_7d) AS mean_incidence_7d
+FROM incidence JOIN clean USING (country, date)
+WHERE population >= 0 AND population < CAST('inf' AS DOUBLE)
+  AND people_vaccinated >= 0 AND people_vaccinated < CAST('inf' AS DOUBLE)
+GROUP BY 1"""
+
+HOME_COUNTRY_COMPARISON_SQL = f"""WITH {INCIDENCE},
+{GROWTH.split(f"{CLEAN_PANEL},", 1)[1]},
+both_metrics AS (
+  SELECT i.country, i.date, i.incidence_7d, g.growth_factor_7d
+  FROM incidence i LEFT JOIN growth g ON g.country = i.country AND g.week_end = i.date)
+SELECT b.country, b.date, b.incidence_7d, h.incidence_7d AS home_incidence_7d,
+  CASE WHEN h.incidence_7d <> 0 THEN b.incidence_7d / h.incidence_7d END AS incidence_ratio,
+  b.growth_factor_7d, h.growth_factor_7d AS home_growth_factor_7d
+FROM both_metrics b JOIN both_metrics h ON b.date = h.date
+WHERE h.country = 'Quelmar Isles' AND b.country <> 'Quelmar Isles'"""
+
+WEEKLY_INCIDENCE_ROLLUP_SQL = f"""WITH {RATES},
+days AS (
+  SELECT country, date, r, {_sum7('r')} / 7 AS inc, lag(date, 6) OVER w AS first_date,
+         CAST(date_trunc('week', date) AS DATE) AS week_start
+  FROM rates WINDOW w AS (PARTITION BY country ORDER BY date))
+SELECT country, week_start, count(*) AS clean_days, sum(r ORDER BY date) / count(r) AS calendar_incidence,
+  arg_max_null(inc, date) AS incidence_7d,
+  arg_max_null(CASE WHEN inc IS NOT NULL THEN CAST(date - first_date + 1 AS INTEGER) END, date) AS window_days
+FROM days GROUP BY country, week_start"""
+
+LATEST_PANEL_QUALITY_BY_COUNTRY_SQL = f"""WITH {CLEAN_PANEL},
+faults AS (
+  SELECT country, new_cases IS NULL OR people_vaccinated IS NULL AS incomplete, coalesce(population <= 0, false) AS nonpositive
+  FROM ranked WHERE rn = 1 AND country IS NOT NULL),
+shares AS (
+  SELECT country, count(*) AS days, count(*) FILTER (WHERE incomplete) AS incomplete_days,
+         count(*) FILTER (WHERE nonpositive) AS nonpositive_population_days,
+         count(*) FILTER (WHERE incomplete OR nonpositive) AS unreliable_days
+  FROM faults GROUP BY country)
+SELECT *, unreliable_days / days AS unreliable_share, rank() OVER (ORDER BY unreliable_days / days DESC) AS rank FROM shares"""
+
+OBSERVED_NAME_REPAIRS_SQL = """WITH observed AS (
+  SELECT country AS observed_name, count(*) AS raw_rows FROM observations
+  WHERE country IS NOT NULL AND country NOT IN (SELECT country FROM locations) GROUP BY country)
+SELECT observed_name, raw_rows,
+  (SELECT CASE WHEN count(DISTINCT l.country) = 1 THEN min(l.country) END FROM locations l
+   WHERE lower(trim(l.country, ' ')) = lower(trim(observed_name, ' '))) AS country
+FROM observed"""
+
+RUNNING_TOTAL_BREAKS_SQL = f"""WITH days AS (
+  SELECT country, {_day('date')} AS date, {_num('total_cases')} AS total_cases, {_num('new_cases')} AS new_cases, seq
+  FROM observations WHERE country IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country, date ORDER BY seq DESC) AS rn FROM days WHERE date <= {_AS_OF}),
+latest AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT a.country, a.date, b.total_cases AS previous_total_cases, a.total_cases, a.new_cases,
+  a.total_cases - b.total_cases - a.new_cases AS unexplained_cases
+FROM latest a JOIN latest b ON a.country = b.country AND b.date = a.date - 1
+WHERE abs(a.total_cases) < CAST('inf' AS DOUBLE) AND abs(b.total_cases) < CAST('inf' AS DOUBLE)
+  AND abs(a.new_cases) < CAST('inf' AS DOUBLE) AND a.total_cases - b.total_cases - a.new_cases <> 0"""

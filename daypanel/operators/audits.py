@@ -7,11 +7,16 @@ manifest, so no join ever carries raw rows of a hot key or drop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.parsing import parse_day, parse_number
-from daypanel.sources.observations import OBSERVATION_COLUMNS
+from daypanel.operators.cleaning import Entities, dedupe_keep_last, filter_entities, filter_not_future
+from daypanel.operators.windows import entity_window, lag_rows
+from daypanel.sources.observations import OBSERVATION_COLUMNS, typed_observations
 
 
 def batch_manifest_reconciliation(batches: DataFrame, raw: DataFrame) -> DataFrame:
@@ -141,3 +146,84 @@ def unknown_report_entities(settings: DataFrame, locations: DataFrame, raw: Data
     return unknown.join(seen, "name", "left").select(
         "report_id", "name", F.coalesce("_seen", F.lit(False)).alias("seen_in_observations")
     )
+
+
+def _latest_days(raw: DataFrame, entities: Entities, as_of: dt.date, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The last published row of each selected country and day, incomplete ones included."""
+    typed = filter_entities(typed_observations(raw, extra=extra), entities)
+    return dedupe_keep_last(filter_not_future(typed, as_of))
+
+
+def latest_panel_quality_by_country(raw: DataFrame, entities: Entities = None, as_of: dt.date | None = None) -> DataFrame:
+    """Countries ranked by the share of days whose last published row can't be used fully.
+
+    A day is unreliable if it lacks cases or vaccinations, or if its population isn't positive. Rank 1 has the
+    greatest share; equal shares have equal ranks.
+    """
+    incomplete = F.col("new_cases").isNull() | F.col("people_vaccinated").isNull()
+    nonpositive = F.coalesce(F.col("population") <= 0, F.lit(False))
+    countries = (
+        _latest_days(raw, entities, as_of)
+        .groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count_if(incomplete).alias("incomplete_days"),
+            F.count_if(nonpositive).alias("nonpositive_population_days"),
+            F.count_if(incomplete | nonpositive).alias("unreliable_days"),
+        )
+        .withColumn("unreliable_share", F.col("unreliable_days") / F.col("days"))
+    )
+    # Shares are fractions of numbers of days, so the calendar bounds how many there are, however many countries.
+    above = Window.orderBy(F.desc("unreliable_share")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        countries.groupBy("unreliable_share")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("unreliable_share", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("rank"))
+    )
+    return countries.join(ranks, "unreliable_share").select(*countries.columns, "rank")
+
+
+def _loose_name(name: str) -> Column:
+    """A name without outer spaces, with A-Z in lower case and every other character as it is."""
+    return F.translate(F.trim(F.col(name)), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def observed_name_repairs(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Observed names that aren't registered, beside the one registered name that differs in case or padding only.
+
+    The repair is null if no registered name fits, or several do.
+    """
+    registered = locations.select("country").where("country IS NOT NULL").distinct()
+    repairs = registered.groupBy(_loose_name("country").alias("loose")).agg(
+        F.min("country").alias("country"), F.count(F.lit(1)).alias("names")
+    )
+    observed = raw.where("country IS NOT NULL").groupBy(F.col("country").alias("observed_name")).agg(
+        F.count(F.lit(1)).alias("raw_rows")
+    )
+    unknown = observed.join(registered, F.col("observed_name") == F.col("country"), "left_anti")
+    return (
+        unknown.withColumn("loose", _loose_name("observed_name"))
+        .join(repairs.where("names = 1"), "loose", "left")
+        .select("observed_name", "raw_rows", "country")
+    )
+
+
+def running_total_breaks(raw: DataFrame, entities: Entities = None, as_of: dt.date | None = None) -> DataFrame:
+    """Days on which a country's running total of cases doesn't rise by that day's new cases.
+
+    Each day is compared with the calendar day before it; days after a gap, and those without finite
+    numbers to compare, are skipped. Negative new cases are corrections and count as they are.
+    """
+    w = entity_window()
+    days = _latest_days(raw, entities, as_of, extra=("total_cases",)).select(
+        "country", "date", parse_number("total_cases").alias("total_cases"), "new_cases"
+    )
+    compared = days.select(
+        "*", lag_rows("date", w, 1).alias("previous_date"), lag_rows("total_cases", w, 1).alias("previous_total_cases")
+    ).where(F.datediff("date", "previous_date") == 1)
+    for c in ("total_cases", "previous_total_cases", "new_cases"):
+        compared = compared.where(F.abs(c) < F.lit(float("inf")))
+    unexplained = F.col("total_cases") - F.col("previous_total_cases") - F.col("new_cases")
+    return compared.select(
+        "country", "date", "previous_total_cases", "total_cases", "new_cases", unexplained.alias("unexplained_cases")
+    ).where("unexplained_cases != 0")

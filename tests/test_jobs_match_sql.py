@@ -67,6 +67,20 @@ CASES = {
     "streaming_growth_factor_7d": (jobs.streaming_growth_factor_7d, S.STREAMING_GROWTH_FACTOR_7D_SQL),
     "streaming_key_check": (jobs.streaming_key_check, S.STREAMING_KEY_CHECK_SQL),
     "streaming_profile": (jobs.streaming_profile, S.STREAMING_PROFILE_SQL),
+    "home_country_comparison": (jobs.home_country_comparison, S.HOME_COUNTRY_COMPARISON_SQL),
+    "weekly_incidence_rollup": (jobs.weekly_incidence_rollup, S.WEEKLY_INCIDENCE_ROLLUP_SQL),
+    "latest_panel_quality_by_country": (jobs.latest_panel_quality_by_country, S.LATEST_PANEL_QUALITY_BY_COUNTRY_SQL),
+    "observed_name_repairs": (jobs.observed_name_repairs, S.OBSERVED_NAME_REPAIRS_SQL),
+    "running_total_breaks": (jobs.running_total_breaks, S.RUNNING_TOTAL_BREAKS_SQL),
+}
+
+# Their means add up whole groups, in an order that Spark doesn't fix.
+WITHIN_ROUNDING = {
+    "continent_incidence_7d": (jobs.continent_incidence_7d, S.CONTINENT_INCIDENCE_7D_SQL),
+    "incidence_by_vaccination_coverage": (
+        jobs.incidence_by_vaccination_coverage,
+        S.INCIDENCE_BY_VACCINATION_COVERAGE_SQL,
+    ),
 }
 
 
@@ -76,3 +90,18 @@ def test_job_matches_sql(spark, name, folder):
     job, sql = CASES[name]
     data_dir = dataset(folder)
     assert_same_as_sql(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WITHIN_ROUNDING))
+def test_job_matches_sql_within_rounding(spark, name, folder):
+    job, sql = WITHIN_ROUNDING[name]
+    data_dir = dataset(folder)
+    df, expected = job(spark, data_dir), duck(data_dir).sql(sql)
+    assert df.columns == expected.columns
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows
+    for got, wanted in zip(rows, sorted(expected.fetchall()), strict=True):
+        # Both end with two numbers of which at least the last is a mean.
+        assert got[:-2] == wanted[:-2]
+        assert got[-2:] == pytest.approx(wanted[-2:], rel=1e-9)
