@@ -2,6 +2,7 @@
 
     spark-submit --py-files daypanel.zip daypanel/cli.py profile --input /landing/drops --output /reports/profile
     python -m daypanel.cli daily --data-dir /data/panel --out-dir /reports/today --entities Ecuador Peru
+    python -m daypanel.cli daily --csv /landing/drops --out-dir /reports/today
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ def _parser() -> argparse.ArgumentParser:
     prof.add_argument("--output", required=True, help="destination of the CSV profile")
 
     daily = commands.add_parser("daily", help="load, check, clean, measure and export the report")
-    daily.add_argument("--data-dir", required=True, help="folder holding observations.parquet")
+    source = daily.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder holding observations.parquet")
+    source.add_argument("--csv", help="folder of the publisher's CSV files; of two rows of one key the later counts")
     daily.add_argument("--out-dir", required=True)
     daily.add_argument("--entities", nargs="*", default=None, help="names to select (default: every entity)")
     daily.add_argument("--as-of", default=None, help="reference day YYYY-MM-DD (default: today in UTC)")
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"profile written to {args.output}")
         return 0
     verdicts = daily_materialization(
-        read_table(spark, args.data_dir, "observations"),
+        scan_csv(spark, args.csv, multi_line=True) if args.csv else read_table(spark, args.data_dir, "observations"),
         args.out_dir,
         args.entities,
         resolve_as_of(args.as_of),

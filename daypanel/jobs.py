@@ -254,7 +254,7 @@ def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         report.report_observations(clean),
         report.report_incidence(metrics.incidence_7d(clean)),
         report.report_growth(metrics.growth_factor_7d(clean)),
-        job_output_dir(spark, data_dir, "write_report"),
+        job_output_dir(spark, data_dir, "write_report") + "/report",
     )
 
 

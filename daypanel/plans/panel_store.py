@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 
 from daypanel.operators.cleaning import CLEAN_COLUMNS, Entities, drop_incomplete_rows, filter_entities
 from daypanel.sources.observations import typed_observations
+from daypanel.sources.tables import filesystem
 
 WINNER_COLUMNS = ("country", "date", "seq", "new_cases", "people_vaccinated", "population")
 WINNER_SCHEMA = T.StructType(
@@ -117,9 +118,7 @@ class PanelStore:
         return posixpath.join(self.root, "parts")
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+        return filesystem(self.spark, path)
 
     def _record(self) -> dict:
         """The last commit record: version, applied ids, parts to read and base table."""

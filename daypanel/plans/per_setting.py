@@ -12,19 +12,22 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daypanel.functions.dates import resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import metrics, quality, report
 from daypanel.plans.panel_store import key_winners, panel_view
-from daypanel.sinks.writers import write_bucketed, write_dataset
+from daypanel.sinks.writers import put_in_place, read_dataset, write_bucketed, write_dataset
+from daypanel.sources.tables import filesystem
 
 DATASETS = ("observations", "incidence_7d", "growth_factor_7d")
+DAY_SLICES = 16
 
 
 def selections(settings: DataFrame, today: dt.date) -> DataFrame:
@@ -56,7 +59,14 @@ def _shared(raw: DataFrame, picks: DataFrame, clean: DataFrame | None = None) ->
 
 
 def _per_report(df: DataFrame, picks: DataFrame, day_col: str) -> DataFrame:
-    return df.join(picks, "country").where(F.col(day_col) <= F.col("as_of")).drop("as_of")
+    """The rows of ``df`` that each setting selects, up to its reference day.
+
+    A country that many settings name would expand in one task, so its days are dealt into slices.
+    """
+    slices = F.explode(F.sequence(F.lit(0), F.lit(DAY_SLICES - 1)))
+    sliced = df.withColumn("_slice", F.pmod(F.hash(day_col), F.lit(DAY_SLICES)))
+    joined = sliced.join(picks.withColumn("_slice", slices), ["country", "_slice"]).drop("_slice")
+    return joined.where(F.col(day_col) <= F.col("as_of")).drop("as_of")
 
 
 def report_tables(
@@ -83,66 +93,68 @@ def report_per_setting(
     out_root: str,
     staging_dir: str,
     today: dt.date | None = None,
-    parallel_writes: int = 8,
+    parallel_moves: int = 8,
 ) -> DataFrame:
     """Write each setting's three report datasets under ``<out_root>/<output_dir>``.
 
-    All settings are computed in one pass and staged once per dataset,
-    partitioned by ``report_id``; each setting's datasets are then copied out of
-    its own partition (a setting that selects nothing gets empty datasets).
+    All settings are computed in one pass and staged once per dataset, partitioned by
+    ``report_id``. A setting's staged folders are its report, so they are renamed into
+    place without another Spark job. A setting that selects nothing gets empty datasets.
+    Of settings that share an output folder the one with the highest id stays.
     Returns (report_id, dataset, rows).
     """
     spark = raw.sparkSession
     today = resolve_as_of(today)
+    staging = posixpath.join(staging_dir.rstrip("/"), f"run-{uuid.uuid4().hex}")
     # The shared panel feeds all three sheets: write it once, bucketed by country so
     # the metric windows need no shuffle, and build from the copy.
-    panel_path = posixpath.join(staging_dir.rstrip("/"), "_shared_panel")
-    panel = write_bucketed(shared_panel(raw, selections(settings, today)), panel_path, "country", ("country", "date"))
-    tables = report_tables(raw, settings, today, clean=panel)
-    staged = {}
-    for name, df in tables.items():
-        path = posixpath.join(staging_dir.rstrip("/"), name)
-        df.write.mode("overwrite").partitionBy("report_id").parquet(path)
-        staged[name] = (path, T.StructType([*df.drop("report_id").schema.fields, T.StructField("report_id", T.LongType())]))
-
-    # One row per setting (a configuration table, not data). Settings sharing an
-    # output folder are written one after another by the same thread, in report_id
-    # order, so concurrent writes never target the same path.
-    by_folder: dict[str, list[int]] = {}
-    for target in settings.select("report_id", "output_dir").orderBy("report_id").collect():
-        by_folder.setdefault(target["output_dir"], []).append(int(target["report_id"]))
-
-    def export(folder: str) -> None:
-        for rid in by_folder[folder]:
-            for name, (path, schema) in staged.items():
-                part = spark.read.schema(schema).parquet(path)
-                rows = part.where(F.col("report_id") == F.lit(rid)).drop("report_id")
-                write_dataset(rows, posixpath.join(out_root.rstrip("/"), folder, name))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(export, sorted(by_folder)))
-
-    counts = None
-    for name, (path, schema) in staged.items():
-        c = (
-            spark.read.schema(schema)
-            .parquet(path)
-            .groupBy("report_id")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("dataset", F.lit(name))
-        )
-        counts = c if counts is None else counts.unionByName(c)
+    panel = write_bucketed(
+        shared_panel(raw, selections(settings, today)), posixpath.join(staging, "panel"), "country", ("country", "date")
+    )
+    counts = []
+    for name, df in report_tables(raw, settings, today, clean=panel).items():
+        path = posixpath.join(staging, name)
+        df.write.partitionBy("report_id").parquet(path)
+        spark.createDataFrame([], df.drop("report_id").schema).write.parquet(posixpath.join(staging, "empty", name))
+        staged = spark.read.schema(df.schema).parquet(path)
+        counts.append(staged.groupBy("report_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(name)))
     grid = settings.select("report_id", F.explode(F.array(*[F.lit(d) for d in DATASETS])).alias("dataset"))
-    return grid.join(counts, ["report_id", "dataset"], "left").select(
+    result = grid.join(reduce(DataFrame.unionByName, counts), ["report_id", "dataset"], "left").select(
         "report_id", "dataset", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
+    # The counts are stored before the files that they are taken from move.
+    result = read_dataset(spark, write_dataset(result, posixpath.join(staging, "counts")))
+
+    # One row per setting (a configuration table, not data).
+    targets = settings.groupBy("output_dir").agg(F.max("report_id").alias("report_id")).collect()
+
+    def publish(target) -> None:
+        report_dir = posixpath.join(staging, "reports", str(target["report_id"]))
+        fs, folder = filesystem(spark, report_dir)
+        fs.mkdirs(folder)
+        for name in DATASETS:
+            _, rows = filesystem(spark, posixpath.join(staging, name, f"report_id={target['report_id']}"))
+            _, place = filesystem(spark, posixpath.join(report_dir, name))
+            if fs.exists(rows):
+                if not fs.rename(rows, place):
+                    raise OSError(f"can't rename {rows} to {place}")
+            else:
+                _, empty = filesystem(spark, posixpath.join(staging, "empty", name))
+                conf = spark.sparkContext._jsc.hadoopConfiguration()
+                spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, empty, fs, place, False, conf)
+        put_in_place(spark, report_dir, posixpath.join(out_root.rstrip("/"), target["output_dir"].strip("/")))
+
+    with ThreadPoolExecutor(max_workers=parallel_moves) as pool:
+        list(pool.map(publish, targets))
+    return result
 
 
 def checks_per_setting(raw: DataFrame, settings: DataFrame, today: dt.date | None = None) -> DataFrame:
     """The three data-quality verdicts of every setting, as quality_report gives them.
 
-    Raw rows first collapse to per-(country, day) counts with a map-side partial
-    aggregation; only those counts are joined to the settings' selections.
+    Raw rows of countries that some setting selects first collapse to counts per
+    country and day with a map-side partial aggregation; only those counts are joined
+    to the settings' selections.
     """
     today = resolve_as_of(today)
     picks = selections(settings, today)
@@ -154,7 +166,7 @@ def checks_per_setting(raw: DataFrame, settings: DataFrame, today: dt.date | Non
     day = parse_day("date")
     pop = parse_number("population")
     per_key = (
-        raw.where(F.col("country").isNotNull())
+        raw.join(picks.select("country").distinct(), "country", "left_semi")
         .groupBy(F.col("country"), day.alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n"),

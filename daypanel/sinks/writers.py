@@ -1,20 +1,23 @@
 """Dataset writers.
 
-Writes replace the previous content of their destination (Spark's overwrite save
-mode): the old files are removed before the new ones are committed, so a reader
-never sees a mix of old and new rows. The job commit protocol makes each write
-survive lost executors: failed tasks are retried and only committed task output
-becomes visible.
+A single dataset replaces the previous content of its destination (Spark's overwrite
+save mode). A report of several datasets is written whole beside its destination and
+then takes its place, so a reader never sees a mix of old and new rows. The job commit
+protocol makes each write survive lost executors: failed tasks are retried and only
+committed task output becomes visible.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from daypanel.sources.tables import filesystem
+
 REPORT_RESULT_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType(), False),
@@ -67,6 +70,30 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema: T
     return reader.load(path)
 
 
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Move the finished datasets in the folder ``draft`` to the folder ``path``.
+
+    Earlier datasets of the same names first move to ``<path>/_replaced-<id>``, for their owner to remove;
+    other files at ``path`` stay. All old datasets leave before the first new one arrives, so even after a stop
+    in between, ``path`` never mixes the two.
+    """
+    fs, source = filesystem(spark, draft)
+    names = [status.getPath().getName() for status in fs.listStatus(source)]
+    replaced = posixpath.join(path, f"_replaced-{uuid.uuid4().hex}")
+    fs.mkdirs(filesystem(spark, path)[1])
+    for before, after in ((path, replaced), (draft, path)):
+        for name in names:
+            dataset = filesystem(spark, posixpath.join(before, name))[1]
+            if fs.exists(dataset):
+                fs.mkdirs(filesystem(spark, after)[1])
+                _rename(fs, dataset, filesystem(spark, posixpath.join(after, name))[1])
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"can't rename {source} to {target}")
+
+
 def write_report(
     clean_sheet: DataFrame,
     incidence_sheet: DataFrame,
@@ -74,41 +101,55 @@ def write_report(
     out_dir: str,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Write the three report sheets as datasets 'observations', 'incidence_7d' and
-    'growth_factor_7d' under ``out_dir``, each replacing its previous version.
+    """Write the three report sheets as the datasets 'observations', 'incidence_7d' and
+    'growth_factor_7d' in the folder ``out_dir``.
 
+    The earlier report stays in place until all three are written (see ``put_in_place``).
     Returns one row per dataset with its path and the row count read back from
     the written files.
     """
     spark = clean_sheet.sparkSession
+    out_dir = out_dir.rstrip("/")
+    draft = f"{out_dir}.draft-{uuid.uuid4().hex}"
     rows = []
     for name, sheet in (
         ("observations", clean_sheet),
         ("incidence_7d", incidence_sheet),
         ("growth_factor_7d", growth_sheet),
     ):
-        path = posixpath.join(out_dir.rstrip("/"), name)
-        write_dataset(sheet, path, fmt)
-        rows.append((name, path, read_dataset(spark, path, fmt, sheet.schema).count()))
+        path = write_dataset(sheet, posixpath.join(draft, name), fmt)
+        rows.append((name, posixpath.join(out_dir, name), read_dataset(spark, path, fmt, sheet.schema).count()))
+    put_in_place(spark, draft, out_dir)
+    fs, emptied = filesystem(spark, draft)
+    fs.delete(emptied, False)
     return spark.createDataFrame(rows, REPORT_RESULT_SCHEMA)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a small result as one CSV file with a header, under the dataset folder ``path``.
+    """Write a small result as the CSV file ``path`` with a header, replacing an earlier file.
 
     Fields holding commas or quotes are quoted with quotes doubled; dates are
-    written as YYYY-MM-DD. Parent folders are created and an earlier export at
-    the path is replaced. Meant for results of bounded size such as a profile:
-    the single output file is produced by one task.
+    written as YYYY-MM-DD. Parent folders are created. Meant for results of bounded
+    size such as a profile: one task produces the file.
     """
+    spark = df.sparkSession
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
     (
         df.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
+        .csv(draft)
     )
+    fs, folder = filesystem(spark, draft)
+    written = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(written[0]), fs.makeQualified(filesystem(spark, path)[1]), options)
+    fs.delete(folder, True)
     return path

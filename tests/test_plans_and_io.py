@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -116,6 +117,20 @@ def test_write_report_replaces_and_round_trips(spark):
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sheet.collect()))
 
 
+def test_a_failing_report_leaves_the_earlier_one(spark):
+    clean = cleaning.clean_observations(raw_rows(spark, series("Ecuador", list(range(20)))), None, AS_OF)
+    incidence, growth = metrics.incidence_7d(clean), metrics.growth_factor_7d(clean)
+    out = tempfile.mkdtemp(prefix="report-")
+    write_report(clean, incidence, growth, out)
+    failing = growth.withColumn("week_end", F.raise_error(F.lit("made-up failure")).cast("date"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_report(clean.limit(0), incidence.limit(0), failing, out)
+    assert sorted(os.listdir(out)) == ["growth_factor_7d", "incidence_7d", "observations"]
+    assert read_dataset(spark, os.path.join(out, "observations")).count() == clean.count()
+    write_report(clean.limit(0), incidence, growth, out)
+    assert read_dataset(spark, os.path.join(out, "observations")).count() == 0
+
+
 def test_profile_export_round_trip(spark):
     # Made-up rows; the profile's listings contain commas, so the CSV must quote them.
     raw = raw_rows(spark, [dict(country="A", date="2021-03-01", new_cases="1"), dict(new_cases="x")])
@@ -123,10 +138,10 @@ def test_profile_export_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="profile-"), "nested", "profile.csv")
     write_csv(prof, path)
     write_csv(prof, path)
-    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(parts) == 1
-    with open(os.path.join(path, parts[0])) as fh:
-        assert fh.readline().strip().split(",")[:3] == ["n_rows", "n_columns", "columns"]
+    with open(path, newline="") as fh:
+        header, row = csv.reader(fh)
+    assert header == prof.columns and row[2] == prof.first()["columns"]
+    assert [f for f in os.listdir(os.path.dirname(path)) if not f.startswith(".")] == ["profile.csv"]
     back = read_dataset(spark, path, "csv", prof.schema)
     assert back.collect() == prof.collect()
 
@@ -259,6 +274,20 @@ def test_command_line(spark, capsys):
     assert back.first().n_rows == read_table(spark, dataset("odd"), "observations").count()
 
 
+def test_daily_command_reads_landed_csv_files(spark, capsys):
+    from daypanel.cli import main
+
+    # Made-up file without an order column: the second row of a day replaces the first.
+    root = tempfile.mkdtemp(prefix="landed-")
+    _write_csv_file(os.path.join(root, "in", "a.csv"), [
+        "country,date,new_cases,people_vaccinated,population", "Peru,2021-03-01,9,1,100", "Peru,2021-03-01,4,1,100"])
+    out = os.path.join(root, "out")
+    assert main(["daily", "--csv", os.path.join(root, "in"), "--out-dir", out, "--as-of", "2022-01-01"], spark) == 0
+    assert "keys: failed" in capsys.readouterr().out
+    sheet = read_dataset(spark, os.path.join(out, "report", "observations")).collect()
+    assert [(r.country, r.new_cases) for r in sheet] == [("Peru", 4.0)]
+
+
 def test_settings_that_select_nothing(spark, odd):
     # Made-up settings: an unknown name and an empty list.
     settings = spark.createDataFrame(
