@@ -279,12 +279,10 @@ def check_incidence_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three verdicts as one table; stored."""
     as_of = resolve_as_of()
-    raw = _observations(spark, data_dir)
-    verdicts = quality.quality_report(
-        quality.check_future_dates(raw, None, as_of, DEFAULT_TOLERANCE_DAYS),
-        quality.check_keys(raw, None),
-        quality.check_range(metrics.incidence_7d(cleaning.clean_observations(raw, None, as_of))),
-    )
+    # Written once, so the raw table is read once for all three.
+    days = _stored(cleaning.summarise_days(_observations(spark, data_dir)), spark, data_dir, "quality_report", "day_summary")
+    in_range = quality.check_range(metrics.incidence_7d(cleaning.clean_days(days, None, as_of)))
+    verdicts = quality.quality_report(*quality.raw_verdicts(days, None, as_of, DEFAULT_TOLERANCE_DAYS), in_range)
     return _stored(verdicts, spark, data_dir, "quality_report")
 
 

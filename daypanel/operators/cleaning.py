@@ -93,6 +93,11 @@ def drop_incomplete_rows(df: DataFrame, subset: Sequence[str] | None = COMPLETE_
     return df.where(cond)
 
 
+def _file_order(order_col: str) -> Column:
+    missing = F.raise_error(F.lit(f"rows without {order_col} can't be put in file order"))
+    return F.coalesce(F.col(order_col), missing)
+
+
 def dedupe_keep_last(df: DataFrame, keys: Sequence[str] = PANEL_KEY, order_col: str = "seq") -> DataFrame:
     """One row per key: the row with the highest ``order_col``.
 
@@ -101,8 +106,7 @@ def dedupe_keep_last(df: DataFrame, keys: Sequence[str] = PANEL_KEY, order_col:
     partial (map-side) step. ``order_col`` must be unique within a key except for
     identical copies. A null there fails the job: no row of its key could be called the last.
     """
-    missing = F.raise_error(F.lit(f"rows without {order_col} can't be put in file order"))
-    df = df.withColumn(order_col, F.coalesce(F.col(order_col), missing))
+    df = df.withColumn(order_col, _file_order(order_col))
     values = [c for c in df.columns if c not in keys]
     aggs = [
         (F.max(order_col) if c == order_col else F.max_by(c, order_col)).alias(c) for c in values
@@ -137,16 +141,40 @@ def sort_panel(df: DataFrame, entity: str = "country", order: str = "date") -> D
     return df.orderBy(F.col(entity).asc_nulls_first(), F.col(order).asc_nulls_first())
 
 
-def _key_summary(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per (country, day): raw row count and whether the key's winning row is complete."""
-    typed = typed_observations(raw)
-    complete = F.col("new_cases").isNotNull() & F.col("people_vaccinated").isNotNull()
-    valid = F.col("date").isNotNull() & (F.col("date") <= F.lit(as_of))
+def summarise_days(raw: DataFrame) -> DataFrame:
+    """One row per (country, day) with its last row's values and what audits and checks count.
+
+    Everything that the daily run needs of the raw table follows from this summary, so the table is
+    read once. Days after a reference day are rows of their own and can be cut later.
+    """
+    values = (*COMPLETE_COLUMNS, "population")
     return (
-        typed.withColumn("_complete", complete.cast("int"))
-        .groupBy("country", "date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max_by("_complete", "seq").alias("winner_complete"))
-        .withColumn("valid", valid)
+        typed_observations(raw)
+        .withColumn("seq", _file_order("seq"))
+        .groupBy(*PANEL_KEY)
+        .agg(
+            *[F.max_by(c, "seq").alias(c) for c in values],
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("population").isNull()).alias("null_population_rows"),
+            F.count_if(F.col("population") <= 0).alias("nonpositive_population_rows"),
+        )
+    )
+
+
+def clean_days(days: DataFrame, entities: Entities, as_of: dt.date) -> DataFrame:
+    """``clean_observations`` from the summary of ``summarise_days``."""
+    return filter_entities(drop_incomplete_rows(filter_not_future(days, as_of)), entities).select(*CLEAN_COLUMNS)
+
+
+def audit_days(days: DataFrame, entities: Entities, as_of: dt.date) -> DataFrame:
+    """``cleaning_audit`` from the summary of ``summarise_days``."""
+    valid = F.coalesce(F.col("date") <= F.lit(as_of), F.lit(False))
+    complete = F.col("new_cases").isNotNull() & F.col("people_vaccinated").isNotNull()
+    return with_selected(days, entities, flag="selected").agg(
+        F.coalesce(F.sum(F.when(~valid, F.col("rows"))), F.lit(0)).cast("bigint").alias("future_removed"),
+        F.coalesce(F.sum(F.when(valid, F.col("rows") - 1)), F.lit(0)).cast("bigint").alias("duplicates_removed"),
+        F.count_if(valid & ~complete).alias("missing_removed"),
+        F.count_if(valid & complete & F.col("selected")).alias("final_rows"),
     )
 
 
@@ -159,14 +187,7 @@ def cleaning_audit(raw: DataFrame, entities: Entities = None, as_of: dt.date | N
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
-    keys = with_selected(_key_summary(raw, as_of), entities, flag="selected")
-    won = F.col("valid") & (F.col("winner_complete") == 1)
-    return keys.agg(
-        F.coalesce(F.sum(F.when(~F.col("valid"), F.col("rows"))), F.lit(0)).cast("bigint").alias("future_removed"),
-        F.coalesce(F.sum(F.when(F.col("valid"), F.col("rows") - 1)), F.lit(0)).cast("bigint").alias("duplicates_removed"),
-        F.count_if(F.col("valid") & (F.col("winner_complete") == 0)).alias("missing_removed"),
-        F.count_if(won & F.col("selected")).alias("final_rows"),
-    )
+    return audit_days(summarise_days(raw), entities, as_of)
 
 
 def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.date | None = None) -> DataFrame:

@@ -83,42 +83,64 @@ def check_future_dates(
     rows = filter_entities(raw, entities) if "country" in raw.columns else raw
     day = parse_day("date")
     agg = rows.agg(F.max(day).alias("max_date"), F.count_if(day > F.lit(as_of)).alias("future_rows"))
-    delta = F.datediff("max_date", F.lit(as_of))
-    return agg.select(
-        F.coalesce(delta <= F.lit(int(tolerance_days)), F.lit(False)).alias("passed"),
-        F.when(F.col("max_date").isNull(), F.lit("no valid date among the selected rows")).alias("error"),
-        "max_date",
-        F.lit(as_of).alias("as_of"),
-        delta.alias("delta_days"),
-        "future_rows",
-        F.lit(int(tolerance_days)).alias("tolerance_days"),
-    )
+    return future_dates_verdict(agg, F.lit(as_of), F.lit(int(tolerance_days)))
 
 
-def key_counts(rows: DataFrame) -> list[Column]:
-    """Aggregates of the key check over already-selected raw rows."""
-    day = parse_day("date")
-    pop = parse_number("population")
-    return [
+def check_keys(raw: DataFrame, entities: Entities) -> DataFrame:
+    """Passes when no selected row lacks a day or population, no (country, day) repeats
+    and no population is zero or negative. No selected rows pass with zero counts."""
+    missing = _missing(raw, ["country", "date", "population"])
+    if missing:
+        return _failure(raw.sparkSession, KEYS_SCHEMA, f"missing columns: {', '.join(missing)}")
+    day, pop = parse_day("date"), parse_number("population")
+    agg = filter_entities(raw, entities).agg(
         F.count_if(day.isNull() | pop.isNull()).alias("null_key_rows"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(F.col("country"), day))).alias("duplicate_rows"),
         F.count_if(pop <= F.lit(0.0)).alias("nonpositive_population"),
         F.count(F.lit(1)).alias("evaluated_rows"),
+    )
+    return keys_verdict(agg)
+
+
+def day_counts(as_of: Column) -> list[Column]:
+    """What the two raw checks count, as aggregates over rows of ``cleaning.summarise_days``."""
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    rows = F.col("rows")
+    return [
+        F.max("date").alias("max_date"),
+        total(F.when(F.col("date") > as_of, rows)).alias("future_rows"),
+        total(F.when(F.col("date").isNull(), rows).otherwise(F.col("null_population_rows"))).alias("null_key_rows"),
+        total(rows - 1).alias("duplicate_rows"),
+        total(F.col("nonpositive_population_rows")).alias("nonpositive_population"),
+        total(rows).alias("evaluated_rows"),
     ]
 
 
-def check_keys(raw: DataFrame, entities: Entities) -> DataFrame:
-    """Passes when no selected row lacks a day or population, no (country, day) repeats
-    and no population is zero or negative. No selected rows pass with zero counts."""
-    missing = _missing(raw, ["country", "date", "population"])
-    if missing:
-        return _failure(raw.sparkSession, KEYS_SCHEMA, f"missing columns: {', '.join(missing)}")
-    rows = filter_entities(raw, entities)
-    agg = rows.agg(*key_counts(rows))
+def future_dates_verdict(counts: DataFrame, as_of: Column, tolerance_days: Column, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The verdict of ``check_future_dates`` from its counts."""
+    delta = F.datediff("max_date", as_of)
+    return counts.select(
+        *keys,
+        F.coalesce(delta <= tolerance_days, F.lit(False)).alias("passed"),
+        F.when(F.col("max_date").isNull(), F.lit("no valid date among the selected rows")).alias("error"),
+        "max_date",
+        as_of.alias("as_of"),
+        delta.alias("delta_days"),
+        "future_rows",
+        tolerance_days.alias("tolerance_days"),
+    )
+
+
+def keys_verdict(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The verdict of ``check_keys`` from its counts."""
     passed = (
         (F.col("null_key_rows") == 0) & (F.col("duplicate_rows") == 0) & (F.col("nonpositive_population") == 0)
     )
-    return agg.select(
+    return counts.select(
+        *keys,
         passed.alias("passed"),
         F.lit(None).cast("string").alias("error"),
         "null_key_rows",
@@ -128,6 +150,12 @@ def check_keys(raw: DataFrame, entities: Entities) -> DataFrame:
     )
 
 
+def raw_verdicts(days: DataFrame, entities: Entities, as_of: dt.date, tolerance_days: int) -> tuple[DataFrame, DataFrame]:
+    """``check_future_dates`` and ``check_keys`` from the summary of ``cleaning.summarise_days``."""
+    counts = filter_entities(days, entities).agg(*day_counts(F.lit(as_of)))
+    return future_dates_verdict(counts, F.lit(as_of), F.lit(int(tolerance_days))), keys_verdict(counts)
+
+
 def out_of_range(c: Column | str, lo: float = 0.0, hi: float = 2000.0) -> Column:
     """True when the value lies strictly below ``lo`` or above ``hi``; null and NaN never match."""
     c = F.col(c) if isinstance(c, str) else c

@@ -35,7 +35,7 @@ def daily_materialization(
     """Run the whole pipeline once and return the run's three check verdicts.
 
     ``as_of`` is resolved once, so cleaning and checks share the same day. Tables
-    written below ``out_dir``: ``tables/cleaning_audit``, ``tables/clean_panel``,
+    written below ``out_dir``: ``tables/day_summary``, ``tables/cleaning_audit``, ``tables/clean_panel``,
     ``tables/incidence_7d``, ``tables/growth_factor_7d``, ``tables/quality_report``
     and the report datasets under ``report/``. The clean panel is written once,
     bucketed by country, and read back, so its three consumers share it and the
@@ -44,25 +44,21 @@ def daily_materialization(
     """
     as_of = resolve_as_of(as_of)
     tables = posixpath.join(out_dir.rstrip("/"), "tables")
-    # Validates the required columns before any work starts; every later step reads
-    # the loaded rows (missing tokens nulled, day parsed), a projection of the scan.
-    loaded = load_observations(raw)
-    spark = loaded.sparkSession
+    # Validates the required columns before any work starts. The summary is the only step that reads the raw table.
+    days = cleaning.summarise_days(load_observations(raw))
+    spark = days.sparkSession
+    days = read_dataset(spark, write_dataset(days, posixpath.join(tables, "day_summary")))
 
-    future = quality.check_future_dates(loaded, entities, as_of, tolerance_days)
-    keys = quality.check_keys(loaded, entities)
+    future, keys = quality.raw_verdicts(days, entities, as_of, tolerance_days)
 
-    audit = cleaning.cleaning_audit(loaded, entities, as_of).select(
+    audit = cleaning.audit_days(days, entities, as_of).select(
         "*", F.lit(as_of).alias("as_of"), F.lit(_entities_text(entities)).alias("entities")
     )
     write_dataset(audit, posixpath.join(tables, "cleaning_audit"))
 
     # Bucketed by country: both window metrics read it without another shuffle.
     clean = write_bucketed(
-        cleaning.clean_observations(loaded, entities, as_of),
-        posixpath.join(tables, "clean_panel"),
-        "country",
-        sort_by=("country", "date"),
+        cleaning.clean_days(days, entities, as_of), posixpath.join(tables, "clean_panel"), "country", sort_by=("country", "date")
     )
     incidence = read_dataset(
         spark, write_dataset(metrics.incidence_7d(clean), posixpath.join(tables, "incidence_7d"))

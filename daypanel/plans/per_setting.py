@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.dates import resolve_as_of
-from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators import metrics, quality, report
+from daypanel.operators.cleaning import summarise_days
 from daypanel.plans.panel_store import key_winners, panel_view
 from daypanel.sinks.writers import put_in_place, read_dataset, write_bucketed, write_dataset
 from daypanel.sources.tables import filesystem
@@ -58,15 +58,19 @@ def _shared(raw: DataFrame, picks: DataFrame, clean: DataFrame | None = None) ->
     return clean, metrics.incidence_7d(clean), metrics.growth_factor_7d(clean)
 
 
-def _per_report(df: DataFrame, picks: DataFrame, day_col: str) -> DataFrame:
-    """The rows of ``df`` that each setting selects, up to its reference day.
+def _chosen(df: DataFrame, picks: DataFrame, day_col: str) -> DataFrame:
+    """The rows of ``df`` once for each setting that selects their country.
 
     A country that many settings name would expand in one task, so its days are dealt into slices.
     """
     slices = F.explode(F.sequence(F.lit(0), F.lit(DAY_SLICES - 1)))
     sliced = df.withColumn("_slice", F.pmod(F.hash(day_col), F.lit(DAY_SLICES)))
-    joined = sliced.join(picks.withColumn("_slice", slices), ["country", "_slice"]).drop("_slice")
-    return joined.where(F.col(day_col) <= F.col("as_of")).drop("as_of")
+    return sliced.join(picks.withColumn("_slice", slices), ["country", "_slice"]).drop("_slice")
+
+
+def _per_report(df: DataFrame, picks: DataFrame, day_col: str) -> DataFrame:
+    """The rows of ``df`` that each setting selects, up to its reference day."""
+    return _chosen(df, picks, day_col).where(F.col(day_col) <= F.col("as_of")).drop("as_of")
 
 
 def report_tables(
@@ -163,54 +167,12 @@ def checks_per_setting(raw: DataFrame, settings: DataFrame, today: dt.date | Non
         F.coalesce("as_of", F.lit(today)).alias("as_of"),
         F.coalesce("tolerance_days", F.lit(0)).cast("int").alias("tolerance_days"),
     )
-    day = parse_day("date")
-    pop = parse_number("population")
-    per_key = (
-        raw.join(picks.select("country").distinct(), "country", "left_semi")
-        .groupBy(F.col("country"), day.alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(pop.isNull()).alias("n_null_pop"),
-            F.count_if(pop <= F.lit(0.0)).alias("n_nonpos"),
-        )
-    )
-    sel = per_key.join(picks.drop("as_of"), "country")
-    sel = sel.join(conf.select("report_id", "as_of"), "report_id")
-    stats = sel.groupBy("report_id").agg(
-        F.max("day").alias("max_date"),
-        F.coalesce(F.sum(F.when(F.col("day") > F.col("as_of"), F.col("n"))), F.lit(0)).cast("bigint").alias("future_rows"),
-        F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("n")).otherwise(F.col("n_null_pop"))), F.lit(0))
-        .cast("bigint")
-        .alias("null_key_rows"),
-        F.sum("n").cast("bigint").alias("evaluated_rows"),
-        F.count(F.lit(1)).alias("keys"),
-        F.sum("n_nonpos").cast("bigint").alias("nonpositive_population"),
-    )
-    s = conf.join(stats, "report_id", "left")
-    delta = F.datediff("max_date", "as_of")
-    future = s.select(
-        "report_id",
-        F.coalesce(delta <= F.col("tolerance_days"), F.lit(False)).alias("passed"),
-        F.when(F.col("max_date").isNull(), F.lit("no valid date among the selected rows")).alias("error"),
-        "max_date",
-        "as_of",
-        delta.alias("delta_days"),
-        F.coalesce("future_rows", F.lit(0)).cast("bigint").alias("future_rows"),
-        "tolerance_days",
-    )
+    days = summarise_days(raw.join(picks.select("country").distinct(), "country", "left_semi"))
+    counts = _chosen(days, picks, "date").groupBy("report_id").agg(*quality.day_counts(F.col("as_of")))
+    s = conf.join(counts, "report_id", "left").fillna(0)
+    future = quality.future_dates_verdict(s, F.col("as_of"), F.col("tolerance_days"), ("report_id",))
+    keys = quality.keys_verdict(s, ("report_id",))
     zero = F.lit(0).cast("bigint")
-    null_keys = F.coalesce("null_key_rows", zero)
-    dups = F.coalesce(F.col("evaluated_rows") - F.col("keys"), zero)
-    nonpos = F.coalesce("nonpositive_population", zero)
-    keys = s.select(
-        "report_id",
-        ((null_keys == 0) & (dups == 0) & (nonpos == 0)).alias("passed"),
-        F.lit(None).cast("string").alias("error"),
-        null_keys.alias("null_key_rows"),
-        dups.cast("bigint").alias("duplicate_rows"),
-        nonpos.alias("nonpositive_population"),
-        F.coalesce("evaluated_rows", zero).alias("evaluated_rows"),
-    )
     _, incidence, _ = _shared(raw, picks)
     inc = _per_report(incidence, picks, "date").groupBy("report_id").agg(
         F.count_if(quality.out_of_range("incidence_7d")).alias("out_of_range_rows"),
