@@ -511,11 +511,17 @@ vint AS (SELECT * FROM inc WHERE incidence_7d IS NOT NULL),
 last_touch AS (SELECT country, max(v) AS v FROM touched GROUP BY country),
 final AS (
   SELECT vint.country, vint.date, vint.incidence_7d AS final_incidence_7d
-  FROM vint JOIN last_touch lt ON vint.country = lt.country AND vint.v = lt.v)
-SELECT d.batch_id, d.published_on, vint.country, vint.date, vint.incidence_7d, f.final_incidence_7d,
-       vint.incidence_7d - f.final_incidence_7d AS revision
-FROM vint JOIN drops d ON vint.v = d.v
-LEFT JOIN final f ON f.country = vint.country AND f.date = vint.date"""
+  FROM vint JOIN last_touch lt ON vint.country = lt.country AND vint.v = lt.v),
+published AS (
+  SELECT t.v, k.country, k.date, vint.incidence_7d,
+         lag(vint.incidence_7d) OVER (PARTITION BY k.country, k.date ORDER BY t.v) AS before
+  FROM (SELECT DISTINCT country, date FROM vint) k JOIN touched t ON t.country = k.country
+  LEFT JOIN vint ON vint.v = t.v AND vint.country = k.country AND vint.date = k.date)
+SELECT d.batch_id, d.published_on, p.country, p.date, p.incidence_7d, f.final_incidence_7d,
+       p.incidence_7d - f.final_incidence_7d AS revision
+FROM published p JOIN drops d ON p.v = d.v
+LEFT JOIN final f ON f.country = p.country AND f.date = p.date
+WHERE p.incidence_7d IS DISTINCT FROM p.before"""
 
 # The next two add up whole groups in no fixed order, so results agree within rounding only.
 CONTINENT_INCIDENCE_7D_SQL = f"""WITH {INCIDENCE},

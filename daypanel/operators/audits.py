@@ -60,10 +60,15 @@ def late_rows_per_batch(raw: DataFrame, batches: DataFrame, late_days: int = 7)
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows landed more than once, identical in every column (nulls equal), with their count."""
-    cols = [c for c in OBSERVATION_COLUMNS if c in raw.columns] or raw.columns
+    """Rows landed more than once, identical in every column (nulls equal), with their count.
+
+    Only rows whose ``seq`` repeats are compared, and shuffled, at full width.
+    """
+    cols = [c for c in OBSERVATION_COLUMNS if c in raw.columns]
+    repeated = raw.groupBy("seq").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("seq").alias("again"))
     return (
-        raw.groupBy(*cols)
+        raw.join(repeated, F.col("seq").eqNullSafe(F.col("again")), "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("seq", "batch_id", "copies")

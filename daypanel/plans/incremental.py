@@ -63,7 +63,8 @@ def incremental_batch_load(
     if pending:
         # One pass over the pending drops' rows writes each drop's key winners as its
         # own part; the parts become visible one at a time, in landing order.
-        per_drop = winners_by_drop(raw.where(F.col("batch_id").isin(pending)))
+        drops = raw.sparkSession.createDataFrame([(b,) for b in pending], "batch_id bigint")
+        per_drop = winners_by_drop(raw.join(drops, "batch_id", "left_semi"))
         store.write_parts(per_drop, part_col="batch_id")
         for batch_id in pending:
             store.commit([*store.applied(), batch_id])

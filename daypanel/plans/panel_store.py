@@ -54,6 +54,7 @@ WINNER_SCHEMA = T.StructType(
     ]
 )
 MARKER = "_marker"
+FILES_PER_PART = 8
 # Order given to base rows: older than any part.
 BASE_ORDER = -(2**63)
 
@@ -189,9 +190,11 @@ class PanelStore:
         """Write many parts in one pass from a DataFrame holding the part id in ``part_col``.
 
         Only the parts present in ``df`` are replaced (dynamic partition overwrite);
-        none becomes visible before ``commit`` lists it.
+        none becomes visible before ``commit`` lists it. A part's rows go to a few tasks by
+        key, so its number of files doesn't grow with the number of tasks.
         """
-        rows = df.select(*self.schema.fieldNames(), F.col(part_col).alias("part"))
+        slices = F.pmod(F.hash(*self.keys), F.lit(FILES_PER_PART))
+        rows = df.select(*self.schema.fieldNames(), F.col(part_col).alias("part")).repartition("part", slices)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -2,7 +2,10 @@
 
 Drop k (in landing order, failed drops skipped) defines vintage k: the panel built
 from every row of drops 1..k. A drop changes the panel only for the countries it
-touches, so incidence is recomputed only for those (country, vintage) pairs.
+touches, so incidence is recomputed only for those (country, vintage) pairs. Published
+are the values that differ from the country's vintage before; a drop that sends a
+history again unchanged adds no rows. The latest row of a day up to a drop is what that
+drop's vintage shows, so every vintage can be rebuilt.
 
 The plan never materialises a whole panel per vintage and never pairs every state
 with every vintage:
@@ -14,7 +17,8 @@ with every vintage:
 3. each state is expanded only to the vintages inside its range that touch its
    country, taken from a per-country array of touching ranks (bounded by the
    number of drops);
-4. incidence runs over a window per (vintage, country).
+4. incidence runs over a window per (vintage, country);
+5. a window per country and day keeps the changes, with a null where a value disappears.
 """
 
 from __future__ import annotations
@@ -37,8 +41,8 @@ def landing_ranks(batches: DataFrame) -> DataFrame:
 
 
 def vintage_incidence(raw: DataFrame, batches: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per touching drop, country and date: the incidence that vintage published,
-    the latest vintage's value for the same day, and the revision between them."""
+    """Each change of a day's incidence: the drop that brought it, the new value (null if the
+    day no longer has one), the latest vintage's value and the revision between them."""
     ranks = landing_ranks(batches)
     typed = typed_observations(raw, extra=["batch_id"]).where(F.col("date") <= F.lit(as_of))
     per_drop = (
@@ -86,7 +90,8 @@ def vintage_incidence(raw: DataFrame, batches: DataFrame, as_of: dt.date) -> Dat
         "country", "date", F.col("incidence_7d").alias("final_incidence_7d")
     )
     return (
-        by_vintage.join(ranks, "rank")
+        _changes(by_vintage, touching)
+        .join(ranks, "rank")
         .join(final, ["country", "date"], "left")
         .select(
             "batch_id",
@@ -98,3 +103,23 @@ def vintage_incidence(raw: DataFrame, batches: DataFrame, as_of: dt.date) -> Dat
             (F.col("incidence_7d") - F.col("final_incidence_7d")).alias("revision"),
         )
     )
+
+
+def _changes(by_vintage: DataFrame, touching: DataFrame) -> DataFrame:
+    """Rows of ``by_vintage`` that differ from the country's vintage before, and null rows where a day lost its value."""
+    day = Window.partitionBy("country", "date").orderBy("place")
+    placed = by_vintage.join(touching, "country").withColumn("place", F.array_position("ranks", F.col("rank")))
+    before = F.lag(F.struct("place", "incidence_7d")).over(day)
+    compared = placed.select(
+        "*", before.alias("before"), F.lead("place").over(day).alias("next_place"), F.get("ranks", F.col("place").cast("int")).alias("next_rank")
+    )
+    same = (F.col("before.place") == F.col("place") - 1) & F.col("before.incidence_7d").eqNullSafe(F.col("incidence_7d"))
+    # The country's next vintage exists but lacks this day.
+    lost = F.col("next_rank").isNotNull() & ~F.col("next_place").eqNullSafe(F.col("place") + 1)
+    changes = F.array(
+        F.when(~F.coalesce(same, F.lit(False)), F.struct("rank", "incidence_7d")),
+        F.when(lost, F.struct(F.col("next_rank").alias("rank"), F.lit(None).cast("double").alias("incidence_7d"))),
+    )
+    return compared.select("country", "date", F.explode(F.array_compact(changes)).alias("change")).select(
+        "country", "date", "change.*"
+    )

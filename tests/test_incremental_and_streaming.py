@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daypanel.operators import cleaning, metrics, profile, quality
-from daypanel.plans import incremental
+from daypanel.plans import incremental, vintage
 from daypanel.streaming import panel as sp
-from tests.helpers import raw_rows
+from tests.helpers import raw_rows, series
 
 AS_OF = dt.date(2021, 12, 31)
 TS = "2021-04-{:02d} 10:00:00"
@@ -70,6 +70,24 @@ def test_incremental_load_survives_stops_and_reapplies(spark):
     _same(again, expected)
 
 
+def test_vintages_list_changes_only(spark):
+    # Made-up drops: the second sends the same eight days again, the third corrects the last one and the
+    # fourth takes its cases away, so that day has no incidence any more.
+    history = series("A", [10] * 8, seq_from=1)
+    again = [dict(r, seq=r["seq"] + 10) for r in history]
+    drops = [history, again, [dict(history[-1], seq=30, new_cases="80")], [dict(history[-1], seq=40, new_cases=None)]]
+    raw = raw_rows(spark, [dict(r, batch_id=i + 1) for i, rows in enumerate(drops) for r in rows])
+    batches = spark.createDataFrame(
+        [(i, dt.date(2021, 4, i), dt.datetime(2021, 4, i), "complete") for i in range(1, 5)],
+        "batch_id long, published_on date, landed_at timestamp, status string",
+    )
+    got = vintage.vintage_incidence(raw, batches, AS_OF).orderBy("date", "batch_id").collect()
+    last = dt.date(2021, 3, 8)
+    assert [(r.batch_id, r.date, r.incidence_7d) for r in got] == [
+        (1, dt.date(2021, 3, 7), 10.0), (1, last, 10.0), (3, last, 20.0), (4, last, None)
+    ]
+
+
 def test_landing_order_skips_failed_drops(spark):
     _, batches = _drops(spark)
     assert incremental.landing_order(batches) == [1, 3, 2, 4]
