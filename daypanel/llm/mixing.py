@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from daypanel.llm.common import row_key, stored, text_or_empty, words
 
+#: Each domain counts as if it had so many more documents, which are like all others. So a domain of few documents
+#: doesn't seem to have what none of them shows, and no feature alone decides.
+ALIKE = 20
+
 
 def with_features(docs: DataFrame) -> DataFrame:
     """``docs`` with ``tokens``, its number of words, and ``features``, what its text shows to the classifier.
@@ -54,29 +58,36 @@ def with_features(docs: DataFrame) -> DataFrame:
 def fit_domains(docs: DataFrame, labels: DataFrame, max_labels: int, max_features: int) -> tuple[dict[str, float], dict[str, list[float]]]:
     """For each domain the log probability of having none of the telling features, and what each feature adds to it.
 
-    ``labels`` has ``doc_id`` and ``domain``. ``max_labels`` of them are used at most, chosen by a hash of the id, and
-    the ``max_features`` features that tell the domains apart best are kept; only those reach the driver.
+    ``labels`` has ``doc_id`` and ``domain``. Only labels of documents in ``docs`` count: others say nothing about how
+    common a domain is there. A domain without any such document has probability 0. ``max_labels`` are used at most, chosen
+    by a hash of the id, and the ``max_features`` features that tell the domains apart best are kept; only those reach the driver.
     """
-    bounded = labels.where("domain is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    known = F.broadcast(bounded.select(F.col("doc_id").alias("label_id"), "domain"))
-    seen = with_features(docs.join(known, F.col("doc_id") == F.col("label_id")).select("domain", "text"))
+    named = labels.where("domain is not null")
+    names = sorted(r["domain"] for r in named.select("domain").distinct().collect())
+    present = named.dropDuplicates(["doc_id"]).join(docs.select("doc_id"), "doc_id", "left_semi")
+    bounded = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels), "labels")
     sizes = {r["domain"]: r["n"] for r in bounded.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return {}, {}
+    known = F.broadcast(bounded.select(F.col("doc_id").alias("label_id"), "domain"))
+    seen = with_features(docs.join(known, F.col("doc_id") == F.col("label_id")).select("domain", "text"))
     domains, total = sorted(sizes), sum(sizes.values())
     # A document that stands in several rows must not push a count above the number of labels.
     counts = [F.least(F.count(F.when(F.col("domain") == d, 1)), F.lit(sizes[d])).alias(d) for d in domains]
     table = seen.select("domain", F.explode_outer("features").alias("feature")).groupBy("feature").agg(*counts)
-    rate = {d: (F.col(f"`{d}`") + 0.5) / (sizes[d] + 1.0) for d in domains}
     every = reduce(lambda a, b: a + b, [F.col(f"`{d}`") for d in domains])
-    elsewhere = {d: (every - F.col(f"`{d}`") + 0.5) / (total - sizes[d] + 1.0) for d in domains}
+    usual = (every + 0.5) / (total + 1.0)
+    rate = {d: (F.col(f"`{d}`") + ALIKE * usual) / (sizes[d] + ALIKE) for d in domains}
+    elsewhere = {d: (every - F.col(f"`{d}`") + ALIKE * usual) / (total - sizes[d] + ALIKE) for d in domains}
     # A feature tells much if many documents of a domain have it and few others. One that is only a little more common
     # there, as the usual words of a language are, comes with many like it, which would count as so many proofs.
-    telling = F.greatest(*[rate[d] * (F.log(rate[d] / elsewhere[d]) - 1) for d in domains], F.lit(0.0))
+    # What a single document has may be chance.
+    telling = F.greatest(*[F.when(F.col(f"`{d}`") > 1, rate[d] * (F.log(rate[d] / elsewhere[d]) - 1)) for d in domains], F.lit(0.0))
     rates = F.array(*[rate[d] for d in domains])
     rows = table.select("feature", rates.alias("rates")).where(telling > 0).orderBy(telling.desc(), "feature").limit(max_features).collect()
     absent = {d: math.log(sizes[d] / total) + sum(math.log(1 - r["rates"][i]) for r in rows) for i, d in enumerate(domains)}
-    return absent, {r["feature"]: [math.log(p / (1 - p)) for p in r["rates"]] for r in rows}
+    odds = {r["feature"]: dict(zip(domains, (math.log(p / (1 - p)) for p in r["rates"]))) for r in rows}
+    return {d: absent.get(d, -math.inf) for d in names}, {f: [o.get(d, 0.0) for d in names] for f, o in odds.items()}
 
 
 def with_domains(docs: DataFrame, priors: dict[str, float], odds: dict[str, list[float]]) -> DataFrame:
@@ -115,7 +126,7 @@ def rate(steps: list[list[float]], max_rate: float) -> Column:
 def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, tolerance: float = 1e-3, most_steps: int = 40) -> list[list[float]]:
     """The steps that bring each domain's expected tokens to its share in ``targets``.
 
-    The domain with the largest target sets the total: it is used in full, at ``max_rate``. A domain that has too
+    Of the domains that have documents, the one with the largest target sets the total: it is used in full, at ``max_rate``. A domain that has too
     little for its share is used in full as well. The squared misses are divided by
     the domain's tokens, and documents weigh as much as their tokens; a full step then never overshoots.
     ``domains`` has the tokens of all documents by their posteriors. A step is one sum over it, of which a number
@@ -130,8 +141,8 @@ def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, toleran
     steps: list[list[float]] = []
     now = totals(steps)
     present = [x / min(1.0, max_rate) for x in now]
-    largest = max(range(len(targets)), key=lambda k: targets[k])
-    total = present[largest] * max_rate / targets[largest]
+    largest = max(range(len(targets)), key=lambda k: (present[k] > 0, targets[k]))
+    total = present[largest] * max_rate / targets[largest] if targets[largest] else 0.0
     wanted = [t * total for t in targets]
     while len(steps) < most_steps and any(abs(n - w) > tolerance * max(total, 1.0) for n, w in zip(now, wanted)):
         steps.append([(n - w) / p if p else 0.0 for n, w, p in zip(now, wanted, present)])
