@@ -1,6 +1,6 @@
 """Reject documents whose text statistics are outliers among those of their language and source.
 
-What is usual is estimated robustly: the minimum covariance determinant looks for the half or more of
+What is usual is estimated robustly: the minimum covariance determinant looks for the half of
 the documents that lie closest together, and takes mean and covariance from them alone, so that junk
 doesn't widen the bounds that are to catch it. A document is rejected by its Mahalanobis distance
 from that mean.
@@ -139,7 +139,7 @@ def _with_precision(moments: DataFrame, floors: list[float]) -> DataFrame:
     return moments.withColumn("precision", inverse("mean", "products")).drop("products")
 
 
-def robust_bounds(vectors: DataFrame, group: list[str], floors: dict[str, float], share: float = 0.75, steps: int = 3) -> DataFrame:
+def robust_bounds(vectors: DataFrame, group: list[str], floors: dict[str, float], share: float = 0.5, steps: int = 3) -> DataFrame:
     """Minimum covariance determinant of each group: ``mean``, ``precision`` and ``scale``.
 
     It starts from the medians. Each step takes the ``share`` of a group's rows with the least
