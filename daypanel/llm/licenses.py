@@ -4,7 +4,7 @@ The index maps each word of the licence templates to its places there. How many
 hold a word gives its inverse document frequency; each template is looked up by its rarest
 words only. Where a document has such a word, the difference of the two positions is a
 possible start of the template. There the remaining words are compared at their relative
-positions, and the template's key phrase has to stand at its place.
+positions, and the template's key phrases have to stand at their places.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ from daypanel.llm.common import BETWEEN_WORDS, words
 
 @dataclass(frozen=True)
 class Template:
-    """A licence text. It matches where ``phrase`` stands in full and ``least`` of all words agree."""
+    """A licence text. It matches where all ``phrases`` stand in full and ``least`` of all words agree.
+
+    Versions of a licence differ in a word or two of their notices, so the version has to be in a phrase.
+    """
 
     label: str
     text: str
-    phrase: str
+    phrases: tuple[str, ...]
     least: float = 0.8
 
 
 def phrase(label: str, text: str) -> Template:
-    return Template(label, text, text, 1.0)
+    return Template(label, text, (text,), 1.0)
 
 
 #: The short names by which a file states its licence.
@@ -42,46 +45,53 @@ PHRASES = (
 
 #: Opening sentences of the notices that common licences ask for, and more short names.
 NOTICES = (
+    phrase("gpl-2", "gnu general public license version 2"),
     phrase("gpl-3", "gnu general public license version 3"),
     phrase("lgpl-3", "gnu lesser general public license version 3"),
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and"
         " associated documentation files the software to deal in the software without restriction",
-        "hereby granted free of charge",
+        ("hereby granted free of charge",),
+    ),
+    Template(
+        "gpl-2",
+        "you can redistribute it and or modify it under the terms of the gnu general public license as"
+        " published by the free software foundation either version 2 of the license",
+        ("gnu general public license", "version 2"),
     ),
     Template(
         "gpl-3",
         "you can redistribute it and or modify it under the terms of the gnu general public license as"
         " published by the free software foundation either version 3 of the license",
-        "gnu general public license",
+        ("gnu general public license", "version 3"),
     ),
     Template(
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted"
         " provided that the following conditions are met",
-        "source and binary forms",
+        ("source and binary forms",),
     ),
     Template(
         "isc",
         "permission to use copy modify and or distribute this software for any purpose with or without"
         " fee is hereby granted",
-        "with or without fee",
+        ("with or without fee",),
     ),
     Template(
         "mpl-2",
         "this source code form is subject to the terms of the mozilla public license v 2 0",
-        "mozilla public license",
+        ("mozilla public license", "v 2 0"),
     ),
     Template(
         "unlicense",
         "this is free and unencumbered software released into the public domain",
-        "free and unencumbered software",
+        ("free and unencumbered software",),
     ),
     Template(
         "cc-by",
         "this work is licensed under a creative commons attribution 4 0 international license",
-        "creative commons attribution 4 0",
+        ("creative commons attribution 4 0",),
     ),
 )
 
@@ -100,27 +110,27 @@ def document_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, in
 def _starts(template: Template, frequency: dict[str, int], anchors: int, places: Column, text_words: Column) -> Column:
     """Starts at which the template fits, with the share of its words that agree."""
     own = _split(template.text)
-    key = _split(template.phrase)
-    at = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
-    # The key phrase has to stand in full, so its rarest word alone finds every match.
-    rarest = sorted(set(key), key=lambda w: (frequency[w], w))[:anchors]
+    keys = [_split(p) for p in template.phrases]
+    at = [next(i for i in range(len(own)) if own[i : i + len(k)] == k) for k in keys]
+    # The first key phrase has to stand in full, so its rarest word alone finds every match.
+    rarest = sorted(set(keys[0]), key=lambda w: (frequency[w], w))[:anchors]
 
     def starts_by(word: str, offset: int) -> Column:
         return F.transform(F.filter(places, lambda p: F.get(text_words, p) == word), lambda p: p - offset)
 
-    found = [starts_by(w, i) for w in rarest for i in range(at, at + len(key)) if own[i] == w]
+    found = [starts_by(w, i) for w in rarest for i in range(at[0], at[0] + len(keys[0])) if own[i] == w]
     agree = F.array(*map(F.lit, own))
 
     def share(start: Column) -> Column:
         same = F.filter(agree, lambda w, i: F.coalesce(F.get(text_words, start + i) == w, F.lit(False)))
         return F.size(same) / F.lit(float(len(own)))
 
-    def whole_phrase(start: Column) -> Column:
-        same = (F.coalesce(F.get(text_words, start + at + i) == w, F.lit(False)) for i, w in enumerate(key))
+    def whole_phrases(start: Column) -> Column:
+        same = (F.coalesce(F.get(text_words, start + a + i) == w, F.lit(False)) for a, k in zip(at, keys) for i, w in enumerate(k))
         return reduce(lambda a, b: a & b, same)
 
     scored = F.transform(
-        F.filter(F.array_distinct(F.concat(*found)), whole_phrase),
+        F.filter(F.array_distinct(F.concat(*found)), whole_phrases),
         lambda s: F.struct(s.cast("long").alias("start"), share(s).alias("share")),
     )
     return F.filter(scored, lambda m: m["share"] >= template.least)
@@ -139,9 +149,9 @@ def scan_licenses(docs: DataFrame, base=PHRASES, more=NOTICES, anchors: int = 1)
     text is shuffled, and a document's length is the only bound on the memory of a task.
     """
     templates = [*base, *more]
-    vocabulary = sorted({w for t in templates for w in _split(t.phrase)})
+    vocabulary = sorted({w for t in templates for w in _split(t.phrases[0])})
     frequency = document_frequencies(docs, vocabulary)
-    keys = sorted({w for t in templates for w in sorted(set(_split(t.phrase)), key=lambda w: (frequency[w], w))[:anchors]})
+    keys = sorted({w for t in templates for w in sorted(set(_split(t.phrases[0])), key=lambda w: (frequency[w], w))[:anchors]})
 
     split = docs.select("doc_id", words(F.col("text")).alias("words"))
     posted = split.select(
