@@ -72,12 +72,13 @@ def ownership(candidates: DataFrame) -> DataFrame:
     """``hash``, ``n_repositories`` and ``n_owners`` of every candidate value.
 
     Repeats of a value within one repository are reduced first, so a value in a third of all
-    documents reaches the last step as one row for each repository and task.
+    documents reaches the last step as one row for each repository and task. The counts are exact,
+    since one owner more or less decides whether a value is live.
     """
     pairs = candidates.select("hash", "repository", "owner").distinct()
     return pairs.groupBy("hash").agg(
-        F.approx_count_distinct("repository").alias("n_repositories"),
-        F.approx_count_distinct("owner").alias("n_owners"),
+        F.count_distinct("repository").alias("n_repositories"),
+        F.count_distinct("owner").alias("n_owners"),
     )
 
 
