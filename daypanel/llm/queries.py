@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.llm import decontamination, importance, licenses, line_dedup, mixing, near_duplicates, quality_rules, repeated_text, secrets, sharding
+from daypanel.llm import decontamination, importance, licenses, line_dedup, mixing, near_duplicates, nearest, periodic_runs, quality_rules, repeated_text, secrets, sharding
 from daypanel.sources.tables import read_table
 
 
@@ -101,3 +101,31 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
     removed = F.aggregate(F.zip_with("begins", "ends", lambda b, e: e - b), F.lit(0).cast("long"), lambda a, n: a + n)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("begins").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the one with the most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.find_periodic_runs(docs)
+    run = "struct<start: bigint, length: bigint, period: bigint>"
+    # Runs are in the order that breaks ties, so a later one has to have more periods; products compare the shares exactly.
+    most = F.reduce(
+        "runs",
+        F.lit(None).cast(run),
+        lambda best, x: F.when(best.isNull() | (x["length"] * best["period"] > best["length"] * x["period"]), x).otherwise(best),
+    )
+    lines = F.array_join(F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"])), "\n")
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"most.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
