@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.llm import decontamination, importance, licenses, line_dedup, mixing, near_duplicates, nearest, periodic_runs, quality_rules, repeated_text, secrets, sharding
+from daypanel.llm import collocations, decontamination, importance, licenses, line_dedup, mixing, near_duplicates, nearest, periodic_runs, quality_rules, repeated_text, secrets, sharding
 from daypanel.sources.tables import read_table
 
 
@@ -129,3 +129,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur a hundred times or more."""
+    found = collocations.collocations(read_table(spark, data_dir, "documents"), F.col("lang"), least=100, longest=5, top=2000)
+    return found.withColumnRenamed("group", "lang")
