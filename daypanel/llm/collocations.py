@@ -20,9 +20,7 @@ from daypanel.llm.common import stored
 from daypanel.llm.tokens import Block, blocks, lowered, mix, range_hashes, run_hashes, word_bounds
 
 #: Bytes of text whose phrases share a part.
-PART_BYTES = 256 << 20
-#: Bytes of text that are counted before their phrases are sent.
-BLOCK_BYTES = 8 << 20
+PART_BYTES = 64 << 20
 #: Most bits of the filter that the second pass gets, for any corpus. Phrases that pass it wrongly are counted, too, and then dropped.
 FILTER_BITS = 1 << 29
 
@@ -56,9 +54,9 @@ def _grouped(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray]:
     return names, coded.indices.to_numpy(), range_hashes(block.data, block.starts, block.ends)
 
 
-def _parted(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The part of each hash, and the four bytes that are sent to it."""
-    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), hashes.astype(np.uint32)
+def _part_and_key(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Each hash with its upper half replaced by its part; the lower half is the key that is sent there."""
+    return ((hashes >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
 class Summary:
@@ -101,20 +99,21 @@ def possible_phrases(texts: DataFrame, least: int, longest: int, parts: int) ->
     """``part`` and ``keys``: the hashes of all phrases that may occur ``least`` times, with few others."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in blocks(batches, size=BLOCK_BYTES):
+        for batch, block in blocks(batches):
             _, groups, salts = _grouped(batch)
             phrases = _Phrases(block, groups)
-            part, key = _parted(np.concatenate([phrases.of(size, salts)[0] for size in range(1, longest + 1)]), parts)
-            order = np.argsort((part.astype(np.uint64) << np.uint64(32)) + key)
-            part, key = part[order], key[order]
-            first = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(part) != 0)][: len(key)])
-            count = np.diff(np.r_[first, len(key)])
-            part, key = part[first], key[first]
-            begins = np.flatnonzero(np.r_[True, np.diff(part) != 0][: len(part)])
+            both = np.concatenate([_part_and_key(phrases.of(size, salts)[0], parts) for size in range(1, longest + 1)])
+            both.sort()
+            first = np.flatnonzero(np.r_[True, both[1:] != both[:-1]][: len(both)])
+            count = np.diff(first, append=len(both)).astype(np.uint32)
+            both = both[first]
+            part, key = (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
+            begins = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
             rows = []
             for low, high in zip(begins, np.r_[begins[1:], len(part)]):
-                once = count[low:high] == 1
-                rows.append((int(part[low]), int(count[low:high].sum()), key[low:high][once].tobytes(), key[low:high][~once].tobytes(), count[low:high][~once].astype(np.uint32).tobytes()))
+                keys, counts = key[low:high], count[low:high]
+                more = counts > 1
+                rows.append((int(part[low]), int(counts.sum()), keys[~more].tobytes(), keys[more].tobytes(), counts[more].tobytes()))
             # A part first gets the number of phrases that are to come, which sets its capacity.
             masses = [(p, mass, None, None, None) for p, mass, *_ in rows]
             columns = list(zip(*masses, *[(p, None, *keys) for p, _, *keys in rows])) or [()] * 5
@@ -180,15 +179,15 @@ def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
     bits = texts.sparkSession.sparkContext.broadcast(phrase_filter(possible, parts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in blocks(batches, size=BLOCK_BYTES):
+        for batch, block in blocks(batches):
             names, groups, salts = _grouped(batch)
             phrases = _Phrases(block, groups)
             words = np.bincount(phrases.group, minlength=len(names))
             yield rows(names, np.arange(len(names)), 0, [b""] * len(names), words)
             for size in range(1, longest + 1):
                 hashes, first = phrases.of(size, salts)
-                part, key = _parted(hashes, parts)
-                bit = _bit(key, bits.value.shape[1] * 8)
+                both = _part_and_key(hashes, parts)
+                part, bit = (both >> np.uint64(32)).astype(np.int64), _bit(both.astype(np.uint32), bits.value.shape[1] * 8)
                 passed = (bits.value[part, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
                 _, at, counts = np.unique(hashes[passed], return_index=True, return_counts=True)
                 at = first[passed][at]
