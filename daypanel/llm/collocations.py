@@ -23,6 +23,8 @@ from daypanel.llm.tokens import Block, blocks, lowered, mix, range_hashes, run_h
 PART_BYTES = 64 << 20
 #: Most bits of the filter that the second pass gets, for any corpus. Phrases that pass it wrongly are counted, too, and then dropped.
 FILTER_BITS = 1 << 29
+#: Into how many slices the phrases of a group are cut where they meet its total.
+SLICES = 256
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
@@ -233,8 +235,10 @@ def collocations(docs: DataFrame, group: Column, least: int = 100, longest: int
 
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.withColumns({"left": _joined(F.col("words"), F.lit(1), F.col("k")), "right": _joined(F.col("words"), F.col("k") + 1, F.col("size") - F.col("k"))})
-    totals = counts.where("size = 0").select(F.col("group").alias("all_group"), F.col("count").alias("n"))
-    cuts = look_up(look_up(cuts, "left", "l"), "right", "r").join(totals, F.col("group") == F.col("all_group"))
+    # Most phrases can be of one group, so each group's total is repeated for a number of slices.
+    totals = counts.where("size = 0").select(F.col("group").alias("all_group"), F.col("count").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+    in_slice = (F.col("group") == F.col("all_group")) & (F.pmod(F.hash("phrase"), F.lit(SLICES)) == F.col("slice"))
+    cuts = look_up(look_up(cuts, "left", "l"), "right", "r").join(totals, in_slice)
     # Products can pass 64 bits; decimals without a fraction hold them exactly.
     score = F.expr("(cast(1000 as decimal(4,0)) * cast(a as decimal(17,0)) * cast(n as decimal(17,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     scored = cuts.withColumn("score", score).groupBy("group", "phrase").agg(F.min(F.struct("score", "k", "l", "r", "a", "n")).alias("cut"))
