@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--entities", nargs="*", default=None, help="names to select (default: every entity)")
     daily.add_argument("--as-of", default=None, help="reference day YYYY-MM-DD (default: today in UTC)")
     daily.add_argument("--tolerance-days", type=int, default=CONFIGURED_TOLERANCE_DAYS)
+    daily.add_argument("--date-format", default=None, help="pattern of the dates, such as dd/MM/yyyy (default: ISO days)")
     return parser
 
 
@@ -54,6 +55,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         args.entities,
         resolve_as_of(args.as_of),
         args.tolerance_days,
+        args.date_format,
     )
     for row in verdicts.orderBy("check").collect():
         print(f"{row['check']}: {'passed' if row['passed'] else 'failed'} {dict(row['details'] or {})}")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.dates import days_ahead, resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
-from daypanel.operators import audits, cleaning, comparisons, metrics, profile, quality, report
+from daypanel.operators import audits, cleaning, comparisons, metrics, profile, quality, report, trends
 from daypanel.plans import daily, incremental, per_setting, vintage
 from daypanel.streaming import panel as sp
 from daypanel.sinks.writers import read_dataset, write_bucketed, write_csv, write_dataset, write_report
@@ -39,9 +39,13 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
 
+def _run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A folder of this run's own, so that results of earlier runs can still be read."""
+    return f"{job_output_dir(spark, data_dir, job)}/run-{uuid.uuid4().hex}"
+
+
 def _stored(df: DataFrame, spark: SparkSession, data_dir: str, job: str, name: str | None = None) -> DataFrame:
-    # Each run has a folder of its own, so that results of earlier runs can still be read.
-    path = f"{job_output_dir(spark, data_dir, job)}/run-{uuid.uuid4().hex}"
+    path = _run_dir(spark, data_dir, job)
     if name:
         path = f"{path}/{name}"
     write_dataset(df, path)
@@ -226,6 +230,46 @@ def weekly_incidence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.weekly_incidence_rollup(_clean(spark, data_dir, resolve_as_of()))
 
 
+def similar_country_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five countries with the most similar incidence curve, for each country."""
+    weeks = comparisons.weekly_incidence_rollup(_clean(spark, data_dir, resolve_as_of()))
+    return comparisons.similar_country_curves(_stored(weeks, spark, data_dir, "similar_country_curves", "weeks"))
+
+
+def case_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases by country, continent and month, with subtotals and the overall total."""
+    days = trends.case_days(_observations(spark, data_dir), None, resolve_as_of())
+    return comparisons.case_totals_by_level(days, read_table(spark, data_dir, "locations"))
+
+
+# ---------------------------------------------------------------- trends
+
+
+def recovered_incidence_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence that keeps days without a vaccination figure, using one of the last 14 days."""
+    return trends.recovered_incidence_7d(_observations(spark, data_dir), None, resolve_as_of())
+
+
+def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's unbroken stretches of growing weekly cases."""
+    return trends.epidemic_waves(metrics.growth_factor_7d(_clean(spark, data_dir, resolve_as_of())))
+
+
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated reproduction number of each country and day, beside the published one."""
+    return trends.reproduction_number(_observations(spark, data_dir), None, resolve_as_of())
+
+
+def weekday_case_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose cases are far from the country's usual number on that weekday."""
+    return trends.weekday_case_outliers(_observations(spark, data_dir), None, resolve_as_of())
+
+
+def weekly_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast cases of the week after every full one, beside what was reported."""
+    return trends.weekly_case_forecast(_observations(spark, data_dir), None, resolve_as_of())
+
+
 # ---------------------------------------------------------------- report
 
 
@@ -403,6 +447,11 @@ def running_total_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.running_total_breaks(_observations(spark, data_dir), None, resolve_as_of())
 
 
+def reporting_completeness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the final case counts is known so many days after the day."""
+    return audits.reporting_completeness_by_delay(_observations(spark, data_dir), read_table(spark, data_dir, "batches"))
+
+
 # ---------------------------------------------------------------- composed runs
 
 
@@ -422,13 +471,13 @@ def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run over the publisher's CSV files; returns its check verdicts."""
-    out_dir = job_output_dir(spark, data_dir, "daily_run_from_csv")
+    out_dir = _run_dir(spark, data_dir, "daily_run_from_csv")
     return daily.daily_materialization(_csv_records(spark, data_dir, "daily_run_from_csv"), out_dir)
 
 
 def daily_materialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run with default parameters; returns its check verdicts."""
-    out_dir = job_output_dir(spark, data_dir, "daily_materialization")
+    out_dir = _run_dir(spark, data_dir, "daily_materialization")
     return daily.daily_materialization(_observations(spark, data_dir), out_dir)
 
 

@@ -591,3 +591,100 @@ SELECT a.country, a.date, b.total_cases AS previous_total_cases, a.total_cases,
 FROM latest a JOIN latest b ON a.country = b.country AND b.date = a.date - 1
 WHERE abs(a.total_cases) < CAST('inf' AS DOUBLE) AND abs(b.total_cases) < CAST('inf' AS DOUBLE)
   AND abs(a.new_cases) < CAST('inf' AS DOUBLE) AND a.total_cases - b.total_cases - a.new_cases <> 0"""
+
+
+# ---- trends. Growth, forecasts and similarities use logarithms, roots or long sums, so they agree within rounding only.
+LATEST_DAYS = f"""typed_days AS (
+  SELECT seq, country, {_day('date')} AS date, {_num('new_cases')} AS new_cases, {_num('people_vaccinated')} AS people_vaccinated,
+         {_num('population')} AS population, {_num('reproduction_rate')} AS published_rate
+  FROM observations),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY country, date ORDER BY seq DESC) AS rn
+    FROM typed_days WHERE date <= {_AS_OF} AND country IS NOT NULL)
+  WHERE rn = 1),
+case_days AS (SELECT *, {_CLIPPED} AS cases FROM latest WHERE abs(new_cases) < CAST('inf' AS DOUBLE))"""
+
+RECOVERED_INCIDENCE_7D_SQL = f"""WITH {LATEST_DAYS},
+known AS (SELECT country, date, people_vaccinated FROM latest WHERE people_vaccinated IS NOT NULL),
+usable AS (
+  SELECT l.country, l.date, l.new_cases, k.people_vaccinated, k.date AS vaccinated_on, l.population
+  FROM latest l ASOF JOIN known k ON l.country = k.country AND l.date >= k.date
+  WHERE l.new_cases IS NOT NULL AND l.date - k.date <= 14),
+rates AS (SELECT *, {_finite(f'({_CLIPPED} / population) * 100000')} AS r FROM usable)
+SELECT country, date, new_cases, people_vaccinated, vaccinated_on, population, {_sum7('r')} / 7 AS incidence_7d
+FROM rates WINDOW w AS (PARTITION BY country ORDER BY date)"""
+
+EPIDEMIC_WAVES_SQL = f"""WITH {GROWTH},
+placed AS (
+  SELECT *, growth_factor_7d > 1 AS grows, max(week_end) OVER (PARTITION BY country) AS last_row,
+         row_number() OVER (PARTITION BY country ORDER BY week_end)
+         - row_number() OVER (PARTITION BY country, growth_factor_7d > 1 ORDER BY week_end) AS wave
+  FROM growth)
+SELECT country, min(week_end) AS wave_start, max(week_end) AS wave_end, count(*) AS growth_rows, max(weekly_cases) AS peak_weekly_cases,
+  (array_agg(week_end ORDER BY weekly_cases DESC, week_end))[1] AS peak_week_end, max(week_end) = any_value(last_row) AS ongoing
+FROM placed WHERE grows GROUP BY country, wave"""
+
+_PRESSURE = "0e0 + " + " + ".join(f"{weight}e0 * lag(cases, {k}) OVER w" for k, weight in enumerate((0.1, 0.15, 0.2, 0.2, 0.15, 0.1, 0.1), 1))
+REPRODUCTION_NUMBER_SQL = f"""WITH {LATEST_DAYS},
+pressures AS (
+  SELECT *, {_PRESSURE} AS pressure, lag(date, 13) OVER w AS first_date
+  FROM case_days WINDOW w AS (PARTITION BY country ORDER BY date)),
+sums AS (
+  SELECT country, date, published_rate, first_date, {_sum7('cases')} AS cases, {_sum7('pressure')} AS pressure
+  FROM pressures WINDOW w AS (PARTITION BY country ORDER BY date))
+SELECT country, date, cases / pressure AS reproduction_number, published_rate FROM sums WHERE date - first_date = 13 AND pressure > 0"""
+
+WEEKDAY_CASE_OUTLIERS_SQL = f"""WITH {LATEST_DAYS},
+near AS (
+  SELECT d.country, d.date, d.new_cases, list(n.new_cases) AS near
+  FROM case_days d JOIN case_days n ON n.country = d.country AND abs(n.date - d.date) IN (7, 14, 21, 28)
+  GROUP BY ALL HAVING count(*) >= 4),
+expected AS (SELECT *, list_median(near) AS expected_cases FROM near),
+spreads AS (SELECT *, list_median([abs(x - expected_cases) FOR x IN near]) AS spread FROM expected)
+SELECT country, date, new_cases, expected_cases, spread FROM spreads WHERE abs(new_cases - expected_cases) > 10 * greatest(spread, 1)"""
+
+CASE_TOTALS_BY_LEVEL_SQL = f"""WITH {LATEST_DAYS},
+days AS (
+  SELECT country, (SELECT arg_min_null(continent, location_id) FROM locations l WHERE l.country = d.country) AS continent,
+         CAST(date_trunc('month', date) AS DATE) AS month, new_cases FROM case_days d)
+SELECT 'country_month' AS level, continent, country, month, count(*) AS country_days, sum(new_cases) AS new_cases FROM days GROUP BY ALL
+UNION ALL SELECT 'country', continent, country, NULL, count(*), sum(new_cases) FROM days GROUP BY ALL
+UNION ALL SELECT 'continent_month', continent, NULL, month, count(*), sum(new_cases) FROM days GROUP BY ALL
+UNION ALL SELECT 'continent', continent, NULL, NULL, count(*), sum(new_cases) FROM days GROUP BY ALL
+UNION ALL SELECT 'month', NULL, NULL, month, count(*), sum(new_cases) FROM days GROUP BY ALL
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), sum(new_cases) FROM days HAVING count(*) > 0"""
+
+REPORTING_COMPLETENESS_BY_DELAY_SQL = f"""WITH {TYPED_ROWS},
+reports AS (
+  SELECT country, date, seq, {_CLIPPED} AS cases, CAST(published_on - date AS INTEGER) AS delay
+  FROM typed JOIN batches USING (batch_id)
+  WHERE country IS NOT NULL AND abs(new_cases) < CAST('inf' AS DOUBLE) AND published_on >= date),
+finals AS (SELECT country, date, arg_max(cases, seq) AS final FROM reports GROUP BY ALL),
+delays AS (SELECT CAST(unnest(range(0, (SELECT max(delay) + 1 FROM reports))) AS INTEGER) AS delay_days),
+known AS (
+  SELECT delay_days, country, date, arg_max(cases, seq) AS known FROM delays JOIN reports ON delay <= delay_days GROUP BY ALL)
+SELECT delay_days, count(*) AS days, count(known) AS known_days, coalesce(sum(known), 0e0) AS known_cases, sum(final) AS final_cases,
+  CASE WHEN sum(final) <> 0 THEN coalesce(sum(known), 0e0) / sum(final) END AS completeness
+FROM delays JOIN finals ON date <= (SELECT max(published_on) FROM batches) - delay_days
+LEFT JOIN known USING (delay_days, country, date) GROUP BY delay_days"""
+
+WEEKLY_CASE_FORECAST_SQL = f"""WITH {LATEST_DAYS},
+weeks AS (
+  SELECT country, CAST(date_trunc('week', date) AS DATE) AS week, sum(cases) AS cases, ln(1 + sum(cases)) AS level
+  FROM case_days GROUP BY ALL HAVING count(*) = 7),
+growths AS (SELECT a.country, a.week, a.level - b.level AS growth FROM weeks a JOIN weeks b ON b.country = a.country AND b.week = a.week - 7)
+SELECT w.country, w.week + 7 AS week_start, w.cases AS previous_cases,
+  greatest(exp(w.level + 0.8e0 * coalesce((
+    SELECT avg(growth) FROM growths g WHERE g.country = w.country AND g.week BETWEEN w.week - 14 AND w.week), 0)) - 1, 0) AS forecast_cases,
+  n.cases AS actual_cases
+FROM weeks w LEFT JOIN weeks n ON n.country = w.country AND n.week = w.week + 7"""
+
+SIMILAR_COUNTRY_CURVES_SQL = f"""WITH curves AS (
+  SELECT country, week_start, calendar_incidence AS v FROM ({WEEKLY_INCIDENCE_ROLLUP_SQL}) WHERE calendar_incidence > 0),
+sizes AS (SELECT country, sqrt(sum(v * v)) AS size FROM curves GROUP BY country),
+pairs AS (
+  SELECT a.country, b.country AS similar_country, sum(a.v * b.v) / (any_value(s.size) * any_value(t.size)) AS similarity
+  FROM curves a JOIN curves b ON a.week_start = b.week_start AND a.country <> b.country
+  JOIN sizes s ON s.country = a.country JOIN sizes t ON t.country = b.country GROUP BY a.country, b.country)
+SELECT *, row_number() OVER (PARTITION BY country ORDER BY round(similarity, 12) DESC, similar_country) AS rank FROM pairs QUALIFY rank <= 5"""

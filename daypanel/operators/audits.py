@@ -13,8 +13,9 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daypanel.functions.numeric import clip_lower, finite_or_null, safe_ratio
 from daypanel.functions.parsing import parse_day, parse_number
-from daypanel.operators.cleaning import Entities, dedupe_keep_last, filter_entities, filter_not_future
+from daypanel.operators.cleaning import Entities, filter_entities, latest_days
 from daypanel.operators.windows import entity_window, lag_rows
 from daypanel.sources.observations import OBSERVATION_COLUMNS, typed_observations
 
@@ -153,12 +154,6 @@ def unknown_report_entities(settings: DataFrame, locations: DataFrame, raw: Data
     )
 
 
-def _latest_days(raw: DataFrame, entities: Entities, as_of: dt.date, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The last published row of each selected country and day, incomplete ones included."""
-    typed = filter_entities(typed_observations(raw, extra=extra), entities)
-    return dedupe_keep_last(filter_not_future(typed, as_of))
-
-
 def latest_panel_quality_by_country(raw: DataFrame, entities: Entities = None, as_of: dt.date | None = None) -> DataFrame:
     """Countries ranked by the share of days whose last published row can't be used fully.
 
@@ -168,7 +163,7 @@ def latest_panel_quality_by_country(raw: DataFrame, entities: Entities = None, a
     incomplete = F.col("new_cases").isNull() | F.col("people_vaccinated").isNull()
     nonpositive = F.coalesce(F.col("population") <= 0, F.lit(False))
     countries = (
-        _latest_days(raw, entities, as_of)
+        latest_days(raw, entities, as_of)
         .groupBy("country")
         .agg(
             F.count(F.lit(1)).alias("days"),
@@ -220,7 +215,7 @@ def running_total_breaks(raw: DataFrame, entities: Entities = None, as_of: dt.da
     numbers to compare, are skipped. Negative new cases are corrections and count as they are.
     """
     w = entity_window()
-    days = _latest_days(raw, entities, as_of, extra=("total_cases",)).select(
+    days = latest_days(raw, entities, as_of, extra=("total_cases",)).select(
         "country", "date", parse_number("total_cases").alias("total_cases"), "new_cases"
     )
     compared = days.select(
@@ -232,3 +227,51 @@ def running_total_breaks(raw: DataFrame, entities: Entities = None, as_of: dt.da
     return compared.select(
         "country", "date", "previous_total_cases", "total_cases", "new_cases", unexplained.alias("unexplained_cases")
     ).where("unexplained_cases != 0")
+
+
+def reporting_completeness_by_delay(raw: DataFrame, batches: DataFrame, entities: Entities = None) -> DataFrame:
+    """What share of the final case counts is known how many days after the day itself.
+
+    A day's figure at some delay is its last row, in file order, among those published by then; its last row of all is final. Each
+    delay covers the days that were at least as long ago at the latest publication. Rows published before their own day are left out.
+
+    Every country-day becomes a few steps: where its known figure changes, and where the covered delays end. Summed up by delay, they
+    give all totals, so no day is repeated for each delay that it is covered by.
+    """
+    published = batches.select("batch_id", "published_on")
+    latest = batches.agg(F.max("published_on").alias("latest"))
+    reports = (
+        filter_entities(typed_observations(raw, extra=("batch_id",)), entities)
+        .where(finite_or_null("new_cases").isNotNull())
+        .join(published, "batch_id")
+        .withColumn("delay", F.datediff("published_on", "date"))
+        .where("delay >= 0")
+        .groupBy("country", "date", "delay")
+        .agg(F.max(F.struct("seq", clip_lower("new_cases").alias("cases"))).alias("last"))
+    )
+    w = Window.partitionBy("country", "date").orderBy("delay")
+    known = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    figures = reports.select("country", "date", "delay", known["cases"].alias("cases")).select(
+        "*", F.lag("cases").over(w).alias("before"), F.lead("delay").over(w).isNull().alias("final")
+    )
+    steps = figures.join(F.broadcast(latest)).withColumn("end", F.datediff("latest", "date") + 1)
+
+    def step(at: Column, days: int | Column, known_days: int | Column, cases: Column, final_cases: Column) -> Column:
+        values = {"delay_days": at, "days": F.lit(days), "known_days": F.lit(known_days), "known_cases": cases, "final_cases": final_cases}
+        return F.struct(*[(v.cast("double") if k.endswith("cases") else v.cast("bigint")).alias(k) for k, v in values.items()])
+
+    zero, cases = F.lit(0.0), F.col("cases")
+    first = F.when(F.col("before").isNull(), 1).otherwise(0)
+    change = F.array(step(F.col("delay"), 0, first, cases - F.coalesce("before", zero), zero))
+    whole = F.array(step(F.lit(0), 1, 0, zero, cases), step(F.col("end"), -1, -1, -cases, -cases))
+    names = ("days", "known_days", "known_cases", "final_cases")
+    by_delay = (
+        steps.select(F.explode(F.when(F.col("final"), F.concat(change, whole)).otherwise(change)).alias("s"))
+        .groupBy("s.delay_days")
+        .agg(*[F.sum(f"s.{c}").alias(c) for c in names])
+    )
+    # One row for each delay from here on, as many as the calendar has days.
+    delays = reports.agg(F.max("delay").alias("most")).where("most IS NOT NULL").select(F.explode(F.sequence(F.lit(0), F.col("most"))).alias("delay_days"))
+    so_far = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = delays.join(by_delay, "delay_days", "left").select("delay_days", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in names])
+    return totals.withColumn("completeness", safe_ratio("known_cases", "final_cases"))

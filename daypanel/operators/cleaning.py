@@ -114,23 +114,31 @@ def dedupe_keep_last(df: DataFrame, keys: Sequence[str] = PANEL_KEY, order_col:
     return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
+def latest_days(raw: DataFrame, entities: Entities, as_of: dt.date, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The last published row of each selected country and day, incomplete ones included."""
+    typed = filter_entities(typed_observations(raw, extra=extra), entities)
+    return dedupe_keep_last(filter_not_future(typed, as_of))
+
+
 def clean_observations(
     raw: DataFrame,
     entities: Entities = None,
     as_of: dt.date | None = None,
     order_col: str = "seq",
+    day: Column | None = None,
 ) -> DataFrame:
     """The clean panel: one row per surviving (country, date), columns ``CLEAN_COLUMNS``.
 
     ``order_col`` is the raw column giving file order (higher is later). Rows are
     not sorted; use ``sort_panel`` at output. ``as_of`` must be resolved by the
-    caller (see ``resolve_as_of``) so every step of a run shares it.
+    caller (see ``resolve_as_of``) so every step of a run shares it. ``day`` reads the days
+    of drops whose dates aren't ISO (see ``typed_observations``); it may differ from drop to drop.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
     # Selecting entities commutes with keep-last (the entity is part of the key), so it
     # runs first: unselected rows never reach the parsing or the shuffle.
-    typed = filter_entities(typed_observations(raw, order_col=order_col), entities)
+    typed = filter_entities(typed_observations(raw, order_col=order_col, day=day), entities)
     dated = filter_not_future(typed, as_of)
     latest = dedupe_keep_last(dated, PANEL_KEY, "seq")
     return drop_incomplete_rows(latest, COMPLETE_COLUMNS).select(*CLEAN_COLUMNS)

@@ -6,7 +6,9 @@ several steps, so callers pass a written copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.numeric import clip_lower, rate_per, safe_ratio
@@ -113,3 +115,74 @@ def weekly_incidence_rollup(clean: DataFrame) -> DataFrame:
     return weeks.select(
         "country", "week_start", "clean_days", F.coalesce(full, "mean_rate").alias("calendar_incidence"), "incidence_7d", "window_days"
     )
+
+
+def case_totals_by_level(days: DataFrame, locations: DataFrame) -> DataFrame:
+    """Cases by country, continent and month, with subtotals and the overall total, from one row per country and day.
+
+    ``level`` says which columns a row is grouped by; the others are null. Countries that aren't registered or have no continent form one
+    group at the continent levels. Days are summed by country and month first, so all levels start from that small table.
+    """
+    continents = locations.groupBy("country").agg(F.min_by("continent", "location_id").alias("continent"))
+    months = days.groupBy("country", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("country_days"), F.sum("new_cases").alias("new_cases")
+    )
+    levels = {
+        "country_month": ["continent", "country", "month"],
+        "country": ["continent", "country"],
+        "continent_month": ["continent", "month"],
+        "continent": ["continent"],
+        "month": ["month"],
+        "total": [],
+    }
+    unused = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in ("continent", "country", "month")])
+    level = F.coalesce(*[F.when(unused == ",".join(used), name) for name, used in levels.items()])
+    totals = (
+        months.join(continents, "country", "left")
+        .groupingSets([[F.col(c) for c in used] for used in levels.values()], "continent", "country", "month")
+        .agg(level.alias("level"), F.sum("country_days").alias("country_days"), F.sum("new_cases").alias("new_cases"))
+    )
+    return totals.where("country_days > 0").select("level", "continent", "country", "month", "country_days", "new_cases")
+
+
+#: About how many countries share a bucket, and the chance that two similar curves share one.
+BUCKET_COUNTRIES, BUCKET_RECALL = 512, 0.99
+#: Curves at least this similar are sure to be found with that chance.
+CLOSE_SIMILARITY = 0.9
+
+
+def similar_country_curves(weeks: DataFrame, n: int = 5) -> DataFrame:
+    """For each country the ``n`` others whose weekly incidence has the most similar shape, from ``weekly_incidence_rollup``.
+
+    ``similarity`` is the cosine of the angle between two curves, with missing weeks as zero, so the size of an epidemic doesn't matter. Curves
+    are dealt into buckets by the sides of random planes on which they lie, and those that share a bucket are compared exactly. There
+    are as many planes as keep about ``BUCKET_COUNTRIES`` countries in a bucket: none for fewer countries, which are then all compared.
+    With more, each plane is drawn several times over, so that close curves meet in some bucket.
+    """
+    values = weeks.where(F.col("calendar_incidence") > 0).select("country", "week_start", F.col("calendar_incidence").alias("value"))
+    first, last, countries = values.agg(F.min("week_start"), F.max("week_start"), F.count_distinct("country")).first()
+    planes = max(0, math.ceil(math.log2(max(countries, 1) / BUCKET_COUNTRIES)))
+    same_side = 1 - math.acos(CLOSE_SIMILARITY) / math.pi
+    tables = math.ceil(math.log(1 - BUCKET_RECALL) / math.log(1 - same_side**planes)) if planes else 1
+
+    def side(table: int, plane: int) -> Column:
+        sign = F.pmod(F.xxhash64("week_start", F.lit(table), F.lit(plane)), F.lit(2)) * 2 - 1
+        return F.when(F.sum(F.col("value") * sign) > 0, "1").otherwise("0")
+
+    buckets = F.array(*[F.concat(F.lit(f"{t}:"), *[side(t, p) for p in range(planes)]) for t in range(tables)])
+    by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "value")))
+    curves = values.groupBy("country").agg(buckets.alias("buckets"), by_week.alias("weeks"))
+    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 7 days"))
+    curves = curves.select("country", "buckets", F.transform(calendar, lambda w: F.coalesce(F.try_element_at("weeks", w), F.lit(0.0))).alias("curve"))
+
+    def product(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    curves = curves.withColumn("size", F.sqrt(product("curve", "curve")))
+    left = curves.select("country", "curve", "size", F.explode("buckets").alias("bucket"))
+    right = left.select("bucket", *[F.col(c).alias(f"similar_{c}") for c in ("country", "curve", "size")])
+    similarity = product("curve", "similar_curve") / (F.col("size") * F.col("similar_size"))
+    pairs = left.join(right, "bucket").where("country != similar_country").select("country", "similar_country", similarity.alias("similarity"))
+    # Rounded, so that curves of the same shape tie.
+    best = Window.partitionBy("country").orderBy(F.desc(F.round("similarity", 12)), "similar_country")
+    return pairs.where("similarity > 0").distinct().withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= n)

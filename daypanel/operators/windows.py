@@ -43,3 +43,10 @@ def lag_rows(c: Column | str, w: WindowSpec | None = None, n: int = 7) -> Column
     """The value n rows earlier in the same entity; null when there is no such row."""
     c = F.col(c) if isinstance(c, str) else c
     return F.lag(c, n).over(w or entity_window())
+
+
+def last_known(c: Column | str, known: Column, w: WindowSpec | None = None) -> Column:
+    """The value of the row itself or of the latest earlier one where ``known`` holds; null when there is none."""
+    c = F.col(c) if isinstance(c, str) else c
+    frame = (w or entity_window()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(F.when(known, c), ignorenulls=True).over(frame)

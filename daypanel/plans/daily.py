@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.dates import resolve_as_of
+from daypanel.functions.parsing import coerce_date
 from daypanel.operators import cleaning, metrics, quality, report
 from daypanel.operators.cleaning import Entities
 from daypanel.sinks.writers import read_dataset, write_bucketed, write_dataset, write_report
@@ -31,10 +32,12 @@ def daily_materialization(
     entities: Entities = None,
     as_of: dt.date | str | None = None,
     tolerance_days: int = CONFIGURED_TOLERANCE_DAYS,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Run the whole pipeline once and return the run's three check verdicts.
 
-    ``as_of`` is resolved once, so cleaning and checks share the same day. Tables
+    ``as_of`` is resolved once, so cleaning and checks share the same day. ``date_format`` is the
+    pattern of the raw dates if they aren't ISO, such as ``dd/MM/yyyy``. Tables
     written below ``out_dir``: ``tables/day_summary``, ``tables/cleaning_audit``, ``tables/clean_panel``,
     ``tables/incidence_7d``, ``tables/growth_factor_7d``, ``tables/quality_report``
     and the report datasets under ``report/``. The clean panel is written once,
@@ -45,7 +48,7 @@ def daily_materialization(
     as_of = resolve_as_of(as_of)
     tables = posixpath.join(out_dir.rstrip("/"), "tables")
     # Validates the required columns before any work starts. The summary is the only step that reads the raw table.
-    days = cleaning.summarise_days(load_observations(raw))
+    days = cleaning.summarise_days(load_observations(raw, coerce_date("date", date_format)))
     spark = days.sparkSession
     days = read_dataset(spark, write_dataset(days, posixpath.join(tables, "day_summary")))
 

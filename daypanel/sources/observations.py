@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,19 +76,19 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "observat
         raise MissingColumnsError(f"{what} is missing required columns: {', '.join(missing)}")
 
 
-def load_observations(raw: DataFrame) -> DataFrame:
+def load_observations(raw: DataFrame, day: Column | None = None) -> DataFrame:
     """Validate and load raw observations without dropping or reordering anything.
 
     Every text field equal to a missing-value token becomes null (other text is
-    kept as is) and ``date`` becomes the parsed calendar day. Non-text columns and
-    the column order are unchanged.
+    kept as is) and ``date`` becomes the parsed calendar day, read by ``day`` where dates aren't
+    ISO. Non-text columns and the column order are unchanged.
     """
     require_columns(raw, REQUIRED_COLUMNS)
     cols = []
     for field in raw.schema.fields:
         name = field.name
         if name == "date":
-            cols.append(parse_day(F.col(name)).alias(name))
+            cols.append((parse_day(F.col(name)) if day is None else day).alias(name))
         elif isinstance(field.dataType, T.StringType):
             cols.append(null_missing_tokens(F.col(name)).alias(name))
         else:
@@ -96,18 +96,19 @@ def load_observations(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def typed_observations(raw: DataFrame, extra: Iterable[str] = (), order_col: str = "seq") -> DataFrame:
+def typed_observations(raw: DataFrame, extra: Iterable[str] = (), order_col: str = "seq", day: Column | None = None) -> DataFrame:
     """One typed row per raw row: seq, country, parsed day and parsed measures.
 
     ``country`` stays the exact landed text (case and spaces matter). ``extra``
     names further raw columns to carry along unchanged, such as ``batch_id``.
     ``order_col`` names the raw column holding file order; it is exposed as ``seq``.
+    ``day`` reads the day of a row where dates aren't ISO, such as ``coerce_date("date", "dd/MM/yyyy")``.
     """
     require_columns(raw, (*REQUIRED_COLUMNS, order_col))
     return raw.select(
         F.col(order_col).alias("seq"),
         F.col("country"),
-        parse_day("date").alias("date"),
+        (parse_day("date") if day is None else day).alias("date"),
         parse_number("new_cases").alias("new_cases"),
         parse_number("people_vaccinated").alias("people_vaccinated"),
         parse_number("population").alias("population"),

@@ -72,15 +72,23 @@ CASES = {
     "latest_panel_quality_by_country": (jobs.latest_panel_quality_by_country, S.LATEST_PANEL_QUALITY_BY_COUNTRY_SQL),
     "observed_name_repairs": (jobs.observed_name_repairs, S.OBSERVED_NAME_REPAIRS_SQL),
     "running_total_breaks": (jobs.running_total_breaks, S.RUNNING_TOTAL_BREAKS_SQL),
+    "recovered_incidence_7d": (jobs.recovered_incidence_7d, S.RECOVERED_INCIDENCE_7D_SQL),
+    "epidemic_waves": (jobs.epidemic_waves, S.EPIDEMIC_WAVES_SQL),
+    "reproduction_number": (jobs.reproduction_number, S.REPRODUCTION_NUMBER_SQL),
+    "weekday_case_outliers": (jobs.weekday_case_outliers, S.WEEKDAY_CASE_OUTLIERS_SQL),
+    "case_totals_by_level": (jobs.case_totals_by_level, S.CASE_TOTALS_BY_LEVEL_SQL),
+    "reporting_completeness_by_delay": (jobs.reporting_completeness_by_delay, S.REPORTING_COMPLETENESS_BY_DELAY_SQL),
 }
 
-# Their means add up whole groups, in an order that Spark doesn't fix.
+# Means of whole groups are added up in an order that Spark doesn't fix; the others use logarithms or long sums.
 WITHIN_ROUNDING = {
     "continent_incidence_7d": (jobs.continent_incidence_7d, S.CONTINENT_INCIDENCE_7D_SQL),
     "incidence_by_vaccination_coverage": (
         jobs.incidence_by_vaccination_coverage,
         S.INCIDENCE_BY_VACCINATION_COVERAGE_SQL,
     ),
+    "weekly_case_forecast": (jobs.weekly_case_forecast, S.WEEKLY_CASE_FORECAST_SQL),
+    "similar_country_curves": (jobs.similar_country_curves, S.SIMILAR_COUNTRY_CURVES_SQL),
 }
 
 
@@ -102,6 +110,5 @@ def test_job_matches_sql_within_rounding(spark, name, folder):
     rows = sorted(tuple(r) for r in df.collect())
     assert rows
     for got, wanted in zip(rows, sorted(expected.fetchall()), strict=True):
-        # Both end with two numbers of which at least the last is a mean.
-        assert got[:-2] == wanted[:-2]
-        assert got[-2:] == pytest.approx(wanted[-2:], rel=1e-9)
+        for a, b in zip(got, wanted, strict=True):
+            assert a == (pytest.approx(b, rel=1e-9, abs=1e-9) if isinstance(b, float) else b)
