@@ -7,4 +7,4 @@ Every step is a plain function from DataFrame to DataFrame (or Column to Column)
 built from Spark's own expressions, so Catalyst plans and distributes the work.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -459,7 +459,8 @@ def _csv_records(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """All records of the table ``csv_files``, parsed once and stored; rejected files are recorded beside them."""
     files = read_table(spark, data_dir, "csv_files")
     _stored(rejected_files(files), spark, data_dir, job, "rejected_files")
-    return _stored(load_csv_contents(files), spark, data_dir, job, "records")
+    records = load_csv_contents(files, f"{_run_dir(spark, data_dir, job)}/landed")
+    return _stored(records, spark, data_dir, job, "records")
 
 
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,59 +526,53 @@ def _observation_files(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/observations.parque[t]"
 
 
+def _streamed_days(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The day summary that a streaming job maintains over the observations."""
+    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, job))
+    sp.start_day_summaries(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
+    return incremental.stored_days(spark, store)
+
+
 def streaming_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel maintained by a streaming job over the observations, read back."""
-    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_clean_panel"))
-    query = sp.start_clean_panel(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint)
-    query.awaitTermination()
-    return sp.stored_clean_panel(spark, store, resolve_as_of())
+    return cleaning.clean_days(_streamed_days(spark, data_dir, "streaming_clean_panel"), None, resolve_as_of())
 
 
 def _streaming_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     root = job_output_dir(spark, data_dir, f"streaming_{metric}")
     store, checkpoint = sp.paths(root)
-    refresh, metric_store = sp.metric_refresher(spark, metric, f"{root}/{metric}")
-    query = sp.start_clean_panel(
-        sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, on_panel=refresh
-    )
-    query.awaitTermination()
+    refresh = sp.metric_refresher(spark, metric, store, f"{root}/{metric}")
+    sp.start_day_summaries(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint, after=refresh).awaitTermination()
     # Windows only look back, so later days don't change the rows up to today.
-    day = "date" if metric == "incidence_7d" else "week_end"
-    return metric_store.state().where(F.col(day) <= F.lit(resolve_as_of()))
+    return sp.stored_metric(spark, metric, f"{root}/{metric}", resolve_as_of())
 
 
 def streaming_incidence_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidence kept current by the streaming panel job, recomputed for touched countries."""
+    """Incidence kept current by a streaming job, recomputed from the earliest changed day of each country on."""
     return _streaming_metric(spark, data_dir, "incidence_7d")
 
 
 def streaming_growth_factor_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth kept current by the streaming panel job, recomputed for touched countries."""
+    """Growth kept current by a streaming job, recomputed from the earliest changed day of each country on."""
     return _streaming_metric(spark, data_dir, "growth_factor_7d")
 
 
 def streaming_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning audit from per-key counters maintained by a streaming job."""
-    as_of = resolve_as_of()
-    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_cleaning_audit"))
-    updates = sp.audit_updates(sp.observation_stream(spark, _observation_files(data_dir)))
-    sp.start_key_summary(updates, sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
-    return sp.audit_from_summary(sp.summary_store(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), as_of)
+    """The cleaning audit of all rows that a streaming job has read."""
+    return cleaning.audit_days(_streamed_days(spark, data_dir, "streaming_cleaning_audit"), None, resolve_as_of())
 
 
 def streaming_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key check from per-key counters maintained by a streaming job."""
-    store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_key_check"))
-    updates = sp.key_check_updates(sp.observation_stream(spark, _observation_files(data_dir)))
-    sp.start_key_summary(updates, sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
-    return sp.key_check_from_summary(sp.summary_store(spark, store, sp.KEY_CHECK_SCHEMA).state())
+    """The key check of all rows that a streaming job has read."""
+    days = _streamed_days(spark, data_dir, "streaming_key_check")
+    return quality.raw_verdicts(days, None, resolve_as_of(), DEFAULT_TOLERANCE_DAYS)[1]
 
 
 def streaming_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-field profile from running counters maintained by a streaming job."""
+    """The ten-field profile of all rows that a streaming job has read."""
     store, checkpoint = sp.paths(job_output_dir(spark, data_dir, "streaming_profile"))
     sp.start_profile(sp.observation_stream(spark, _observation_files(data_dir)), store, checkpoint).awaitTermination()
-    return sp.profile_from_state(sp.profile_store(spark, store).state())
+    return sp.stored_profile(spark, store)
 
 
 def vintage_incidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,19 +149,24 @@ def sort_panel(df: DataFrame, entity: str = "country", order: str = "date") -> D
     return df.orderBy(F.col(entity).asc_nulls_first(), F.col(order).asc_nulls_first())
 
 
-def summarise_days(raw: DataFrame) -> DataFrame:
+DAY_VALUES = (*COMPLETE_COLUMNS, "population")
+DAY_COUNTS = ("rows", "null_population_rows", "nonpositive_population_rows")
+
+
+def summarise_days(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (country, day) with its last row's values and what audits and checks count.
 
     Everything that the daily run needs of the raw table follows from this summary, so the table is
-    read once. Days after a reference day are rows of their own and can be cut later.
+    read once. Days after a reference day are rows of their own and can be cut later. With ``by``, each
+    value of these raw columns, such as a drop, has rows of its own; ``combine_days`` puts them together.
     """
-    values = (*COMPLETE_COLUMNS, "population")
     return (
-        typed_observations(raw)
+        typed_observations(raw, extra=by)
         .withColumn("seq", _file_order("seq"))
-        .groupBy(*PANEL_KEY)
+        .groupBy(*by, *PANEL_KEY)
         .agg(
-            *[F.max_by(c, "seq").alias(c) for c in values],
+            F.max("seq").alias("seq"),
+            *[F.max_by(c, "seq").alias(c) for c in DAY_VALUES],
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("population").isNull()).alias("null_population_rows"),
             F.count_if(F.col("population") <= 0).alias("nonpositive_population_rows"),
@@ -169,6 +174,13 @@ def summarise_days(raw: DataFrame) -> DataFrame:
     )
 
 
+def combine_days(summaries: DataFrame) -> DataFrame:
+    """The summary of all rows together, from summaries of parts of them in any order."""
+    return summaries.groupBy(*PANEL_KEY).agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in DAY_VALUES], *[F.sum(c).alias(c) for c in DAY_COUNTS]
+    )
+
+
 def clean_days(days: DataFrame, entities: Entities, as_of: dt.date) -> DataFrame:
     """``clean_observations`` from the summary of ``summarise_days``."""
     return filter_entities(drop_incomplete_rows(filter_not_future(days, as_of)), entities).select(*CLEAN_COLUMNS)

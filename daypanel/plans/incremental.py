@@ -1,26 +1,30 @@
 """Keeping the clean panel current drop by drop, and merging a single drop.
 
-Each drop contributes one part to a winner store (see ``PanelStore``): its own
-key winners. Drops are committed in landing order, one commit per drop, each
-listing every drop applied so far, so the panel after a commit is the panel of
-exactly those drops. A restarted run resumes after the last committed drop; a
-drop that landed twice, or is re-applied after a stop, changes nothing because its
-id is already committed and its rows cannot beat themselves. A drop's cost is
-proportional to the drop, not to the panel.
+Each drop is reduced to a summary of its days, which is stored in a folder of its own (see ``drop_folders``). The panel is what all stored
+summaries say together: of each day the row with the highest ``seq``. So drops can be applied in any order, a restarted run goes on with
+those that have no folder yet, and a drop that landed twice changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from daypanel.operators.cleaning import Entities
-from daypanel.plans.panel_store import PanelStore, key_winners, panel_view, winners_by_drop
+from daypanel.operators.cleaning import DAY_COUNTS, DAY_VALUES, Entities, clean_days, combine_days, summarise_days
+from daypanel.plans.drop_folders import add_parts, finished_parts, read_parts
 
-# Part id of the stored panel that a single drop is merged into.
-BASE_PART = -(2**62)
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("seq", T.LongType()),
+        *[T.StructField(c, T.DoubleType()) for c in DAY_VALUES],
+        *[T.StructField(c, T.LongType()) for c in DAY_COUNTS],
+    ]
+)
 
 
 def landing_order(batches: DataFrame) -> list[int]:
@@ -38,6 +42,17 @@ def landing_order(batches: DataFrame) -> list[int]:
     return [int(r["batch_id"]) for r in rows]
 
 
+def stored_days(spark: SparkSession, store_root: str, last_part: int | None = None) -> DataFrame:
+    """The summary of all days in a store, or of those in parts up to ``last_part``."""
+    parts = read_parts(spark, store_root, SUMMARY_SCHEMA)
+    return combine_days(parts if last_part is None else parts.where(F.col("part") <= last_part))
+
+
+def _apply(rows: DataFrame, store_root: str, drops: list[int]) -> None:
+    """Store the summaries of ``rows`` by drop; those without rows count as applied, too, if ``drops`` names them."""
+    add_parts(summarise_days(rows, ("batch_id",)).withColumnRenamed("batch_id", "part"), store_root, drops)
+
+
 def incremental_batch_load(
     raw: DataFrame,
     batches: DataFrame,
@@ -45,31 +60,21 @@ def incremental_batch_load(
     entities: Entities = None,
     as_of: dt.date | None = None,
     max_drops: int | None = None,
-    compact_every: int = 64,
 ) -> DataFrame:
-    """Apply every landed drop not yet committed to the store, one at a time.
+    """Apply every landed drop that isn't in the store yet, in landing order, and return the clean panel.
 
-    ``max_drops`` bounds how many drops this call applies (a run may stop and be
-    resumed later). Every ``compact_every`` unread parts are folded into a new base.
-    Returns the clean panel view of the last committed state.
+    Pending drops are read in one pass and become part of the panel one at a time. ``max_drops`` bounds how many
+    drops this call applies; a later call goes on from there.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before loading")
-    store = PanelStore(raw.sparkSession, store_root)
-    done = set(store.applied())
-    pending = [b for b in landing_order(batches) if b not in done]
-    if max_drops is not None:
-        pending = pending[:max_drops]
+    spark = raw.sparkSession
+    done = finished_parts(spark, store_root)
+    pending = [b for b in landing_order(batches) if b not in done][:max_drops]
     if pending:
-        # One pass over the pending drops' rows writes each drop's key winners as its
-        # own part; the parts become visible one at a time, in landing order.
-        drops = raw.sparkSession.createDataFrame([(b,) for b in pending], "batch_id bigint")
-        per_drop = winners_by_drop(raw.join(drops, "batch_id", "left_semi"))
-        store.write_parts(per_drop, part_col="batch_id")
-        for batch_id in pending:
-            store.commit([*store.applied(), batch_id])
-            store.compact(min_parts=compact_every)
-    return panel_view(store.state(), entities, as_of)
+        drops = spark.createDataFrame([(b,) for b in pending], "batch_id bigint")
+        _apply(raw.join(drops, "batch_id", "left_semi"), store_root, pending)
+    return clean_days(stored_days(spark, store_root), entities, as_of)
 
 
 def upsert_clean_panel(
@@ -79,20 +84,16 @@ def upsert_clean_panel(
     entities: Entities = None,
     as_of: dt.date | None = None,
 ) -> DataFrame:
-    """Merge drop ``batch_id`` into the stored panel of all earlier drops (lower ids).
+    """Merge drop ``batch_id`` into the stored panel of all drops with lower ids, and return the panel up to it.
 
-    The stored panel is built from the rows with lower drop ids when the store is
-    empty. Drops between the last merged one and this one are merged with it. Keys the drop touches take its rows if they carry a higher ``seq``; a
-    key whose new winner is incomplete leaves the panel; other keys are unchanged.
-    Only the new drops' own key winners are written. ``as_of`` cuts what is returned, not what is stored.
+    Every drop up to this one that isn't stored yet is merged, also one that landed after drops with higher ids. Days take
+    the new rows if these have a higher ``seq``; a day whose new row is incomplete leaves the panel, and all others stay.
+    ``as_of`` cuts what is returned, not what is stored.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before merging")
-    store = PanelStore(raw.sparkSession, store_root)
-    if not store.applied():
-        store.append(key_winners(raw.where(F.col("batch_id") < F.lit(batch_id))), BASE_PART)
-    merged = [b for b in store.applied() if b != BASE_PART]
-    if batch_id not in merged:
-        after = max(merged) if merged else batch_id - 1
-        store.append(key_winners(raw.where(F.col("batch_id").between(after + 1, batch_id))), batch_id)
-    return panel_view(store.state(), entities, as_of)
+    spark = raw.sparkSession
+    done = sorted(b for b in finished_parts(spark, store_root) if b <= batch_id)
+    new = raw.where((F.col("batch_id") <= batch_id) & ~F.col("batch_id").isin(done))
+    _apply(new, store_root, [batch_id])
+    return clean_days(stored_days(spark, store_root, last_part=batch_id), entities, as_of)

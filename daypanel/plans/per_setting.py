@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.dates import resolve_as_of
 from daypanel.operators import metrics, quality, report
-from daypanel.operators.cleaning import summarise_days
-from daypanel.plans.panel_store import key_winners, panel_view
+from daypanel.operators.cleaning import CLEAN_COLUMNS, dedupe_keep_last, drop_incomplete_rows, summarise_days
 from daypanel.sinks.writers import put_in_place, read_dataset, write_bucketed, write_dataset
+from daypanel.sources.observations import typed_observations
 from daypanel.sources.tables import filesystem
 
 DATASETS = ("observations", "incidence_7d", "growth_factor_7d")
@@ -50,7 +50,8 @@ def shared_panel(raw: DataFrame, picks: DataFrame) -> DataFrame:
     deduplication shuffle.
     """
     selected = raw.join(picks.select("country").distinct(), "country", "left_semi")
-    return panel_view(key_winners(selected))
+    latest = dedupe_keep_last(typed_observations(selected).where(F.col("date").isNotNull()))
+    return drop_incomplete_rows(latest).select(*CLEAN_COLUMNS)
 
 
 def _shared(raw: DataFrame, picks: DataFrame, clean: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -1,25 +1,25 @@
 """Loading CSV files that are kept whole, one file per table row.
 
-Columns are found by the names in each file's header. The files carry no order column: of two
-records of one key the later one counts, so every record gets a number that follows the order of
-the files and of the lines within a file.
+The contents are written out as files, grouped by their header, and each group is read by Spark's CSV reader with its own column
+names. The files carry no order column: of two records of one key the later one counts, so every record gets its place in the
+order of landing, file and line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import posixpath
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.parsing import null_missing_tokens
-from daypanel.sources.csv_drops import LINES_PER_FILE
+from daypanel.sources.csv_drops import line_in_task
 from daypanel.sources.observations import REQUIRED_COLUMNS
 
-# Unicode noncharacters, which texts never hold, stand for the commas and line ends outside quotes.
-FIELD_END = "\ufdd0"
-RECORD_END = "\ufdd1"
+RECORD_SCHEMA = "seq struct<landed: bigint, file_id: bigint, line: bigint>, " + ", ".join(f"{c} string" for c in REQUIRED_COLUMNS)
 
 
-def _with_missing(files: DataFrame) -> DataFrame:
+def _with_header(files: DataFrame) -> DataFrame:
     """``files`` with the names in their header and the required ones that it lacks."""
     first_line = F.substring_index("content", "\n", 1)
     header = F.split(F.translate(first_line, '\r"\ufeff', ""), ",")
@@ -29,42 +29,29 @@ def _with_missing(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """Files that lack required columns, with the names of all that are missing."""
-    return _with_missing(files).where(F.size("missing_columns") > 0).select("file_id", "file_name", "missing_columns")
-
-
-def _records(content: Column) -> Column:
-    """The records of a CSV text, header first, with their fields parted by ``FIELD_END``.
-
-    Splitting at the quotes leaves the text outside them at even places. An empty piece there, between
-    two others, stands for a doubled quote inside a field.
-    """
-    pieces = F.split(content, '"')
-    last = F.size(pieces) - 1
-
-    def piece(text, i):
-        doubled = (text == "") & (i > 0) & (i < last)
-        outside = F.translate(text, ",\n\r", FIELD_END + RECORD_END)
-        return F.when(i % 2 == 1, text).when(doubled, '"').otherwise(outside)
-
-    return F.split(F.array_join(F.transform(pieces, piece), ""), RECORD_END)
+    return _with_header(files).where(F.size("missing_columns") > 0).select("file_id", "file_name", "missing_columns")
 
 
-def load_csv_contents(files: DataFrame) -> DataFrame:
+def load_csv_contents(files: DataFrame, landing_dir: str) -> DataFrame:
     """All records of the files that have the required columns, as text, with their order in ``seq``.
 
-    ``files`` holds ``file_id``, ``file_name``, ``landed_at`` and ``content``. Files are ordered by
-    ``landed_at``, then ``file_id``. Missing-value tokens become null; other columns are ignored.
+    ``files`` holds ``file_id``, ``landed_at`` and ``content``; the contents are written below the new folder ``landing_dir``. Records are
+    ordered by ``landed_at``, then ``file_id``, then line, and ``seq`` holds all three. Missing-value tokens become null; other columns are ignored.
     """
-    # One narrow row per file is numbered in a single task; the contents take no part in it.
-    order = Window.orderBy("landed_at", "file_id")
-    ranks = files.select("file_id", "landed_at").select("file_id", F.row_number().over(order).cast("bigint").alias("rank"))
-    good = _with_missing(files).where(F.size("missing_columns") == 0)
-    # The outer form keeps Spark from adding a filter on the array's size, which would parse each file twice.
-    lines = good.select("file_id", "header", F.posexplode_outer(_records(F.col("content"))).alias("line", "record"))
-    fields = lines.where((F.col("line") > 0) & (F.col("record") != "")).withColumn("fields", F.split("record", FIELD_END))
-    values = [
-        null_missing_tokens(F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1)).alias(c) for c in REQUIRED_COLUMNS
-    ]
-    return fields.select("file_id", "line", *values).join(ranks, "file_id").select(
-        (F.col("rank") * LINES_PER_FILE + F.col("line")).alias("seq"), *REQUIRED_COLUMNS
-    )
+    spark = files.sparkSession
+    good = _with_header(files).where(F.size("missing_columns") == 0)
+    landed = good.select(F.xxhash64("header").alias("layout"), F.unix_micros("landed_at").alias("landed"), "file_id", "content")
+    landed.write.partitionBy("layout", "landed", "file_id").text(landing_dir)
+    records = spark.createDataFrame([], RECORD_SCHEMA)
+    # As many as there are different headers.
+    for header, layout in good.select("header", F.xxhash64("header")).distinct().toLocalIterator():
+        names = ", ".join(f"`{i}` string" for i in range(len(header)))
+        rows = (
+            spark.read.schema(f"{names}, landed bigint, file_id bigint")
+            .options(header=True, escape='"', multiLine=True)
+            .csv(posixpath.join(landing_dir, f"layout={layout}"))
+        )
+        order = F.struct("landed", "file_id", line_in_task().alias("line"))
+        values = [null_missing_tokens(F.col(f"`{header.index(c)}`")).alias(c) for c in REQUIRED_COLUMNS]
+        records = records.union(rows.select(order.alias("seq"), *values))
+    return records

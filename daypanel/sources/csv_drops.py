@@ -3,10 +3,9 @@
 Spark's CSV reader applies one column order to every file it reads, taken from
 the schema or from the first file's header. Publishers add, drop and reorder
 columns between drops, so positional reading would silently shift values into the
-wrong columns. Here each file's header line is read first (one short read per
-file, on the driver, as Spark itself does for schema inference), files are grouped
-by identical headers, each group is read with its own column order, and the
-groups are aligned by column name before the load rules apply.
+wrong columns. Here each file's header line is read first (a short read per file,
+many at a time), files are grouped by identical headers, each group is read with its
+own column order, and the groups are aligned by column name before the load rules apply.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,23 +64,32 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line])))
 
 
-#: Lines of one file that the order key can tell apart.
-LINES_PER_FILE = 2**33
+#: Headers that are read at once. Each read only waits for the storage.
+HEADER_READS = 64
+
+#: Positions in a file that the order key can tell apart, one for each byte.
+FILE_POSITIONS = 2**40
 
 
 def with_file_order(df: DataFrame, files: list[str], name: str) -> DataFrame:
     """``df`` with the column ``name``, which rises by file in the order of ``files``, then by line.
 
-    ``df`` has to come straight from a scan that reads each file in one piece. Row ids then rise within a
-    file. The keys exceed ``LINES_PER_FILE``, and so all usual numbers that a publisher gives.
+    ``df`` has to come straight from a scan. A line's position is where its piece of the file begins, plus the lines that its task
+    has read before. A task reads no more bytes than such a piece has, so the next piece begins beyond all its lines.
+    The keys exceed ``FILE_POSITIONS``, and so all usual numbers that a publisher gives.
     """
     plain = [(i + 1, re.sub(r"^(\w+):/+", r"\1:/", f)) for i, f in enumerate(files)]
     ranks = df.sparkSession.createDataFrame(plain, "__rank long, __path string")
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    line = F.monotonically_increasing_id().bitwiseAND(F.lit(LINES_PER_FILE - 1))
-    numbered = df.select("*", line.alias("__line"), F.regexp_replace(decoded, r"^(\w+):/+", "$1:/").alias("__file"))
+    position = F.col("_metadata.file_block_start") + line_in_task()
+    numbered = df.select("*", position.alias("__position"), F.regexp_replace(decoded, r"^(\w+):/+", "$1:/").alias("__file"))
     joined = numbered.join(ranks, F.col("__file") == F.col("__path"), "left")
-    return joined.withColumn(name, F.col("__rank") * LINES_PER_FILE + F.col("__line")).drop("__rank", "__path", "__line", "__file")
+    return joined.withColumn(name, F.col("__rank") * FILE_POSITIONS + F.col("__position")).drop("__rank", "__path", "__position", "__file")
+
+
+def line_in_task() -> Column:
+    """How many rows the task has read before this one, for rows that come straight from a scan."""
+    return F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
 
 
 def read_csv_by_header(spark: SparkSession, files: list[str], multi_line: bool = True) -> list[tuple[tuple[str, ...], DataFrame]]:
@@ -95,7 +104,7 @@ def read_csv_by_header(spark: SparkSession, files: list[str], multi_line: bool =
             spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
-            .option("multiLine", multi_line or "seq" not in header)
+            .option("multiLine", multi_line)
             .option("enforceSchema", True)
             .csv(members)
         )
@@ -160,7 +169,7 @@ def scan_csv(
     files = list_csv_files(spark, path)
     for header, members in _groups(spark, files).items():
         ordered = order_col is None or order_col in header
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line or not ordered)
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
         if infer:
             df = reader.option("inferSchema", True).csv(members)
         else:
@@ -185,8 +194,9 @@ def scan_csv(
 
 def _groups(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in files:
-        header = read_header(spark, f)
+    with ThreadPool(HEADER_READS) as pool:
+        headers = pool.map(lambda f: read_header(spark, f), files)
+    for f, header in zip(files, headers):
         if header:
             groups[header].append(f)
     return groups

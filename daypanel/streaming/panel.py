@@ -1,17 +1,9 @@
 """Maintaining cleaning results continuously from observations read as a stream.
 
-Each job is a built-in streaming aggregation keyed by (country, day), run in
-update mode: Spark keeps the per-key aggregate in its state store and checkpoints
-it with the source offsets, so a restarted query neither loses nor repeats input.
-No watermark is set, because no row may be dropped for being late: a row dated
-years back still reaches its key.
-
-Updated keys reach a ``foreachBatch`` sink that appends them as one part of a
-store (see ``PanelStore``) and commits it, so a micro-batch costs what it changed,
-not the size of the table. The current table combines the committed parts: for
-the panel, the highest ``seq`` per key; for counters, each key's newest aggregate.
-A part is rewritten whole under its micro-batch id, so a micro-batch replayed
-after a failure leaves the same table.
+Each micro-batch is reduced to a summary of the days that it has rows for, and the summary is stored in a folder of its own (see
+``drop_folders``). Panel, audit and key check are what all summaries say together, so rows may arrive in any order and years late. Spark's
+checkpoint keeps which files were read. A micro-batch that is repeated after a failure finds its folder and changes nothing.
+A store and its checkpoint belong together: with a new checkpoint, start a new store.
 """
 
 from __future__ import annotations
@@ -26,12 +18,13 @@ from pyspark.sql import types as T
 
 from daypanel.functions.parsing import is_missing_token, parse_day, parse_number
 from daypanel.operators import metrics
-from daypanel.operators.cleaning import Entities, filter_entities, with_selected
+from daypanel.operators.cleaning import CLEAN_COLUMNS, Entities, clean_days, drop_incomplete_rows, filter_entities, summarise_days
 from daypanel.operators.profile import PROFILE_COLUMNS
-from daypanel.plans.panel_store import WINNER_SCHEMA, PanelStore, panel_view
+from daypanel.plans.drop_folders import add_parts, read_parts
+from daypanel.plans.incremental import SUMMARY_SCHEMA, stored_days
 from daypanel.sources.observations import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
-KEY = ("country", "date")
+Callback = Callable[[int], None]
 
 
 def observation_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,247 +35,75 @@ def observation_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _run(updates: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], once: bool):
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _done(store: PanelStore, epoch_id: int) -> bool:
-    applied = store.applied()
-    return bool(applied) and epoch_id <= max(applied)
-
-
-COMPACT_EVERY = 64
-
-
-def _store_sink(store: PanelStore, after: Callable[[DataFrame, DataFrame, int], None] | None = None):
-    """foreachBatch handler: append the micro-batch's updated keys as a part, then run ``after``.
-
-    Each store records the micro-batches it applied, so a micro-batch replayed
-    after a failure skips the steps that already committed and redoes the rest.
-    Every ``COMPACT_EVERY`` parts are folded into a new base.
-    """
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        updates = batch.persist()
-        try:
-            if not _done(store, epoch_id):
-                store.append(updates, epoch_id)
-                store.compact(min_parts=COMPACT_EVERY)
-            if after is not None:
-                after(store.state(), updates, epoch_id)
-        finally:
-            updates.unpersist()
-
-    return on_batch
-
-
-def panel_store(spark: SparkSession, root: str) -> PanelStore:
-    """The key-winner store maintained by ``start_clean_panel``."""
-    return PanelStore(spark, root, WINNER_SCHEMA, view="winners")
-
-
-def summary_store(spark: SparkSession, root: str, schema: T.StructType) -> PanelStore:
-    """A store of per-key counters; each key's newest aggregate is current."""
-    return PanelStore(spark, root, schema, view="latest_by_key", keys=KEY)
-
-
-# ---------------------------------------------------------------- clean panel
+def store_batches(stream: DataFrame, store_root: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame], once: bool, after: Callback | None = None):
+    """Store the summary of each micro-batch in its folder, then call ``after`` with its id. ``once`` stops when all landed files are read."""
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        add_parts(summarise(batch).withColumn("part", F.lit(batch_id).cast("bigint")), store_root, [batch_id])
+        if after is not None:
+            after(batch_id)
 
-def winner_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-key winners (highest seq) among rows with a day, future days included."""
-    typed = stream.select(
-        "seq",
-        "country",
-        parse_day("date").alias("date"),
-        parse_number("new_cases").alias("new_cases"),
-        parse_number("people_vaccinated").alias("people_vaccinated"),
-        parse_number("population").alias("population"),
-    ).where(F.col("date").isNotNull())
-    return typed.groupBy(*KEY).agg(
-        F.max("seq").alias("seq"),
-        F.max_by("new_cases", "seq").alias("new_cases"),
-        F.max_by("people_vaccinated", "seq").alias("people_vaccinated"),
-        F.max_by("population", "seq").alias("population"),
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    return (writer.trigger(availableNow=True) if once else writer).start()
 
 
-def start_clean_panel(
-    stream: DataFrame,
-    store_root: str,
-    checkpoint: str,
-    once: bool = True,
-    on_panel: Callable[[DataFrame, DataFrame, int], None] | None = None,
-):
-    """Start maintaining the key-winner store; ``on_panel(state, updated_keys, epoch_id)``
-    runs after each commit."""
-    store = panel_store(stream.sparkSession, store_root)
-    return _run(winner_updates(stream), checkpoint, _store_sink(store, after=on_panel), once)
+def start_day_summaries(stream: DataFrame, store_root: str, checkpoint: str, once: bool = True, after: Callback | None = None):
+    """Start maintaining the store from which panel, audit and key check are read (see ``stored_days``)."""
+    return store_batches(stream, store_root, checkpoint, summarise_days, once, after)
 
 
 def stored_clean_panel(spark: SparkSession, store_root: str, as_of: dt.date, entities: Entities = None) -> DataFrame:
-    """The clean panel view of the maintained winner store, up to ``as_of``."""
-    return panel_view(panel_store(spark, store_root).state(), entities, as_of)
+    """The clean panel of the maintained store, up to ``as_of``."""
+    return clean_days(stored_days(spark, store_root), entities, as_of)
 
 
 # ---------------------------------------------------------------- metrics kept current
 
-METRIC_SCHEMAS = {
-    "incidence_7d": T.StructType(
-        [
-            T.StructField("date", T.DateType(), True),
-            T.StructField("country", T.StringType(), True),
-            T.StructField("incidence_7d", T.DoubleType(), True),
-        ]
-    ),
-    "growth_factor_7d": T.StructType(
-        [
-            T.StructField("week_end", T.DateType(), True),
-            T.StructField("country", T.StringType(), True),
-            T.StructField("weekly_cases", T.DoubleType(), True),
-            T.StructField("growth_factor_7d", T.DoubleType(), True),
-        ]
-    ),
+_METRICS = {
+    "incidence_7d": (metrics.incidence_7d, "date", ("incidence_7d",)),
+    "growth_factor_7d": (metrics.growth_factor_7d, "week_end", ("weekly_cases", "growth_factor_7d")),
 }
 
 
-def metric_refresher(spark: SparkSession, metric: str, store_root: str, entities: Entities = None):
-    """A callback that recomputes ``metric`` for the entities touched by a micro-batch.
+def metric_refresher(spark: SparkSession, metric: str, store_root: str, metric_root: str, entities: Entities = None) -> Callback:
+    """A callback for ``start_day_summaries`` that keeps ``metric`` current in ``metric_root``.
 
-    A late or revised row can change every window after it in its entity, so the
-    touched entities' metric rows are recomputed from the updated panel and
-    replace their previous rows (rows may appear or disappear). Untouched
-    entities keep their rows.
+    A row changes the metric on its own day and on later ones of its country, never before. So for each country in a
+    micro-batch, every day from the earliest changed one on gets a new row, without a value where the metric has none any more.
     """
-    compute = {"incidence_7d": metrics.incidence_7d, "growth_factor_7d": metrics.growth_factor_7d}[metric]
-    store = PanelStore(spark, store_root, METRIC_SCHEMAS[metric], view="latest_by_group", keys=("country",))
-
-    def refresh(state: DataFrame, updated: DataFrame, epoch_id: int) -> None:
-        if _done(store, epoch_id):
-            return
-        touched = updated.select("country").where(F.col("country").isNotNull()).distinct()
-        panel = panel_view(state, entities).join(touched, "country", "left_semi")
-        store.append(compute(panel), epoch_id, touched=touched)
-        store.compact(min_parts=COMPACT_EVERY)
-
-    return refresh, store
-
-
-# ---------------------------------------------------------------- counters
-
-KEY_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType(), True),
-        T.StructField("date", T.DateType(), True),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("winner_complete", T.IntegerType(), True),
-    ]
-)
-
-
-def audit_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-key row counts and completeness of the current winner (all rows, all days)."""
-    complete = (parse_number("new_cases").isNotNull() & parse_number("people_vaccinated").isNotNull()).cast("int")
-    return (
-        stream.select("seq", "country", parse_day("date").alias("date"), complete.alias("complete"))
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("rows"), F.max_by("complete", "seq").alias("winner_complete"))
-    )
+    compute, day, values = _METRICS[metric]
 
+    def refresh(batch_id: int) -> None:
+        batch = read_parts(spark, store_root, SUMMARY_SCHEMA).where((F.col("part") == batch_id) & F.col("date").isNotNull())
+        changed = batch.groupBy(F.col("country").alias("changed_country")).agg(F.min("date").alias("since"))
+        # Rows without a country match nothing here, and have no metric.
+        days = stored_days(spark, store_root, batch_id).join(changed, F.col("country") == F.col("changed_country")).where("date IS NOT NULL")
+        panel = filter_entities(drop_incomplete_rows(days), entities).select(*CLEAN_COLUMNS)
+        current = compute(panel).withColumnRenamed(day, "date")
+        rows = days.where("date >= since").select("country", "date").join(current, ["country", "date"], "left")
+        add_parts(rows.withColumn("part", F.lit(batch_id).cast("bigint")), metric_root, [batch_id])
 
-def audit_from_summary(summary: DataFrame, as_of: dt.date, entities: Entities = None) -> DataFrame:
-    """The cleaning audit row from per-key counts (see ``cleaning.cleaning_audit``)."""
-    valid = F.col("date").isNotNull() & (F.col("date") <= F.lit(as_of))
-    summary = with_selected(summary, entities)
-    return summary.agg(
-        F.coalesce(F.sum(F.when(~valid, F.col("rows"))), F.lit(0)).cast("bigint").alias("future_removed"),
-        F.coalesce(F.sum(F.when(valid, F.col("rows") - 1)), F.lit(0)).cast("bigint").alias("duplicates_removed"),
-        F.count_if(valid & (F.col("winner_complete") == 0)).alias("missing_removed"),
-        F.count_if(valid & (F.col("winner_complete") == 1) & F.col("_selected")).alias("final_rows"),
-    )
+    return refresh
 
 
-KEY_CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType(), True),
-        T.StructField("date", T.DateType(), True),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("null_pop_rows", T.LongType(), True),
-        T.StructField("nonpositive_rows", T.LongType(), True),
-    ]
-)
-
-
-def key_check_updates(stream: DataFrame, entities: Entities = None) -> DataFrame:
-    """Streaming per-key counts behind the key check, over the selected entities' rows."""
-    pop = parse_number("population")
-    rows = filter_entities(stream, entities)
-    return (
-        rows.select("country", parse_day("date").alias("date"), pop.alias("pop"))
-        .groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("pop").isNull()).alias("null_pop_rows"),
-            F.count_if(F.col("pop") <= F.lit(0.0)).alias("nonpositive_rows"),
-        )
-    )
+def stored_metric(spark: SparkSession, metric: str, metric_root: str, as_of: dt.date) -> DataFrame:
+    """The current rows of a metric up to ``as_of``: of each day what the last micro-batch that changed it says."""
+    _, day, values = _METRICS[metric]
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("date", T.DateType()), *[T.StructField(v, T.DoubleType()) for v in values]])
+    latest = read_parts(spark, metric_root, schema).where(F.col("date") <= as_of).groupBy("country", "date").agg(*[F.max_by(v, "part").alias(v) for v in values])
+    return latest.where(F.col(values[0]).isNotNull()).select(F.col("date").alias(day), "country", *values)
 
 
-def key_check_from_summary(summary: DataFrame) -> DataFrame:
-    """The key-check verdict from per-key counts (see ``quality.check_keys``)."""
-    zero = F.lit(0).cast("bigint")
-    agg = summary.agg(
-        F.coalesce(F.sum(F.when(F.col("date").isNull(), F.col("rows")).otherwise(F.col("null_pop_rows"))), zero)
-        .cast("bigint")
-        .alias("null_key_rows"),
-        (F.coalesce(F.sum("rows"), zero) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
-        F.coalesce(F.sum("nonpositive_rows"), zero).cast("bigint").alias("nonpositive_population"),
-        F.coalesce(F.sum("rows"), zero).cast("bigint").alias("evaluated_rows"),
-    )
-    passed = (F.col("null_key_rows") == 0) & (F.col("duplicate_rows") == 0) & (F.col("nonpositive_population") == 0)
-    return agg.select(
-        passed.alias("passed"),
-        F.lit(None).cast("string").alias("error"),
-        "null_key_rows",
-        "duplicate_rows",
-        "nonpositive_population",
-        "evaluated_rows",
-    )
-
+# ---------------------------------------------------------------- running profile
 
-def start_key_summary(updates: DataFrame, schema: T.StructType, store_root: str, checkpoint: str, once: bool = True):
-    """Start a keyed streaming aggregation whose updated keys replace their rows in a store."""
-    store = summary_store(updates.sparkSession, store_root, schema)
-    return _run(updates, checkpoint, _store_sink(store), once)
+_PROFILE_TYPES = {"n_rows": "long", "min_new_cases": "double", "max_new_cases": "double", "na_new_cases": "long", "na_people_vaccinated": "long", "min_date": "date", "max_date": "date"}
+PROFILE_SCHEMA = T.StructType([T.StructField(name, {"long": T.LongType(), "double": T.DoubleType(), "date": T.DateType()}[kind]) for name, kind in _PROFILE_TYPES.items()])
 
 
-# ---------------------------------------------------------------- running profile
-
-PROFILE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("n_rows", T.LongType(), True),
-        T.StructField("min_new_cases", T.DoubleType(), True),
-        T.StructField("max_new_cases", T.DoubleType(), True),
-        T.StructField("na_new_cases", T.LongType(), True),
-        T.StructField("na_people_vaccinated", T.LongType(), True),
-        T.StructField("min_date", T.DateType(), True),
-        T.StructField("max_date", T.DateType(), True),
-    ]
-)
-
-
-def profile_updates(stream: DataFrame) -> DataFrame:
-    """Running profile counters as one global streaming aggregate."""
-    cases = parse_number("new_cases")
-    day = parse_day("date")
-    return stream.agg(
+def profile_counts(rows: DataFrame) -> DataFrame:
+    """What the profile needs to know of some rows, as one row. Counts add up, and extremes combine."""
+    cases, day = parse_number("new_cases"), parse_day("date")
+    return rows.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(cases).alias("min_new_cases"),
         F.max(cases).alias("max_new_cases"),
@@ -294,39 +115,24 @@ def profile_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_profile(stream: DataFrame, store_root: str, checkpoint: str, once: bool = True):
-    """Start the running profile; each update replaces the stored counter row."""
-    store = profile_store(stream.sparkSession, store_root)
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        if not _done(store, epoch_id):
-            store.append(batch, epoch_id)
-            store.compact(min_parts=COMPACT_EVERY)
-
-    return _run(profile_updates(stream), checkpoint, on_batch, once)
-
-
-def profile_store(spark: SparkSession, root: str) -> PanelStore:
-    """The running profile counters; the newest row is current."""
-    return PanelStore(spark, root, PROFILE_STATE_SCHEMA, view="latest")
-
-
-def profile_from_state(state: DataFrame) -> DataFrame:
-    """The ten-field profile from the running counters."""
-    names = ", ".join(OBSERVATION_COLUMNS)
-    types = ", ".join(
-        f"{c}:{'bigint' if c in ('seq', 'batch_id') else 'date' if c == 'date' else 'string'}"
-        for c in OBSERVATION_COLUMNS
-    )
-    n = F.col("n_rows")
-    return state.select(
-        n.alias("n_rows"),
+    """Start the running profile: a row of counts for each micro-batch."""
+    return store_batches(stream, store_root, checkpoint, profile_counts, once)
+
+
+def stored_profile(spark: SparkSession, store_root: str) -> DataFrame:
+    """The ten-field profile of all rows read so far."""
+    combine = {"min": F.min, "max": F.max}
+    counts = read_parts(spark, store_root, PROFILE_SCHEMA).agg(*[combine.get(c[:3], F.sum)(c).alias(c) for c in PROFILE_SCHEMA.fieldNames()])
+    types = ", ".join(f"{f.name}:{'date' if f.name == 'date' else f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA.fields)
+    rows = F.coalesce("n_rows", F.lit(0))
+    return counts.select(
+        rows.alias("n_rows"),
         F.lit(len(OBSERVATION_COLUMNS)).cast("int").alias("n_columns"),
-        F.lit(names).alias("columns"),
+        F.lit(", ".join(OBSERVATION_COLUMNS)).alias("columns"),
         F.lit(types).alias("dtypes"),
         "min_new_cases",
         "max_new_cases",
-        F.try_divide(F.col("na_new_cases").cast("double"), n.cast("double")).alias("pct_na_new_cases"),
-        F.try_divide(F.col("na_people_vaccinated").cast("double"), n.cast("double")).alias("pct_na_people_vaccinated"),
+        *[F.try_divide(F.col(f"na_{c}").cast("double"), rows.cast("double")).alias(f"pct_na_{c}") for c in ("new_cases", "people_vaccinated")],
         "min_date",
         "max_date",
     ).select(*PROFILE_COLUMNS)

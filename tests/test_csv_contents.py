@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
+import tempfile
 
 import duckdb
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ from tests.conftest import dataset
 REQUIRED = ["country", "date", "new_cases", "people_vaccinated", "population"]
 
 
+def _load(files):
+    return load_csv_contents(files, os.path.join(tempfile.mkdtemp(prefix="contents-"), "landed"))
+
+
 def _files(spark, *contents):
     rows = [(i + 1, f"file-{i + 1}.csv", dt.datetime(2021, 1, 1) - dt.timedelta(days=i), c) for i, c in enumerate(contents)]
     return spark.createDataFrame(rows, "file_id long, file_name string, landed_at timestamp, content string")
@@ -43,7 +49,7 @@ def test_quotes_line_ends_and_column_order(spark):
         "country,date,new_cases,people_vaccinated,population",
         '"",date,country\n1,2,3\n',
     )
-    got = [tuple(r)[1:] for r in load_csv_contents(files).orderBy("seq").collect()]
+    got = [tuple(r)[1:] for r in _load(files).orderBy("seq").collect()]
     assert got == [
         ("C", "2021-01-03", "7", "8", "9"),
         ('A, "B"', "2021-01-01", "1", "2", "3"),
@@ -58,7 +64,7 @@ def test_the_last_record_of_a_key_wins(spark):
     early, late = head + "A,2021-01-01,1,1,1\nA,2021-01-01,2,1,1\n", head + "A,2021-01-02,3,1,1\nA,2021-01-01,4,1,1\n"
     for contents, expected in (((late, early), [2.0, 3.0]), ((early, late), [2.0, 3.0])):
         # The file given last landed first.
-        clean = clean_observations(load_csv_contents(_files(spark, *contents)), None, dt.date(2022, 1, 1))
+        clean = clean_observations(_load(_files(spark, *contents)), None, dt.date(2022, 1, 1))
         got = [r.new_cases for r in clean.orderBy("date").collect()]
         assert got == ([4.0, 3.0] if contents[0] is late else expected)
 
@@ -66,7 +72,7 @@ def test_the_last_record_of_a_key_wins(spark):
 def test_parses_the_stored_files_like_the_csv_module(spark):
     data_dir = dataset("sf0.01")
     stored = duckdb.sql(f"SELECT landed_at, file_id, content FROM '{data_dir}/csv_files.parquet'").fetchall()
-    records = load_csv_contents(spark.read.parquet(f"{data_dir}/csv_files.parquet"))
+    records = _load(spark.read.parquet(f"{data_dir}/csv_files.parquet"))
     assert [tuple(r)[1:] for r in records.orderBy("seq").collect()] == _parsed(stored)
 
 
@@ -74,7 +80,7 @@ def test_daily_run_reports_the_clean_panel_of_the_files(spark):
     data_dir = dataset("odd")
     verdicts = {r["check"]: r for r in jobs.daily_run_from_csv(spark, data_dir).collect()}
     assert set(verdicts) == {"future_dates", "keys", "incidence_range"}
-    records = load_csv_contents(spark.read.parquet(f"{data_dir}/csv_files.parquet"))
+    records = _load(spark.read.parquet(f"{data_dir}/csv_files.parquet"))
     selected = records.where(F.col("country").isNotNull()).count()
     assert verdicts["keys"].details["evaluated_rows"] == str(selected)
     assert jobs.clean_csv_files(spark, data_dir).count() > 0

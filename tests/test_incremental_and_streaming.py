@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daypanel.operators import cleaning, metrics, profile, quality
 from daypanel.plans import incremental, vintage
+from daypanel.plans.drop_folders import add_parts
 from daypanel.streaming import panel as sp
 from tests.helpers import raw_rows, series
 
@@ -103,6 +104,16 @@ def test_upsert_equals_clean_up_to_the_drop(spark, drop):
     _same(incremental.upsert_clean_panel(raw, drop, store, None, AS_OF), expected)
 
 
+def test_upsert_merges_drops_that_land_late(spark):
+    raw, _ = _drops(spark)
+    store = tempfile.mkdtemp(prefix="late-")
+    on_time = raw.where("batch_id IN (1, 2, 4)")
+    _same(incremental.upsert_clean_panel(on_time, 4, store, None, AS_OF), cleaning.clean_observations(on_time, None, AS_OF))
+    _same(incremental.upsert_clean_panel(raw, 4, store, None, AS_OF), cleaning.clean_observations(raw, None, AS_OF))
+    # An earlier drop's panel doesn't show what came with later ones.
+    _same(incremental.upsert_clean_panel(raw, 2, store, None, AS_OF), cleaning.clean_observations(raw.where("batch_id <= 2"), None, AS_OF))
+
+
 def _land(raw, landing, batch_ids):
     for b in batch_ids:
         raw.where(F.col("batch_id") == b).coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"drop={b}"))
@@ -112,67 +123,55 @@ def _stream(spark, landing):
     return sp.observation_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
 
 
-def test_streaming_panel_and_metrics_through_a_restart(spark):
-    raw, _ = _drops(spark)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    root = tempfile.mkdtemp(prefix="stream-")
+def _stream_days(spark, landing, root, *metric_names):
+    """Run the streaming job over what has landed, with metrics kept current beside it."""
     store, checkpoint = sp.paths(root)
-    refresh_inc, inc_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
+    refresh = [sp.metric_refresher(spark, m, store, os.path.join(root, m)) for m in metric_names]
+    sp.start_day_summaries(_stream(spark, landing), store, checkpoint, after=lambda batch_id: [r(batch_id) for r in refresh]).awaitTermination()
+    return store
 
-    _land(raw, landing, [1, 2])
-    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, on_panel=refresh_inc).awaitTermination()
-    # the query stopped; more drops land, including late and older-seq rows, and it restarts
-    _land(raw, landing, [3, 4])
-    refresh_inc, inc_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
-    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, on_panel=refresh_inc).awaitTermination()
 
-    expected = cleaning.clean_observations(raw, None, AS_OF)
-    _same(sp.stored_clean_panel(spark, store, AS_OF), expected)
-    _same(inc_store.state().select("date", "country", "incidence_7d"), metrics.incidence_7d(expected))
-
-
-def test_streaming_growth_counters_and_profile(spark):
+def test_streaming_panel_and_metrics_through_a_restart(spark):
     raw, _ = _drops(spark)
-    landing = tempfile.mkdtemp(prefix="landing-")
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    names = ("incidence_7d", "growth_factor_7d")
+    # More drops land after a stop, including late rows, older versions and a day that loses its figures.
+    for drops in ([1], [3, 2], [4]):
+        _land(raw, landing, drops)
+        store = _stream_days(spark, landing, root, *names)
+        landed = spark.read.parquet(os.path.join(landing, "*"))
+        expected = cleaning.clean_observations(landed, None, AS_OF)
+        _same(sp.stored_clean_panel(spark, store, AS_OF), expected)
+        for name in names:
+            _same(sp.stored_metric(spark, name, os.path.join(root, name), AS_OF), getattr(metrics, name)(expected))
+
+
+def test_streaming_counters_and_profile(spark):
+    raw, _ = _drops(spark)
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
     _land(raw, landing, [1, 3, 2, 4])
-    root = tempfile.mkdtemp(prefix="stream-")
-
-    store, checkpoint = sp.paths(os.path.join(root, "panel"))
-    refresh, growth_store = sp.metric_refresher(spark, "growth_factor_7d", os.path.join(root, "growth"))
-    sp.start_clean_panel(_stream(spark, landing), store, checkpoint, on_panel=refresh).awaitTermination()
-    expected_panel = cleaning.clean_observations(raw, None, AS_OF)
-    _same(growth_store.state(), metrics.growth_factor_7d(expected_panel))
-
-    store, checkpoint = sp.paths(os.path.join(root, "audit"))
-    sp.start_key_summary(sp.audit_updates(_stream(spark, landing)), sp.KEY_SUMMARY_SCHEMA, store, checkpoint).awaitTermination()
-    audit = sp.audit_from_summary(sp.summary_store(spark, store, sp.KEY_SUMMARY_SCHEMA).state(), AS_OF)
-    _same(audit, cleaning.cleaning_audit(raw, None, AS_OF))
-
-    store, checkpoint = sp.paths(os.path.join(root, "keys"))
-    sp.start_key_summary(sp.key_check_updates(_stream(spark, landing)), sp.KEY_CHECK_SCHEMA, store, checkpoint).awaitTermination()
-    keys = sp.key_check_from_summary(sp.summary_store(spark, store, sp.KEY_CHECK_SCHEMA).state())
-    _same(keys, quality.check_keys(raw, None))
+    days = incremental.stored_days(spark, _stream_days(spark, landing, root))
+    _same(cleaning.audit_days(days, None, AS_OF), cleaning.cleaning_audit(raw, None, AS_OF))
+    _same(quality.raw_verdicts(days, None, AS_OF, 0)[1], quality.check_keys(raw, None))
 
     store, checkpoint = sp.paths(os.path.join(root, "profile"))
     sp.start_profile(_stream(spark, landing), store, checkpoint).awaitTermination()
-    prof = sp.profile_from_state(sp.profile_store(spark, store).state())
-    _same(prof, profile.profile_table(raw))
+    _same(sp.stored_profile(spark, store), profile.profile_table(raw))
 
 
 def test_replayed_micro_batch_catches_up_the_metrics(spark):
     raw, _ = _drops(spark)
     root = tempfile.mkdtemp(prefix="replay-")
-    panel_store = sp.panel_store(spark, os.path.join(root, "panel"))
-    refresh, metric_store = sp.metric_refresher(spark, "incidence_7d", os.path.join(root, "inc"))
-    winners = sp.winner_updates(raw)
-    # The panel commit of micro-batch 0 succeeded but its metric refresh never ran.
-    sp._store_sink(panel_store)(winners, 0)
-    assert metric_store.state().count() == 0
-    # The replayed micro-batch leaves the panel as is and completes the refresh.
-    sp._store_sink(panel_store, after=refresh)(winners, 0)
-    assert panel_store.last_commit()[0] == 0
-    expected = metrics.incidence_7d(cleaning.clean_observations(raw, None, AS_OF))
-    _same(metric_store.state().select("date", "country", "incidence_7d"), expected)
+    store, metric_root = os.path.join(root, "store"), os.path.join(root, "incidence")
+    # Micro-batch 0 was stored, but the job stopped before it refreshed the metric.
+    part = cleaning.summarise_days(raw).withColumn("part", F.lit(0).cast("bigint"))
+    add_parts(part, store)
+    assert sp.stored_metric(spark, "incidence_7d", metric_root, AS_OF).count() == 0
+    add_parts(part, store)
+    sp.metric_refresher(spark, "incidence_7d", store, metric_root)(0)
+    clean = cleaning.clean_observations(raw, None, AS_OF)
+    _same(sp.stored_clean_panel(spark, store, AS_OF), clean)
+    _same(sp.stored_metric(spark, "incidence_7d", metric_root, AS_OF), metrics.incidence_7d(clean))
 
 
 @pytest.mark.parametrize("order", [[4, 3, 2, 1], [2, 4, 1, 3]])
@@ -180,10 +179,9 @@ def test_streaming_panel_ignores_arrival_order(spark, order):
     raw, _ = _drops(spark)
     landing = tempfile.mkdtemp(prefix="landing-")
     root = tempfile.mkdtemp(prefix="order-")
-    store, checkpoint = sp.paths(root)
     for b in order:
         _land(raw, landing, [b])
-        sp.start_clean_panel(_stream(spark, landing), store, checkpoint).awaitTermination()
+        store = _stream_days(spark, landing, root)
     _same(sp.stored_clean_panel(spark, store, AS_OF), cleaning.clean_observations(raw, None, AS_OF))
 
 
@@ -195,36 +193,3 @@ def test_scale_settings_size_partitions():
     huge = scale_settings(100 * 1024**4, cores=8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == 32000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
-
-
-def test_compaction_keeps_every_view(spark):
-    raw, batches = _drops(spark)
-    store_root = tempfile.mkdtemp(prefix="compact-")
-    expected = cleaning.clean_observations(raw, None, AS_OF)
-    # Fold parts into a base after every second drop; stop after three drops, then resume.
-    incremental.incremental_batch_load(raw, batches, store_root, None, AS_OF, max_drops=3, compact_every=2)
-    result = incremental.incremental_batch_load(raw, batches, store_root, None, AS_OF, compact_every=2)
-    _same(result, expected)
-
-    from daypanel.plans.panel_store import PanelStore
-
-    counters = PanelStore(spark, tempfile.mkdtemp(prefix="latest-"), sp.KEY_CHECK_SCHEMA, view="latest_by_key")
-    rows = [("A", dt.date(2021, 3, 1), 1, 0, 0), ("B", None, 2, 1, 0)]
-    schema = sp.KEY_CHECK_SCHEMA
-    counters.append(spark.createDataFrame(rows, schema), 1)
-    counters.compact()
-    counters.append(spark.createDataFrame([("A", dt.date(2021, 3, 1), 5, 0, 1)], schema), 2)
-    assert sorted(map(tuple, counters.state().collect()), key=str) == sorted(
-        [("A", dt.date(2021, 3, 1), 5, 0, 1), ("B", None, 2, 1, 0)], key=str
-    )
-
-    groups = PanelStore(spark, tempfile.mkdtemp(prefix="groups-"), sp.METRIC_SCHEMAS["incidence_7d"],
-                        view="latest_by_group", keys=("country",))
-    inc = sp.METRIC_SCHEMAS["incidence_7d"]
-    first = spark.createDataFrame([(dt.date(2021, 3, 7), "A", 1.0), (dt.date(2021, 3, 7), "B", 2.0)], inc)
-    groups.append(first, 1, touched=first.select("country"))
-    groups.compact()
-    # B is touched again and loses all its rows; A keeps its rows from the base.
-    emptied = spark.createDataFrame([], inc)
-    groups.append(emptied, 2, touched=spark.createDataFrame([("B",)], "country string"))
-    assert [tuple(r) for r in groups.state().collect()] == [(dt.date(2021, 3, 7), "A", 1.0)]

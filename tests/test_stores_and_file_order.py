@@ -11,7 +11,7 @@ import pytest
 from daypanel import jobs
 from daypanel.operators import cleaning
 from daypanel.plans import incremental
-from daypanel.plans.panel_store import PanelStore, key_winners
+from daypanel.plans.drop_folders import add_parts, finished_parts
 from daypanel.sources.csv_drops import scan_csv, scan_csv_drops
 from tests.helpers import raw_rows, series
 
@@ -60,7 +60,7 @@ def test_one_store_serves_an_earlier_and_a_later_day(spark):
     for day, rows in ((dt.date(2021, 3, 2), 2), (dt.date(2021, 3, 4), 4)):
         panel = incremental.incremental_batch_load(raw, _batches(spark), store, None, day)
         assert panel.count() == rows == cleaning.clean_observations(raw, None, day).count()
-    assert PanelStore(spark, store).last_commit() == (0, [1])
+    assert finished_parts(spark, store) == {1}
 
 
 def test_datasets_with_the_same_last_name_keep_apart(spark):
@@ -82,13 +82,40 @@ def test_an_earlier_result_can_be_read_after_another_run(spark):
     assert first.count() == 3
 
 
-def test_a_stop_before_the_rename_leaves_the_last_commit(spark):
-    root = tempfile.mkdtemp(prefix="commit-")
-    store = PanelStore(spark, root)
-    store.append(key_winners(raw_rows(spark, series("X", [1, 2]))), 1)
-    open(os.path.join(root, "commits", "0000000001.json.stopped.draft"), "w").close()
-    again = PanelStore(spark, root)
-    assert again.last_commit() == (0, [1])
-    again.commit([1, 2])
-    with pytest.raises(Exception, match="exist"):
-        store.commit([1, 3])
+def test_pieces_of_a_large_file_stay_in_order(spark):
+    """A file that several tasks read gives the order of its lines, also beside small files that share a task."""
+    lines = [f"X{i % 50},2021-01-01,{i},1,10" for i in range(3000)]
+    root = _files(a="\n".join([HEAD.strip(), "X0,2021-01-01,-1,1,10"]), b="\n".join([HEAD.strip(), *lines]), c="\n".join([HEAD.strip(), "X1,2021-01-01,7,1,10"]))
+    piece = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(piece)
+    spark.conf.set(piece, "4096")
+    try:
+        raw = scan_csv_drops(spark, root, multi_line=False)
+        assert spark.read.text(root).rdd.getNumPartitions() > 10
+        assert [int(r["new_cases"]) for r in raw.orderBy("seq").collect()] == [-1, *range(3000), 7]
+    finally:
+        spark.conf.set(piece, before)
+
+
+def test_a_stop_while_naming_parts_loses_nothing(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="parts-"), "store")
+    rows = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "part long, value long")
+    # The process stops after the first folder got its name.
+    from daypanel.plans import drop_folders
+
+    real = drop_folders.filesystem
+
+    def stopping(spark, path):
+        if path.endswith("/part=2"):
+            raise KeyboardInterrupt
+        return real(spark, path)
+
+    monkeypatch.setattr(drop_folders, "filesystem", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        add_parts(rows, root, [1, 2, 3])
+    monkeypatch.undo()
+    assert finished_parts(spark, root) == {1}
+    add_parts(rows.withColumn("value", rows["value"] + 1), root, [1, 2, 3, 4])
+    assert finished_parts(spark, root) == {1, 2, 3, 4}
+    read = drop_folders.read_parts(spark, root, rows.schema)
+    assert sorted((r["part"], r["value"]) for r in read.collect()) == [(1, 10), (2, 21), (3, 31)]
