@@ -1,13 +1,14 @@
 """Link documents whose word shingles overlap, with a forest of MinHash prefix tries.
 
-A tree of the forest orders the documents by a few MinHash values. Similar documents share a prefix in
-some tree; the matched prefix is shortened until the share of similar pairs that meet in at least
-one tree reaches the target recall. Pairs that meet are compared by short sketches first. What these
-connect is then compared in full, so that every reported link is exact.
+A tree of the forest is a trie of the documents by a few MinHash values, kept as a sorted list. Documents first meet those that share
+their whole path. Then the path is shortened step by step, and only documents that nothing connects yet are
+compared, until similar pairs meet in some tree with the target recall. Short sketches stand for the texts here. What
+they connect is then compared in full, so that every reported link is exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.llm.common import stored
+from daypanel.llm.common import row_key, stored
 from daypanel.llm.components import connected_components, local_components
 from daypanel.llm.tokens import WORD_BYTES, Block, blocks, lowered, mix, range_hashes, run_hashes, whole_groups, word_bounds
 
@@ -24,8 +25,16 @@ SHINGLE_WORDS = 5
 TREES, DEPTH = 20, 6
 #: MinHash values of which a sketch holds a byte each.
 SKETCH = 60
-#: Rows that are compared with one another at once.
+#: Rows of a group that are compared with one another at once.
 MOST_TOGETHER = 1000
+#: In a trie, all rows of up to this many under one prefix are compared.
+FEW_TOGETHER = 64
+#: Rows under one prefix that a task compares. More of them are cut into parts, and each two parts meet in a task of their own.
+MOST_UNDER_PREFIX = 20_000
+#: Sketch values that are compared at once.
+COMPARED = 1 << 25
+#: At most so many texts can have more than their reciprocal of all rows as copies; these are dealt into as many slices.
+HOT_TEXTS, SLICES = 1000, 64
 #: Bytes of text in a part of a large group.
 PART_BYTES = 8 << 20
 
@@ -33,13 +42,23 @@ _FACTORS = np.random.default_rng(7).integers(1, 2**31, TREES * DEPTH, dtype=np.u
 
 
 def prefix_length(similarity: float, recall: float) -> int:
-    """The longest prefix by which pairs of this similarity meet in some tree with the given probability."""
+    """How far paths are shortened: to the longest prefix by which pairs of this similarity meet in some tree with the given probability."""
     for length in range(DEPTH, 1, -1):
         if 1 - (1 - similarity**length) ** TREES >= recall:
             return length
     return 1
 
 
+def least_agreement(similarity: float, recall: float) -> int:
+    """In how many values of the sketch pairs of this similarity agree at least, with the given probability."""
+    below = 0.0
+    for agree in range(SKETCH + 1):
+        below += math.comb(SKETCH, agree) * similarity**agree * (1 - similarity) ** (SKETCH - agree)
+        if below > 1 - recall:
+            return agree
+    return SKETCH
+
+
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all shingles, the texts that they are from, and a hash of each text's words.
 
@@ -65,7 +84,7 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``node``, ``content`` (a hash of the words) and ``signature`` (MinHash values) of every row that has words."""
+    """Every row with ``content`` (a hash of its words) and ``signature`` (MinHash values) instead of its text; both are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in blocks(batches):
@@ -75,50 +94,68 @@ def signatures(docs: DataFrame) -> DataFrame:
             low = (found >> np.uint64(32)).astype(np.uint32)
             for i, factor in enumerate(_FACTORS if len(texts) else []):
                 values[:, i] = np.minimum.reduceat((low ^ factor) * factor, first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(pa.array(texts)), pa.array(content[texts].view(np.int64)), pa.array([v.tobytes() for v in values], pa.binary())],
-                names=["node", "content", "signature"],
-            )
+            signature: list[bytes | None] = [None] * len(block)
+            for text, value in zip(texts, values):
+                signature[text] = value.tobytes()
+            wordless = np.ones(len(block), bool)
+            wordless[texts] = False
+            kept = [batch.column(c) for c in ("doc_id", "node", "key")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(content.view(np.int64), mask=wordless), pa.array(signature, pa.binary())], names=names)
 
-    return docs.select("node", "text").mapInArrow(sign, "node bigint, content bigint, signature binary")
+    names = ["doc_id", "node", "key", "content", "signature"]
+    return docs.select("doc_id", "node", "key", "text").mapInArrow(sign, "doc_id bigint, node bigint, key bigint, content bigint, signature binary")
 
 
-def _similar_rows(keys: np.ndarray, sketches: np.ndarray, least: int) -> np.ndarray:
-    """For each row, a row of the same key that sketches connect it to. ``keys`` are sorted.
+def _alike(a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
+    return (a == b).sum(-1, dtype=np.uint8) >= least
+
+
+def _connect_many(sketches: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all similar ones, for rows in the order of their paths.
 
-    Up to ``MOST_TOGETHER`` rows of a key are all compared. Of a longer run, each further part is compared
-    with itself and with one row for each set connected so far.
+    Neighbours share the longest paths, so comparing each row with the next few mostly connects what belongs together. All rows outside the
+    largest set found this way are then compared with every row.
     """
+    n = len(sketches)
+    near = [(i, i + shift) for shift in range(1, 9) for i in [np.flatnonzero(_alike(sketches[:-shift], sketches[shift:], least))]]
+    a, b = (np.concatenate(x) for x in zip(*near))
+    sets = local_components(n, a, b)
+    others = np.flatnonzero(sets != np.bincount(sets).argmax())
+    found = [(a, b)]
+    step = max(1, COMPARED // (n * SKETCH))
+    for low in range(0, len(others), step):
+        rows = others[low : low + step]
+        row, column = np.nonzero(_alike(sketches[rows, None], sketches, least))
+        # One row of each set is enough to connect to it.
+        _, once = np.unique(row * n + sets[column], return_index=True)
+        found.append((rows[row[once]], column[once]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _similar_rows(keys: np.ndarray, sketches: np.ndarray, least: int) -> np.ndarray:
+    """For each row, the first row of the same key that similar sketches connect it to. Rows are sorted by key and path."""
     a, b = [], []
     begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     sizes = np.diff(np.r_[begins, len(keys)])
-    small = np.repeat(sizes <= MOST_TOGETHER, sizes)
-    at, shift = np.flatnonzero(small), 1
+    at, shift = np.flatnonzero(np.repeat(sizes <= FEW_TOGETHER, sizes)), 1
     while len(at):
         at = at[at + shift < len(keys)]
         at = at[keys[at] == keys[at + shift]]
-        like = at[(sketches[at] == sketches[at + shift]).sum(1) >= least]
+        like = at[_alike(sketches[at], sketches[at + shift], least)]
         a.append(like)
         b.append(like + shift)
         shift += 1
-    for begin, size in zip(begins[sizes > MOST_TOGETHER], sizes[sizes > MOST_TOGETHER]):
-        roots = np.zeros(0, np.int64)
-        for low in range(begin, begin + size, MOST_TOGETHER):
-            rows = np.arange(low, min(low + MOST_TOGETHER, begin + size))
-            known = np.concatenate([roots, rows])
-            pairs = [(np.full(len(like), i), like) for i, r in enumerate(known) if len(like := np.flatnonzero((sketches[known] == sketches[r]).sum(1) >= least))]
-            x, y = (np.concatenate(p) for p in zip(*pairs))
-            a.append(known[x])
-            b.append(known[y])
-            roots = known[np.unique(local_components(len(known), x, y))]
+    for begin, size in zip(begins[sizes > FEW_TOGETHER], sizes[sizes > FEW_TOGETHER]):
+        x, y = _connect_many(sketches[begin : begin + size], least)
+        a.append(x + begin)
+        b.append(y + begin)
     return local_components(len(keys), np.concatenate(a), np.concatenate(b)) if a else np.arange(len(keys))
 
 
 def candidate_links(signed: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """``a`` and ``b``: documents that share a prefix in some tree and have similar sketches."""
-    length = prefix_length(similarity, recall)
-    # Of a thousand pairs at the threshold, all but one agree in at least this many values of the sketch.
-    least = int(SKETCH * similarity - 3.1 * (SKETCH * similarity * (1 - similarity)) ** 0.5)
+    """``a`` and ``b``: pairs of keys that connect all documents which share a prefix in some tree and have similar sketches."""
+    # Trees and sketch may each miss half of what the recall allows.
+    length, least = prefix_length(similarity, (1 + recall) / 2), least_agreement(similarity, (1 + recall) / 2)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,18 +164,27 @@ def candidate_links(signed: DataFrame, similarity: float, recall: float) -> Data
             sketch = pa.array([s.tobytes() for s in sketch], pa.binary())
             for tree in range(TREES):
                 prefix = run_hashes(values[:, tree, :length].astype(np.uint64).ravel(), length)[::length] + np.uint64(tree)
-                yield pa.RecordBatch.from_arrays([pa.array(mix(prefix).view(np.int64)), batch.column("node"), sketch], names=["prefix", "node", "sketch"])
+                # Of the rest of the path, a byte of each value is enough to sort by.
+                rest = pa.array([v.tobytes() for v in values[:, tree, length:].astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(mix(prefix).view(np.int64)), rest, batch.column("key"), sketch], names=["prefix", "path", "key", "sketch"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "prefix"):
-            keys, nodes = table["prefix"].to_numpy(), table["node"].to_numpy()
+            prefixes, keys = table["prefix"].to_numpy(), table["key"].to_numpy()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-            like = _similar_rows(keys, sketches, least)
-            linked = np.flatnonzero(nodes != nodes[like])
-            yield pa.RecordBatch.from_pydict({"a": nodes[linked], "b": nodes[like[linked]]})
+            like = _similar_rows(prefixes, sketches, least)
+            linked = np.flatnonzero(keys != keys[like])
+            yield pa.RecordBatch.from_pydict({"a": keys[linked], "b": keys[like[linked]]})
 
-    planted = signed.select("node", "signature").mapInArrow(plant, "prefix bigint, node bigint, sketch binary")
-    return planted.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(meet, "a bigint, b bigint").distinct()
+    planted = signed.select("key", "signature").mapInArrow(plant, "prefix bigint, path binary, key bigint, sketch binary")
+    crowded = planted.groupBy("prefix").count().where(F.col("count") > MOST_UNDER_PREFIX)
+    crowded = stored(crowded.select(F.col("prefix").alias("crowded"), F.ceil(F.col("count") * 2 / MOST_UNDER_PREFIX).alias("parts")), "crowded-prefixes")
+    if not crowded.isEmpty():
+        part = F.pmod(F.xxhash64("key"), "parts")
+        pair = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.xxhash64("prefix", F.least(part, other), F.greatest(part, other))))
+        split = planted.join(crowded, F.col("prefix") == F.col("crowded")).select(pair.alias("prefix"), "path", "key", "sketch")
+        planted = planted.join(crowded, F.col("prefix") == F.col("crowded"), "left_anti").union(split)
+    return planted.repartition("prefix").sortWithinPartitions("prefix", "path").mapInArrow(meet, "a bigint, b bigint").distinct()
 
 
 def _overlaps(found: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,43 +209,47 @@ def _overlaps(found: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """``node``, ``n_links`` and ``like``: how many similar documents each has in a part of its group, and one it is connected to.
+    """``key``, ``n_links`` and ``like``: how many similar documents each has in a part of its group, and one it is connected to.
 
     A group is cut into parts by its size, and each two parts meet in a task of their own. So no task holds
     more than two parts, and links are counted where they are found instead of being written out.
     """
-    texts = docs.join(groups.withColumnRenamed("node", "group_node"), F.col("node") == F.col("group_node"))
-    sizes = docs.join(groups.withColumnRenamed("node", "group_node"), F.col("node") == F.col("group_node")).groupBy("component").agg(
+    texts = docs.join(groups.withColumnRenamed("node", "group_key"), F.col("key") == F.col("group_key"))
+    sizes = texts.groupBy("component").agg(
         F.greatest(F.ceil(F.sum(F.octet_length("text")) / PART_BYTES), F.ceil(F.count("*") / MOST_TOGETHER)).alias("parts")
     )
     large = sizes.where("parts > 1").withColumnRenamed("component", "large")
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1)))
     others = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
     dealt = (
         texts.join(large, F.col("component") == F.col("large"), "left")
-        .select("node", "text", "component", part.alias("part"), F.explode(others).alias("other"))
-        .select("node", "text", "part", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("pair"), (F.col("part") == F.col("other")).alias("own"))
+        .select("key", "text", "component", part.alias("part"), F.explode(others).alias("other"))
+        .select("key", "text", "part", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("pair"), (F.col("part") == F.col("other")).alias("own"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "pair"):
             pairs = table["pair"].to_numpy()
-            nodes, parts, own = table["node"].to_numpy(), table["part"].to_numpy(), table["own"].to_numpy()
+            nodes, parts, own = table["key"].to_numpy(), table["part"].to_numpy(), table["own"].to_numpy()
             texts = table["text"].cast(pa.binary()).to_pylist()
             bounds = np.r_[np.flatnonzero(np.r_[True, np.diff(pairs) != 0]), len(pairs)]
             counts, like = np.zeros(len(pairs), np.int64), nodes.copy()
             for low, high in zip(bounds[:-1], bounds[1:]):
                 found, owner, _ = shingles(Block(texts[low:high]))
+                # A repeated row has its key again and counts once.
+                once = np.zeros(high - low, bool)
+                once[np.unique(nodes[low:high], return_index=True)[1]] = True
                 both, sizes = _overlaps(found, owner, high - low)
                 linked = both >= similarity * (sizes[:, None] + sizes - both) - 1e-6
                 linked &= nodes[low:high, None] != nodes[low:high]
                 # Documents of one part are compared where the part meets itself.
                 linked &= own[low:high, None] | (parts[low:high, None] != parts[low:high])
+                linked &= once & once[:, None]
                 counts[low:high] = linked.sum(1)
                 like[low:high] = nodes[low:high][local_components(high - low, *np.nonzero(linked))]
-            yield pa.RecordBatch.from_pydict({"node": nodes, "n_links": counts, "like": like})
+            yield pa.RecordBatch.from_pydict({"key": nodes, "n_links": counts, "like": like})
 
-    return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "node bigint, n_links bigint, like bigint")
+    return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "key bigint, n_links bigint, like bigint")
 
 
 def node_id(doc_id: Column, text: Column) -> Column:
@@ -208,34 +258,47 @@ def node_id(doc_id: Column, text: Column) -> Column:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """Classes of similar documents: ``doc_id``, ``node``, ``class_id``, ``n_links`` and ``n_copies``.
+    """Classes of similar documents: ``doc_id``, ``class_id``, ``n_links``, ``n_copies``, ``key`` and ``class_key``, a row for each of ``docs``.
 
     Two documents are linked if the Jaccard similarity of their sets of five-word shingles is at least
     ``similarity``; links connect them to a class, which has the smallest id in it. ``n_links`` counts the other
-    texts that a document is linked to, and ``n_copies`` the documents that have the same words, itself included.
+    texts that a document is linked to, and ``n_copies`` the rows that have the same words, itself included. ``key`` tells rows
+    with different ids or texts apart, and ``class_key`` is that of the one which gives its class the id.
 
-    Documents without words are linked to nothing. Rows without an id take part with a number made from their text
-    (``node``). Rows that share an id count as one document. An empty table gives no rows.
+    Documents without words are linked to nothing. Rows without an id take part with a number made from their text. Rows that
+    share an id but not the text are documents of their own. Repeated rows are copies of one another. An empty table gives no rows.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", node_id(F.col("doc_id"), F.col("text")))
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", text.alias("text"), node_id(F.col("doc_id"), text).alias("node"), row_key(F.col("doc_id"), text).alias("key"))
     signed = stored(signatures(rows), "signatures")
-    copies = stored(signed.groupBy("content").agg(F.min("node").alias("first"), F.count("*").alias("n_copies")), "copies")
-    firsts = signed.join(copies, (signed["content"] == copies["content"]) & (signed["node"] == copies["first"]), "left_semi")
-    groups = stored(connected_components(candidate_links(firsts, similarity, recall)), "groups")
+    # Copies have the same signature; the one with the smallest id stands for all.
+    copies = signed.where("content IS NOT NULL").groupBy("content").agg(
+        F.min(F.struct("node", "key")).alias("first"), F.any_value("signature").alias("signature"), F.count("*").alias("n_copies")
+    )
+    copies = stored(copies.select("content", "first.*", "signature", "n_copies"), "copies")
+    groups = stored(connected_components(candidate_links(copies, similarity, recall)), "groups")
     links = stored(verified_links(rows, groups, similarity), "links")
-    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = connected_components(links.select(F.col("node").alias("a"), F.col("like").alias("b")))
-    known = counted.join(classes, "node", "left").select(F.col("node").alias("first"), "n_links", "component")
-    found = signed.select("node", "content").distinct().join(copies, "content").join(known, "first", "left")
-    result = found.select(F.col("node").alias("found_node"), F.coalesce("component", "first").alias("class_id"), "n_links", "n_copies")
-    return (
-        rows.select("doc_id", "node")
-        .join(result, F.col("node") == F.col("found_node"), "left")
-        .select(
-            "doc_id",
-            "node",
-            F.coalesce("class_id", "node").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"),
-        )
+    counted = links.groupBy(F.col("key").alias("linked")).agg(F.sum("n_links").alias("n_links"))
+    members = connected_components(links.select(F.col("key").alias("a"), F.col("like").alias("b"))).withColumnRenamed("node", "linked")
+    members = members.join(copies.select("node", "key"), F.col("linked") == F.col("key"))
+    classes = members.groupBy("component").agg(F.min(F.struct("node", "key")).alias("class"))
+    known = members.join(classes, "component").select(F.col("key").alias("member"), "class")
+    result = (
+        copies.join(known, F.col("key") == F.col("member"), "left")
+        .join(counted, F.col("key") == F.col("linked"), "left")
+        .select(F.col("content").alias("known_content"), F.coalesce("class", F.struct("node", "key")).alias("class"), "n_links", "n_copies")
+    )
+    # A text with very many copies has its result in several slices. There are few such texts, whatever the size of the table.
+    most = signed.count() // HOT_TEXTS
+    hot = F.broadcast(copies.where(F.col("n_copies") > most).select(F.col("content").alias("hot")))
+    dealt = signed.join(hot, F.col("content") == F.col("hot"), "left").withColumn("slice", F.when(F.col("hot").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.lit(SLICES))).otherwise(0))
+    slices = F.when(F.col("n_copies") > most, F.sequence(F.lit(0), F.lit(SLICES - 1))).otherwise(F.array(F.lit(0)))
+    result = result.withColumn("known_slice", F.explode(slices))
+    return dealt.join(result, (F.col("content") == F.col("known_content")) & (F.col("slice") == F.col("known_slice")), "left").select(
+        "doc_id",
+        F.coalesce("class.node", "node").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"),
+        "key",
+        F.coalesce("class.key", "key").alias("class_key"),
     )

@@ -93,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of similar documents that each belongs to, and the number of texts that it is linked to."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")).drop("node")
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")).drop("key", "class_key")
 
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
