@@ -32,8 +32,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the document with the smallest id."""
     classes = near_duplicates.near_duplicates(docs)
-    key = near_duplicates.node_id(F.col("doc_id"), F.coalesce("text", F.lit("")))
-    return _without(docs, classes.where("node != class_id"), key, "node")
+    key = row_key(F.col("doc_id"), F.coalesce("text", F.lit("")))
+    return _without(docs, classes.where("key != class_key"), key, "key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
