@@ -91,10 +91,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_labels: int, max_feature
 
 
 def with_domains(docs: DataFrame, priors: dict[str, float], odds: dict[str, list[float]]) -> DataFrame:
-    """The ids and keys of ``docs`` with ``tokens`` and ``posteriors``, by domain in the order of ``priors``.
-
-    Probabilities are rounded to hundredths, so that the documents that share them can be added up.
-    """
+    """The ids and keys of ``docs`` with ``tokens`` and ``posteriors``, by domain in the order of ``priors``."""
     table = F.create_map(*[x for f, o in odds.items() for x in (F.lit(f), F.array(*map(F.lit, o)))])
     table = table.cast("map<string,array<double>>")
     present = F.array_intersect("features", F.array(*map(F.lit, odds)).cast("array<string>"))
@@ -106,7 +103,7 @@ def with_domains(docs: DataFrame, priors: dict[str, float], odds: dict[str, list
         with_features(rows)
         .select("doc_id", "key", "tokens", scores.alias("posteriors"))
         .withColumn("posteriors", F.transform("posteriors", lambda s: F.exp(s - F.array_max("posteriors"))))
-        .withColumn("posteriors", F.transform("posteriors", lambda e: F.round(e / F.aggregate("posteriors", F.lit(0.0), lambda a, b: a + b), 2)))
+        .withColumn("posteriors", F.transform("posteriors", lambda e: e / F.aggregate("posteriors", F.lit(0.0), lambda a, b: a + b)))
     )
 
 
@@ -123,14 +120,21 @@ def rate(steps: list[list[float]], max_rate: float) -> Column:
     return F.aggregate(taken, F.lit(min(1.0, max_rate)), step)
 
 
-def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, tolerance: float = 1e-3, most_steps: int = 40) -> list[list[float]]:
+def domain_tokens(known: DataFrame, domains: int) -> DataFrame:
+    """The tokens of all documents by their posteriors: those of nearly equal ones are added up, with their mean posteriors."""
+    alike = F.transform("posteriors", lambda p: F.round(p, 3))
+    means = F.array(*[F.try_divide(F.sum(F.col("tokens") * F.col("posteriors")[k]), F.sum("tokens")) for k in range(domains)])
+    return known.where("tokens > 0").groupBy(alike).agg(F.sum("tokens").alias("tokens"), means.alias("posteriors")).select("tokens", "posteriors")
+
+
+def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, tolerance: float = 5e-4, most_steps: int = 60) -> list[list[float]]:
     """The steps that bring each domain's expected tokens to its share in ``targets``.
 
-    Of the domains that have documents, the one with the largest target sets the total: it is used in full, at ``max_rate``. A domain that has too
-    little for its share is used in full as well. The squared misses are divided by
-    the domain's tokens, and documents weigh as much as their tokens; a full step then never overshoots.
-    ``domains`` has the tokens of all documents by their posteriors. A step is one sum over it, of which a number
-    for each domain reaches the driver.
+    All documents are in use at first. Each step takes from every domain what it has above its share of the tokens in use, and gives it
+    what it lacks, so the total shrinks only as far as the shares need. Domains that have no documents have no share. The squared misses are
+    divided by the domain's tokens, and documents weigh as much as their tokens, which keeps full steps from overshooting. The fit ends
+    when all shares are within ``tolerance``, or when steps hardly change them any longer, which happens where a little of a domain is expected in
+    nearly every document; ``reached_shares`` shows what came of it. ``domains`` has the tokens of all documents by their posteriors; a number for each domain reaches the driver.
     """
 
     def totals(steps: list[list[float]]) -> list[float]:
@@ -140,15 +144,18 @@ def fit_rates(domains: DataFrame, targets: list[float], max_rate: float, toleran
 
     steps: list[list[float]] = []
     now = totals(steps)
-    present = [x / min(1.0, max_rate) for x in now]
-    largest = max(range(len(targets)), key=lambda k: (present[k] > 0, targets[k]))
-    total = present[largest] * max_rate / targets[largest] if targets[largest] else 0.0
-    wanted = [t * total for t in targets]
-    while len(steps) < most_steps and any(abs(n - w) > tolerance * max(total, 1.0) for n, w in zip(now, wanted)):
-        steps.append([(n - w) / p if p else 0.0 for n, w, p in zip(now, wanted, present)])
+    present = now
+    shared = sum(t for t, p in zip(targets, present) if p)
+    wanted = [t / shared if p and shared else 0.0 for t, p in zip(targets, present)]
+    while len(steps) < most_steps:
+        total = sum(now)
+        excess = [n - w * total for n, w in zip(now, wanted)]
+        if all(abs(x) <= tolerance * total for x in excess):
+            break
+        steps.append([x / p if p else 0.0 for x, p in zip(excess, present)])
         before, now = now, totals(steps)
-        if all(abs(n - b) <= tolerance / 10 * total for n, b in zip(now, before)):
-            break  # The targets can't be met in full; this is as near as rates within the bounds come.
+        if all(abs(n - b) <= tolerance / 100 * total for n, b in zip(now, before)):
+            break
     return steps
 
 
@@ -175,14 +182,27 @@ def mix_domains(
     steps = []
     if absent:
         shares = [targets.get(d, 0.0) / sum(targets.values()) for d in absent]
-        steps = fit_rates(stored(known.groupBy("posteriors").agg(F.sum("tokens").alias("tokens")), "domain-tokens"), shares, max_rate)
+        steps = fit_rates(stored(domain_tokens(known, len(shares)), "domain-tokens"), shares, max_rate)
     draw = F.shiftrightunsigned("key", 11) / F.lit(float(2**53))
     return known.withColumn("rate", rate(steps, max_rate)).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
+def reached_shares(mixed: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """``domain``, ``target`` and ``reached``: the share of the expected tokens that each domain should have, and the one that it has.
+
+    ``targets`` has to name the domains of the labels that ``mixed`` was made with.
+    """
+    used = F.col("tokens") * F.col("rate")
+    names = sorted(targets)
+    shares = [F.struct(F.lit(d).alias("domain"), F.lit(targets[d] / sum(targets.values())).alias("target"), F.try_divide(F.sum(used * F.get("posteriors", F.lit(i))), F.sum(used)).alias("reached")) for i, d in enumerate(names)]
+    return mixed.agg(F.array(*shares).alias("shares")).select(F.explode("shares").alias("s")).select("s.*")
+
+
 def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as ``mixed`` says. Only documents that aren't used exactly once take part in the join."""
     changed = mixed.where("copies != 1").select(F.col("key").alias("mix_key"), F.col("copies").alias("mix_copies")).distinct()
-    joined = docs.join(changed, row_key(F.col("doc_id"), F.col("text")) == F.col("mix_key"), "left")
+    # The documents' own columns stay in one field, so that no name can clash.
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = whole.join(changed, row_key(F.col("row.doc_id"), F.col("row.text")) == F.col("mix_key"), "left")
     uses = F.sequence(F.lit(1), F.coalesce("mix_copies", F.lit(1)))
-    return joined.where("mix_copies is null or mix_copies > 0").withColumn("mix_use", F.explode(uses)).select(*docs.columns)
+    return joined.where("mix_copies is null or mix_copies > 0").select("row", F.explode(uses)).select("row.*")

@@ -8,6 +8,8 @@ single document has can't take part in a repeat, and are left out first.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -32,6 +34,19 @@ HASH_WIDTH = 6
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
+#: A place in a text takes so many bits. The bits above hold a checksum of the text, which tells rows with the same id apart.
+PLACE_BITS = 31
+
+
+def _checks(block: Block) -> np.ndarray:
+    return np.array([zlib.crc32(block.data[s:e]) >> 1 for s, e in zip(block.starts, block.ends)], np.int64).reshape(-1) << PLACE_BITS
+
+
+def _next_prime(n: int) -> int:
+    while any(n % d == 0 for d in range(2, math.isqrt(n) + 1)):
+        n += 1
+    return n
+
 
 def stretches(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of positions whose strings have the same least hash: this hash, the text, the first position and how many."""
@@ -165,7 +180,7 @@ def repeated_spans(docs: DataFrame, size: int, parts: int) -> DataFrame:
         earliest = np.empty(len(order), np.int64)
         earliest[order] = np.repeat(owner[order[group]], np.diff(np.r_[group, len(order)]))
         later = owner > earliest
-        place = begin - block.starts[document]
+        place = begin - block.starts[document] + _checks(block)[document]
         none = np.zeros(0, np.int64)
         out = []
         for b, at in _by_bucket((mix(hashes[~later]) % np.uint64(buckets)).astype(np.int64)):
@@ -214,12 +229,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     ``begins`` and ``ends`` are the removed runs in bytes, and ``kept`` the bytes that remain, which may part a character.
 
     A null or empty text stays empty. Rows without an id come after all others, in the order of a hash of their texts.
-    Repeated rows don't remove one another. Rows with different texts need different ids. An empty table gives no rows.
+    Rows that share an id, repeated rows among them, don't remove anything from one another. An empty table gives no rows.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", node_id(F.col("doc_id"), F.col("text")))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Texts are dealt into parts once; both steps that need them and something found elsewhere use these.
-    parts = total // SUFFIX_BYTES + 1
+    # Their number is a prime, so that ids with a common factor spread over all of them.
+    parts = _next_prime(total // SUFFIX_BYTES + 1)
     rows = rows.withColumn("part", F.pmod("node", F.lit(parts)))
 
     def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
@@ -233,10 +249,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         low, high = np.searchsorted(owner, nodes), np.searchsorted(owner, nodes, "right")
         size = high - low
         at = np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        start, length = np.repeat(block.starts, size), np.repeat(block.ends - block.starts, size)
+        start, length, check = (np.repeat(x, size) for x in (block.starts, block.ends - block.starts, _checks(block)))
+        own = begin[at] >> PLACE_BITS << PLACE_BITS == check
+        at, start, length, check = at[own], start[own], length[own], check[own]
         cover = np.zeros(len(block.data) + 1, np.int64)
-        np.add.at(cover, start + np.minimum(begin[at], length), 1)
-        np.add.at(cover, start + np.minimum(end[at], length), -1)
+        np.add.at(cover, start + np.minimum(begin[at] - check, length), 1)
+        np.add.at(cover, start + np.minimum(end[at] - check, length), -1)
         removed = np.cumsum(cover)[:-1] > 0
         edge = np.diff(np.r_[0, removed.astype(np.int8), 0])
         begins, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)

@@ -42,8 +42,10 @@ BASE_PATTERNS = (
 #: Formats that say less by themselves, so that the owners of a value have to decide.
 OWNED_PATTERNS = (
     Pattern("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", owned_only=True),
-    Pattern("prefixed", r"\b(?:gh[pousr]_|xox[abprs]-|sk-|sk_live_)[A-Za-z0-9_-]{16,}", owned_only=True),
-    Pattern("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+", owned_only=True),
+    # Keys have a long unbroken run with a digit in it, which names and titles in words don't.
+    Pattern("prefixed", r"\b(?:gh[pousr]_|xox[abprs]-(?:[0-9]+-)*|sk-(?:[a-z]+-)?|sk_live_)(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}[A-Za-z0-9_-]*", owned_only=True),
+    # Encrypted keys begin with header lines that hold single hyphens; five of them end a key.
+    Pattern("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----))++", owned_only=True),
 )
 
 
