@@ -84,7 +84,7 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Every row with ``content`` (a hash of its words) and ``signature`` (MinHash values) instead of its text; both are null without words."""
+    """Every row with ``n_bytes``, ``content`` (a hash of its words) and ``signature`` (MinHash values) instead of its text; the last two are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in blocks(batches):
@@ -99,11 +99,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                 signature[text] = value.tobytes()
             wordless = np.ones(len(block), bool)
             wordless[texts] = False
-            kept = [batch.column(c) for c in ("doc_id", "node", "key")]
+            kept = [batch.column(c) for c in ("doc_id", "node", "key", "n_bytes")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(content.view(np.int64), mask=wordless), pa.array(signature, pa.binary())], names=names)
 
-    names = ["doc_id", "node", "key", "content", "signature"]
-    return docs.select("doc_id", "node", "key", "text").mapInArrow(sign, "doc_id bigint, node bigint, key bigint, content bigint, signature binary")
+    names = ["doc_id", "node", "key", "n_bytes", "content", "signature"]
+    rows = docs.select("doc_id", "node", "key", F.octet_length("text").cast("long").alias("n_bytes"), "text")
+    return rows.mapInArrow(sign, "doc_id bigint, node bigint, key bigint, n_bytes bigint, content bigint, signature binary")
 
 
 def _alike(a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
@@ -211,18 +212,19 @@ def _overlaps(found: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray,
 def verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """``key``, ``n_links`` and ``like``: how many similar documents each has in a part of its group, and one it is connected to.
 
-    A group is cut into parts by its size, and each two parts meet in a task of their own. So no task holds
-    more than two parts, and links are counted where they are found instead of being written out.
+    ``groups`` has the ``key``, ``n_bytes`` and ``component`` of each document. A group is cut into parts by its size, and each two
+    parts meet in a task of their own. So no task holds more than two parts, and links are counted where they are found instead of
+    being written out.
     """
-    texts = docs.join(groups.withColumnRenamed("node", "group_key"), F.col("key") == F.col("group_key"))
-    sizes = texts.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum(F.octet_length("text")) / PART_BYTES), F.ceil(F.count("*") / MOST_TOGETHER)).alias("parts")
-    )
+    sizes = groups.groupBy("component").agg(F.greatest(F.ceil(F.sum("n_bytes") / PART_BYTES), F.ceil(F.count("*") / MOST_TOGETHER)).alias("parts"))
     large = sizes.where("parts > 1").withColumnRenamed("component", "large")
-    part = F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1)))
-    others = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
+    members = groups.join(large, F.col("component") == F.col("large"), "left").select(
+        F.col("key").alias("member"), "component", F.coalesce("parts", F.lit(1).cast("long")).alias("parts")
+    )
+    part, others = F.pmod(F.xxhash64("key"), "parts"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    # The members grow with the documents, so they are never sent to every task.
     dealt = (
-        texts.join(large, F.col("component") == F.col("large"), "left")
+        docs.join(members.hint("merge"), F.col("key") == F.col("member"))
         .select("key", "text", "component", part.alias("part"), F.explode(others).alias("other"))
         .select("key", "text", "part", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("pair"), (F.col("part") == F.col("other")).alias("own"))
     )
@@ -273,10 +275,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     signed = stored(signatures(rows), "signatures")
     # Copies have the same signature; the one with the smallest id stands for all.
     copies = signed.where("content IS NOT NULL").groupBy("content").agg(
-        F.min(F.struct("node", "key")).alias("first"), F.any_value("signature").alias("signature"), F.count("*").alias("n_copies")
+        F.min(F.struct("node", "key")).alias("first"), F.any_value("signature").alias("signature"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("n_copies")
     )
-    copies = stored(copies.select("content", "first.*", "signature", "n_copies"), "copies")
-    groups = stored(connected_components(candidate_links(copies, similarity, recall)), "groups")
+    copies = stored(copies.select("content", "first.*", "signature", "n_bytes", "n_copies"), "copies")
+    groups = connected_components(candidate_links(copies, similarity, recall)).withColumnRenamed("node", "grouped")
+    groups = stored(groups.join(copies.select("key", "n_bytes"), F.col("grouped") == F.col("key")).select("key", "n_bytes", "component"), "groups")
     links = stored(verified_links(rows, groups, similarity), "links")
     counted = links.groupBy(F.col("key").alias("linked")).agg(F.sum("n_links").alias("n_links"))
     members = connected_components(links.select(F.col("key").alias("a"), F.col("like").alias("b"))).withColumnRenamed("node", "linked")
