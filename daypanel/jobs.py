@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.dates import days_ahead, resolve_as_of
 from daypanel.functions.parsing import parse_day, parse_number
-from daypanel.operators import audits, cleaning, comparisons, metrics, profile, quality, report, trends
-from daypanel.plans import daily, incremental, per_setting, vintage
+from daypanel.operators import audits, cleaning, comparisons, metrics, populations, profile, quality, report, trends
+from daypanel.plans import daily, drop_statistics, incremental, per_setting, vintage
 from daypanel.streaming import panel as sp
 from daypanel.sinks.writers import read_dataset, write_bucketed, write_csv, write_dataset, write_report
 from daypanel.sources.csv_contents import load_csv_contents, rejected_files
@@ -242,6 +242,11 @@ def case_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.case_totals_by_level(days, read_table(spark, data_dir, "locations"))
 
 
+def cases_by_population_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's population figures with the time that they held, and the cases of that time."""
+    return populations.cases_by_population_period(cleaning.latest_days(_observations(spark, data_dir), None, resolve_as_of()))
+
+
 # ---------------------------------------------------------------- trends
 
 
@@ -452,6 +457,14 @@ def reporting_completeness_by_delay(spark: SparkSession, data_dir: str) -> DataF
     return audits.reporting_completeness_by_delay(_observations(spark, data_dir), read_table(spark, data_dir, "batches"))
 
 
+def drop_statistics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated statistics of all rows published in each month, from the stored sketches of the drops."""
+    store = job_output_dir(spark, data_dir, "drop_statistics")
+    sketches = drop_statistics.update_drop_statistics(_observations(spark, data_dir), store)
+    months = read_table(spark, data_dir, "batches").select("batch_id", F.trunc("published_on", "MM").alias("published_month"))
+    return drop_statistics.merged_statistics(sketches.join(months, "batch_id", "left"), "published_month")
+
+
 # ---------------------------------------------------------------- composed runs
 
 

@@ -688,3 +688,17 @@ pairs AS (
   FROM curves a JOIN curves b ON a.week_start = b.week_start AND a.country <> b.country
   JOIN sizes s ON s.country = a.country JOIN sizes t ON t.country = b.country GROUP BY a.country, b.country)
 SELECT *, row_number() OVER (PARTITION BY country ORDER BY round(similarity, 12) DESC, similar_country) AS rank FROM pairs QUALIFY rank <= 5"""
+
+CASES_BY_POPULATION_PERIOD_SQL = f"""WITH {LATEST_DAYS},
+spans AS (SELECT country, min(date) AS first_day, max(date) AS last_day FROM latest GROUP BY country),
+figures AS (
+  SELECT country, date, population, lag(population) OVER (PARTITION BY country ORDER BY date) AS before
+  FROM latest WHERE population > 0 AND population < CAST('inf' AS DOUBLE)),
+periods AS (
+  SELECT country, CASE WHEN before IS NULL THEN first_day ELSE date END AS valid_from,
+    CAST(coalesce(lead(date) OVER (PARTITION BY country ORDER BY date) - 1, last_day) AS DATE) AS valid_until, population
+  FROM figures JOIN spans USING (country) WHERE before IS DISTINCT FROM population)
+SELECT p.country, valid_from, valid_until, p.population, count(c.date) AS case_days, coalesce(sum(c.cases), 0) AS cases,
+  sum(c.cases) / count(c.date) / p.population * 100000 AS daily_rate
+FROM periods p LEFT JOIN case_days c ON c.country = p.country AND c.date BETWEEN valid_from AND valid_until
+GROUP BY p.country, valid_from, valid_until, p.population"""

@@ -87,6 +87,7 @@ WITHIN_ROUNDING = {
         jobs.incidence_by_vaccination_coverage,
         S.INCIDENCE_BY_VACCINATION_COVERAGE_SQL,
     ),
+    "cases_by_population_period": (jobs.cases_by_population_period, S.CASES_BY_POPULATION_PERIOD_SQL),
     "weekly_case_forecast": (jobs.weekly_case_forecast, S.WEEKLY_CASE_FORECAST_SQL),
     "similar_country_curves": (jobs.similar_country_curves, S.SIMILAR_COUNTRY_CURVES_SQL),
 }
