@@ -1,9 +1,9 @@
 """Find licence notices with a positional index of rare words.
 
 The index maps each word of the licence templates to its places there. How many documents
-hold a word gives its inverse document frequency; each template is looked up by its rarest
-words only. Where a document has such a word, the difference of the two positions is a
-possible start of the template. There the remaining words are compared at their relative
+hold a word gives its inverse document frequency; each template is looked up by the rarest
+words of its key phrases only. Where a document has such a word, the difference of the two positions is a
+possible start of the template. The rare words have to agree on a start. There the remaining words are compared at their relative
 positions, and the template's key phrases have to stand at their places.
 """
 
@@ -43,29 +43,52 @@ PHRASES = (
     phrase("cc-by-nc", "cc by nc"),
 )
 
+#: The GNU licences by label, with the names and versions that their notices give.
+GNU_LICENSES = {
+    "gpl-2": ("gnu general public license", "version 2"),
+    "gpl-3": ("gnu general public license", "version 3"),
+    "lgpl-2": ("gnu library general public license", "version 2"),
+    "lgpl-2.1": ("gnu lesser general public license", "version 2 1"),
+    "lgpl-3": ("gnu lesser general public license", "version 3"),
+    "agpl-3": ("gnu affero general public license", "version 3"),
+}
+
+#: Identifiers that follow "SPDX-License-Identifier:" in source files, split into words, by label.
+SPDX_IDENTIFIERS = {
+    "agpl-3": ("agpl 3 0",),
+    "apache-2": ("apache 2 0",),
+    "bsd": ("bsd 2 clause", "bsd 3 clause", "0bsd"),
+    "cc-by": ("cc by 4 0",),
+    "cc-by-nc": ("cc by nc",),
+    "gpl-2": ("gpl 2 0",),
+    "gpl-3": ("gpl 3 0",),
+    "isc": ("isc",),
+    "lgpl-2": ("lgpl 2 0",),
+    "lgpl-2.1": ("lgpl 2 1",),
+    "lgpl-3": ("lgpl 3 0",),
+    "mit": ("mit",),
+    "mpl-2": ("mpl 2 0",),
+    "unlicense": ("unlicense",),
+}
+
+
+def gnu_notice(label: str, name: str, version: str) -> Template:
+    """The sentence by which a program's files refer to a GNU licence."""
+    text = f"you can redistribute it and or modify it under the terms of the {name} as published by the free software foundation either {version} of the license"
+    return Template(label, text, (name, f"{version} of"))
+
+
 #: Opening sentences of the notices that common licences ask for, and more short names.
 NOTICES = (
-    phrase("gpl-2", "gnu general public license version 2"),
-    phrase("gpl-3", "gnu general public license version 3"),
-    phrase("lgpl-3", "gnu lesser general public license version 3"),
+    *[phrase(label, f"{name} {version}") for label, (name, version) in GNU_LICENSES.items()],
+    *[gnu_notice(label, name, version) for label, (name, version) in GNU_LICENSES.items()],
+    *[phrase(label, f"spdx license identifier {i}") for label, identifiers in SPDX_IDENTIFIERS.items() for i in identifiers],
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and"
         " associated documentation files the software to deal in the software without restriction",
         ("hereby granted free of charge",),
     ),
-    Template(
-        "gpl-2",
-        "you can redistribute it and or modify it under the terms of the gnu general public license as"
-        " published by the free software foundation either version 2 of the license",
-        ("gnu general public license", "version 2"),
-    ),
-    Template(
-        "gpl-3",
-        "you can redistribute it and or modify it under the terms of the gnu general public license as"
-        " published by the free software foundation either version 3 of the license",
-        ("gnu general public license", "version 3"),
-    ),
     Template(
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted"
@@ -107,18 +130,28 @@ def document_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, in
     return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in counts}
 
 
-def _starts(template: Template, frequency: dict[str, int], anchors: int, places: Column, text_words: Column) -> Column:
-    """Starts at which the template fits, with the share of its words that agree."""
+def _key_places(template: Template) -> dict[int, str]:
+    """The words of the template's key phrases by their place in it."""
     own = _split(template.text)
     keys = [_split(p) for p in template.phrases]
     at = [next(i for i in range(len(own)) if own[i : i + len(k)] == k) for k in keys]
-    # The first key phrase has to stand in full, so its rarest word alone finds every match.
-    rarest = sorted(set(keys[0]), key=lambda w: (frequency[w], w))[:anchors]
+    return {a + i: w for a, k in zip(at, keys) for i, w in enumerate(k)}
+
+
+def _anchors(template: Template, frequency: dict[str, int], anchors: int) -> dict[str, int]:
+    """The rarest words of the key phrases with a place of each. All of them stand wherever the template matches."""
+    places = {w: i for i, w in _key_places(template).items()}
+    return {w: places[w] for w in sorted(places, key=lambda w: (frequency[w], w))[:anchors]}
+
+
+def _starts(template: Template, rarest: dict[str, int], places: Column, text_words: Column) -> Column:
+    """Starts at which the template fits, with the share of its words that agree."""
+    own, keys = _split(template.text), _key_places(template)
 
     def starts_by(word: str, offset: int) -> Column:
         return F.transform(F.filter(places, lambda p: F.get(text_words, p) == word), lambda p: p - offset)
 
-    found = [starts_by(w, i) for w in rarest for i in range(at[0], at[0] + len(keys[0])) if own[i] == w]
+    common = reduce(F.array_intersect, [starts_by(w, i) for w, i in rarest.items()])
     agree = F.array(*map(F.lit, own))
 
     def share(start: Column) -> Column:
@@ -126,17 +159,17 @@ def _starts(template: Template, frequency: dict[str, int], anchors: int, places:
         return F.size(same) / F.lit(float(len(own)))
 
     def whole_phrases(start: Column) -> Column:
-        same = (F.coalesce(F.get(text_words, start + a + i) == w, F.lit(False)) for a, k in zip(at, keys) for i, w in enumerate(k))
+        same = (F.coalesce(F.get(text_words, start + i) == w, F.lit(False)) for i, w in keys.items())
         return reduce(lambda a, b: a & b, same)
 
     scored = F.transform(
-        F.filter(F.array_distinct(F.concat(*found)), whole_phrases),
+        F.filter(common, whole_phrases),
         lambda s: F.struct(s.cast("long").alias("start"), share(s).alias("share")),
     )
     return F.filter(scored, lambda m: m["share"] >= template.least)
 
 
-def scan_licenses(docs: DataFrame, base=PHRASES, more=NOTICES, anchors: int = 1) -> DataFrame:
+def scan_licenses(docs: DataFrame, base=PHRASES, more=NOTICES, anchors: int = 2) -> DataFrame:
     """Label every document with the licences that it names or quotes.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``n_words``, ``n_base`` (places of the
@@ -149,9 +182,10 @@ def scan_licenses(docs: DataFrame, base=PHRASES, more=NOTICES, anchors: int = 1)
     text is shuffled, and a document's length is the only bound on the memory of a task.
     """
     templates = [*base, *more]
-    vocabulary = sorted({w for t in templates for w in _split(t.phrases[0])})
+    vocabulary = sorted({w for t in templates for w in _key_places(t).values()})
     frequency = document_frequencies(docs, vocabulary)
-    keys = sorted({w for t in templates for w in sorted(set(_split(t.phrases[0])), key=lambda w: (frequency[w], w))[:anchors]})
+    rarest = [_anchors(t, frequency, anchors) for t in templates]
+    keys = sorted({w for words_of in rarest for w in words_of})
 
     split = docs.select("doc_id", words(F.col("text")).alias("words"))
     posted = split.select(
@@ -163,7 +197,7 @@ def scan_licenses(docs: DataFrame, base=PHRASES, more=NOTICES, anchors: int = 1)
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         *[
-            F.when(F.size("places") > 0, _starts(t, frequency, anchors, F.col("places"), F.col("words"))).alias(f"m{i}")
+            F.when(F.size("places") > 0, _starts(t, rarest[i], F.col("places"), F.col("words"))).alias(f"m{i}")
             for i, t in enumerate(templates)
         ],
     )
