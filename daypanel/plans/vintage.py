@@ -1,125 +1,127 @@
 """Incidence as each landed drop would have seen it, to measure revisions.
 
 Drop k (in landing order, failed drops skipped) defines vintage k: the panel built
-from every row of drops 1..k. A drop changes the panel only for the countries it
-touches, so incidence is recomputed only for those (country, vintage) pairs. Published
-are the values that differ from the country's vintage before; a drop that sends a
-history again unchanged adds no rows. The latest row of a day up to a drop is what that
-drop's vintage shows, so every vintage can be rebuilt.
+from every row of drops 1..k. Published are the values that differ from the vintage
+before; a drop that sends a history again unchanged adds no rows. The latest row of a
+day up to a drop is what that drop's vintage shows, so every vintage can be rebuilt.
 
-The plan never materialises a whole panel per vintage and never pairs every state
-with every vintage:
+No panel is ever built per vintage:
 
 1. raw rows reduce to one winner per (key, drop) with a map-side partial step;
-2. a window per key, ordered by the landing key (landed_at, batch_id), carries
-   the winner forward (a key has at most one row per drop, whatever its raw
-   volume) and gives each state the range of drops during which it stands;
-3. each state is expanded only to the vintages inside its range that touch its
-   country, taken from a per-country array of touching ranks (bounded by the
-   number of drops);
-4. incidence runs over a window per (vintage, country);
-5. a window per country and day keeps the changes, with a null where a value disappears.
+2. each country's winners are applied in landing order to one panel of its days. A day
+   that changes can only change the windows of the rows that follow it closely, so only
+   these are computed again. The work grows with the published changes, not with the
+   number of drops times the length of the history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, insort
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.operators import metrics
+from daypanel.functions.numeric import clip_lower, rate_per
+from daypanel.operators.metrics import PER_CAPITA, WINDOW_ROWS
 from daypanel.sources.observations import typed_observations
 
 
-def landing_ranks(batches: DataFrame) -> DataFrame:
-    """(batch_id, published_on, rank) of non-failed drops; ``rank`` is the sortable
-    landing key (landed_at, batch_id), so no global numbering pass is needed."""
-    return batches.where(F.col("status") != F.lit("failed")).select(
-        "batch_id", "published_on", F.struct("landed_at", "batch_id").alias("rank")
-    )
+def landed_drops(batches: DataFrame) -> DataFrame:
+    """The drops that didn't fail. They are in order of ``landed_at``, then ``batch_id``."""
+    return batches.where(F.col("status") != F.lit("failed")).select("batch_id", "published_on", "landed_at")
 
 
 def vintage_incidence(raw: DataFrame, batches: DataFrame, as_of: dt.date) -> DataFrame:
     """Each change of a day's incidence: the drop that brought it, the new value (null if the
     day no longer has one), the latest vintage's value and the revision between them."""
-    ranks = landing_ranks(batches)
-    typed = typed_observations(raw, extra=["batch_id"]).where(F.col("date") <= F.lit(as_of))
+    drops = landed_drops(batches)
+    typed = typed_observations(raw, extra=["batch_id"]).where(
+        (F.col("date") <= F.lit(as_of)) & F.col("country").isNotNull() & F.col("seq").isNotNull()
+    )
+    complete = F.col("new_cases").isNotNull() & F.col("people_vaccinated").isNotNull()
+    rate = rate_per(clip_lower("new_cases"), "population", PER_CAPITA)
     per_drop = (
-        typed.join(ranks.select("batch_id", "rank"), "batch_id")
-        .groupBy("country", "date", "rank")
-        .agg(
-            F.max("seq").alias("seq"),
-            F.max_by("new_cases", "seq").alias("new_cases"),
-            F.max_by("people_vaccinated", "seq").alias("people_vaccinated"),
-            F.max_by("population", "seq").alias("population"),
-        )
+        typed.select("country", "date", "batch_id", "seq", complete.alias("complete"), rate.alias("rate"))
+        .join(drops.select("batch_id", "landed_at").distinct(), "batch_id")
+        .groupBy("country", "date", "landed_at", "batch_id")
+        .agg(F.max("seq").alias("seq"), F.max_by("complete", "seq").alias("complete"), F.max_by("rate", "seq").alias("rate"))
     )
-    key = Window.partitionBy("country", "date").orderBy("rank")
-    running = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best = F.max_by(F.struct("new_cases", "people_vaccinated", "population"), "seq").over(running)
-    states = per_drop.select(
-        "country",
-        "date",
-        F.col("rank").alias("valid_from"),
-        F.lead("rank").over(key).alias("valid_to"),
-        best.alias("w"),
-    ).select("country", "date", "valid_from", "valid_to", "w.*")
-
-    touching = per_drop.groupBy("country").agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
-    expanded = states.join(touching, "country").select(
+    landed_type = per_drop.schema["landed_at"].dataType.simpleString()
+    changes = per_drop.groupBy("country").applyInArrow(
+        _incidence_changes,
+        f"country string, date date, drop_landed {landed_type}, drop bigint, incidence_7d double, final_incidence_7d double",
+    )
+    of_drop = (F.col("drop") == F.col("batch_id")) & F.col("drop_landed").eqNullSafe(F.col("landed_at"))
+    return changes.join(drops, of_drop).select(
+        "batch_id",
+        "published_on",
         "country",
         "date",
-        "new_cases",
-        "people_vaccinated",
-        "population",
-        F.explode(
-            F.filter(
-                "ranks",
-                lambda r: (r >= F.col("valid_from")) & (F.col("valid_to").isNull() | (r < F.col("valid_to"))),
-            )
-        ).alias("rank"),
-    )
-    panel = expanded.where(
-        F.col("country").isNotNull() & F.col("new_cases").isNotNull() & F.col("people_vaccinated").isNotNull()
-    )
-    by_vintage = metrics.incidence_7d_by(panel, ("rank", "country"))
-    # A country's latest vintage is the last drop that touched it; later drops left it as is.
-    last_touch = touching.select("country", F.element_at("ranks", -1).alias("rank"))
-    final = by_vintage.join(last_touch, ["country", "rank"]).select(
-        "country", "date", F.col("incidence_7d").alias("final_incidence_7d")
-    )
-    return (
-        _changes(by_vintage, touching)
-        .join(ranks, "rank")
-        .join(final, ["country", "date"], "left")
-        .select(
-            "batch_id",
-            "published_on",
-            "country",
-            "date",
-            "incidence_7d",
-            "final_incidence_7d",
-            (F.col("incidence_7d") - F.col("final_incidence_7d")).alias("revision"),
-        )
+        "incidence_7d",
+        "final_incidence_7d",
+        (F.col("incidence_7d") - F.col("final_incidence_7d")).alias("revision"),
     )
 
 
-def _changes(by_vintage: DataFrame, touching: DataFrame) -> DataFrame:
-    """Rows of ``by_vintage`` that differ from the country's vintage before, and null rows where a day lost its value."""
-    day = Window.partitionBy("country", "date").orderBy("place")
-    placed = by_vintage.join(touching, "country").withColumn("place", F.array_position("ranks", F.col("rank")))
-    before = F.lag(F.struct("place", "incidence_7d")).over(day)
-    compared = placed.select(
-        "*", before.alias("before"), F.lead("place").over(day).alias("next_place"), F.get("ranks", F.col("place").cast("int")).alias("next_rank")
-    )
-    same = (F.col("before.place") == F.col("place") - 1) & F.col("before.incidence_7d").eqNullSafe(F.col("incidence_7d"))
-    # The country's next vintage exists but lacks this day.
-    lost = F.col("next_rank").isNotNull() & ~F.col("next_place").eqNullSafe(F.col("place") + 1)
-    changes = F.array(
-        F.when(~F.coalesce(same, F.lit(False)), F.struct("rank", "incidence_7d")),
-        F.when(lost, F.struct(F.col("next_rank").alias("rank"), F.lit(None).cast("double").alias("incidence_7d"))),
-    )
-    return compared.select("country", "date", F.explode(F.array_compact(changes)).alias("change")).select(
-        "country", "date", "change.*"
+def _incidence_changes(rows: pa.Table) -> pa.Table:
+    """The changes of one country's incidence, from its winner of each day and drop."""
+    order = [("landed_at", "ascending"), ("batch_id", "ascending")]
+    rows = rows.take(pc.sort_indices(rows, sort_keys=order, null_placement="at_start"))
+    drop = np.stack([rows["landed_at"].cast(pa.int64()).fill_null(-1).to_numpy(), rows["batch_id"].to_numpy()])
+    starts = np.flatnonzero(np.r_[True, (np.diff(drop) != 0).any(0)]).tolist()
+    days, seqs, complete = rows["date"].cast(pa.int32()).to_pylist(), rows["seq"].to_pylist(), rows["complete"].to_pylist()
+    # A row without a rate stays in the panel, and leaves its windows without a value.
+    rates = rows["rate"].fill_null(np.nan).to_pylist()
+
+    panel: list[int] = []  # the days with a complete row, in order
+    rate_of, seq_of, shown = {}, {}, {}
+    found = []
+    for first, end in zip(starts, [*starts[1:], len(days)]):
+        changed = set()
+        for i in range(first, end):
+            day = days[i]
+            if seqs[i] < seq_of.get(day, seqs[i]):
+                continue
+            seq_of[day] = seqs[i]
+            if complete[i]:
+                if day not in rate_of:
+                    insort(panel, day)
+                elif rate_of[day] == rates[i]:
+                    continue
+                rate_of[day] = rates[i]
+            elif rate_of.pop(day, None) is not None:
+                del panel[bisect_left(panel, day)]
+            else:
+                continue
+            changed.add(day)
+        touched = set(changed)
+        for day in changed:
+            at = bisect_left(panel, day)
+            touched.update(panel[at : at + WINDOW_ROWS])
+        for day in touched:
+            after, value = bisect_left(panel, day) + 1, None
+            if day in rate_of and after >= WINDOW_ROWS:
+                total = 0.0
+                for d in panel[after - WINDOW_ROWS : after]:
+                    total += rate_of[d]
+                value = total / WINDOW_ROWS if total == total else None
+            if value != shown.get(day):
+                shown[day] = value
+                found.append((first, day, value))
+
+    at, day, value = zip(*found) if found else ((), (), ())
+    drops = rows.select(["country", "landed_at", "batch_id"]).take(pa.array(at, pa.int64()))
+    return pa.table(
+        {
+            "country": drops["country"],
+            "date": pa.array(day, pa.int32()).cast(pa.date32()),
+            "drop_landed": drops["landed_at"],
+            "drop": drops["batch_id"],
+            "incidence_7d": pa.array(value, pa.float64()),
+            "final_incidence_7d": pa.array([shown[d] for d in day], pa.float64()),
+        }
     )

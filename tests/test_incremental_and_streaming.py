@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -89,6 +90,29 @@ def test_vintages_list_changes_only(spark):
     ]
 
 
+def test_vintages_equal_the_incidence_of_the_rows_landed_so_far(spark):
+    # Made-up drops that bring days late, correct them and take their figures away.
+    rng = random.Random(3)
+    rows = [
+        dict(r, seq=k * 100 + i, batch_id=k, new_cases=rng.choice(["7", "14", "21", None]))
+        for k in range(1, 13)
+        for i, r in enumerate(rng.sample(series("A", [1] * 25, seq_from=1), 12))
+    ]
+    raw = raw_rows(spark, rows)
+    batches = spark.createDataFrame(
+        [(i, dt.date(2021, 4, i), dt.datetime(2021, 4, i), "complete") for i in range(1, 13)],
+        "batch_id long, published_on date, landed_at timestamp, status string",
+    )
+    changes = vintage.vintage_incidence(raw, batches, AS_OF)
+    # Nothing multiplies the days by the drops.
+    assert "Generate" not in changes._jdf.queryExecution().executedPlan().toString()
+    changes, shown = changes.orderBy("batch_id").collect(), {}
+    for k in range(1, 13):
+        shown |= {r.date: r.incidence_7d for r in changes if r.batch_id == k}
+        landed = metrics.incidence_7d(cleaning.clean_observations(raw.where(F.col("batch_id") <= k), None, AS_OF))
+        assert {d: v for d, v in shown.items() if v is not None} == {r.date: r.incidence_7d for r in landed.collect()}
+
+
 def test_landing_order_skips_failed_drops(spark):
     _, batches = _drops(spark)
     assert incremental.landing_order(batches) == [1, 3, 2, 4]
