@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,44 +147,82 @@ def case_totals_by_level(days: DataFrame, locations: DataFrame) -> DataFrame:
     return totals.where("country_days > 0").select("level", "continent", "country", "month", "country_days", "new_cases")
 
 
-#: About how many countries share a bucket, and the chance that two similar curves share one.
-BUCKET_COUNTRIES, BUCKET_RECALL = 512, 0.99
-#: Curves at least this similar are sure to be found with that chance.
-CLOSE_SIMILARITY = 0.9
+#: About how many countries form a block. Two blocks are compared at once, in one task.
+BUCKET_COUNTRIES = 8192
+#: Similarities that a task holds at once.
+_TILE = 1 << 22
 
 
 def similar_country_curves(weeks: DataFrame, n: int = 5) -> DataFrame:
     """For each country the ``n`` others whose weekly incidence has the most similar shape, from ``weekly_incidence_rollup``.
 
-    ``similarity`` is the cosine of the angle between two curves, with missing weeks as zero, so the size of an epidemic doesn't matter. Curves
-    are dealt into buckets by the sides of random planes on which they lie, and those that share a bucket are compared exactly. There
-    are as many planes as keep about ``BUCKET_COUNTRIES`` countries in a bucket: none for fewer countries, which are then all compared.
-    With more, each plane is drawn several times over, so that close curves meet in some bucket.
+    ``similarity`` is the cosine of the angle between two curves, with missing weeks as zero, so the size of an epidemic doesn't matter. All
+    countries are compared: they are dealt into blocks, each two blocks meet in one task, and one matrix product gives their similarities.
+    A task's memory is bounded by the size of two blocks. Only the best ``n`` of each country and block are kept and merged.
     """
-    values = weeks.where(F.col("calendar_incidence") > 0).select("country", "week_start", F.col("calendar_incidence").alias("value"))
-    first, last, countries = values.agg(F.min("week_start"), F.max("week_start"), F.count_distinct("country")).first()
-    planes = max(0, math.ceil(math.log2(max(countries, 1) / BUCKET_COUNTRIES)))
-    same_side = 1 - math.acos(CLOSE_SIMILARITY) / math.pi
-    tables = math.ceil(math.log(1 - BUCKET_RECALL) / math.log(1 - same_side**planes)) if planes else 1
-
-    def side(table: int, plane: int) -> Column:
-        sign = F.pmod(F.xxhash64("week_start", F.lit(table), F.lit(plane)), F.lit(2)) * 2 - 1
-        return F.when(F.sum(F.col("value") * sign) > 0, "1").otherwise("0")
-
-    buckets = F.array(*[F.concat(F.lit(f"{t}:"), *[side(t, p) for p in range(planes)]) for t in range(tables)])
-    by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "value")))
-    curves = values.groupBy("country").agg(buckets.alias("buckets"), by_week.alias("weeks"))
-    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 7 days"))
-    curves = curves.select("country", "buckets", F.transform(calendar, lambda w: F.coalesce(F.try_element_at("weeks", w), F.lit(0.0))).alias("curve"))
-
-    def product(a: str, b: str) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-
-    curves = curves.withColumn("size", F.sqrt(product("curve", "curve")))
-    left = curves.select("country", "curve", "size", F.explode("buckets").alias("bucket"))
-    right = left.select("bucket", *[F.col(c).alias(f"similar_{c}") for c in ("country", "curve", "size")])
-    similarity = product("curve", "similar_curve") / (F.col("size") * F.col("similar_size"))
-    pairs = left.join(right, "bucket").where("country != similar_country").select("country", "similar_country", similarity.alias("similarity"))
+    values = weeks.where(F.col("calendar_incidence") > 0)
+    point = F.struct(F.datediff("week_start", F.lit("1970-01-01")).alias("week"), F.col("calendar_incidence").alias("value"))
+    curves = values.groupBy("country").agg(F.collect_list(point).alias("points"))
+    blocks = math.ceil(max(values.agg(F.count_distinct("country")).first()[0], 1) / BUCKET_COUNTRIES)
+    block = F.pmod(F.xxhash64("country"), F.lit(blocks)).cast("int")
+    others = F.sequence(F.lit(0), F.lit(blocks - 1))
+    met = (
+        curves.select("country", "points.week", "points.value", block.alias("block"))
+        .select("*", F.explode(F.transform(others, lambda b: F.struct(F.least("block", b).alias("low"), F.greatest("block", b).alias("high")))).alias("pair"))
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return _most_similar(rows, n)
+
+    pairs = met.groupBy("pair").applyInArrow(compare, "country string, similar_country string, similarity double")
     # Rounded, so that curves of the same shape tie.
     best = Window.partitionBy("country").orderBy(F.desc(F.round("similarity", 12)), "similar_country")
-    return pairs.where("similarity > 0").distinct().withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= n)
+    return pairs.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= n)
+
+
+def _unit_curves(rows: pa.Table) -> np.ndarray:
+    """The curves as rows of length 1, with a column for each week that any of them has."""
+    week, value = (rows[c].combine_chunks() for c in ("week", "value"))
+    row = np.repeat(np.arange(len(rows)), np.diff(week.offsets.to_numpy()))
+    known, column = np.unique(week.flatten().to_numpy(), return_inverse=True)
+    curves = np.zeros((len(rows), len(known)))
+    curves[row, column] = value.flatten().to_numpy()
+    # The largest value first, so that no square leaves the range of doubles.
+    curves /= curves.max(1, keepdims=True)
+    return curves / np.sqrt((curves**2).sum(1, keepdims=True))
+
+
+def _most_similar(rows: pa.Table, n: int) -> pa.Table:
+    """Each country's ``n`` most similar ones of the other block, or of its own if there is only one."""
+    rows = rows.sort_by("country")
+    names, curves, block = rows["country"].combine_chunks(), _unit_curves(rows), rows["block"].to_numpy()
+    sides = [np.flatnonzero(block == b) for b in np.unique(block)]
+    low, high, same = sides[0], sides[-1], len(sides) == 1
+    if same and rows["pair"][0]["low"] != rows["pair"][0]["high"]:
+        return pa.table({"country": names[:0], "similar_country": names[:0], "similarity": pa.array([], pa.float64())})
+    found = []
+
+    def keep_best(of: np.ndarray, among: np.ndarray, similarity: np.ndarray) -> None:
+        rounded = np.where(similarity > 0, np.round(similarity, 12), -1)
+        for _ in range(min(n, len(among))):
+            # The first of equal ones, and so the first by name.
+            at = rounded.argmax(1)
+            row = np.flatnonzero(rounded[np.arange(len(of)), at] >= 0)
+            found.append((of[row], among[at[row]], similarity[row, at[row]]))
+            rounded[np.arange(len(of)), at] = -1
+
+    step = max(1, _TILE // len(high))
+    for first in range(0, len(low), step):
+        part = low[first : first + step]
+        similarity = curves[part] @ curves[high].T
+        if same:
+            similarity[np.arange(len(part)), first + np.arange(len(part))] = -1
+        else:
+            keep_best(high, part, similarity.T)
+        keep_best(part, high, similarity)
+    country, similar, similarity = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((similar, -np.round(similarity, 12), country))
+    first = np.searchsorted(country[order], country[order])
+    order = order[np.arange(len(order)) - first < n]
+    country, similar, similarity = country[order], similar[order], similarity[order]
+    return pa.table({"country": names.take(pa.array(country)), "similar_country": names.take(pa.array(similar)), "similarity": pa.array(similarity)})

@@ -124,6 +124,22 @@ def test_similar_curves_equal_a_full_comparison(spark, monkeypatch):
         assert len(hits) >= least * 5 * len(curves)
 
 
+def test_similar_curves_of_many_blocks_are_all_found(spark, monkeypatch):
+    # Made-up curves that all point in much the same direction, and copies that tie.
+    r = random.Random(5)
+    curves = {f"C{i:03}": [1 + r.random() for _ in range(6)] for i in range(90)}
+    curves |= {f"copy {i}": [2 * v for v in curves["C000"]] for i in range(8)}
+    rows = [(c, START + dt.timedelta(days=7 * k), v) for c, curve in curves.items() for k, v in enumerate(curve)]
+    weeks = spark.createDataFrame(rows, "country string, week_start date, calendar_incidence double")
+
+    def similarity(a, b):
+        return round(sum(x * y for x, y in zip(a, b)) / math.hypot(*a) / math.hypot(*b), 12)
+
+    expected = {(c, d) for c, a in curves.items() for _, d in sorted((-similarity(a, b), d) for d, b in curves.items() if d != c)[:5]}
+    monkeypatch.setattr(comparisons, "BUCKET_COUNTRIES", 10)
+    assert {(x["country"], x["similar_country"]) for x in comparisons.similar_country_curves(weeks).collect()} == expected
+
+
 def test_completeness_by_delay(spark):
     def report(seq, batch, date, cases, country="A"):
         return dict(seq=seq, batch_id=batch, country=country, date=date, new_cases=cases)
