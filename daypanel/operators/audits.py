@@ -60,16 +60,21 @@ def late_rows_per_batch(raw: DataFrame, batches: DataFrame, late_days: int = 7)
     )
 
 
+def _content_digest(columns: list[str]) -> Column:
+    """SHA-256 of the given text columns. The lengths come first, so that no two different rows give the same text, nor null and empty."""
+    lengths = [F.coalesce(F.octet_length(c).cast("string"), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+
+
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Rows landed more than once, identical in every column (nulls equal), with their count.
 
-    Only rows whose ``seq`` repeats are compared, and shuffled, at full width.
+    Rows are compared, and shuffled, by their ids and a digest of everything else, never at full width.
     """
-    cols = [c for c in OBSERVATION_COLUMNS if c in raw.columns]
-    repeated = raw.groupBy("seq").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("seq").alias("again"))
+    ids = [c for c in ("seq", "batch_id") if c in raw.columns]
+    content = [c for c in OBSERVATION_COLUMNS if c in raw.columns and c not in ids]
     return (
-        raw.join(repeated, F.col("seq").eqNullSafe(F.col("again")), "left_semi")
-        .groupBy(*cols)
+        raw.groupBy(*ids, _content_digest(content).alias("digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("seq", "batch_id", "copies")

@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from daypanel.operators import cleaning, metrics
+from daypanel.operators import audits, cleaning, metrics
 from daypanel.sources.tables import read_table
 from tests.conftest import dataset
+from tests.helpers import raw_rows, series
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -75,3 +76,8 @@ def test_bucketed_panel_needs_no_shuffle_for_windows(spark, raw):
     assert sorted(map(tuple, inc.collect())) == sorted(map(tuple, metrics.incidence_7d(clean).collect()))
     assert "Exchange" not in _plan(metrics.growth_factor_7d(stored))
     assert "Exchange" not in _plan(inc)
+
+
+def test_duplicate_rows_are_found_without_joining_whole_rows(spark):
+    plan = _plan(audits.exact_duplicate_rows(raw_rows(spark, series("A", [1] * 3))))
+    assert "Join" not in plan and plan.count("Exchange ") == 1
