@@ -81,13 +81,18 @@ def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+#: About how many raw rows a task of ``revision_history`` holds.
+ROWS_PER_TASK = 250_000
+
+
 def revision_history(raw: DataFrame) -> DataFrame:
     """Country-days published more than once: versions, distinct seqs and case values,
     the last version and whether the case count changed.
 
-    Copies of a version (same seq) collapse first, so the per-key step sees one
-    row per version.
+    Most days are published once, so summaries before the shuffle would be as large as the rows. Rows are dealt
+    by country and day instead, over more tasks the more there are, and each task's memory stays the same.
     """
+    tasks = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), raw.count() // ROWS_PER_TASK + 1)
     versions = (
         raw.select(
             "country",
@@ -97,6 +102,7 @@ def revision_history(raw: DataFrame) -> DataFrame:
             parse_number("new_cases").alias("new_cases"),
         )
         .where(F.col("date").isNotNull())
+        .repartition(tasks, "country", "date")
         .groupBy("country", "date", "seq")
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -81,3 +81,7 @@ def test_bucketed_panel_needs_no_shuffle_for_windows(spark, raw):
 def test_duplicate_rows_are_found_without_joining_whole_rows(spark):
     plan = _plan(audits.exact_duplicate_rows(raw_rows(spark, series("A", [1] * 3))))
     assert "Join" not in plan and plan.count("Exchange ") == 1
+
+
+def test_revisions_need_one_shuffle(spark):
+    assert _plan(audits.revision_history(raw_rows(spark, series("A", [1] * 3)))).count("Exchange ") == 1
