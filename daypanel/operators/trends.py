@@ -129,13 +129,17 @@ def reproduction_number(
     )
 
 
-def _median(values: Column) -> Column:
-    """The median of an array without nulls; of an even number of values the mean of the middle two."""
-    ordered = F.array_sort(values)
-    n = F.size(values)
+def _median(ordered: str) -> Column:
+    """The median of a sorted array without nulls; of an even number of values the mean of the middle two."""
+    n = F.size(ordered)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
+def _with_sorted(df: DataFrame, name: str, values: Column) -> DataFrame:
+    """``df`` with the sorted array ``name``. Unnesting it keeps Spark from sorting it again for each use in later steps."""
+    return df.select("*", F.explode_outer(F.array(F.sort_array(values))).alias(name))
+
+
 def weekday_case_outliers(raw: DataFrame, entities: Entities = None, as_of: dt.date | None = None, threshold: float = 10) -> DataFrame:
     """Days whose cases are far from what the country reports on that weekday around that time.
 
@@ -143,16 +147,18 @@ def weekday_case_outliers(raw: DataFrame, entities: Entities = None, as_of: dt.d
     median of how far they lie from it. Days that differ by more than ``threshold`` times the spread, or times 1 if that is
     more, are returned. Days with fewer than four neighbours aren't judged, and outliers count as neighbours, too.
     """
-    # Within a weekday, days up to 28 apart are 7, 14, 21 and 28 apart.
-    around = Window.partitionBy("country", F.weekday("date")).orderBy(F.unix_date("date"))
-    before, after = (F.collect_list("new_cases").over(around.rangeBetween(*r)) for r in ((-28, -7), (7, 28)))
+    # Within a weekday, days up to 28 apart are 7, 14, 21 and 28 apart, and so at most four rows away.
+    around = Window.partitionBy("country", F.weekday("date")).orderBy("date")
+    rows = [k for k in range(-4, 5) if k]
+    near = F.array(*[F.when(F.abs(F.datediff(f"date{k}", "date")) <= 28, F.col(f"cases{k}")) for k in rows])
+    beside = [F.lead(c, k).over(around).alias(f"{name}{k}") for k in rows for c, name in (("date", "date"), ("new_cases", "cases"))]
     judged = (
         case_days(raw, entities, as_of)
-        .select("country", "date", "new_cases", F.concat(before, after).alias("near"))
-        .where(F.size("near") >= 4)
-        .withColumn("expected_cases", _median(F.col("near")))
-        .withColumn("spread", _median(F.transform("near", lambda x: F.abs(x - F.col("expected_cases")))))
+        .select("country", "date", "new_cases", *beside)
+        .select("country", "date", "new_cases", F.array_compact(near).alias("beside"))
     )
+    judged = _with_sorted(judged, "near", F.col("beside")).where(F.size("near") >= 4).withColumn("expected_cases", _median("near"))
+    judged = _with_sorted(judged, "apart", F.transform("near", lambda x: F.abs(x - F.col("expected_cases")))).withColumn("spread", _median("apart"))
     far = F.abs(F.col("new_cases") - F.col("expected_cases")) > F.lit(float(threshold)) * F.greatest("spread", F.lit(1.0))
     return judged.where(far).select("country", "date", "new_cases", "expected_cases", "spread")
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from daypanel.operators import audits, cleaning, metrics
+from daypanel.operators import audits, cleaning, metrics, trends
 from daypanel.sources.tables import read_table
 from tests.conftest import dataset
 from tests.helpers import raw_rows, series
@@ -85,3 +85,8 @@ def test_duplicate_rows_are_found_without_joining_whole_rows(spark):
 
 def test_revisions_need_one_shuffle(spark):
     assert _plan(audits.revision_history(raw_rows(spark, series("A", [1] * 3)))).count("Exchange ") == 1
+
+
+def test_outliers_sort_each_list_once(spark):
+    plan = _plan(trends.weekday_case_outliers(raw_rows(spark, series("A", [1] * 3)), None, AS_OF))
+    assert plan.count("sort_array(") == 2 and "collect_list" not in plan
