@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 
 from daypanel.sources.tables import filesystem
 
-FILES_PER_PART = 8
-
 
 def finished_parts(spark: SparkSession, root: str) -> set[int]:
     """The ids of the drops or micro-batches that have their folder."""
@@ -36,9 +34,8 @@ def add_parts(df: DataFrame, root: str, parts: Iterable[int] = ()) -> None:
     """
     spark = df.sparkSession
     draft = posixpath.join(root, f"_draft-{uuid.uuid4().hex}")
-    # A few files for each part, however many tasks there are.
-    files = F.pmod(F.hash(*[c for c in df.columns if c != "part"]), F.lit(FILES_PER_PART))
-    df.repartition("part", files).write.partitionBy("part").parquet(draft)
+    # One file for each part, or several for a large one.
+    df.hint("rebalance", "part").write.partitionBy("part").parquet(draft)
     written = finished_parts(spark, draft)
     asked = list(parts)
     done = finished_parts(spark, root)

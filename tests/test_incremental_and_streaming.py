@@ -72,6 +72,14 @@ def test_incremental_load_survives_stops_and_reapplies(spark):
     _same(again, expected)
 
 
+def test_small_drops_are_stored_in_one_file_each(spark):
+    store = tempfile.mkdtemp(prefix="files-")
+    rows = spark.range(400, numPartitions=8).select((F.col("id") % 4).alias("part"), "id")
+    add_parts(rows, store)
+    for part in range(4):
+        assert len([f for f in os.listdir(f"{store}/part={part}") if f.endswith(".parquet")]) == 1
+
+
 def test_vintages_list_changes_only(spark):
     # Made-up drops: the second sends the same eight days again, the third corrects the last one and the
     # fourth takes its cases away, so that day has no incidence any more.
