@@ -472,8 +472,7 @@ def _csv_records(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """All records of the table ``csv_files``, parsed once and stored; rejected files are recorded beside them."""
     files = read_table(spark, data_dir, "csv_files")
     _stored(rejected_files(files), spark, data_dir, job, "rejected_files")
-    records = load_csv_contents(files, f"{_run_dir(spark, data_dir, job)}/landed")
-    return _stored(records, spark, data_dir, job, "records")
+    return load_csv_contents(files, f"{_run_dir(spark, data_dir, job)}/records")
 
 
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

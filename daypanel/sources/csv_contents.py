@@ -1,22 +1,21 @@
 """Loading CSV files that are kept whole, one file per table row.
 
-The contents are written out as files, grouped by their header, and each group is read by Spark's CSV reader with its own column
-names. The files carry no order column: of two records of one key the later one counts, so every record gets its place in the
-order of landing, file and line.
+Publishers order their columns as they like, so there can be almost as many different headers as files. All files are therefore
+read in one pass: each is cut into records, Spark's CSV parser splits these into fields, and the file's own header says which
+field is which. The files carry no order column: of two records of one key the later one counts, so every record gets its place
+in the order of landing, file and line.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.parsing import null_missing_tokens
-from daypanel.sources.csv_drops import line_in_task
 from daypanel.sources.observations import REQUIRED_COLUMNS
 
-RECORD_SCHEMA = "seq struct<landed: bigint, file_id: bigint, line: bigint>, " + ", ".join(f"{c} string" for c in REQUIRED_COLUMNS)
+# One record: fields in quotes, which may hold line ends, other fields and commas.
+RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"?+[^,\r\n]*+|[^,\r\n]++|,)++'
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -32,26 +31,23 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return _with_header(files).where(F.size("missing_columns") > 0).select("file_id", "file_name", "missing_columns")
 
 
-def load_csv_contents(files: DataFrame, landing_dir: str) -> DataFrame:
+def load_csv_contents(files: DataFrame, records_dir: str) -> DataFrame:
     """All records of the files that have the required columns, as text, with their order in ``seq``.
 
-    ``files`` holds ``file_id``, ``landed_at`` and ``content``; the contents are written below the new folder ``landing_dir``. Records are
-    ordered by ``landed_at``, then ``file_id``, then line, and ``seq`` holds all three. Missing-value tokens become null; other columns are ignored.
+    ``files`` holds ``file_id``, ``landed_at`` and ``content``. ``seq`` rises by ``landed_at``, then ``file_id``, then line. The records
+    are stored in the new folder ``records_dir``, so that they keep their numbers. Missing-value tokens become null; other columns are ignored.
     """
-    spark = files.sparkSession
     good = _with_header(files).where(F.size("missing_columns") == 0)
-    landed = good.select(F.xxhash64("header").alias("layout"), F.unix_micros("landed_at").alias("landed"), "file_id", "content")
-    landed.write.partitionBy("layout", "landed", "file_id").text(landing_dir)
-    records = spark.createDataFrame([], RECORD_SCHEMA)
-    # As many as there are different headers.
-    for header, layout in good.select("header", F.xxhash64("header")).distinct().toLocalIterator():
-        names = ", ".join(f"`{i}` string" for i in range(len(header)))
-        rows = (
-            spark.read.schema(f"{names}, landed bigint, file_id bigint")
-            .options(header=True, escape='"', multiLine=True)
-            .csv(posixpath.join(landing_dir, f"layout={layout}"))
-        )
-        order = F.struct("landed", "file_id", line_in_task().alias("line"))
-        values = [null_missing_tokens(F.col(f"`{header.index(c)}`")).alias(c) for c in REQUIRED_COLUMNS]
-        records = records.union(rows.select(order.alias("seq"), *values))
-    return records
+    width = good.agg(F.max(F.size("header"))).first()[0] or len(REQUIRED_COLUMNS)
+    # Each task gets files that follow one another, so numbering the records by task and line keeps the order.
+    landed = good.select("landed_at", "file_id", "header", "content").orderBy("landed_at", "file_id")
+    records = F.regexp_extract_all("content", F.lit(RECORD_PATTERN), F.lit(0))
+    lines = landed.select("header", F.posexplode(records).alias("line", "record")).where(F.col("line") > 0)
+    # Files with fewer columns than others get empty ones at the end, since the parser takes short records for malformed.
+    padded = F.concat("record", F.repeat(F.lit(","), F.lit(width) - F.size("header")))
+    schema = ", ".join(f"`{i}` string" for i in range(width))
+    parsed = lines.select("header", F.from_csv(padded, schema, {"escape": '"'}).alias("parsed"))
+    fields = F.array(*[F.col(f"parsed.`{i}`") for i in range(width)])
+    values = [null_missing_tokens(F.get(fields, F.array_position("header", c) - 1)).alias(c) for c in REQUIRED_COLUMNS]
+    parsed.select(F.monotonically_increasing_id().alias("seq"), *values).write.parquet(records_dir)
+    return files.sparkSession.read.parquet(records_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import itertools
 import os
 import tempfile
 
@@ -59,6 +60,44 @@ def test_quotes_line_ends_and_column_order(spark):
     assert [(r.file_id, r.missing_columns) for r in rejected] == [(4, ["new_cases", "people_vaccinated", "population"])]
 
 
+def test_line_ends_and_commas_in_quotes_with_columns_beyond_the_required_ones(spark):
+    # Made-up files for the test: one header is wider than the other, blank lines stand between records, and one name has a stray quote.
+    files = _files(
+        spark,
+        'a,b,population,people_vaccinated,new_cases,date,country\n"x\n\ny,","""",5,4,3,2021-01-01,"B\n,C"\n\n,,,,,,\n',
+        'country,date,new_cases,people_vaccinated,population\r\n\r\n"D","2021-01-02","1","2","3"\r\nE"F,2021-01-03,1,2,',
+    )
+    got = [tuple(r)[1:] for r in _load(files).orderBy("seq").collect()]
+    assert got == [
+        ("D", "2021-01-02", "1", "2", "3"),
+        ('E"F', "2021-01-03", "1", "2", None),
+        ("B\n,C", "2021-01-01", "3", "4", "5"),
+        (None,) * 5,
+    ]
+
+
+def test_no_file_with_the_required_columns(spark):
+    assert _load(_files(spark, "country,date\nA,2021-01-01\n")).collect() == []
+
+
+def test_the_work_does_not_grow_with_the_number_of_column_orders(spark):
+    # Made-up files for the test, each with a column order of its own.
+    orders = list(itertools.permutations(REQUIRED))[:60]
+    record = dict(zip(REQUIRED, ("A", "2021-01-01", "1", "2", "3")))
+    contents = [",".join(order) + "\n" + ",".join(record[c] for c in order) + "\n" for order in orders]
+    files = _files(spark, *contents)
+    spark.sparkContext.setJobGroup("column orders", "load files")
+    try:
+        records = [tuple(r)[1:] for r in _load(files).collect()]
+    finally:
+        spark.sparkContext.setJobGroup("other", "other tests")
+    assert records == [tuple(record.values())] * len(orders)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup("column orders")]
+    stages = [tracker.getStageInfo(i) for job in jobs_run for i in job.stageIds]
+    assert 0 < sum(s.numTasks for s in stages if s) < len(orders)
+
+
 def test_the_last_record_of_a_key_wins(spark):
     head = "country,date,new_cases,people_vaccinated,population\n"
     early, late = head + "A,2021-01-01,1,1,1\nA,2021-01-01,2,1,1\n", head + "A,2021-01-02,3,1,1\nA,2021-01-01,4,1,1\n"
