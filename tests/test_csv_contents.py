@@ -19,6 +19,7 @@ from daypanel.sources.csv_contents import load_csv_contents, rejected_files
 from tests.conftest import dataset
 
 REQUIRED = ["country", "date", "new_cases", "people_vaccinated", "population"]
+RECORD = ("A", "2021-01-01", "1", "2", "3")
 
 
 def _load(files):
@@ -80,22 +81,43 @@ def test_no_file_with_the_required_columns(spark):
     assert _load(_files(spark, "country,date\nA,2021-01-01\n")).collect() == []
 
 
-def test_the_work_does_not_grow_with_the_number_of_column_orders(spark):
-    # Made-up files for the test, each with a column order of its own.
+def _orders_and_contents():
+    """60 column orders, and a made-up file for each."""
     orders = list(itertools.permutations(REQUIRED))[:60]
-    record = dict(zip(REQUIRED, ("A", "2021-01-01", "1", "2", "3")))
-    contents = [",".join(order) + "\n" + ",".join(record[c] for c in order) + "\n" for order in orders]
-    files = _files(spark, *contents)
-    spark.sparkContext.setJobGroup("column orders", "load files")
+    record = dict(zip(REQUIRED, RECORD))
+    return orders, [",".join(order) + "\n" + ",".join(record[c] for c in order) + "\n" for order in orders]
+
+
+def _with_tasks(spark, name, run):
+    """What ``run`` returns, and the number of tasks that Spark planned for it."""
+    spark.sparkContext.setJobGroup(name, name)
     try:
-        records = [tuple(r)[1:] for r in _load(files).collect()]
+        result = run()
     finally:
         spark.sparkContext.setJobGroup("other", "other tests")
-    assert records == [tuple(record.values())] * len(orders)
     tracker = spark.sparkContext.statusTracker()
-    jobs_run = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup("column orders")]
-    stages = [tracker.getStageInfo(i) for job in jobs_run for i in job.stageIds]
-    assert 0 < sum(s.numTasks for s in stages if s) < len(orders)
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup(name) for i in tracker.getJobInfo(job).stageIds]
+    return result, sum(s.numTasks for s in stages if s)
+
+
+def test_the_work_does_not_grow_with_the_number_of_column_orders(spark):
+    orders, contents = _orders_and_contents()
+    files = _files(spark, *contents)
+    records, tasks = _with_tasks(spark, "column orders", lambda: [tuple(r)[1:] for r in _load(files).collect()])
+    assert records == [RECORD] * len(orders)
+    assert 0 < tasks < len(orders)
+
+
+def test_the_daily_run_does_the_same_work_for_any_column_orders(spark, tmp_path):
+    orders, contents = _orders_and_contents()
+    verdicts, tasks = {}, {}
+    for name, files in (("one order", contents[:1] * len(orders)), ("many orders", contents)):
+        _files(spark, *files).write.parquet(str(tmp_path / name / "csv_files.parquet"))
+        rows, tasks[name] = _with_tasks(spark, name, lambda: jobs.daily_run_from_csv(spark, str(tmp_path / name)).collect())
+        verdicts[name] = {r["check"]: r for r in rows}
+    assert verdicts["many orders"] == verdicts["one order"]
+    assert verdicts["many orders"]["keys"].details["evaluated_rows"] == str(len(orders))
+    assert 0 < tasks["many orders"] < tasks["one order"] + len(orders) // 2
 
 
 def test_the_last_record_of_a_key_wins(spark):
