reporting_completeness_by_delay: shuffle the reports once

Symptom: the query shuffled 141 MB for 0.10 GB of input, and read and parsed the whole table a second time just for the greatest delay.
Evidence: nearly all days have one report for each delay. Picking the last reports left 3.22 of 3.30 million rows, and all of these were shuffled again for the windows.
Fix: deal the reports by country and day once, for both steps, and take the greatest delay from the totals. A narrow pass finds days with over 100,000 rows; these are reduced to their last reports first, so no task gets them whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 398 s, shuffle 1.66 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.31 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 2521 -> 1761 s, shuffle 10.14 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.85 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 373 -> 134 MB; with hot keys, at 1 GB of input CPU 564 -> 349 s, shuffle 1.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.31 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daypanel.functions.numeric import clip_lower, finite_or_null, safe_ratio
 from daypanel.functions.parsing import parse_day, parse_number
 from daypanel.operators.cleaning import Entities, filter_entities, latest_days
+from daypanel.operators.frequent import frequent_days
 from daypanel.operators.windows import entity_window, lag_rows
 from daypanel.sources.observations import OBSERVATION_COLUMNS, typed_observations
 
@@ -248,41 +249,59 @@ def reporting_completeness_by_delay(raw: DataFrame, batches: DataFrame, entities
 
     Every country-day becomes a few steps: where its known figure changes, and where the covered delays end. Summed up by delay, they
     give all totals, so no day is repeated for each delay that it is covered by.
+
+    Most days have one report for each delay, so reports are dealt by country and day as they are: picking the last ones before
+    would only add a second shuffle of the same size. Only days with very many rows are reduced to their last reports first.
     """
     published = batches.select("batch_id", "published_on")
     latest = batches.agg(F.max("published_on").alias("latest"))
-    reports = (
-        filter_entities(typed_observations(raw, extra=("batch_id",)), entities)
+    typed = typed_observations(raw, extra=("batch_id",))
+    rows = (
+        filter_entities(typed, entities)
         .where(finite_or_null("new_cases").isNotNull())
         .join(published, "batch_id")
-        .withColumn("delay", F.datediff("published_on", "date"))
-        .where("delay >= 0")
-        .groupBy("country", "date", "delay")
-        .agg(F.max(F.struct("seq", clip_lower("new_cases").alias("cases"))).alias("last"))
+        .where(F.datediff("published_on", "date") >= 0)
+        .select("country", "date", "published_on", "seq", clip_lower("new_cases").alias("cases"))
     )
-    w = Window.partitionBy("country", "date").orderBy("delay")
-    known = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    figures = reports.select("country", "date", "delay", known["cases"].alias("cases")).select(
+
+    def last_reports(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("country", "date", "published_on").agg(F.max(F.struct("seq", "cases")).alias("last"))
+        return last.select("country", "date", "published_on", "last.*")
+
+    frequent = frequent_days(typed)
+    if frequent is not None:
+        rows = rows.where(~frequent).unionByName(last_reports(rows.where(frequent)))
+    reports = last_reports(rows.repartition("country", "date")).withColumn("delay", F.datediff("published_on", "date"))
+    w = Window.partitionBy("country", "date").orderBy("published_on")
+    known = F.max(F.struct("seq", "cases")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    figures = reports.select("country", "date", "published_on", "delay", known["cases"].alias("cases")).select(
         "*", F.lag("cases").over(w).alias("before"), F.lead("delay").over(w).isNull().alias("final")
     )
     steps = figures.join(F.broadcast(latest)).withColumn("end", F.datediff("latest", "date") + 1)
 
-    def step(at: Column, days: int | Column, known_days: int | Column, cases: Column, final_cases: Column) -> Column:
+    def step(at: Column, days: int | Column, known_days: int | Column, cases: Column, final_cases: Column, reported: bool) -> Column:
         values = {"delay_days": at, "days": F.lit(days), "known_days": F.lit(known_days), "known_cases": cases, "final_cases": final_cases}
-        return F.struct(*[(v.cast("double") if k.endswith("cases") else v.cast("bigint")).alias(k) for k, v in values.items()])
+        fields = [(v.cast("double") if k.endswith("cases") else v.cast("bigint")).alias(k) for k, v in values.items()]
+        return F.struct(*fields, F.lit(reported).alias("reported"))
 
     zero, cases = F.lit(0.0), F.col("cases")
     first = F.when(F.col("before").isNull(), 1).otherwise(0)
-    change = F.array(step(F.col("delay"), 0, first, cases - F.coalesce("before", zero), zero))
-    whole = F.array(step(F.lit(0), 1, 0, zero, cases), step(F.col("end"), -1, -1, -cases, -cases))
+    change = F.array(step(F.col("delay"), 0, first, cases - F.coalesce("before", zero), zero, True))
+    whole = F.array(step(F.lit(0), 1, 0, zero, cases, False), step(F.col("end"), -1, -1, -cases, -cases, False))
     names = ("days", "known_days", "known_cases", "final_cases")
     by_delay = (
         steps.select(F.explode(F.when(F.col("final"), F.concat(change, whole)).otherwise(change)).alias("s"))
-        .groupBy("s.delay_days")
-        .agg(*[F.sum(f"s.{c}").alias(c) for c in names])
+        .groupBy(F.col("s.delay_days").cast("int").alias("delay_days"))
+        .agg(*[F.sum(f"s.{c}").alias(c) for c in names], F.bool_or("s.reported").alias("reported"))
     )
-    # One row for each delay from here on, as many as the calendar has days.
-    delays = reports.agg(F.max("delay").alias("most")).where("most IS NOT NULL").select(F.explode(F.sequence(F.lit(0), F.col("most"))).alias("delay_days"))
-    so_far = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = delays.join(by_delay, "delay_days", "left").select("delay_days", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in names])
-    return totals.withColumn("completeness", safe_ratio("known_cases", "final_cases"))
+    # From here on there is a row for each delay at most, as many as the calendar has days.
+    in_order = Window.orderBy("delay_days")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    most = F.max(F.when(F.col("reported"), F.col("delay_days"))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    totals = by_delay.select(
+        "delay_days", *[F.sum(c).over(so_far).alias(c) for c in names], F.lead("delay_days").over(in_order).alias("next"), most.alias("most")
+    ).where(F.col("delay_days") <= F.col("most"))
+    # Totals hold until the next step.
+    until = F.least(F.col("next") - 1, F.col("most"))
+    every_delay = totals.select(F.explode(F.sequence("delay_days", until)).alias("delay_days"), *names)
+    return every_delay.withColumn("completeness", safe_ratio("known_cases", "final_cases"))

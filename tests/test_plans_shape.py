@@ -9,7 +9,7 @@ import pytest
 from daypanel.operators import audits, cleaning, metrics, trends
 from daypanel.sources.tables import read_table
 from tests.conftest import dataset
-from tests.helpers import raw_rows, series
+from tests.helpers import START, raw_rows, series
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -90,3 +90,9 @@ def test_revisions_need_one_shuffle(spark):
 def test_outliers_sort_each_list_once(spark):
     plan = _plan(trends.weekday_case_outliers(raw_rows(spark, series("A", [1] * 3)), None, AS_OF))
     assert plan.count("sort_array(") == 2 and "collect_list" not in plan
+
+
+def test_completeness_reads_and_deals_reports_once(spark):
+    batches = spark.createDataFrame([(1, START)], "batch_id long, published_on date")
+    plan = _plan(audits.reporting_completeness_by_delay(raw_rows(spark, series("A", [1] * 3)), batches))
+    assert plan.count("Exchange hashpartitioning(country") == 1 and plan.count("Scan ExistingRDD[seq") == 1
