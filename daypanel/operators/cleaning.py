observation_rejects: shuffle the rows once, without a join

Symptom: the query shuffled 237 MB for 0.10 GB of input and read the table three times.
Evidence: nearly all country-days have one row. The search for last rows still shuffled 2.87 of 3.47 million keys twice, and the rows themselves were shuffled for the join with them.
Fix: deal the rows by country and day once and find each last row with a window; rows with bad dates are labelled in the same pass. Days with over 100,000 rows are found by a narrow pass beforehand and keep a join, with at most about 100 broadcast rows, so no task gets such a day whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 549 s, shuffle 2.67 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.60 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3241 -> 1809 s, shuffle 16.40 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.84 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 701 -> 490 s, shuffle 2.69 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.61 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -20,10 +20,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.parsing import parse_day, parse_number
+from daypanel.operators.frequent import frequent_days
 from daypanel.sources.observations import typed_observations
 
 PANEL_KEY = ("country", "date")
@@ -215,14 +216,16 @@ def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.dat
 
     Reasons: 'bad_or_future_date', 'duplicate', 'missing_value', 'not_selected'.
     Each exact copy of a row is its own reject. Every raw row gets a row id at the
-    scan (before any shuffle, so it is stable if a task reruns); the winner of a
-    key is its row with the highest (seq, row id), found by an aggregation with a
-    map-side partial step. Rows then join back to their key's winner and are
-    labelled one by one, so a row landed any number of times is never gathered
-    or expanded in one place; a hot key's join partition is split by adaptive
-    execution. Row ids are unique, so the winner is the same row however often
-    the aggregation is recomputed (a tie-breaking pick among identical copies
-    could differ between attempts).
+    scan (before any shuffle, so it is stable if a task reruns); the last row of a
+    key is the one with the highest (seq, row id). Row ids are unique, so it is the
+    same row however often it is looked for (a tie-breaking pick among identical
+    copies could differ between attempts).
+
+    Most keys have one row, so looking for the last rows beforehand would shuffle as
+    much as the rows themselves. Rows are dealt by key once instead, and a window finds
+    each key's last row. The few keys with very many rows don't meet in one task: an
+    aggregation with a map-side partial step finds their last rows, which are
+    broadcast, as ``frequent_days`` bounds their number.
     """
     if as_of is None:
         raise ValueError("as_of must be resolved before cleaning")
@@ -235,28 +238,23 @@ def observation_rejects(raw: DataFrame, entities: Entities = None, as_of: dt.dat
         (parse_number("new_cases").isNotNull() & parse_number("people_vaccinated").isNotNull()).alias("complete"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    out_cols = [F.col("seq"), F.col("batch_id"), F.col("country"), F.col("date_text").alias("date")]
-    valid = F.col("day").isNotNull() & (F.col("day") <= F.lit(as_of))
-
-    bad = rows.where(~valid).select(*out_cols, F.lit("bad_or_future_date").alias("reason"))
-
-    dated = rows.where(valid)
-    winners = with_selected(
-        dated.groupBy("country", "day").agg(
-            F.max(F.struct("seq", "_row")).alias("_win"), F.max_by("complete", "seq").alias("win_complete")
-        ),
-        entities,
-    )
-    joined = dated.join(
-        winners,
-        (dated["country"].eqNullSafe(winners["country"])) & (dated["day"] == winners["day"]),
-        "inner",
-    ).select(dated["*"], winners["_win"], winners["win_complete"], winners["_selected"])
-    is_winner = (F.col("seq") == F.col("_win.seq")) & (F.col("_row") == F.col("_win._row"))
+    key = ("country", "day")
+    frequent = frequent_days(rows, "day")
+    usual = rows if frequent is None else rows.where(~frequent)
+    later = F.lead("_row").over(Window.partitionBy(*key).orderBy("seq", "_row"))
+    found = usual.withColumn("_is_last", later.isNull())
+    if frequent is not None:
+        many = rows.where(frequent)
+        last = many.groupBy(*key).agg(F.max(F.struct("seq", "_row")).alias("last"))
+        same_key = many["country"].eqNullSafe(last["country"]) & many["day"].eqNullSafe(last["day"])
+        is_last = many["_row"] == last["last"]["_row"]
+        found = found.unionByName(many.join(F.broadcast(last), same_key).select(many["*"], is_last.alias("_is_last")))
     reason = (
-        F.when(~is_winner, F.lit("duplicate"))
-        .when(~F.col("win_complete"), F.lit("missing_value"))
+        F.when(F.col("day").isNull() | (F.col("day") > F.lit(as_of)), F.lit("bad_or_future_date"))
+        .when(~F.col("_is_last"), F.lit("duplicate"))
+        # A row without seq has no place in file order, so its values aren't judged.
+        .when(~F.col("complete") & F.col("seq").isNotNull(), F.lit("missing_value"))
         .when(~F.col("_selected"), F.lit("not_selected"))
     )
-    labelled = joined.select(*out_cols, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return bad.unionByName(labelled)
+    labelled = with_selected(found, entities).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return labelled.select("seq", "batch_id", "country", F.col("date_text").alias("date"), "reason")

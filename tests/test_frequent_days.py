@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from daypanel.operators import audits, frequent
+from daypanel.operators import audits, cleaning, frequent
 from tests.helpers import START, raw_rows
 
 DAYS = [(START + dt.timedelta(days=i)).isoformat() for i in range(6)]
@@ -45,3 +45,41 @@ def test_completeness_is_the_same(raw, batches, monkeypatch, rows_of_a_day):
     usual = audits.reporting_completeness_by_delay(raw, batches).collect()
     monkeypatch.setattr(frequent, "ROWS_OF_A_DAY", rows_of_a_day)
     assert len(usual) > 10 and sorted(audits.reporting_completeness_by_delay(raw, batches).collect()) == sorted(usual)
+
+
+@pytest.mark.parametrize("entities", [None, ["A"]])
+@pytest.mark.parametrize("rows_of_a_day", [10**9, 200, 0])
+def test_rejects_are_all_rows_but_the_clean_ones(raw, monkeypatch, rows_of_a_day, entities):
+    monkeypatch.setattr(frequent, "ROWS_OF_A_DAY", rows_of_a_day)
+    as_of = START + dt.timedelta(days=4)
+    rows = sorted(raw.select("seq", "batch_id", "country", "date", "new_cases", "people_vaccinated").collect(), key=lambda r: r["seq"])
+    last = {(r["country"], r["date"]): i for i, r in enumerate(rows)}
+    expected = []
+    for i, r in enumerate(rows):
+        if r["date"] not in DAYS[:5]:
+            reason = "bad_or_future_date"
+        elif last[r["country"], r["date"]] != i:
+            reason = "duplicate"
+        elif r["new_cases"] is None or r["people_vaccinated"] is None:
+            reason = "missing_value"
+        elif r["country"] is None or entities and r["country"] not in entities:
+            reason = "not_selected"
+        else:
+            continue
+        expected.append((r["seq"], r["batch_id"], r["country"], r["date"], reason))
+    found = [tuple(r) for r in cleaning.observation_rejects(raw, entities, as_of).collect()]
+    assert {r[-1] for r in found} == {"bad_or_future_date", "duplicate", "missing_value", "not_selected"}
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("rows_of_a_day", [10**9, 0])
+def test_rejects_among_rows_without_seq(spark, monkeypatch, rows_of_a_day):
+    monkeypatch.setattr(frequent, "ROWS_OF_A_DAY", rows_of_a_day)
+    row = dict(seq=None, country="A", date=DAYS[0], new_cases="1", people_vaccinated="1")
+    raw = raw_rows(spark, [row, row, dict(row, country="B", new_cases=None), dict(row, country="C", seq=1), dict(row, country="C", new_cases=None)])
+
+    def rejects(entities):
+        return sorted((r["country"], r["reason"]) for r in cleaning.observation_rejects(raw, entities, START).collect())
+
+    assert rejects(None) == [("A", "duplicate"), ("C", "duplicate")]
+    assert rejects(["C"]) == [("A", "duplicate"), ("A", "not_selected"), ("B", "not_selected"), ("C", "duplicate")]

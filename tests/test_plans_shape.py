@@ -96,3 +96,8 @@ def test_completeness_reads_and_deals_reports_once(spark):
     batches = spark.createDataFrame([(1, START)], "batch_id long, published_on date")
     plan = _plan(audits.reporting_completeness_by_delay(raw_rows(spark, series("A", [1] * 3)), batches))
     assert plan.count("Exchange hashpartitioning(country") == 1 and plan.count("Scan ExistingRDD[seq") == 1
+
+
+def test_rejects_read_and_deal_rows_once(spark):
+    plan = _plan(cleaning.observation_rejects(raw_rows(spark, series("A", [1] * 3)), None, AS_OF))
+    assert plan.count("Exchange ") == 1 and plan.count("Scan ExistingRDD") == 1 and "Join" not in plan
